@@ -134,17 +134,20 @@ class Settings:
         """The first day of the month that lies ``offset`` months after the report month."""
         return first_of_month(date(self.year, self.month, 1), offset)
 
-    @classmethod
-    def from_toml(cls, path: str | Path) -> Settings:
-        """Read settings from a TOML file. Whatever the file leaves out keeps its default."""
+    def on_day(self, day: date) -> Settings:
+        """These settings for a run on ``day`` that reports on that day's month."""
+        return replace(self, year=day.year, month=day.month, run_date=day)
+
+    def with_file(self, path: str | Path) -> Settings:
+        """These settings overridden by a TOML file. Whatever the file leaves out stays as it is."""
         values = _with_tuples(tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal))
         for name in ("director", "renewals", "channels", "identity"):
             if name in values:
-                values[name] = replace(getattr(cls, name), **values[name])
+                values[name] = replace(getattr(self, name), **values[name])
         for name, rule in (("tax_rules", TaxRule), ("conversion_rules", ConversionRule)):
             if name in values:
                 values[name] = tuple(rule(**entry) for entry in values[name])
-        return cls(**values)
+        return replace(self, **values)
 
 
 DEFAULTS = Settings()

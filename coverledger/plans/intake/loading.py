@@ -1,10 +1,7 @@
-"""Jobs that clean the fetched sales books and store the result."""
+"""Cleaning the fetched sales books into a stored table."""
 
 from __future__ import annotations
 
-import logging
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from coverledger import schemas
@@ -12,21 +9,15 @@ from coverledger.config import Settings
 from coverledger.plans.intake import cleaning, sheets
 from coverledger.sources.storage import write_table
 
-log = logging.getLogger(__name__)
-
-
-class LoadedSales(NamedTuple):
-    """The stored sales, and one row with the numbers of ``sales`` and of ``reassigned`` ones."""
-
-    sales: DataFrame
-    counts: DataFrame
 
-
-def load_sales(grid: DataFrame, root: str, settings: Settings, mode: str = "errorifexists") -> LoadedSales:
-    """Write ``sales``, ``rejected_tabs`` and ``sales_counts`` under ``root``."""
+def load_sales(grid: DataFrame, root: str, settings: Settings, mode: str = "errorifexists") -> DataFrame:
+    """Write the typed ``sales`` and the ``rejected_tabs`` under ``root``, and return the stored sales."""
     tabs = sheets.checked_tabs(grid, root, mode=mode)
     cleaned = cleaning.clean_sales(sheets.conform_sales(grid, tabs), settings)
-    sales = write_table(cleaned.select(*schemas.CLEAN_SALES), f"{root}/sales", mode)
+    return write_table(cleaned.select(*schemas.CLEAN_SALES), f"{root}/sales", mode)
+
+
+def count_sales(sales: DataFrame) -> DataFrame:
+    """The numbers of cleaned ``sales`` and of ``reassigned`` ones, as ``measure`` and ``row_count``."""
     counts = sales.selectExpr("count(*) AS sales", "count_if(reassigned) AS reassigned")
-    log.info("sales written to %s/sales", root)
-    return LoadedSales(sales, write_table(counts, f"{root}/sales_counts", mode))
+    return counts.unpivot([], counts.columns, "measure", "row_count")

@@ -71,8 +71,11 @@ def rejected_cells(
 def clean_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the sales tabs of every book into one typed, stored sales table."""
-    return loading.load_sales(Tables(spark, data_dir).sheet_rows, output_folder(spark, output_dir), settings).sales
+    """Turn the sales tabs of every book into one typed, stored sales table, and record its size."""
+    root = output_folder(spark, output_dir)
+    sales = loading.load_sales(Tables(spark, data_dir).sheet_rows, root, settings)
+    write_table(loading.count_sales(sales), f"{root}/sales_counts")
+    return sales
 
 
 def clean_roster(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from coverledger.config import Settings
 from coverledger.plans.publishing.presentation import measures_of, present
 from coverledger.plans.publishing.reports import Reports
+from coverledger.session import side_by_side
 from coverledger.sources.csv_files import write_csv
 from coverledger.sources.storage import write_table
 from coverledger.sources.tables import Inputs
@@ -39,12 +38,8 @@ def write_bundle(
     def publish(name: str) -> DataFrame:
         return report_totals(name, write(present(name, reports[name]), f"{root}/{name}/{partition}", mode))
 
-    # Each thread needs its own copy of the caller's job group and other local properties.
-    spark = inputs.sales.sparkSession
-    with ThreadPoolExecutor(len(reports)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in reports]
-    totals = reduce(DataFrame.unionByName, (job.result() for job in jobs))
-    return write(totals.repartition(1), f"{root}/totals/{partition}", mode)
+    totals = side_by_side(inputs.sales.sparkSession, *(partial(publish, name) for name in reports))
+    return write(reduce(DataFrame.union, totals).coalesce(1), f"{root}/totals/{partition}", mode)
 
 
 def report_totals(name: str, report: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""The scheduled run: from fetched sales books, staff list and rate card to the day's published reports."""
+"""The scheduled run: from raw sales books, staff list and rate card to the day's published reports.
+
+Every dataset under the output root is filed by report year, month and run date, and a rerun replaces
+only that day. The eight reports, ``totals`` and ``run_counts`` are for readers; ``intake`` keeps what the
+day's figures came from, and the tabs that had to be left out.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +13,13 @@ from pyspark.sql import functions as F
 from coverledger import schemas
 from coverledger.config import Settings
 from coverledger.plans.intake.cleaning import clean_roster
-from coverledger.plans.intake.loading import load_sales
+from coverledger.plans.intake.deliveries import load_workbook_sales
+from coverledger.plans.intake.loading import count_sales, load_sales
 from coverledger.plans.intake.sheets import ROW
 from coverledger.plans.intake.staging import stage_tabs
 from coverledger.plans.publishing.bundle import write_bundle
 from coverledger.plans.publishing.snapshots import day_folder
+from coverledger.session import side_by_side
 from coverledger.sources.storage import write_table
 from coverledger.sources.tables import Inputs
 
@@ -20,27 +27,45 @@ from coverledger.sources.tables import Inputs
 def run_reports(
     grid: DataFrame, staff: DataFrame, rates: DataFrame, root: str, settings: Settings, file_format: str = "parquet"
 ) -> DataFrame:
-    """Stage, clean, compute and publish, and return the stored totals and input counts.
+    """Stage and clean fetched sheet rows, publish the reports, and return their totals and the input counts."""
+    intake = f"{root}/intake/{day_folder(settings)}"
+    sales, roster = side_by_side(
+        grid.sparkSession,
+        lambda: load_sales(stage_tabs(grid, intake).select(*schemas.SHEET_ROWS), intake, settings, "overwrite"),
+        lambda: write_table(clean_roster(staff, settings), f"{intake}/roster", "overwrite"),
+    )
+    return _publish(sales, roster, rates, root, settings, file_format)
 
-    Every dataset under ``root`` is filed by report year, month and run date, and a rerun replaces only
-    that day. The eight reports, ``totals`` and ``run_counts`` are for readers; ``intake`` keeps the
-    landing table, the cleaned sales and roster and the rejected tabs that the day's figures came from.
-    """
-    day = day_folder(settings)
-    intake = f"{root}/intake/{day}"
-    roster = write_table(clean_roster(staff, settings), f"{intake}/roster", "overwrite")
-    loaded = load_sales(stage_tabs(grid, intake).select(*schemas.SHEET_ROWS), intake, settings, "overwrite")
 
-    # A sale's place in its book identifies it and breaks ties, as the entry number does in the ledger.
-    sales = loaded.sales.select(F.struct(*ROW).alias("entry_id"), *schemas.SALE)
-    inputs = Inputs(sales, roster.withColumnRenamed("row_no", "staff_row"), rates)
-    totals = write_bundle(inputs, root, settings, file_format, day, "overwrite")
+def run_reports_from_workbooks(
+    files: DataFrame, staff: DataFrame, rates: DataFrame, root: str, settings: Settings, file_format: str = "parquet"
+) -> DataFrame:
+    """The same as :func:`run_reports`, for sales books that are delivered as xlsx files."""
+    intake = f"{root}/intake/{day_folder(settings)}"
+    sales, roster = side_by_side(
+        files.sparkSession,
+        lambda: load_workbook_sales(files, intake, settings),
+        lambda: write_table(clean_roster(staff, settings), f"{intake}/roster", "overwrite"),
+    )
+    return _publish(sales, roster, rates, root, settings, file_format)
 
+
+def _publish(
+    sales: DataFrame, roster: DataFrame, rates: DataFrame, root: str, settings: Settings, file_format: str
+) -> DataFrame:
+    # A sale's place in its book identifies it and breaks ties, as the entry number does in the ledger.
+    ledger = sales.select(F.struct(*ROW).alias("entry_id"), *schemas.SALE)
+    inputs = Inputs(ledger, roster.withColumnRenamed("row_no", "staff_row"), rates)
     counts = (
-        loaded.counts.unpivot([], loaded.counts.columns, "measure", "row_count")
+        count_sales(sales)
         .union(roster.selectExpr("'roster'", "count(*)"))
         .union(rates.selectExpr("'rates'", "count(*)"))
         .selectExpr("'inputs' AS report", "measure", "row_count")
     )
-    stored_counts = write_table(counts.repartition(1), f"{root}/run_counts/{day}", "overwrite")
+    day = day_folder(settings)
+    totals, stored_counts = side_by_side(
+        sales.sparkSession,
+        lambda: write_bundle(inputs, root, settings, file_format, day, "overwrite"),
+        lambda: write_table(counts.coalesce(1), f"{root}/run_counts/{day}", "overwrite"),
+    )
     return totals.unionByName(stored_counts, allowMissingColumns=True)

@@ -56,7 +56,7 @@ def renewal_detail(
     """
     policies = first_renewals(sales, settings).withColumns(
         {
-            "seller_ref": seller_key("seller_ref"),
+            "seller_ref": F.upper(F.ltrim("seller_ref", F.lit("0"))),
             "insured_name": F.upper("insured_name"),
             "buyer_name": F.upper("buyer_name"),
         }

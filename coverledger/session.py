@@ -1,11 +1,16 @@
-"""A Spark session set up the way the jobs expect."""
+"""Setting up a Spark session, and running independent jobs in it at the same time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Joins rely on adaptive execution to measure their sides and to split the partitions of hot keys.
 SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,3 +23,13 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizes come from ``spark-submit``."""
     builder = SparkSession.builder.appName("coverledger")
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one fills the executors that another leaves idle.
+
+    They inherit the caller's job group. All of them finish before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

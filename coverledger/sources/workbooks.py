@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.sources import xlsx
+from coverledger.sources.storage import exists
+from coverledger.sources.tables import MissingInputError
 
 OK, BAD_FILE, BAD_TAB = "ok", "bad_file", "bad_tab"
 
@@ -28,6 +31,22 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select("path", "content")
 
 
+def read_deliveries(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The xlsx files of several folders, best folder first, in the form of the ``workbook_files`` table.
+
+    Files with the same name are copies of one book. Folders that do not exist are passed over.
+    """
+    found = [
+        read_workbook_folder(spark, folder).withColumn("priority", F.lit(priority))
+        for priority, folder in enumerate(folders, start=1)
+        if exists(spark, folder)
+    ]
+    if not found:
+        raise MissingInputError(f"no workbooks found; looked in {', '.join(folders)}")
+    book_id = F.xxhash64(F.substring_index("path", "/", -1))
+    return reduce(DataFrame.unionByName, found).withColumn("book_id", book_id).select(*schemas.WORKBOOK_FILES)
+
+
 def with_tab_counts(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``tabs``: the number of tabs, or null if the file is no workbook."""
 

@@ -65,12 +65,14 @@ class ChannelRules:
 class IdentityRules:
     """When a name does not identify a customer.
 
-    ``placeholder_names`` are folded names that stand for "walk-in customer" or "unknown". A name seen
-    with more than ``most_contacts`` phones and number plates is taken to be shared by several people.
+    ``placeholder_names`` are folded names that stand for "walk-in customer" or "unknown". One person
+    may have up to ``most_contacts`` phones and number plates, provided that less than the share
+    ``rare_namesakes`` of all names is known to belong to several people.
     """
 
     placeholder_names: tuple[str, ...] = ("khachle", "khachhang", "khachvanglai", "chuaro")
     most_contacts: int = 5
+    rare_namesakes: Decimal = Decimal("0.02")
 
 
 # Tax rates and the lines and product names that carry them. The first matching rule applies.

@@ -5,7 +5,7 @@ placeholder names merge many. Resolution weighs more evidence, in three steps.
 
 1. Every policy gets a *profile* from the strongest evidence it has (see :func:`_with_profile`).
 2. Profiles are linked if they share a birth date, phone or number plate and their names are equal or one
-   letter apart. A nameless profile is linked to the only named one with its phone or plate.
+   letter apart. A nameless profile joins the only named customer who has its phone or plate.
 3. Linked profiles are one customer, except that two birth dates are never one person.
 """
 
@@ -46,10 +46,7 @@ def resolve_customers(sales: DataFrame, settings: Settings) -> DataFrame:
     profiles = rows.groupBy("node").agg(
         F.max("birth_date").alias("birth_date"), F.min("entry_id").alias("first"), F.count("*").alias("size")
     )
-    groups = connected_components(_profile_links(rows))
-    profiles = materialize(
-        profiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    profiles = materialize(_with_component(profiles, _linked_profiles(rows)))
 
     # Where links run between two birth dates, a profile without one could be either person: it stays apart.
     disputes = profiles.groupBy("component").agg(F.expr("min(birth_date) < max(birth_date) AS disputed"))
@@ -105,16 +102,7 @@ def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
     date that it is ever seen with. Any other policy needs a phone or plate, or else stands alone.
     """
     contact = F.coalesce("plate", "phone")
-    names = (
-        rows.where("name IS NOT NULL")
-        .groupBy("name")
-        .agg(
-            F.min("insured_dob").alias("only_dob"),
-            F.expr("min(insured_dob) <=> max(insured_dob) AS one_dob"),
-            F.count_distinct(contact).alias("contacts"),
-        )
-    )
-    distinctive = F.col("one_dob") & (F.col("contacts") <= rules.most_contacts)
+    distinctive = F.col("is_distinctive")
     evidence = first_match(
         [
             (F.isnotnull("name") & F.isnotnull("insured_dob"), "birth_date"),
@@ -123,7 +111,7 @@ def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
         ],
         "none",
     )
-    judged = split_join(rows, names, "name", "left").withColumns(
+    judged = split_join(rows, _distinctive_names(rows, rules), "name", "left").withColumns(
         {"evidence": evidence, "birth_date": F.coalesce("insured_dob", F.when(distinctive, F.col("only_dob")))}
     )
     profile = F.xxhash64(
@@ -135,18 +123,51 @@ def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
     return judged.select("entry_id", "name", "birth_date", "phone", "plate", "evidence", profile.alias("node"))
 
 
-def _profile_links(rows: DataFrame) -> DataFrame:
-    """Edges between the profiles that have a clue in common and do not disagree on the name."""
-    clues = F.array_compact(F.array(F.col("birth_date").cast("string"), "phone", "plate"))
-    # A birth date says nothing about a person without a name.
-    sightings = materialize(
-        rows.select("node", "name", F.explode(clues).alias("clue"))
-        .where("name IS NOT NULL OR clue LIKE 'phone %' OR clue LIKE 'plate %'")
-        .distinct()
+def _distinctive_names(rows: DataFrame, rules: IdentityRules) -> DataFrame:
+    """The names that stand for one person, with the only birth date that they are seen with.
+
+    Two birth dates prove namesakes, which also shows how common namesakes are in this ledger. If they
+    are rare, a few phones or plates under one name are one person's; otherwise a second one casts doubt.
+    """
+    names = materialize(
+        rows.where("name IS NOT NULL")
+        .groupBy("name")
+        .agg(
+            F.min("insured_dob").alias("only_dob"),
+            F.expr("min(insured_dob) <=> max(insured_dob) AS one_dob"),
+            F.expr("min(phone) <=> max(phone) AND min(plate) <=> max(plate) AS one_of_each"),
+            F.expr("count(DISTINCT coalesce(plate, phone)) AS contacts"),
+        )
     )
-    named, nameless = sightings.where("name IS NOT NULL"), sightings.where("name IS NULL")
-    spellings = named.groupBy("clue", "name").agg(F.min("node").alias("node"))
+    shared, dated = names.selectExpr("count_if(NOT one_dob)", "count(only_dob)").first()
+    namesakes_are_rare = shared < dated * rules.rare_namesakes
+    fits_one_person = F.col("contacts") <= rules.most_contacts if namesakes_are_rare else F.col("one_of_each")
+    return names.where(F.col("one_dob") & fits_one_person).selectExpr("name", "only_dob", "true AS is_distinctive")
+
+
+def _linked_profiles(rows: DataFrame) -> DataFrame:
+    """The ``component`` of each profile that is linked to another."""
+    named = rows.where("name IS NOT NULL")
+    clues = F.expr("explode(array_compact(array(string(birth_date), phone, plate))) AS clue")
+    sightings = materialize(named.select("node", "name", clues).distinct())
+    spellings = sightings.groupBy("clue", "name").agg(F.min("node").alias("node"))
     typos = one_edit_pairs(spellings, "clue", "name").selectExpr("a.node AS a", "b.node AS b")
-    owners = named.groupBy("clue").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a = last")
-    adopted = split_join(nameless, owners, "clue").selectExpr("a", "node AS b")
-    return star_edges(named).unionByName(typos).unionByName(adopted)
+    linked = materialize(connected_components(star_edges(sightings).unionByName(typos)))
+
+    # Families share phones, so a nameless profile that has a birth date must agree in that as well.
+    offered = "array(phone, plate, phone || birth_date, plate || birth_date)"
+    sought = "transform(array(phone, plate), contact -> contact || coalesce(string(birth_date), ''))"
+    owners = (
+        _with_component(named, linked)
+        .selectExpr("component", f"explode(array_compact({offered})) AS contact")
+        .groupBy("contact")
+        .agg(F.min("component").alias("component"), F.max("component").alias("last"))
+        .where("component = last")
+    )
+    nameless = rows.where("name IS NULL").selectExpr("node", f"explode({sought}) AS contact")
+    adopted = split_join(nameless, owners, "contact").groupBy("node").agg(F.min("component").alias("component"))
+    return linked.unionByName(adopted)
+
+
+def _with_component(profiles: DataFrame, linked: DataFrame) -> DataFrame:
+    return split_join(profiles, linked, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+FINGERPRINT = ("print_high", "print_low")
+
 
 def as_column(value: ColumnOrName) -> Column:
     """A column, given itself or its name."""
@@ -66,6 +68,10 @@ def list_rank(text: ColumnOrName, values: Iterable[str]) -> Column:
     return F.nullif(F.array_position(F.lit(list(values)), as_column(text)), F.lit(0))
 
 
-def fingerprint(text: ColumnOrName) -> Column:
-    """A 32-byte stand-in for a long text, for shuffles that only need to test equality."""
-    return F.unhex(F.sha2(text, 256))
+def fingerprint(*values: ColumnOrName) -> list[Column]:
+    """Two columns that stand in for the values, for shuffles that only need to test equality.
+
+    Together they hold 128 bits, so different values do not collide at any realistic number of rows.
+    Nulls do not enter a hash; where their position matters, pass that along as a value.
+    """
+    return [F.xxhash64(F.lit(name), *values).alias(name) for name in FINGERPRINT]

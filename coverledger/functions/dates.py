@@ -49,22 +49,13 @@ def parse_date(text: ColumnOrName) -> Column:
 
     Accepts ``2025-03-05``, ``5/3/25``, ``2025/03/05``, ``05-03-2025``, ``05.03.2025``, ``20250305``,
     ``5 Mar 2025`` and ``March 5, 2025``. Other text, impossible dates and years before 1901 give null.
-    Each repair uses its input once, which keeps the generated code small.
     """
     text = as_column(text)
-    cases = []
-    for form, template in _NUMERIC_FORMS:
-        pattern = _whole_cell(form)
-        cases.append((text.rlike(pattern), F.regexp_replace(text, pattern, template)))
-    for form, names in _WORDED_FORMS:
-        pattern = _whole_cell(form)
-        year, name, day = (F.regexp_replace(text, pattern, part) for part in ("${year}", "${month}", "${day}"))
-        month = F.find_in_set(F.lower(name), F.lit(",".join(names)))
-        cases.append((text.rlike(pattern), F.concat_ws(".", year, month, day)))
-    ordered = first_match(cases)
-    for pattern, replacement in _REPAIRS:
-        ordered = F.regexp_replace(ordered, pattern, replacement)
-    return ordered.try_cast("date")
+    # Most cells are in one of two full forms that need no repair.
+    is_day_first = text.rlike(rf"^\d\d/(?:0\d|1[0-2])/(?:{_YEARS_FROM_1901})\z")
+    is_iso = text.rlike(rf"^(?:{_YEARS_FROM_1901})-(?:0\d|1[0-2])-\d\d")
+    turned = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return first_match([(is_day_first, turned), (is_iso, F.substring(text, 1, 10))], _as_iso(text)).try_cast("date")
 
 
 def in_period(day: ColumnOrName, start: date, stop: date) -> Column:
@@ -88,5 +79,22 @@ def months_after(day: ColumnOrName, origin: ColumnOrName) -> Column:
     return (F.year(day) - F.year(origin)) * 12 + F.month(day) - F.month(origin)
 
 
-def _whole_cell(form: str) -> str:
-    return rf"^{SPACE}*+{form}(?: \d\d?:\d\d(?::\d\d)?)?{SPACE}*+\z"
+def _as_iso(text: Column) -> Column:
+    """Rewrite any accepted form. Each repair uses its input once, which keeps the generated code small."""
+    cases = []
+    for form, template in _NUMERIC_FORMS:
+        pattern = _whole_cell(form)
+        cases.append((F.rlike(text, pattern), F.regexp_replace(text, pattern, template)))
+    for form, names in _WORDED_FORMS:
+        pattern = _whole_cell(form)
+        year, name, day = (F.regexp_replace(text, pattern, part) for part in ("${year}", "${month}", "${day}"))
+        month = F.find_in_set(F.lower(name), F.lit(",".join(names)))
+        cases.append((F.rlike(text, pattern), F.concat_ws(".", year, month, day)))
+    ordered = first_match(cases)
+    for fault, repair in _REPAIRS:
+        ordered = F.regexp_replace(ordered, fault, repair)
+    return ordered
+
+
+def _whole_cell(form: str) -> Column:
+    return F.lit(rf"^{SPACE}*+{form}(?: \d\d?:\d\d(?::\d\d)?)?{SPACE}*+\z")

@@ -9,14 +9,19 @@ from coverledger.functions.columns import ColumnOrName, as_column, blank_to_null
 from coverledger.functions.text import fold_accents
 
 
-def without_zeros(text: ColumnOrName) -> Column:
-    """A phone number or team code without the leading zeros that spreadsheets add and lose."""
-    return blank_to_null(F.ltrim(text, F.lit("0")))
+def strip_zeros(column: str) -> Column:
+    """The text without the leading zeros that spreadsheets add and lose."""
+    return F.expr(f"trim(LEADING '0' FROM {column})")
 
 
-def seller_key(text: ColumnOrName) -> Column:
+def without_zeros(column: str) -> Column:
+    """A phone number or team code as a key."""
+    return blank_to_null(strip_zeros(column))
+
+
+def seller_key(column: str) -> Column:
     """A seller's phone, name or code in one comparable form."""
-    return F.upper(without_zeros(text))
+    return F.upper(without_zeros(column))
 
 
 def match_key(text: ColumnOrName) -> Column:
@@ -26,7 +31,7 @@ def match_key(text: ColumnOrName) -> Column:
 
 def folded_name(name: ColumnOrName) -> Column:
     """A person's name without spaces, capitals and accents; ``''`` if there is none."""
-    return fold_accents(F.lower(F.replace(name, F.lit(" "))))
+    return F.lower(fold_accents(name, drop_spaces=True))
 
 
 def customer_key(birth_date: ColumnOrName = "insured_dob", name: ColumnOrName = "insured_name") -> Column:

@@ -44,10 +44,11 @@ def normalize_contract(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(plain, f"{SPACE}+", " "))
 
 
-def fold_accents(text: ColumnOrName) -> Column:
+def fold_accents(text: ColumnOrName, drop_spaces: bool = False) -> Column:
     """Drop all combining marks, so that ``ư`` becomes ``u`` while ``đ`` stays. Null gives ``''``."""
     decomposed = _unicode_form("decompose", F.coalesce(text, F.lit("")))
-    return _unicode_form("compose", F.regexp_replace(decomposed, r"\p{M}+", ""))
+    unwanted = r"[ \p{M}]+" if drop_spaces else r"\p{M}+"
+    return _unicode_form("compose", F.regexp_replace(decomposed, unwanted, ""))
 
 
 def safe_sheet_name(name: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected component
 analysis" (ICDE 2020): every node merges into the neighbour that comes first in a shuffled order. Each
-pass removes a constant share of the nodes on average, even on long paths, and finished components
+new order removes a constant share of the nodes on average, even on long paths, and finished components
 drop out of the work.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from coverledger.operators.joins import split_join
 from coverledger.sources.storage import materialize
 
+_PASSES_PER_ORDER = 3
+
 
 def star_edges(members: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all the ``node`` values sharing the other columns.
@@ -54,11 +56,13 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _choose_merges(edges: DataFrame, passes_done: int) -> DataFrame:
     """Each node with the first among itself and its neighbours.
 
-    The first pass takes the least, which collapses every star of :func:`star_edges` at once.
+    Two passes in the same order collapse any star, so the order is kept for a few passes before it is
+    shuffled again. It starts as that of the numbers, in which the hubs of :func:`star_edges` come first.
     """
+    shuffles = passes_done // _PASSES_PER_ORDER
 
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(passes_done), node) if passes_done else F.col(node)
+        return F.xxhash64(F.lit(shuffles), node) if shuffles else F.col(node)
 
     first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from coverledger.operators.joins import split_join
 from coverledger.sources.storage import materialize
 
+# Patterns are hashed in pieces of this many characters.
+_PIECE = 64
+
 
 def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     """Pairs of rows in the same ``block`` whose texts are one insertion, deletion or replacement apart.
@@ -19,16 +22,12 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     ``texts`` is read twice and has one row per non-null block and text. The result has the two rows as
     structs ``a`` and ``b``, with the text of ``a`` first in code point order.
     """
-    suspects = materialize(_sharing_a_half(texts, block, text))
-    rows = suspects.select(F.xxhash64(block, text).alias("id"), F.struct("*").alias("row"))
-
-    # Even slots open a gap between two characters, odd slots blank a character out. Only hashes are
-    # shuffled, so a long text is not repeated for each of its slots; the last filter makes it exact.
-    slots = suspects.select(block, text, F.explode(F.sequence(F.lit(0), F.length(text) * 2)).alias("slot"))
-    head = F.left(text, F.expr("int(slot div 2)"))
-    tail = F.substr(text, F.expr("int((slot + 3) div 2)"))
-    patterns = slots.select(F.xxhash64(block, head, tail).alias("pattern"), F.xxhash64(block, text).alias("id"))
+    numbered = texts.select(F.xxhash64(block, text).alias("id"), block, text, F.struct("*").alias("row"))
+    suspects = numbered.join(_sharing_a_half(numbered, block, text), "id", "left_semi")
+    rows = materialize(suspects.select("id", "row"))
+    patterns = _patterns(rows.select("id", f"row.{block}", f"row.{text}"), block, text)
 
+    # Only hashes are shuffled, so a long text is not repeated per position. The last filter is exact.
     pairs = patterns.toDF("pattern", "id_a").join(patterns.toDF("pattern", "id_b"), "pattern")
     pairs = pairs.where("id_a <> id_b").select("id_a", "id_b").distinct()
     for side in ("a", "b"):
@@ -43,14 +42,10 @@ def closest_of_same_length(probes: DataFrame, known: DataFrame, text: str) -> Da
     Both tables have one row per non-empty ``text``. Probes with a match gain ``candidates``, the number
     of matches, ``closest``, the equal or else the least of them, and its number of ``differences``.
     """
-    options = (
-        _with_masks(known.select(text), text)
-        .groupBy("open_at", "masked")
-        .agg(F.count("*").alias("hits"), F.min(text).alias("least"))
-    )
+    options = _with_masks(known.select(F.col(text).alias("option")), "option")
     met = split_join(_with_masks(probes, text), options, ["open_at", "masked"])
     found = met.groupBy(*probes.columns).agg(
-        F.expr("bool_or(open_at = 0) AS is_known"), F.sum("hits").alias("hits"), F.min("least").alias("least")
+        F.expr("bool_or(open_at = 0) AS is_known"), F.count("*").alias("hits"), F.min("option").alias("least")
     )
     is_known = F.col("is_known")
     # An equal text was met once more for each of its positions.
@@ -71,12 +66,34 @@ def _with_masks(frame: DataFrame, text: str) -> DataFrame:
 
 
 def _sharing_a_half(texts: DataFrame, block: str, text: str) -> DataFrame:
-    """The rows that can have a match: one edit leaves a half of the shorter text untouched."""
+    """The ids that can have a match: one edit leaves a half of the shorter text untouched."""
     halves = []
     for shorter in (F.length(text), F.length(text) - 1):
         front = F.shiftright(shorter, 1)
         halves.append(F.xxhash64(block, shorter, F.lit("front"), F.left(text, front)))
         halves.append(F.xxhash64(block, shorter, F.lit("back"), F.right(text, shorter - front)))
-    expanded = texts.withColumn("half", F.explode(F.array(*halves)))
-    shared = expanded.groupBy("half").count().where("count > 1")
-    return split_join(expanded, shared, "half", "left_semi").drop("half").distinct()
+    expanded = texts.select("id", F.explode(F.array(*halves)).alias("half"))
+    return split_join(expanded, expanded.groupBy("half").count().where("count > 1"), "half", "left_semi")
+
+
+def _patterns(texts: DataFrame, block: str, text: str) -> DataFrame:
+    """Each ``id`` with a hash of every ``pattern`` that blanks out one character or opens one gap.
+
+    A pattern is hashed as the short piece around its open position plus one hash of all the rest. So a
+    text of thousands of characters is walked once per piece, not once per position.
+    """
+    pieces = (
+        texts.selectExpr("*", f"explode(sequence(0, length({text}), {_PIECE})) AS start")
+        .selectExpr("*", "explode(array(0, 1)) AS blanked")
+        .selectExpr(
+            "id",
+            "blanked",
+            f"substr({text}, start + 1, {_PIECE - 1} + blanked) AS piece",
+            f"xxhash64({block}, left({text}, start), substr({text}, start + {_PIECE} + blanked)) AS rest",
+        )
+    )
+    return (
+        pieces.where("length(piece) >= blanked")
+        .selectExpr("*", "explode(sequence(0, length(piece) - blanked)) AS at")
+        .selectExpr("xxhash64(rest, left(piece, at), substr(piece, at + 1 + blanked)) AS pattern", "id")
+    )

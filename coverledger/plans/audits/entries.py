@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.functions.columns import fingerprint, first_match, or_blank, total, totals
+from coverledger.functions.columns import FINGERPRINT, all_of, fingerprint, first_match, or_blank, total, totals
 from coverledger.operators import running
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
@@ -22,13 +22,14 @@ OUTLIER_FACTOR = 100
 def duplicate_entries(sales: DataFrame) -> DataFrame:
     """Contract numbers on several rows: ``repeated`` as they are, ``split`` by amount, or ``shared``."""
     described = [name for name in schemas.SALE if name not in ("contract_no", "amount", "seq_no")]
-    details = fingerprint(F.to_json(F.struct(*described))).alias("details")
+    details = fingerprint(*described, F.array(*map(F.isnull, described)))
     versions = (
         sales.where("contract_no <> ''")
-        .groupBy("contract_no", details, "amount")
+        .groupBy("contract_no", *details, "amount")
         .agg(F.count("*").alias("entries"), F.min("entry_id").alias("first_entry_id"))
     )
-    kind = first_match([(F.count("*") == 1, "repeated"), (F.min("details") == F.max("details"), "split")], "shared")
+    same_details = all_of(F.min(half) == F.max(half) for half in FINGERPRINT)
+    kind = first_match([(F.count("*") == 1, "repeated"), (same_details, "split")], "shared")
     contracts = versions.groupBy("contract_no").agg(
         F.sum("entries").alias("entries"),
         F.count("*").alias("versions"),

@@ -11,7 +11,7 @@ from coverledger.functions.dates import month_of
 from coverledger.functions.keys import match_key
 from coverledger.functions.money import share
 from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
-from coverledger.plans.commissions.pricing import COMMISSIONS, price
+from coverledger.plans.commissions.pricing import COMMISSIONS, RATES, price, with_rates, with_revenue
 from coverledger.sources.tables import Inputs
 
 # Each role with the roster column that names its payee, its commission and its incentive.
@@ -53,18 +53,20 @@ def commission_statements(inputs: Inputs, settings: Settings) -> DataFrame:
 def provider_commission_cost(inputs: Inputs, settings: Settings) -> DataFrame:
     """Revenue, tax and the share paid out as commissions, per month, insurer and line, in all channels."""
     listings = as_sellers(inputs.roster).groupBy(SELLER).agg(F.count("*").alias("listings"))
-    priced = price(credit(with_month(inputs.sales), listings), inputs.rates, settings)
-    # A sale counts once per roster row of its seller. The narrow type keeps the product exact.
-    weight = F.col("listings")
-    paid_out = F.expr(" + ".join(f"coalesce({name}, 0)" for name in COMMISSIONS)).cast("decimal(27,6)")
+    rated = with_rates(with_revenue(credit(with_month(inputs.sales), listings), settings), inputs.rates, settings)
     groups = ["month", or_blank(match_key("provider")).alias("provider"), or_blank("line").alias("line")]
-    costs = priced.groupBy(*groups).agg(
-        F.sum(weight).alias("sales"),
-        total(F.when(F.isnull("rate_row"), weight)).alias("unpriced"),
-        total(F.col("amount") * weight).alias("amount"),
-        total(F.col("net_revenue") * weight).alias("net_revenue"),
-        total(F.expr("amount - net_revenue") * weight).alias("tax"),
-        total(paid_out * weight.cast("decimal(10,0)")).alias("commission"),
+    # A sale counts once per roster row of its seller. Revenue is added up per rate before it is multiplied.
+    by_rate = rated.groupBy(*groups, "rate_row", *RATES).agg(
+        F.sum("listings").alias("sales"),
+        *(total(F.expr(f"{name} * listings")).alias(name) for name in ("amount", "net_revenue")),
+    )
+    all_rates = " + ".join(f"coalesce({rate}, 0BD)" for rate in RATES)
+    costs = by_rate.groupBy("month", "provider", "line").agg(
+        *totals("sales"),
+        total(F.expr("if(rate_row IS NULL, sales, 0)")).alias("unpriced"),
+        *totals("amount", "net_revenue"),
+        total(F.expr("amount - net_revenue")).alias("tax"),
+        total(F.expr(f"net_revenue * ({all_rates})")).alias("commission"),
     )
     return costs.withColumn("cost_ratio", share("commission", "net_revenue"))
 

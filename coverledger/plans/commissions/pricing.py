@@ -8,7 +8,6 @@ them first and reduce them to one row per seller before any large shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from coverledger.config import ConversionRule, Settings, TaxRule
 from coverledger.functions.columns import all_of, any_of, first_match
 from coverledger.functions.dates import date_literal, in_period
 from coverledger.functions.keys import match_key
-from coverledger.functions.money import EXACT_AMOUNT
+from coverledger.functions.money import without_tax
 from coverledger.functions.text import matches
 
 # Each commission and its rate: the seller's bonus, then overrides (or) and contest incentives (io) of
@@ -42,10 +41,10 @@ def paid_in_month(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def with_revenue(sales: DataFrame, settings: Settings) -> DataFrame:
     """Add ``net_revenue``, ``converted_sales`` and ``today_amount``, the amount if paid on the run date."""
-    divisor = first_match([(_is_taxed(rule), 1 + rule.rate) for rule in settings.tax_rules], Decimal(1))
-    net = F.round(F.col("amount").cast(EXACT_AMOUNT) / divisor).cast("bigint")
+    taxed = [(_is_taxed(rule), without_tax("amount", rule.rate)) for rule in settings.tax_rules]
     counts = F.when(_is_converted(settings.conversion_rules), 1).otherwise(0)
-    return sales.withColumn("net_revenue", net).withColumns(
+    with_net = with_rate_key(sales).withColumn("net_revenue", first_match(taxed, F.col("amount")))
+    return with_net.withColumns(
         {
             "converted_sales": F.col("net_revenue") * counts,
             "today_amount": F.when(F.col("paid_date") == date_literal(settings.run_date), F.col("amount")),
@@ -54,7 +53,9 @@ def with_revenue(sales: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_rate_key(frame: DataFrame) -> DataFrame:
-    """Add the insurer and product in the form in which sales and rates are compared."""
+    """Add the insurer and product in the form in which sales and rates are compared, if not yet there."""
+    if "product_key" in frame.columns:
+        return frame
     return frame.withColumns({"provider_key": match_key("provider"), "product_key": F.upper("product")})
 
 
@@ -89,7 +90,7 @@ def _is_taxed(rule: TaxRule) -> Column:
 
 
 def _is_converted(rules: Iterable[ConversionRule]) -> Column:
-    product, provider = F.upper("product"), F.upper("provider")
+    product, provider = F.col("product_key"), F.upper("provider")
 
     def applies(rule: ConversionRule) -> Column:
         tests = [matches(product, map(str.upper, rule.products), map(str.upper, rule.product_fragments))]

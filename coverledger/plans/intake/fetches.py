@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger import schemas
-from coverledger.functions.columns import fingerprint
+from coverledger.functions.columns import FINGERPRINT, fingerprint
 from coverledger.operators.joins import split_join
 from coverledger.plans.intake.sheets import COPY, ROW, TAB
 from coverledger.sources.incremental import KeyedTable
@@ -21,9 +21,6 @@ CURRENT_ROWS: schemas.Schema = {
     "updates": "bigint",
 }
 
-# Each filled cell with its position and length: equal for two rows exactly when they look the same.
-_ROW_CONTENT = "array_join(transform(cells, (c, at) -> at || ':' || length(c) || ':' || nullif(c, '')), '')"
-
 
 def current_rows_table(spark: SparkSession, root: str) -> KeyedTable:
     """The rows that :func:`merge_fetches` keeps under ``root``, with the last fetch applied to their tab."""
@@ -51,8 +48,9 @@ def merge_fetches(grid: DataFrame, root: str) -> DataFrame:
 
 def sheet_changes(grid: DataFrame) -> DataFrame:
     """Per copy, the rows kept, added and removed since the tab's previous copy. Moving a row is no change."""
-    contents = grid.groupBy(*COPY, fingerprint(F.expr(_ROW_CONTENT)).alias("content")).count()
-    same_content = Window.partitionBy(*TAB, "content").orderBy("fetched_at")
+    filled_positions = F.expr("transform(cells, (cell, at) -> if(cell <> '', at, NULL))")
+    contents = grid.groupBy(*COPY, *fingerprint(filled_positions, F.array_remove("cells", ""))).count()
+    same_content = Window.partitionBy(*TAB, *FINGERPRINT).orderBy("fetched_at")
     sightings = contents.withColumns(
         {"seen_at": F.lag("fetched_at").over(same_content), "seen": F.lag("count").over(same_content)}
     )

@@ -11,7 +11,7 @@ from coverledger.functions.text import normalize_contract, squeeze
 from coverledger.plans.intake import cleaning, deliveries, fetches, loading, sheets, staging
 from coverledger.sources import workbooks
 from coverledger.sources.layouts import SALES_LAYOUTS
-from coverledger.sources.storage import output_folder, write_findings, write_table
+from coverledger.sources.storage import materialize, output_folder, write_findings, write_table
 from coverledger.sources.tables import Tables
 
 
@@ -120,4 +120,4 @@ def load_workbook_sales(
 
 def _raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = Tables(spark, data_dir).sheet_rows
-    return sheets.conform_sales(grid, sheets.describe_tabs(grid))
+    return sheets.conform_sales(grid, materialize(sheets.describe_tabs(grid)))

@@ -6,15 +6,15 @@ large share of all rows, so facts about a tab are found by aggregation and joine
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger import schemas
-from coverledger.functions.columns import all_of, first_match, or_blank, or_zero
-from coverledger.functions.text import matches
+from coverledger.functions.columns import first_match, or_blank, or_zero
 from coverledger.operators.joins import split_join
 from coverledger.sources.layouts import CELL_FIELDS, HEADER_SEARCH_ROWS, SALES_LAYOUTS, Layout
 from coverledger.sources.storage import materialize, write_findings
@@ -23,6 +23,13 @@ TAB = ["book_id", "sheet"]
 COPY = [*TAB, "fetched_at"]
 ROW = [*TAB, "row_idx"]
 
+# Aggregates that give a copy's number of columns and its first row.
+SHAPE = {"width": "max(size(cells))", "first_row": "max(if(row_idx = 0, cells, NULL))"}
+
+_LAYOUT_TYPE = """struct<
+    line: string, header_words: array<array<string>>, header_row: bigint, strict: boolean,
+    needs_first_cell: boolean, positions: map<string, int>, headings: map<string, string>>"""
+
 
 def newest_copies(grid: DataFrame) -> DataFrame:
     """The rows of each tab's most recently fetched copy."""
@@ -30,47 +37,54 @@ def newest_copies(grid: DataFrame) -> DataFrame:
     return split_join(grid, newest, COPY, "left_semi")
 
 
-def summarize_newest(grid: DataFrame, **facts: Column) -> DataFrame:
+def summarize_newest(grid: DataFrame, **facts: str) -> DataFrame:
     """One row per tab with ``fetched_at`` and the given aggregates of its newest copy, in one scan."""
-    copies = grid.groupBy(*COPY).agg(F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("facts"))
-    newest = copies.groupBy(*TAB).agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by("facts", "fetched_at").alias("facts")
+    named = ", ".join(f"{fact} AS {name}" for name, fact in facts.items())
+    return (
+        grid.groupBy(*COPY)
+        .agg(F.expr(f"struct({named}) AS facts"))
+        .groupBy(*TAB)
+        .agg(F.expr("max(fetched_at) AS fetched_at"), F.expr("max_by(facts, fetched_at) AS facts"))
+        .select(*COPY, "facts.*")
     )
-    return newest.select(*COPY, "facts.*")
 
 
 def describe_tabs(grid: DataFrame, layouts: Sequence[Layout] = SALES_LAYOUTS) -> DataFrame:
     """How to read the newest copy of each sales tab.
 
-    Gives ``header_idx``, whether it was ``detected``, ``row_count``, ``data_rows``, the ``positions`` of
-    the fields, the layout's ``missing_fields``, and whether the tab is ``rejected`` for them.
+    Gives the tab's ``line``, ``header_idx``, whether that was ``detected``, ``row_count``, ``data_rows``, the
+    ``positions`` of the fields, the layout's ``missing_fields``, and whether it is ``rejected`` for them.
     """
-    near_top = F.col("row_idx") < HEADER_SEARCH_ROWS
-    is_header = near_top & (F.col("row_idx") >= 0) & _per_layout(layouts, _looks_like_header)
+    own_layout = _layout_of_sheet(layouts)
+    text = "lower(array_join(array_remove(cells, ''), ' '))"
+    is_header = f"forall(layout.header_words, words -> exists(words, word -> contains({text}, word)))"
+    is_searched = f"row_idx BETWEEN 0 AND {HEADER_SEARCH_ROWS - 1} AND size(layout.header_words) > 0"
+    sales_tabs = grid.where(F.col("sheet").isin([layout.sheet for layout in layouts]))
     tabs = summarize_newest(
-        grid.where(F.col("sheet").isin([layout.sheet for layout in layouts])),
-        row_count=F.count("*"),
-        width=F.max(F.size("cells")),
-        first_row=F.expr("max(if(row_idx = 0, cells, NULL))"),
-        top_rows=F.collect_list(F.when(near_top, F.col("row_idx"))),
-        found_idx=F.min(F.when(is_header, F.col("row_idx"))),
-    ).withColumns(
-        {
-            "header_idx": F.coalesce("found_idx", _per_layout(layouts, lambda layout: layout.header_row)),
-            "places": _per_layout(layouts, _places),
-            "strict": _per_layout(layouts, lambda layout: layout.strict),
-            "fields": F.lit(list(CELL_FIELDS)),
-        }
+        sales_tabs.withColumn("layout", own_layout),
+        row_count="count(*)",
+        top_rows=f"collect_list(row_idx) FILTER (WHERE row_idx < {HEADER_SEARCH_ROWS})",
+        found_idx=f"min(if({is_searched} AND {is_header}, row_idx, NULL))",
+        **SHAPE,
     )
-    return tabs.selectExpr(
+    # Each field of the layout with its position in this tab, or with null if it is not there.
+    places = """map_concat(
+        transform_values(layout.positions, (field, at) -> if(at < width, at, NULL)),
+        transform_values(layout.headings, (field, name) -> int(nullif(array_position(first_row, name), 0)) - 1))"""
+    placed = tabs.withColumn("layout", own_layout).selectExpr(
+        "*", "coalesce(found_idx, layout.header_row) AS header_idx", f"{places} AS places"
+    )
+    return placed.selectExpr(
         *COPY,
+        "layout.line",
+        "layout.needs_first_cell",
         "header_idx",
         "found_idx IS NOT NULL AS detected",
         "row_count",
         "row_count - size(filter(top_rows, idx -> idx <= header_idx)) AS data_rows",
-        "transform(fields, field -> places[field]) AS positions",
+        f"transform(array{CELL_FIELDS}, field -> places[field]) AS positions",
         "array_join(sort_array(map_keys(map_filter(places, (f, at) -> at IS NULL))), ',') AS missing_fields",
-        "strict AND exists(map_values(places), at -> at IS NULL) AS rejected",
+        "layout.strict AND exists(map_values(places), at -> at IS NULL) AS rejected",
     )
 
 
@@ -95,10 +109,9 @@ def conform_sales(grid: DataFrame, tabs: DataFrame, layouts: Sequence[Layout] =
     beyond the standard ones are kept.
     """
     extras = [name for name in grid.columns if name not in schemas.SHEET_ROWS]
-    usable = tabs.where("NOT rejected").select(*COPY, "header_idx", "positions")
-    optional_first_cell = _per_layout(layouts, lambda layout: not layout.needs_first_cell)
-    rows = split_join(grid.where(optional_first_cell | F.expr("get(cells, 0) <> ''")), usable, COPY)
-    rows = rows.where("row_idx > header_idx").withColumn("line", _per_layout(layouts, lambda layout: layout.line))
+    usable = tabs.where("NOT rejected").selectExpr(*COPY, "line", "needs_first_cell", "header_idx", "positions")
+    is_sale = "row_idx > header_idx AND (NOT needs_first_cell OR get(cells, 0) <> '')"
+    rows = split_join(grid, usable, COPY).where(is_sale)
     cells = {name: f"nullif(get(cells, positions[{index}]), '')" for index, name in enumerate(CELL_FIELDS)}
     fields = [f"{cells.get(name, name)} AS `{name}`" for name in schemas.SALE]
     return rows.selectExpr("book_id", *extras, "sheet", "row_idx", *fields)
@@ -125,25 +138,14 @@ def validate_layouts(grid: DataFrame, layouts: Sequence[Layout] = SALES_LAYOUTS)
     )
 
 
-def _per_layout(layouts: Sequence[Layout], value: Callable[[Layout], Any]) -> Column:
-    sheet = F.col("sheet")
-    return first_match((sheet == layout.sheet, value(layout)) for layout in layouts)
-
-
-def _looks_like_header(layout: Layout) -> Column | bool:
-    if not layout.header_words:
-        return False
-    text = F.lower(F.array_join(F.array_remove("cells", ""), " "))
-    return all_of(matches(text, containing=words) for words in layout.header_words)
-
-
-def _places(layout: Layout) -> Column:
-    """A map from each field of the layout to its position in this tab, or to null if it is not there."""
-    declared = F.lit(list(layout.fields.values()))
-    if layout.is_positional:
-        found = F.transform(declared, lambda position: F.when(position < F.col("width"), position))
-    else:
-        found = F.transform(
-            declared, lambda heading: F.nullif(F.array_position("first_row", heading), F.lit(0)).cast("int") - 1
-        )
-    return F.map_from_arrays(F.lit(list(layout.fields)), found)
+def _layout_of_sheet(layouts: Sequence[Layout]) -> Column:
+    """The layout of each row's tab as a struct, looked up in a constant map."""
+    described = {
+        layout.sheet: {
+            **asdict(layout),
+            "positions": layout.fields if layout.is_positional else {},
+            "headings": {} if layout.is_positional else layout.fields,
+        }
+        for layout in layouts
+    }
+    return F.from_json(F.lit(json.dumps(described)), f"map<string, {_LAYOUT_TYPE}>")[F.col("sheet")]

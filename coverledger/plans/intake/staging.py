@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.text import safe_sheet_name
 from coverledger.operators.joins import split_join
-from coverledger.plans.intake.sheets import COPY, ROW, summarize_newest
+from coverledger.plans.intake.sheets import COPY, ROW, SHAPE, summarize_newest
+from coverledger.sources.storage import materialize
 
 
 def rectangular_tabs(grid: DataFrame) -> DataFrame:
     """The newest copy of every tab, with ``cells`` padded to one width and distinct ``column_names``."""
-    shapes = summarize_newest(
-        grid, width=F.max(F.size("cells")), first_row=F.expr("max(if(row_idx = 0, cells, NULL))")
-    )
+    shapes = summarize_newest(grid, **SHAPE)
     headings = F.expr("transform(array_repeat('', width), (blank, at) -> coalesce(get(first_row, at), blank))")
     named = shapes.withColumn("headings", headings).select(
         *COPY, "width", _numbered_repeats(F.col("headings")).alias("column_names")
     )
-    return split_join(grid, named, COPY).selectExpr(
+    return split_join(grid, materialize(named), COPY).selectExpr(
         *COPY,
         "row_idx",
         "concat(cells, array_repeat(string(NULL), width - size(cells))) AS cells",

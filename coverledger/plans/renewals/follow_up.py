@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverledger.config import Settings
 from coverledger.functions.columns import ColumnOrName, any_of, first_match, list_rank
 from coverledger.functions.dates import date_literal
-from coverledger.functions.keys import seller_key
+from coverledger.functions.keys import seller_key, strip_zeros
 from coverledger.functions.money import four_place_ratio
 from coverledger.operators import running
 from coverledger.operators.joins import split_join
@@ -56,7 +56,7 @@ def renewal_detail(
     """
     policies = first_renewals(sales, settings).withColumns(
         {
-            "seller_ref": F.upper(F.ltrim("seller_ref", F.lit("0"))),
+            "seller_ref": F.upper(strip_zeros("seller_ref")),
             "insured_name": F.upper("insured_name"),
             "buyer_name": F.upper("buyer_name"),
         }

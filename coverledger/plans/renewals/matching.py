@@ -16,6 +16,7 @@ from coverledger.functions.columns import or_blank
 from coverledger.functions.dates import in_period
 from coverledger.functions.keys import customer_key
 from coverledger.operators.joins import split_join, with_adjacent_events
+from coverledger.sources.storage import materialize
 
 CUSTOMER = "customer_key"
 CUSTOMER_YEAR = [CUSTOMER, "renewal_year"]
@@ -120,14 +121,12 @@ def policy_renewals(sales: DataFrame, settings: Settings, *fields: str) -> DataF
 def unlabelled_renewals(sales: DataFrame, settings: Settings, within_days: int = SUCCESSOR_DAYS) -> DataFrame:
     """Unrenewed policies whose customer bought the same line, unmarked, nearest to the end of the cover."""
     holder = [CUSTOMER, "line"]
+    keyed = with_customer(renewable(sales, settings).where("start_date IS NOT NULL")).where(F.isnotnull(CUSTOMER))
+    pool = materialize(keyed.select(*holder, "entry_id", "sale_channel", "start_date", "end_date", "amount"))
     # A successor must start after the policy does, also where the cover ends before it starts.
-    search_day = F.greatest("start_date", "end_date")
-    policies = dated_policies(sales, settings).where(F.isnotnull(CUSTOMER)).withColumn("day", search_day)
-    unmarked = renewable(sales, settings).where(F.isnotnull("start_date") & ~is_marked(settings).eqNullSafe(True))
-    purchases = (
-        with_customer(unmarked)
-        .where(F.isnotnull(CUSTOMER))
-        .selectExpr(*holder, "start_date AS day", "struct(entry_id, start_date, sale_channel, amount) AS event")
+    policies = dated_policies(pool, settings).withColumn("day", F.greatest("start_date", "end_date"))
+    purchases = pool.where(~is_marked(settings).eqNullSafe(True)).selectExpr(
+        *holder, "start_date AS day", "struct(entry_id, start_date, sale_channel, amount) AS event"
     )
     around = with_adjacent_events(policies.select(*holder, "day").distinct(), purchases, holder, "day")
 
@@ -137,7 +136,7 @@ def unlabelled_renewals(sales: DataFrame, settings: Settings, within_days: int =
         qualifies = (purchase["start_date"] > F.col("start_date")) & (distance <= within_days)
         return F.when(qualifies, F.struct(distance.alias("distance"), purchase.alias("purchase")))
 
-    unrenewed = split_join(policies, yearly_renewals(sales, settings), CUSTOMER_YEAR, "left_anti")
+    unrenewed = split_join(policies, yearly_renewals(pool, settings), CUSTOMER_YEAR, "left_anti")
     return (
         split_join(unrenewed, around, [*holder, "day"])
         .withColumn("successor", F.least(option("last_event"), option("next_event"))["purchase"])

@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Joins rely on adaptive execution to measure their sides and to split the partitions of hot keys.
 SESSION_OPTIONS = {
+    # Joins rely on adaptive execution to measure their sides and to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run plans many similar stages: keep their compiled code, and skip recording a call site per column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

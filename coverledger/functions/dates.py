@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import ColumnOrName, as_column, first_match
+from coverledger.functions.columns import ColumnOrName
+from coverledger.functions.sql_text import case, literal
 from coverledger.functions.text import SPACE
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
@@ -44,29 +45,29 @@ _REPAIRS = (
 )
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(column: str) -> Column:
     """Read a mostly day-first date, ignoring outer white space and a trailing time.
 
     Accepts ``2025-03-05``, ``5/3/25``, ``2025/03/05``, ``05-03-2025``, ``05.03.2025``, ``20250305``,
     ``5 Mar 2025`` and ``March 5, 2025``. Other text, impossible dates and years before 1901 give null.
     """
-    text = as_column(text)
+    text = f"`{column}`"
     # Most cells are in one of two full forms that need no repair.
-    is_day_first = text.rlike(rf"^\d\d/(?:0\d|1[0-2])/(?:{_YEARS_FROM_1901})\z")
-    is_iso = text.rlike(rf"^(?:{_YEARS_FROM_1901})-(?:0\d|1[0-2])-\d\d")
-    turned = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    return first_match([(is_day_first, turned), (is_iso, F.substring(text, 1, 10))], _as_iso(text)).try_cast("date")
+    day_first = literal(rf"^\d\d/(?:0\d|1[0-2])/(?:{_YEARS_FROM_1901})\z")
+    year_first = literal(rf"^(?:{_YEARS_FROM_1901})-(?:0\d|1[0-2])-\d\d")
+    turned = f"concat_ws('-', right({text}, 4), substr({text}, 4, 2), left({text}, 2))"
+    plain = [(f"{text} RLIKE {day_first}", turned), (f"{text} RLIKE {year_first}", f"left({text}, 10)")]
+    return F.expr(f"try_cast({case(plain, _as_iso(text))} AS date)")
 
 
-def in_period(day: ColumnOrName, start: date, stop: date) -> Column:
-    """Whether ``start <= day < stop``, as plain comparisons that reach the Parquet scan."""
-    day = as_column(day)
-    return (day >= date_literal(start)) & (day < date_literal(stop))
+def in_period(column: str, start: date, stop: date) -> Column:
+    """Whether the date is from ``start`` to before ``stop``, as comparisons that reach the Parquet scan."""
+    return F.expr(f"{column} >= {literal(start)} AND {column} < {literal(stop)}")
 
 
 def date_literal(day: date) -> Column:
     """A date constant that does not pass through any time zone."""
-    return F.expr(f"DATE '{day.isoformat()}'")
+    return F.expr(literal(day))
 
 
 def month_of(day: ColumnOrName) -> Column:
@@ -79,22 +80,26 @@ def months_after(day: ColumnOrName, origin: ColumnOrName) -> Column:
     return (F.year(day) - F.year(origin)) * 12 + F.month(day) - F.month(origin)
 
 
-def _as_iso(text: Column) -> Column:
+def _as_iso(text: str) -> str:
     """Rewrite any accepted form. Each repair uses its input once, which keeps the generated code small."""
-    cases = []
+    branches = []
     for form, template in _NUMERIC_FORMS:
         pattern = _whole_cell(form)
-        cases.append((F.rlike(text, pattern), F.regexp_replace(text, pattern, template)))
+        branches.append((f"{text} RLIKE {literal(pattern)}", _replaced(text, pattern, template)))
     for form, names in _WORDED_FORMS:
         pattern = _whole_cell(form)
-        year, name, day = (F.regexp_replace(text, pattern, part) for part in ("${year}", "${month}", "${day}"))
-        month = F.find_in_set(F.lower(name), F.lit(",".join(names)))
-        cases.append((F.rlike(text, pattern), F.concat_ws(".", year, month, day)))
-    ordered = first_match(cases)
+        year, name, day = (_replaced(text, pattern, part) for part in ("${year}", "${month}", "${day}"))
+        month = f"string(find_in_set(lower({name}), {literal(','.join(names))}))"
+        branches.append((f"{text} RLIKE {literal(pattern)}", f"concat_ws('.', {year}, {month}, {day})"))
+    ordered = case(branches)
     for fault, repair in _REPAIRS:
-        ordered = F.regexp_replace(ordered, fault, repair)
+        ordered = _replaced(ordered, fault, repair)
     return ordered
 
 
-def _whole_cell(form: str) -> Column:
-    return F.lit(rf"^{SPACE}*+{form}(?: \d\d?:\d\d(?::\d\d)?)?{SPACE}*+\z")
+def _replaced(text: str, pattern: str, template: str) -> str:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(template)})"
+
+
+def _whole_cell(form: str) -> str:
+    return rf"^{SPACE}*+{form}(?: \d\d?:\d\d(?::\d\d)?)?{SPACE}*+\z"

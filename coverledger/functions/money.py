@@ -32,16 +32,6 @@ def parse_money(text: ColumnOrName, thousands_below: int = 1000) -> Column:
     return F.bround(value * F.when(value < thousands_below, 1000).otherwise(1)).try_cast("bigint")
 
 
-def without_tax(amount: str, rate: Decimal) -> Column:
-    """The bigint column ``amount`` divided by ``1 + rate``, to the nearest whole number.
-
-    Dividing the quotient and the remainder apart keeps this exact in plain integers, without overflow.
-    """
-    gross, net = (1 + rate).as_integer_ratio()
-    rest = f"{amount} % {gross} * {2 * net} + if({amount} < 0, -{gross}, {gross})"
-    return F.expr(f"{amount} div {gross} * {net} + ({rest}) div {2 * gross}")
-
-
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double, or null unless the whole exceeds 0."""
     whole = as_column(whole)

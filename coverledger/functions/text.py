@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import ColumnOrName, any_of, as_column
+from coverledger.functions.columns import ColumnOrName
+from coverledger.functions.sql_text import text_match
 
 # The characters with the Unicode property White_Space, and the same set as a regular expression.
 WHITE_SPACE = (
@@ -56,11 +57,9 @@ def safe_sheet_name(name: ColumnOrName) -> Column:
     return F.substring(F.translate(name, FORBIDDEN_IN_TAB_NAMES, ""), 1, LONGEST_TAB_NAME)
 
 
-def matches(text: ColumnOrName, exactly: Iterable[str] = (), containing: Iterable[str] = ()) -> Column:
-    """Whether the text is one of the values or contains one of the fragments."""
-    text, values = as_column(text), list(exactly)
-    tests = [text.isin(values)] if values else []
-    return any_of(tests + [text.contains(fragment) for fragment in containing])
+def matches(text: str, exactly: Iterable[str] = (), containing: Iterable[str] = ()) -> Column:
+    """Whether the SQL expression ``text`` is one of the values or contains one of the fragments."""
+    return F.expr(text_match(text, exactly, containing))
 
 
 def _unicode_form(method: str, text: ColumnOrName) -> Column:

@@ -87,14 +87,12 @@ def _gather(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     while True:
         state = materialize(_jump(state, measures, span))
         span *= _JOINS_PER_PASS + 1
-        moving = state.where("target IS NOT NULL")
-        progress = moving.selectExpr("count(*)", "count(DISTINCT target)", "sum(lowest.steps)").first()
+        progress = state.selectExpr("count(target)", "count_if(is_target)", "sum(lowest.steps)").first()
         if progress[0] == 0 or progress == previous:
             break
         previous = progress
-    loops = moving.selectExpr("target AS node", "true AS on_loop").distinct()
-    return state.join(loops, "node", "left").selectExpr(
-        "node", "if(on_loop, lowest.node, NULL) AS loop", "lowest.steps AS place", "levels", *measures
+    return state.selectExpr(
+        "node", "if(is_target, lowest.node, NULL) AS loop", "lowest.steps AS place", "levels", *measures
     )
 
 
@@ -106,12 +104,13 @@ def _jump(state: DataFrame, measures: Sequence[str], span: int) -> DataFrame:
     for hop in hops:
         onward = pointers.toDF(f"stop{hop}", f"stop{hop + 1}", f"lowest{hop}")
         walk = split_join(walk, onward, f"stop{hop}", "left")
-    stops = ", ".join(f"stop{hop}" for hop in (0, *hops))
-    lows = ", ".join(f"struct(lowest{hop}.node, lowest{hop}.steps + {hop * span}L AS steps)" for hop in (0, *hops))
+    last = _JOINS_PER_PASS + 1
+    stops = ", ".join(f"stop{hop}" for hop in range(last + 1))
+    lows = ", ".join(f"struct(lowest{hop}.node, lowest{hop}.steps + {hop * span}L AS steps)" for hop in range(last))
     handed = walk.selectExpr(
         f"posexplode(array({stops})) AS (hop, node)",
-        f"stop{_JOINS_PER_PASS + 1} AS target",
-        f"least({lows}) AS lowest",
+        f"stop{last} AS target",
+        f"if(stop{last} IS NULL, NULL, least({lows})) AS lowest",
         "levels",
         *measures,
     )
@@ -121,8 +120,9 @@ def _jump(state: DataFrame, measures: Sequence[str], span: int) -> DataFrame:
         .agg(
             F.expr("max(target) FILTER (WHERE hop = 0) AS target"),
             F.expr("max(lowest) FILTER (WHERE hop = 0) AS lowest"),
-            F.expr(f"max(levels + hop * {span}L) AS levels"),
-            *(F.expr(f"try_sum({name}) AS {name}") for name in measures),
+            F.expr(f"max(hop) = {last} AS is_target"),
+            F.expr(f"max(levels + hop * {span}L) FILTER (WHERE hop < {last}) AS levels"),
+            *(F.expr(f"try_sum({name}) FILTER (WHERE hop < {last}) AS {name}") for name in measures),
         )
     )
 

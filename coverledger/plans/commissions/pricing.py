@@ -7,17 +7,13 @@ them first and reduce them to one row per seller before any large shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import ConversionRule, Settings, TaxRule
-from coverledger.functions.columns import all_of, any_of, first_match
-from coverledger.functions.dates import date_literal, in_period
+from coverledger.functions.dates import in_period
 from coverledger.functions.keys import match_key
-from coverledger.functions.money import without_tax
-from coverledger.functions.text import matches
+from coverledger.functions.sql_text import case, either, literal, text_match
 
 # Each commission and its rate: the seller's bonus, then overrides (or) and contest incentives (io) of
 # the sales manager (sm) and the regional director (sd).
@@ -41,14 +37,16 @@ def paid_in_month(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def with_revenue(sales: DataFrame, settings: Settings) -> DataFrame:
     """Add ``net_revenue``, ``converted_sales`` and ``today_amount``, the amount if paid on the run date."""
-    taxed = [(_is_taxed(rule), without_tax("amount", rule.rate)) for rule in settings.tax_rules]
-    counts = F.when(_is_converted(settings.conversion_rules), 1).otherwise(0)
-    with_net = with_rate_key(sales).withColumn("net_revenue", first_match(taxed, F.col("amount")))
-    return with_net.withColumns(
-        {
-            "converted_sales": F.col("net_revenue") * counts,
-            "today_amount": F.when(F.col("paid_date") == date_literal(settings.run_date), F.col("amount")),
-        }
+    net = case([(_is_taxed(rule), _without_tax(rule)) for rule in settings.tax_rules], "amount")
+    counts = either(map(_is_converted, settings.conversion_rules))
+    return (
+        with_rate_key(sales)
+        .selectExpr("*", f"{net} AS net_revenue")
+        .selectExpr(
+            "*",
+            f"net_revenue * if({counts}, 1, 0) AS converted_sales",
+            f"if(paid_date = {literal(settings.run_date)}, amount, NULL) AS today_amount",
+        )
     )
 
 
@@ -64,20 +62,20 @@ def with_rates(sales: DataFrame, rates: DataFrame, settings: Settings) -> DataFr
 
     Contest incentives apply only to contest products in the contest months.
     """
-    card = with_rate_key(rates).select(*RATE_KEY, "rate_row", "valid_from", "valid_to", "contest", *RATES)
+    card = with_rate_key(rates).selectExpr(*RATE_KEY, "rate_row", "valid_from", "valid_to", "contest", *RATES)
     in_force = F.expr(
         "sale.provider_key = card.provider_key AND sale.product_key = card.product_key"
         " AND paid_date >= valid_from AND paid_date <= valid_to"
     )
     rated = with_rate_key(sales).alias("sale").join(card.alias("card"), in_force, "left")
-    in_contest = (F.col("contest") == 1) & F.month("paid_date").isin(list(settings.contest_months))
-    gated = rated.withColumns({name: F.when(in_contest, F.col(name)) for name in CONTEST_RATES})
+    in_contest = f"contest = 1 AND {in_contest_season(settings)}"
+    gated = rated.withColumns({name: F.expr(f"if({in_contest}, {name}, NULL)") for name in CONTEST_RATES})
     return gated.drop(*RATE_KEY, "valid_from", "valid_to", "contest")
 
 
 def with_commissions(rated: DataFrame) -> DataFrame:
     """Add the five exact commissions, each null where the revenue or its rate is."""
-    return rated.withColumns({name: F.expr(f"net_revenue * {rate}") for name, rate in COMMISSION_RATES.items()})
+    return rated.selectExpr("*", *(f"net_revenue * {rate} AS {name}" for name, rate in COMMISSION_RATES.items()))
 
 
 def price(sales: DataFrame, rates: DataFrame, settings: Settings) -> DataFrame:
@@ -85,19 +83,30 @@ def price(sales: DataFrame, rates: DataFrame, settings: Settings) -> DataFrame:
     return with_commissions(with_rates(with_revenue(sales, settings), rates, settings))
 
 
-def _is_taxed(rule: TaxRule) -> Column:
-    return matches("line", rule.lines) | matches("product", rule.products, rule.product_fragments)
+def in_contest_season(settings: Settings) -> str:
+    """The condition that a sale was paid in one of the contest months of any year."""
+    months = ", ".join(map(str, settings.contest_months))
+    return f"month(paid_date) IN ({months})" if months else "false"
+
 
+def _is_taxed(rule: TaxRule) -> str:
+    return either([text_match("line", rule.lines), text_match("product", rule.products, rule.product_fragments)])
 
-def _is_converted(rules: Iterable[ConversionRule]) -> Column:
-    product, provider = F.col("product_key"), F.upper("provider")
 
-    def applies(rule: ConversionRule) -> Column:
-        tests = [matches(product, map(str.upper, rule.products), map(str.upper, rule.product_fragments))]
-        if rule.providers:
-            tests.append(matches(provider, map(str.upper, rule.providers)))
-        if rule.paid_from:
-            tests.insert(0, F.col("paid_date") >= date_literal(rule.paid_from))
-        return all_of(tests)
+def _without_tax(rule: TaxRule) -> str:
+    """The amount divided by one plus the rate, to the nearest whole number.
 
-    return any_of(map(applies, rules))
+    Dividing the quotient and the remainder apart keeps this exact in plain integers, without overflow.
+    """
+    gross, net = (1 + rule.rate).as_integer_ratio()
+    rest = f"amount % {gross} * {2 * net} + if(amount < 0, -{gross}, {gross})"
+    return f"amount div {gross} * {net} + ({rest}) div {2 * gross}"
+
+
+def _is_converted(rule: ConversionRule) -> str:
+    tests = [text_match("product_key", map(str.upper, rule.products), map(str.upper, rule.product_fragments))]
+    if rule.paid_from:
+        tests.append(f"paid_date >= {literal(rule.paid_from)}")
+    if rule.providers:
+        tests.append(text_match("upper(provider)", map(str.upper, rule.providers)))
+    return " AND ".join(tests)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import IdentityRules, Settings
-from coverledger.functions.columns import blank_to_null, first_match
+from coverledger.functions.columns import blank_to_null, first_match, or_zero
 from coverledger.functions.keys import folded_name, without_zeros
 from coverledger.operators.components import connected_components, star_edges
 from coverledger.operators.joins import split_join
@@ -23,6 +23,8 @@ from coverledger.operators.near_matches import one_edit_pairs
 from coverledger.plans.renewals import matching
 from coverledger.sources.storage import materialize
 
+_EACH_CONTACT = "explode(array_compact(array(phone, plate))) AS contact"
+
 
 def similar_insured_names(sales: DataFrame) -> DataFrame:
     """Pairs of folded names with the same birth date that are one letter apart."""
@@ -43,22 +45,12 @@ def resolve_customers(sales: DataFrame, settings: Settings) -> DataFrame:
     ``evidence`` says what the sale itself offered: ``birth_date``, ``distinctive_name``, ``contact`` or ``none``.
     """
     rows = materialize(_with_profile(_identity_fields(sales, settings.identity), settings.identity))
-    profiles = rows.groupBy("node").agg(
-        F.max("birth_date").alias("birth_date"), F.min("entry_id").alias("first"), F.count("*").alias("size")
-    )
-    profiles = materialize(_with_component(profiles, _linked_profiles(rows)))
-
-    # Where links run between two birth dates, a profile without one could be either person: it stays apart.
-    disputes = profiles.groupBy("component").agg(F.expr("min(birth_date) < max(birth_date) AS disputed"))
-    people = split_join(profiles, disputes.where("disputed"), "component", "left").withColumn(
-        "person",
-        F.expr("if(disputed, if(birth_date IS NULL, xxhash64(node), xxhash64(component, birth_date)), component)"),
-    )
+    merged = split_join(rows, materialize(_one_birth_date_each(_linked_profiles(rows), rows)), "node", "left")
+    people = merged.selectExpr("entry_id", "evidence", "birth_date", "coalesce(person, node) AS person")
     customers = people.groupBy("person").agg(
-        F.min("first").alias("customer_id"), F.max("birth_date").alias("birth_date"), F.sum("size").alias("policies")
+        F.min("entry_id").alias("customer_id"), F.max("birth_date").alias("birth_date"), F.count("*").alias("policies")
     )
-    by_profile = split_join(people.select("node", "person"), customers, "person")
-    resolved = split_join(rows.select("entry_id", "node", "evidence"), by_profile, "node")
+    resolved = split_join(people.drop("birth_date"), customers, "person")
     return resolved.select("entry_id", "customer_id", "birth_date", "policies", "evidence")
 
 
@@ -83,13 +75,16 @@ def resolved_renewals(sales: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _identity_fields(sales: DataFrame, rules: IdentityRules) -> DataFrame:
-    plate = blank_to_null(F.upper(F.regexp_replace("plate", r"[^\p{L}\p{N}]+", "")))
-    fields = sales.select(
+    """Birth date and real name of each sale. Phones and plates are only compared, so they become hashes."""
+    contacts = {
+        "phone": without_zeros("customer_phone"),
+        "plate": blank_to_null(F.upper(F.regexp_replace("plate", r"[^\p{L}\p{N}]+", ""))),
+    }
+    fields = sales.withColumns(contacts).select(
         "entry_id",
         "insured_dob",
         folded_name("insured_name").alias("name"),
-        F.concat(F.lit("phone "), without_zeros("customer_phone")).alias("phone"),
-        F.concat(F.lit("plate "), plate).alias("plate"),
+        *(F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)).alias(kind) for kind in contacts),
     )
     name = F.col("name")
     return materialize(fields.withColumn("name", F.when(~name.isin("", *rules.placeholder_names), name)))
@@ -120,7 +115,8 @@ def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
         F.when(F.col("evidence") == "contact", contact),
         F.when(F.col("evidence") == "none", F.col("entry_id")),
     )
-    return judged.select("entry_id", "name", "birth_date", "phone", "plate", "evidence", profile.alias("node"))
+    kept = ["entry_id", "name", "is_distinctive", "birth_date", "phone", "plate", "evidence"]
+    return judged.select(*kept, profile.alias("node"))
 
 
 def _distinctive_names(rows: DataFrame, rules: IdentityRules) -> DataFrame:
@@ -129,6 +125,7 @@ def _distinctive_names(rows: DataFrame, rules: IdentityRules) -> DataFrame:
     Two birth dates prove namesakes, which also shows how common namesakes are in this ledger. If they
     are rare, a few phones or plates under one name are one person's; otherwise a second one casts doubt.
     """
+    # Contacts are counted in a 64-bit sketch, which is enough to tell a few from many.
     names = materialize(
         rows.where("name IS NOT NULL")
         .groupBy("name")
@@ -136,38 +133,58 @@ def _distinctive_names(rows: DataFrame, rules: IdentityRules) -> DataFrame:
             F.min("insured_dob").alias("only_dob"),
             F.expr("min(insured_dob) <=> max(insured_dob) AS one_dob"),
             F.expr("min(phone) <=> max(phone) AND min(plate) <=> max(plate) AS one_of_each"),
-            F.expr("count(DISTINCT coalesce(plate, phone)) AS contacts"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(coalesce(plate, phone) & 63)))) AS contacts"),
         )
     )
     shared, dated = names.selectExpr("count_if(NOT one_dob)", "count(only_dob)").first()
     namesakes_are_rare = shared < dated * rules.rare_namesakes
-    fits_one_person = F.col("contacts") <= rules.most_contacts if namesakes_are_rare else F.col("one_of_each")
+    fits_one_person = or_zero("contacts") <= rules.most_contacts if namesakes_are_rare else F.col("one_of_each")
     return names.where(F.col("one_dob") & fits_one_person).selectExpr("name", "only_dob", "true AS is_distinctive")
 
 
 def _linked_profiles(rows: DataFrame) -> DataFrame:
     """The ``component`` of each profile that is linked to another."""
     named = rows.where("name IS NOT NULL")
-    clues = F.expr("explode(array_compact(array(string(birth_date), phone, plate))) AS clue")
-    sightings = materialize(named.select("node", "name", clues).distinct())
-    spellings = sightings.groupBy("clue", "name").agg(F.min("node").alias("node"))
-    typos = one_edit_pairs(spellings, "clue", "name").selectExpr("a.node AS a", "b.node AS b")
-    linked = materialize(connected_components(star_edges(sightings).unionByName(typos)))
+    clues = "explode(array_compact(array(bigint(unix_date(birth_date)), phone, plate))) AS clue"
+    spellings = named.selectExpr("node", "name", clues).groupBy("clue", "name").agg(F.min("node").alias("node"))
+    typos = one_edit_pairs(materialize(spellings), "clue", "name").selectExpr("a.node AS a", "b.node AS b")
+    # A distinctive name has just one profile, so only the other names can repeat.
+    repeats = star_edges(named.where("is_distinctive IS NULL").selectExpr("node", "name", clues))
+    linked = materialize(connected_components(repeats.unionByName(typos)))
 
     # Families share phones, so a nameless profile that has a birth date must agree in that as well.
-    offered = "array(phone, plate, phone || birth_date, plate || birth_date)"
-    sought = "transform(array(phone, plate), contact -> contact || coalesce(string(birth_date), ''))"
+    contacts = rows.selectExpr("*", _EACH_CONTACT)
+    sought = contacts.where("name IS NULL").selectExpr("node", "xxhash64(contact, birth_date) AS clue")
+    offered = contacts.where("name IS NOT NULL").selectExpr(
+        "node", "explode(array(xxhash64(contact), xxhash64(contact, birth_date))) AS clue"
+    )
     owners = (
-        _with_component(named, linked)
-        .selectExpr("component", f"explode(array_compact({offered})) AS contact")
-        .groupBy("contact")
+        split_join(split_join(offered, sought.select("clue").distinct(), "clue"), linked, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .groupBy("clue")
         .agg(F.min("component").alias("component"), F.max("component").alias("last"))
         .where("component = last")
     )
-    nameless = rows.where("name IS NULL").selectExpr("node", f"explode({sought}) AS contact")
-    adopted = split_join(nameless, owners, "contact").groupBy("node").agg(F.min("component").alias("component"))
+    adopted = split_join(sought, owners, "clue").groupBy("node").agg(F.min("component").alias("component"))
     return linked.unionByName(adopted)
 
 
-def _with_component(profiles: DataFrame, linked: DataFrame) -> DataFrame:
-    return split_join(profiles, linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _one_birth_date_each(linked: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``person`` of each linked profile: its component, unless that spans several birth dates.
+
+    Such a component falls apart by birth date. A profile for which none is known stays alone.
+    """
+    profiles = materialize(linked.join(_birth_dates(rows), "node", "left"))
+    disputes = profiles.groupBy("component").agg(F.expr("min(birth_date) < max(birth_date) AS disputed"))
+    apart = "if(birth_date IS NULL, node, xxhash64(component, birth_date))"
+    return split_join(profiles, disputes, "component").selectExpr("node", f"if(disputed, {apart}, component) AS person")
+
+
+def _birth_dates(rows: DataFrame) -> DataFrame:
+    """Each profile's own birth date, or else that of the only namesake who has its phone or plate."""
+    namesakes = rows.where("name IS NOT NULL AND is_distinctive IS NULL").selectExpr("*", _EACH_CONTACT)
+    seen = namesakes.groupBy("name", "contact").agg(F.min("birth_date").alias("low"), F.max("birth_date").alias("high"))
+    inferred = split_join(namesakes.where("birth_date IS NULL"), seen, ["name", "contact"])
+    own = rows.where("birth_date IS NOT NULL").selectExpr("node", "birth_date AS low", "birth_date AS high")
+    options = own.unionByName(inferred.select(*own.columns))
+    return options.groupBy("node").agg(F.expr("if(min(low) = max(high), min(low), NULL) AS birth_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.functions.columns import ColumnOrName, as_column, first_match
+from coverledger.functions.columns import first_match
 from coverledger.functions.dates import parse_date
 from coverledger.functions.keys import without_zeros
 from coverledger.functions.money import parse_money
@@ -35,9 +35,9 @@ def clean_sales(conformed: DataFrame, settings: Settings) -> DataFrame:
         }
     )
     director = settings.director
-    named = matches(F.upper("seller_ref"), containing=[director.name.upper(), director.code.upper()])
+    named = matches("upper(seller_ref)", containing=[director.name.upper(), director.code.upper()])
     by_director = named | (without_zeros("seller_ref") == director.phone.lstrip("0"))
-    at_head_office = matches(F.upper("sale_channel"), exactly=settings.channels.head_office)
+    at_head_office = matches("upper(sale_channel)", exactly=settings.channels.head_office)
     marked = typed.withColumn("reassigned", F.coalesce(at_head_office & by_director, F.lit(False)))
     channel = F.when(F.col("reassigned"), director.title).otherwise(F.col("sale_channel"))
     return marked.withColumn("sale_channel", channel)
@@ -67,14 +67,14 @@ def clean_roster(staff: DataFrame, settings: Settings) -> DataFrame:
     return typed.withColumns(corrected).select(*schemas.CLEAN_ROSTER)
 
 
-def canonical_channel(typed: ColumnOrName, settings: Settings) -> Column:
+def canonical_channel(column: str, settings: Settings) -> Column:
     """The standard name of a channel as typed in the staff list."""
-    typed, rules = as_column(typed), settings.channels
+    rules = settings.channels
     return first_match(
         [
-            (matches(typed, exactly=rules.known), typed),
-            *((typed == alias, name) for alias, name in rules.aliases),
-            (F.upper(typed).contains(settings.channel.upper()), settings.channel),
+            (matches(column, rules.known), F.col(column)),
+            *((matches(column, [alias]), name) for alias, name in rules.aliases),
+            (matches(f"upper({column})", containing=[settings.channel.upper()]), settings.channel),
         ],
         rules.fallback,
     )

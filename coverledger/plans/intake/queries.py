@@ -99,9 +99,15 @@ def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.sheet_changes(Tables(spark, data_dir).sheet_rows)
 
 
-def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the filled cells of the sales tabs in every delivered xlsx file, and what could not be read."""
-    files = Tables(spark, data_dir).workbook_files.select("path", "content")
+def read_workbooks(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """List the filled cells of the sales tabs in every delivered xlsx file, and what could not be read.
+
+    With ``folder``, the xlsx files below it are read instead of the table of deliveries.
+    """
+    if folder:
+        files = workbooks.read_workbook_folder(spark, folder)
+    else:
+        files = Tables(spark, data_dir).workbook_files.select("path", "content")
     return workbooks.grid_cells(workbooks.read_grids(files, deliveries.SALES_TABS))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.functions.columns import first_match, or_blank, or_zero
+from coverledger.functions.text import matches
 from coverledger.operators.joins import split_join
 from coverledger.sources.layouts import CELL_FIELDS, HEADER_SEARCH_ROWS, SALES_LAYOUTS, Layout
 from coverledger.sources.storage import materialize, write_findings
@@ -59,7 +60,7 @@ def describe_tabs(grid: DataFrame, layouts: Sequence[Layout] = SALES_LAYOUTS) ->
     text = "lower(array_join(array_remove(cells, ''), ' '))"
     is_header = f"forall(layout.header_words, words -> exists(words, word -> contains({text}, word)))"
     is_searched = f"row_idx BETWEEN 0 AND {HEADER_SEARCH_ROWS - 1} AND size(layout.header_words) > 0"
-    sales_tabs = grid.where(F.col("sheet").isin([layout.sheet for layout in layouts]))
+    sales_tabs = grid.where(matches("sheet", [layout.sheet for layout in layouts]))
     tabs = summarize_newest(
         sales_tabs.withColumn("layout", own_layout),
         row_count="count(*)",

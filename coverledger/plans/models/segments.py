@@ -58,6 +58,6 @@ def _with_segment(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     features = array_to_vector(F.col("shares"))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=20, tol=1e-3, seed=1)
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=1)
     model = learner.fit(points.groupBy("shares").count().withColumn("features", features))
     return model.transform(points.withColumn("features", features))

@@ -8,7 +8,6 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings, first_of_month

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings
-from coverledger.functions.columns import ColumnOrName, any_of, first_match, list_rank
+from coverledger.functions.columns import ColumnOrName, first_match, list_rank
 from coverledger.functions.dates import date_literal
 from coverledger.functions.keys import seller_key, strip_zeros
 from coverledger.functions.money import four_place_ratio
+from coverledger.functions.sql_text import either, text_match
 from coverledger.operators import running
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import channel_staff
@@ -69,12 +70,11 @@ def renewal_detail(
         lookup, aliases = [], F.explode(F.array_distinct(F.map_values(ways))).alias("seller_ref")
     sellers = roster.select("staff_row", *_SELLER_FIELDS, aliases)
 
-    in_channel = any_of(
+    in_channel = either(
         [
-            F.col("channel") == settings.channel,
-            F.col("sale_channel").contains(settings.channel.upper()),
-            F.col("sale_channel") == settings.director.title,
-            F.col("sd_name") == settings.director.name,
+            text_match("channel", [settings.channel]),
+            text_match("sale_channel", [settings.director.title], containing=[settings.channel.upper()]),
+            text_match("sd_name", [settings.director.name]),
         ]
     )
     rows = split_join(policies, sellers, [*lookup, "seller_ref"], "left").where(in_channel)

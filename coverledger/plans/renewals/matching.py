@@ -15,6 +15,7 @@ from coverledger.config import Settings, first_of_month
 from coverledger.functions.columns import or_blank
 from coverledger.functions.dates import in_period
 from coverledger.functions.keys import customer_key
+from coverledger.functions.text import matches
 from coverledger.operators.joins import split_join, with_adjacent_events
 from coverledger.sources.storage import materialize
 
@@ -47,12 +48,12 @@ def with_customer(sales: DataFrame) -> DataFrame:
 
 def renewable(sales: DataFrame, settings: Settings) -> DataFrame:
     """The sales of the lines whose policies are renewed."""
-    return sales.where(F.col("line").isin(list(settings.renewals.lines)))
+    return sales.where(matches("line", settings.renewals.lines))
 
 
 def is_marked(settings: Settings) -> Column:
     """Whether the sale was entered as a renewal."""
-    return F.col("sale_channel").contains(settings.renewals.channel_mark)
+    return matches("sale_channel", containing=[settings.renewals.channel_mark])
 
 
 def is_expiring(settings: Settings) -> Column:

@@ -12,7 +12,7 @@ from coverledger.functions.columns import totals
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
 from coverledger.plans.commissions.detail import CONTRACT_MEASURES
-from coverledger.plans.commissions.pricing import paid_in_month, price
+from coverledger.plans.commissions.pricing import in_contest_season, paid_in_month, price
 from coverledger.plans.trackers import teams
 from coverledger.sources.tables import Inputs
 
@@ -57,7 +57,7 @@ def team_plus_own(
     """
     own = F.struct(F.lit("own").alias("kind"), F.trim("agent_code").alias("code"))
     team = F.struct(F.lit("team").alias("kind"), F.trim("team_code").alias("code"))
-    account = F.when(teams.is_manager(), own).when(teams.leads_nobody(F.upper("title")), team)
+    account = F.when(teams.is_manager(), own).when(teams.leads_nobody("upper(title)"), team)
     accounts = production.groupBy(account.alias("account")).agg(*totals(*measures)).select("account.*", *measures)
 
     person = ["staff_row", "agent_code", "agent_name", "team_code", "sd_name"]
@@ -68,7 +68,7 @@ def team_plus_own(
 def contest_standings(inputs: Inputs, settings: Settings, places: int = CONTEST_PLACES) -> DataFrame:
     """The teams with the highest manager's incentive in each year's contest. Ties share a place."""
     team = ["team_code", "sm_name"]
-    in_season = inputs.sales.where(F.month("paid_date").isin(list(settings.contest_months)))
+    in_season = inputs.sales.where(in_contest_season(settings))
     earned = (
         price(with_seller(in_season), inputs.rates, settings)
         .where("sm_io IS NOT NULL")

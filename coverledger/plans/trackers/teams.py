@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings
-from coverledger.functions.columns import ColumnOrName
 from coverledger.functions.dates import in_period
 from coverledger.functions.keys import without_zeros
 from coverledger.functions.text import matches
@@ -28,11 +27,11 @@ HEADCOUNTS = ("agents", "new_agents", "active_agents")
 
 def is_manager() -> Column:
     """Whether the row's title is any grade of sales manager."""
-    return F.upper("title").contains(MANAGER)
+    return matches("upper(title)", containing=[MANAGER])
 
 
-def leads_nobody(title: ColumnOrName) -> Column:
-    """Whether the title is known and is no grade of manager or director."""
+def leads_nobody(title: str) -> Column:
+    """Whether the SQL expression ``title`` is known and is no grade of manager or director."""
     return ~matches(title, containing=[MANAGER, DIRECTOR])
 
 
@@ -53,7 +52,7 @@ def members(roster: DataFrame, sold: DataFrame, settings: Settings) -> DataFrame
     """
     own_phone = F.when(F.col("channel") == settings.channel, without_zeros("phone"))
     placed = with_team(roster, "sm_name").dropna(subset=TEAM).withColumn(SELLER, own_phone)
-    is_agent = (F.col("title") == AGENT) & F.col("status").isin(*SERVING)
+    is_agent = matches("title", [AGENT]) & matches("status", SERVING)
     return split_join(placed, sold.withColumn("has_sold", F.lit(True)), SELLER, "left").withColumns(
         {
             "agents": is_agent,

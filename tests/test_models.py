@@ -73,7 +73,8 @@ def test_seller_dormancy(spark, data_dir, sample_dir, tmp_path):
 
 def test_sales_forecast(spark, data_dir, sample_dir, tmp_path):
     rows = sorted(queries.sales_forecast(spark, data_dir).collect())
-    assert_same_rows([(row.line, row.day, row.baseline, row.actual) for row in rows], run_sql(data_dir, DAYS_OF_THE_MONTH)[1])
+    counted = [(row.line, row.day, row.baseline, row.actual) for row in rows]
+    assert_same_rows(counted, run_sql(data_dir, DAYS_OF_THE_MONTH)[1])
     assert all(0 <= row.forecast < np.inf for row in rows)
     if data_dir == sample_dir:
         past = [row for row in rows if row.actual is not None]

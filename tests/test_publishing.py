@@ -85,7 +85,8 @@ def test_merging_fetch_by_fetch_equals_merging_the_backlog(spark, rough_dir, tmp
     for moment in [*FETCHES, FETCHES[-1]]:
         table = fetches.merge_fetches(grid.where(f"fetched_at <= TIMESTAMP_NTZ '{moment}'"), str(tmp_path))
     assert fetches.current_rows_table(spark, str(tmp_path)).next_number() == len(FETCHES)
-    rows = table.selectExpr(*sheets.ROW, "array_join(cells, '|', '') AS row_text", "inserted_at", "updated_at", "updates")
+    row_text = "array_join(cells, '|', '') AS row_text"
+    rows = table.selectExpr(*sheets.ROW, row_text, "inserted_at", "updated_at", "updates")
     assert_matches_sql(rows, rough_dir, expected_sql("merge_sheet_fetches"))
 
 

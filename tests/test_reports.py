@@ -55,7 +55,8 @@ def test_regions_include_what_managers_sold(spark):
 
 def test_one_renewal_serves_one_policy_and_urgent_ones_come_first(spark):
     sales = [*SALES, {**C1, "contract_no": "C5"}]
-    assert report(spark, "renewal_detail", "contract_no renewal_status renewal_contract_no payment_due", sales=sales) == [
+    columns = "contract_no renewal_status renewal_contract_no payment_due"
+    assert report(spark, "renewal_detail", columns, sales=sales) == [
         ("C4", "due_soon", None, date(2026, 3, 17)),
         ("C5", "overdue", None, date(2026, 3, 11)),
         ("C1", "renewed", "C2", date(2026, 3, 11)),
@@ -95,7 +96,8 @@ def test_period_channel_and_rules_come_from_the_settings(spark):
     )
     roster = [{**row, "channel": "Elite"} if row["agent_name"] == "Binh" else row for row in ROSTER]
     columns = "agent_name today_amount net_revenue converted_sales"
-    assert report(spark, "agent_tracker", columns, settings, roster=roster) == [("Binh", 3_000_000, 2_000_000, 2_000_000)]
+    rows = report(spark, "agent_tracker", columns, settings, roster=roster)
+    assert rows == [("Binh", 3_000_000, 2_000_000, 2_000_000)]
 
 
 def test_the_total_row_follows_the_filter_and_comes_last(spark):

@@ -87,7 +87,7 @@ def test_workbooks_give_the_same_sales_as_fetched_sheets(spark, tmp_path):
             tabs[layout.in_workbooks().sheet] = grid
             fetched += sheet_rows(book_id, layout.sheet, datetime(2026, 3, 16), grid)
         for priority, content in enumerate([SIGN_IN_PAGE, workbook(tabs), travel_book("older")], start=1):
-            files.append({"path": f"{priority}/{book_id}", "book_id": book_id, "priority": priority, "content": content})
+            files.append(dict(zip(schemas.WORKBOOK_FILES, (f"{priority}/{book_id}", book_id, priority, content))))
     data_dir = write_tables(tmp_path, workbook_files=files, sheet_rows=fetched)
 
     loaded = queries.load_workbook_sales(spark, data_dir)
@@ -122,7 +122,8 @@ def test_a_list_needs_its_tab_and_headings(spark):
         files = frame(spark, schemas.WORKBOOK_FILES, [("page", 1, 1, SIGN_IN_PAGE), ("list", 1, 2, content)])
         return lists.read_sheet_table(files, "people", {"code": "Code", "phone": "Phone"}, **options).collect()
 
-    assert read(workbook({"people": [["x", "Code", "Code"], ["-", "007", "8"]]}), optional=["phone"]) == [(1, "007", None)]
+    without_phones = workbook({"people": [["x", "Code", "Code"], ["-", "007", "8"]]})
+    assert read(without_phones, optional=["phone"]) == [(1, "007", None)]
     with pytest.raises(schemas.SchemaError, match="no column headed Phone"):
         read(workbook({"people": [["Code"]]}))
     with pytest.raises(MissingInputError, match="people"):

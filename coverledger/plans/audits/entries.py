@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
 from coverledger.functions.columns import FINGERPRINT, all_of, fingerprint, first_match, or_blank, total, totals
+from coverledger.functions.keys import folded_name
 from coverledger.operators import running
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
 from coverledger.plans.commissions.detail import sales_detail
 from coverledger.plans.commissions.pricing import paid_in_month, with_rates
+from coverledger.sources.storage import materialize
 from coverledger.sources.tables import Inputs
 
 # A misread separator changes an amount a thousandfold; real premiums of one product differ far less.
 OUTLIER_FACTOR = 100
 
+# A renewal may start somewhat early. An overlap of this many days is cover paid for twice.
+DOUBLE_COVER_DAYS = 31
+
 
 def duplicate_entries(sales: DataFrame) -> DataFrame:
     """Contract numbers on several rows: ``repeated`` as they are, ``split`` by amount, or ``shared``."""
@@ -58,6 +63,34 @@ def premium_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFram
     return compared.where("direction IS NOT NULL").select(*priced.columns, "median_amount", "direction")
 
 
+def overlapping_covers(sales: DataFrame, least_days: int = DOUBLE_COVER_DAYS) -> DataFrame:
+    """Policies bought while an earlier one for the same vehicle or person and product still ran.
+
+    The earlier policy shown is the one that ends last. It is found by a running maximum over the start
+    days of each insured subject, not by pairing its policies.
+    """
+    dated = sales.where("start_date <= end_date AND product IS NOT NULL AND (plate <> '' OR insured_dob IS NOT NULL)")
+    named = dated.withColumn("name", F.when(F.isnotnull("insured_dob"), folded_name("insured_name")))
+    subject = "CASE WHEN plate <> '' THEN plate WHEN name <> '' THEN insured_dob || ' ' || name END AS subject"
+    insured = ["subject", "product"]
+    covers = named.selectExpr("entry_id", subject, "upper(product) AS product", "start_date", "end_date", "amount")
+    covers = materialize(covers.where("subject IS NOT NULL"))
+
+    before = Window.partitionBy(*insured).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    still_running = (
+        covers.groupBy(*insured, "start_date")
+        .agg(F.max(F.struct("end_date", "entry_id")).alias("longest"))
+        .select(*insured, "start_date", F.max("longest").over(before).alias("earlier"))
+        .where("earlier.end_date >= start_date")
+    )
+    doubled = split_join(covers, still_running, [*insured, "start_date"]).selectExpr(
+        *covers.columns,
+        "earlier.entry_id AS earlier_entry_id",
+        "bigint(datediff(least(end_date, earlier.end_date), start_date) + 1) AS overlap_days",
+    )
+    return doubled.where(F.col("overlap_days") >= least_days)
+
+
 def reconcile_reports(inputs: Inputs, settings: Settings) -> DataFrame:
     """Per director, the steps from credited sales to the regional report's and the sales list's totals."""
     month = with_seller(paid_in_month(inputs.sales, settings))

@@ -26,6 +26,12 @@ def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.roster_conflicts(Tables(spark, data_dir).roster)
 
 
+def director_mismatches(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find team members whose sales go to another regional director than their manager's."""
+    tables = Tables(spark, data_dir)
+    return sellers.director_mismatches(tables.sales, tables.roster, settings)
+
+
 def unpriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sales earn no commission because the rate card has no rate for them, and why."""
     tables = Tables(spark, data_dir)
@@ -38,6 +44,12 @@ def rate_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_overlaps(tables.sales, tables.rates)
 
 
+def rate_gaps(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the periods, past or coming, in which a product has no rate, with the sales paid in them."""
+    tables = Tables(spark, data_dir)
+    return rates.rate_gaps(tables.sales, tables.rates, settings)
+
+
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell double entries of a contract number from split premiums and shared numbers."""
     return entries.duplicate_entries(Tables(spark, data_dir).sales)
@@ -48,6 +60,11 @@ def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.premium_outliers(Tables(spark, data_dir).sales)
 
 
+def overlapping_covers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find vehicles and people insured twice for the same product at the same time."""
+    return entries.overlapping_covers(Tables(spark, data_dir).sales)
+
+
 def reconcile_reports(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why the regional report's totals differ from the sales list's."""
     return entries.reconcile_reports(Tables(spark, data_dir).inputs, settings)

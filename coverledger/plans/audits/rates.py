@@ -5,10 +5,12 @@ Sales are first added up per insurer, product and day, which is all that a rate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverledger.config import Settings
 from coverledger.functions.columns import first_match, or_blank, totals
+from coverledger.functions.dates import date_literal
 from coverledger.plans.commissions.pricing import RATE_KEY, RATES, with_rate_key
 
 _SAME_KEY = "one.provider_key = other.provider_key AND one.product_key = other.product_key"
@@ -59,13 +61,35 @@ def rate_overlaps(sales: DataFrame, rates: DataFrame) -> DataFrame:
             "one.terms <=> other.terms AS same_rates",
         )
     )
-    within = F.expr(f"{_SAME_KEY} AND paid_date >= overlap_from AND paid_date <= overlap_to")
-    return (
-        pairs.alias("one")
-        .join(_daily_sales(sales).alias("other"), within, "left")
-        .groupBy("rate_row", "other_rate_row", "overlap_from", "overlap_to", "same_rates")
-        .agg(*totals("sales", "amount"))
+    return _with_sales_between(pairs, sales, "overlap_from", "overlap_to").drop(*RATE_KEY)
+
+
+def rate_gaps(sales: DataFrame, rates: DataFrame, settings: Settings) -> DataFrame:
+    """The periods in which a listed product has no rate, with the sales paid in them.
+
+    The card is expected to cover the whole history and the month after the report month, so a rate that
+    is about to run out shows up before any sale is lost.
+    """
+    start, stop = date_literal(settings.history_start), date_literal(settings.month_start(2))
+    card = with_rate_key(rates).dropna(subset=RATE_KEY)
+    periods = card.where((F.col("valid_from") <= F.col("valid_to")) & (F.col("valid_from") < stop))
+    # A period just past the end closes the last gap of every product.
+    closed = periods.select(*RATE_KEY, "valid_from", "valid_to").union(card.select(*RATE_KEY, stop, stop).distinct())
+    earlier = Window.partitionBy(*RATE_KEY).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = closed.select(
+        *RATE_KEY,
+        F.greatest(F.date_add(F.max("valid_to").over(earlier), 1), start).alias("gap_from"),
+        F.date_sub("valid_from", 1).alias("gap_to"),
     )
+    measured = _with_sales_between(gaps.where("gap_from <= gap_to"), sales, "gap_from", "gap_to")
+    return measured.withColumnsRenamed({"provider_key": "provider", "product_key": "product"})
+
+
+def _with_sales_between(periods: DataFrame, sales: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Add the number and amount of the product's sales that were paid within each distinct period."""
+    within = F.expr(f"{_SAME_KEY} AND paid_date >= {first_day} AND paid_date <= {last_day}")
+    joined = periods.alias("one").join(_daily_sales(sales).alias("other"), within, "left")
+    return joined.groupBy(*(f"one.{name}" for name in periods.columns)).agg(*totals("sales", "amount"))
 
 
 def _daily_sales(sales: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverledger.config import Settings
 from coverledger.functions.columns import blank_to_null, first_match, or_zero, totals
 from coverledger.functions.keys import without_zeros
 from coverledger.operators.joins import split_join
 from coverledger.operators.near_matches import closest_of_same_length
 from coverledger.plans.commissions.attribution import SELLER, known_sellers, with_seller
-from coverledger.plans.trackers.teams import is_manager
+from coverledger.plans.commissions.pricing import paid_in_month
+from coverledger.plans.trackers import teams
 
 # What a roster row holds, by kind. A team under its manager takes two parts; the others take one.
 _HOLDINGS = {
@@ -88,7 +90,7 @@ def roster_conflicts(roster: DataFrame) -> DataFrame:
         tidy("sm_name").alias("manager"),
         without_zeros("phone").alias("phone"),
         without_zeros("referrer_phone").alias("referrer"),
-        is_manager().alias("manages"),
+        teams.is_manager().alias("manages"),
     )
     key = ["kind", "part1", "part2"]
     held = ", ".join(f"'{kind}', {', '.join(parts)}" for kind, parts in _HOLDINGS.items())
@@ -104,3 +106,21 @@ def roster_conflicts(roster: DataFrame) -> DataFrame:
     is_fault = first_match((F.col("problem") == problem, F.expr(test)) for problem, (_, _, test) in _CHECKS.items())
     answered = split_join(questions.where("part1 IS NOT NULL"), holders, key, "left")
     return answered.where(is_fault).select("staff_row", "problem", "agent_code")
+
+
+def director_mismatches(sales: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
+    """Team members who name another regional director than their manager does, with the month's sales.
+
+    The regional report credits such a person's sales to one director, but their headcount and the
+    manager's override to the other. Of a manager's roster rows the first one counts.
+    """
+    sold = with_seller(paid_in_month(sales, settings)).groupBy(SELLER).agg(*totals("amount"))
+    managers = (
+        teams.with_team(teams.channel_managers(roster, settings), "agent_name")
+        .groupBy(*teams.TEAM)
+        .agg(F.min_by("sd_name", "staff_row").alias("manager_sd_name"))
+    )
+    people = split_join(teams.members(roster, sold, settings), managers, teams.TEAM)
+    return people.where("upper(sd_name) IS DISTINCT FROM upper(manager_sd_name)").selectExpr(
+        "staff_row", "agent_code", "team_code", "sm_name", "sd_name", "manager_sd_name", "coalesce(amount, 0) AS amount"
+    )

@@ -22,6 +22,11 @@ def as_sellers(roster: DataFrame, *columns: str | Column) -> DataFrame:
     return roster.select(without_zeros("phone").alias(SELLER), *columns)
 
 
+def counted_sellers(roster: DataFrame, *columns: str) -> DataFrame:
+    """:func:`as_sellers` with equal rows merged and counted in ``listings``, so that they do not multiply sales."""
+    return as_sellers(roster, *columns).groupBy(SELLER, *columns).agg(F.count("*").alias("listings"))
+
+
 def known_sellers(roster: DataFrame) -> DataFrame:
     """Each phone number of the roster once."""
     return as_sellers(roster).dropna().distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverledger.config import Settings
 from coverledger.plans.commissions import pricing
-from coverledger.plans.commissions.attribution import as_sellers, channel_staff, credit, with_seller
+from coverledger.plans.commissions.attribution import as_sellers, channel_staff, counted_sellers, credit, with_seller
 from coverledger.sources.tables import Inputs
 
 CONTRACT_MEASURES = ("amount", "net_revenue", "converted_sales", "today_amount", *pricing.COMMISSIONS)
@@ -63,8 +63,7 @@ def contract_commissions(inputs: Inputs, settings: Settings) -> DataFrame:
     """The channel's contracts of the month, with split premiums added up before tax and rates."""
     person = ["agent_code", "agent_name", "title", "team_code", "hire_date", "sm_name", "sd_name"]
     contract = ["contract_no", "paid_date", "product", "provider", "line", "sale_channel"]
-    listed = as_sellers(channel_staff(inputs.roster, settings), *person)
-    sellers = listed.groupBy(*listed.columns).agg(F.count("*").alias("listings"))
+    sellers = counted_sellers(channel_staff(inputs.roster, settings), *person)
     contracts = (
         credit(with_seller(pricing.paid_in_month(inputs.sales, settings)), sellers)
         .withColumn("sale_channel", F.upper("sale_channel"))

@@ -10,8 +10,23 @@ from coverledger.functions.columns import or_blank, total, totals
 from coverledger.functions.dates import month_of
 from coverledger.functions.keys import match_key
 from coverledger.functions.money import share
-from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
-from coverledger.plans.commissions.pricing import COMMISSIONS, RATES, price, with_rates, with_revenue
+from coverledger.plans.commissions.attribution import (
+    SELLER,
+    as_sellers,
+    channel_staff,
+    counted_sellers,
+    credit,
+    with_seller,
+)
+from coverledger.plans.commissions.pricing import (
+    COMMISSIONS,
+    RATE_KEY,
+    RATES,
+    paid_in_month,
+    price,
+    with_rates,
+    with_revenue,
+)
 from coverledger.sources.tables import Inputs
 
 # Each role with the roster column that names its payee, its commission and its incentive.
@@ -21,6 +36,9 @@ _ROLES = (
     ("SD", "sd_name", "sd_or", "sd_io"),
 )
 
+_ALL_RATES = " + ".join(f"coalesce({rate}, 0BD)" for rate in RATES)
+_ALL_COMMISSIONS = f"net_revenue * ({_ALL_RATES})"
+
 
 def with_month(sales: DataFrame) -> DataFrame:
     """The dated sales that name a seller, with the first day of their ``month``."""
@@ -52,25 +70,45 @@ def commission_statements(inputs: Inputs, settings: Settings) -> DataFrame:
 
 def provider_commission_cost(inputs: Inputs, settings: Settings) -> DataFrame:
     """Revenue, tax and the share paid out as commissions, per month, insurer and line, in all channels."""
-    listings = as_sellers(inputs.roster).groupBy(SELLER).agg(F.count("*").alias("listings"))
-    rated = with_rates(with_revenue(credit(with_month(inputs.sales), listings), settings), inputs.rates, settings)
+    credited = credit(with_month(inputs.sales), counted_sellers(inputs.roster))
+    rated = with_rates(with_revenue(credited, settings), inputs.rates, settings)
     groups = ["month", or_blank(match_key("provider")).alias("provider"), or_blank("line").alias("line")]
     # A sale counts once per roster row of its seller. Revenue is added up per rate before it is multiplied.
     by_rate = rated.groupBy(*groups, "rate_row", *RATES).agg(
         F.sum("listings").alias("sales"),
         *(total(F.expr(f"{name} * listings")).alias(name) for name in ("amount", "net_revenue")),
     )
-    all_rates = " + ".join(f"coalesce({rate}, 0BD)" for rate in RATES)
     costs = by_rate.groupBy("month", "provider", "line").agg(
         *totals("sales"),
         total(F.expr("if(rate_row IS NULL, sales, 0)")).alias("unpriced"),
         *totals("amount", "net_revenue"),
         total(F.expr("amount - net_revenue")).alias("tax"),
-        total(F.expr(f"net_revenue * ({all_rates})")).alias("commission"),
+        total(F.expr(_ALL_COMMISSIONS)).alias("commission"),
     )
     return costs.withColumn("cost_ratio", share("commission", "net_revenue"))
 
 
+def rate_change_impact(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The channel's commissions of the month, beside what last month's closing rates would have paid."""
+    sellers = counted_sellers(channel_staff(inputs.roster, settings))
+    daily = (
+        with_revenue(credit(with_seller(paid_in_month(inputs.sales, settings)), sellers), settings)
+        .groupBy(*RATE_KEY, "paid_date")
+        .agg(total(F.expr("net_revenue * listings")).alias("net_revenue"))
+        .withColumn("rate_day", F.expr("explode(array(paid_date, date_sub(trunc(paid_date, 'month'), 1)))"))
+    )
+    return (
+        with_rates(daily, inputs.rates, settings, day="rate_day")
+        .where("rate_row IS NOT NULL")
+        .groupBy(F.col("provider_key").alias("provider"), F.col("product_key").alias("product"))
+        .agg(
+            total(F.expr(f"if(rate_day = paid_date, {_ALL_COMMISSIONS}, 0)")).alias("commission"),
+            total(F.expr(f"if(rate_day < paid_date, {_ALL_COMMISSIONS}, 0)")).alias("at_earlier_rates"),
+        )
+        .withColumn("difference", F.expr("commission - at_earlier_rates"))
+    )
+
+
 def effective_manager_sales(sales: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
     """The channel's monthly sales under each seller's manager, or under the director if there is none."""
     sold = with_month(sales).groupBy(SELLER, "month").agg(F.count("*").alias("sales"), *totals("amount"))

@@ -28,6 +28,7 @@ COMMISSIONS = tuple(COMMISSION_RATES)
 RATES = tuple(COMMISSION_RATES.values())
 CONTEST_RATES = ("sm_io_rate", "sd_io_rate")
 RATE_KEY = ["provider_key", "product_key"]
+_RATE_TERMS = ("valid_from", "valid_to", "contest")
 
 
 def paid_in_month(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -57,20 +58,20 @@ def with_rate_key(frame: DataFrame) -> DataFrame:
     return frame.withColumns({"provider_key": match_key("provider"), "product_key": F.upper("product")})
 
 
-def with_rates(sales: DataFrame, rates: DataFrame, settings: Settings) -> DataFrame:
-    """Repeat each sale for every rate in force on its payment date, or keep it once with null rates.
+def with_rates(sales: DataFrame, rates: DataFrame, settings: Settings, day: str = "paid_date") -> DataFrame:
+    """Repeat each sale for every rate in force on its ``day``, or keep it once with null rates.
 
-    Contest incentives apply only to contest products in the contest months.
+    Contest incentives apply only to contest products paid in the contest months.
     """
-    card = with_rate_key(rates).selectExpr(*RATE_KEY, "rate_row", "valid_from", "valid_to", "contest", *RATES)
-    in_force = F.expr(
-        "sale.provider_key = card.provider_key AND sale.product_key = card.product_key"
-        " AND paid_date >= valid_from AND paid_date <= valid_to"
+    card = with_rate_key(rates).selectExpr(
+        "provider_key AS rated_provider", "product_key AS rated_product", "rate_row", *_RATE_TERMS, *RATES
     )
-    rated = with_rate_key(sales).alias("sale").join(card.alias("card"), in_force, "left")
+    same_product = "provider_key = rated_provider AND product_key = rated_product"
+    in_force = F.expr(f"{same_product} AND {day} >= valid_from AND {day} <= valid_to")
+    rated = with_rate_key(sales).join(card, in_force, "left")
     in_contest = f"contest = 1 AND {in_contest_season(settings)}"
     gated = rated.withColumns({name: F.expr(f"if({in_contest}, {name}, NULL)") for name in CONTEST_RATES})
-    return gated.drop(*RATE_KEY, "valid_from", "valid_to", "contest")
+    return gated.drop("rated_provider", "rated_product", *_RATE_TERMS)
 
 
 def with_commissions(rated: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ def provider_commission_cost(spark: SparkSession, data_dir: str, *, settings: Se
     return as_doubles(monthly.provider_commission_cost(Tables(spark, data_dir).inputs, settings))
 
 
+def rate_change_impact(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per insurer and product how much this month's rate changes have moved the commissions."""
+    return as_doubles(monthly.rate_change_impact(Tables(spark, data_dir).inputs, settings))
+
+
 def effective_manager_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the channel's monthly sales under whoever really leads the seller."""
     tables = Tables(spark, data_dir)

@@ -70,6 +70,6 @@ def load_workbook_sales(files: DataFrame, root: str, settings: Settings) -> Data
     # A file is the only copy of its tabs, so any one time will do as the time of the fetch.
     grid = decoded.where(is_read).drop("status").withColumn("fetched_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     tabs = sheets.checked_tabs(grid, findings, WORKBOOK_LAYOUTS, "overwrite")
-    sales = cleaning.clean_sales(sheets.conform_sales(grid, tabs, WORKBOOK_LAYOUTS), settings)
+    sales = cleaning.clean_sales(sheets.conform_sales(grid, tabs, keep=["path"]), settings)
     table.replace(sales, also_clear=chosen)
     return table.read()

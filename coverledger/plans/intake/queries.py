@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverledger.config import DEFAULTS, Settings
 from coverledger.functions import money
 from coverledger.functions.text import normalize_contract, squeeze
-from coverledger.plans.intake import cleaning, deliveries, fetches, loading, sheets, staging
+from coverledger.plans.intake import cleaning, deliveries, fetches, loading, quality, sheets, staging
 from coverledger.sources import workbooks
 from coverledger.sources.layouts import SALES_LAYOUTS
 from coverledger.sources.storage import materialize, output_folder, write_findings, write_table
@@ -99,6 +99,17 @@ def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.sheet_changes(Tables(spark, data_dir).sheet_rows)
 
 
+def corrected_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the contracts that were removed, or got another premium or seller, since the previous fetch."""
+    return quality.corrected_sales(Tables(spark, data_dir).sheet_rows, settings)
+
+
+def book_scorecard(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per sales book what share of its sales can earn a commission, and what the rest lack."""
+    tables = Tables(spark, data_dir)
+    return quality.book_scorecard(tables.sheet_rows, tables.staff, settings)
+
+
 def read_workbooks(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """List the filled cells of the sales tabs in every delivered xlsx file, and what could not be read.
 

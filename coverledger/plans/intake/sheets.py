@@ -103,19 +103,17 @@ def rejected_tabs(tabs: DataFrame) -> DataFrame:
     return tabs.where("rejected").select(*TAB, "missing_fields", "data_rows")
 
 
-def conform_sales(grid: DataFrame, tabs: DataFrame, layouts: Sequence[Layout] = SALES_LAYOUTS) -> DataFrame:
+def conform_sales(grid: DataFrame, tabs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The data rows of the described tabs with the fields of a sale, still as text.
 
-    All layouts are read in one pass, since each tab carries its own field positions. Columns of ``grid``
-    beyond the standard ones are kept.
+    All layouts are read in one pass, since each tab carries its own field positions. ``keep`` names
+    further columns of either table to carry along.
     """
-    extras = [name for name in grid.columns if name not in schemas.SHEET_ROWS]
-    usable = tabs.where("NOT rejected").selectExpr(*COPY, "line", "needs_first_cell", "header_idx", "positions")
     is_sale = "row_idx > header_idx AND (NOT needs_first_cell OR get(cells, 0) <> '')"
-    rows = split_join(grid, usable, COPY).where(is_sale)
+    rows = split_join(grid, tabs.where("NOT rejected"), COPY).where(is_sale)
     cells = {name: f"nullif(get(cells, positions[{index}]), '')" for index, name in enumerate(CELL_FIELDS)}
     fields = [f"{cells.get(name, name)} AS `{name}`" for name in schemas.SALE]
-    return rows.selectExpr("book_id", *extras, "sheet", "row_idx", *fields)
+    return rows.selectExpr("book_id", *keep, "sheet", "row_idx", *fields)
 
 
 def validate_layouts(grid: DataFrame, layouts: Sequence[Layout] = SALES_LAYOUTS) -> DataFrame:

@@ -13,10 +13,12 @@ from coverledger.functions.dates import date_literal
 from coverledger.functions.keys import seller_key, strip_zeros
 from coverledger.functions.money import four_place_ratio
 from coverledger.functions.sql_text import either, text_match
+from coverledger.functions.text import matches
 from coverledger.operators import running
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import channel_staff
 from coverledger.plans.renewals.matching import POLICY_FIELDS, first_renewals
+from coverledger.plans.trackers.teams import SERVING
 
 # From the most to the least urgent.
 STATUSES = ("due_soon", "overdue", "not_due", "renewed")
@@ -121,6 +123,30 @@ def renewal_worklist(detail: DataFrame) -> DataFrame:
     return calls.select("entry_id", "staff_row", "position", "manager_position", *shown)
 
 
+def orphan_policies(detail: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
+    """The unrenewed expiring policies that no serving seller would chase, and who should take each over.
+
+    That is the former seller's manager, or else their director, or else the channel director.
+    """
+    serving = roster.select("staff_row", matches("upper(status)", SERVING).alias("is_serving"))
+    shown = ["entry_id", "insured_name", "end_date", "renewal_status", "amount"]
+    return (
+        split_join(detail.where("renewal_status <> 'renewed'"), serving, "staff_row", "left")
+        .groupBy(*shown)
+        .agg(
+            F.bool_or("is_serving").alias("is_served"),
+            F.min(F.struct("staff_row", "agent_code", "sm_name", "sd_name")).alias("seller"),
+        )
+        .where("is_served IS NOT TRUE")
+        .select(
+            *shown,
+            F.expr("if(seller.staff_row IS NULL, 'unknown_seller', 'seller_inactive') AS reason"),
+            "seller.agent_code",
+            F.coalesce("seller.sm_name", "seller.sd_name", F.lit(settings.director.name)).alias("hand_to"),
+        )
+    )
+
+
 def _figures_by_leader(detail: DataFrame, name_column: str, leaders: DataFrame, shown: list[str]) -> DataFrame:
     """Add the policies up per name first, so that namesakes repeat a few sums rather than every policy."""
     per_name = detail.groupBy("expiry_month", name_column).agg(

@@ -55,6 +55,13 @@ def renewal_worklist(spark: SparkSession, data_dir: str, *, settings: Settings =
     return follow_up.renewal_worklist(follow_up.renewal_detail(tables.sales, tables.roster, settings))
 
 
+def orphan_policies(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the expiring policies whose seller has left or is unknown, and who should call instead."""
+    tables = Tables(spark, data_dir)
+    detail = follow_up.renewal_detail(tables.sales, tables.roster, settings)
+    return follow_up.orphan_policies(detail, tables.roster, settings)
+
+
 def policy_renewals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Match every policy in the history to its own next-year renewal."""
     return matching.policy_renewals(Tables(spark, data_dir).sales, settings).select(

@@ -8,6 +8,7 @@ contribute comes from a table with one row per group and slice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,12 @@ from coverledger.sources.storage import materialize
 
 SLICE = "_slice"
 
-# Slices cut by value span this many whole numbers.
+# Slices cut by value span 2 ** _VALUE_BITS whole numbers.
 _VALUE_BITS = 20
 
+# A group of up to this many rows is no burden for one task.
+CROWDED = 20_000
+
 
 def slice_by_order(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut the rows into slices of similar size that follow ``order``, which must be unique.
@@ -43,6 +47,23 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def number_within(frame: DataFrame, name: str, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number the rows of each ``key`` from 1, where most keys have few rows. A null key gets no number.
+
+    Only the keys with more than :data:`CROWDED` rows pay for being sliced.
+    """
+    rows = materialize(frame)
+    keyed = rows.where(F.isnotnull(key))
+    crowded = materialize(keyed.groupBy(key).count().where(F.col("count") > CROWDED))
+    parts = [rows.where(F.isnull(key)).withColumn(name, F.lit(None).cast("bigint"))]
+    if not crowded.isEmpty():
+        sliced = slice_by_order(split_join(keyed, crowded, key, "left_semi"), [key, *order])
+        parts.append(with_position(sliced, name, order, within=[key]).drop(SLICE))
+        keyed = split_join(keyed, crowded, key, "left_anti")
+    parts.append(keyed.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def with_sum_before(
     sliced: DataFrame, name: str, value: ColumnOrName, order: Sequence[ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -16,9 +16,7 @@ def policy_sequence(sales: DataFrame) -> DataFrame:
     """Number each customer's policies by start date. A key with very many policies spans several tasks."""
     order = [F.asc_nulls_last("start_date"), "entry_id"]
     policies = with_customer(sales).select("entry_id", CUSTOMER, "start_date")
-    sliced = running.slice_by_order(policies, [CUSTOMER, *order])
-    numbered = running.with_position(sliced, "position", order, within=[CUSTOMER])
-    return numbered.select("entry_id", CUSTOMER, F.when(F.isnotnull(CUSTOMER), F.col("position")).alias("position"))
+    return running.number_within(policies, "position", CUSTOMER, order).drop("start_date")
 
 
 def lapsed_customers(sales: DataFrame, settings: Settings) -> DataFrame:

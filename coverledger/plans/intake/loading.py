@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from coverledger import schemas
 from coverledger.config import Settings
 from coverledger.plans.intake import cleaning, sheets
-from coverledger.sources.storage import write_table
+from coverledger.sources.storage import spread, write_table
 
 
 def load_sales(grid: DataFrame, root: str, settings: Settings, mode: str = "errorifexists") -> DataFrame:
     """Write the typed ``sales`` and the ``rejected_tabs`` under ``root``, and return the stored sales."""
     tabs = sheets.checked_tabs(grid, root, mode=mode)
-    cleaned = cleaning.clean_sales(sheets.conform_sales(grid, tabs), settings)
+    cleaned = cleaning.clean_sales(spread(sheets.conform_sales(grid, tabs), *sheets.ROW), settings)
     return write_table(cleaned.select(*schemas.CLEAN_SALES), f"{root}/sales", mode)
 
 

@@ -100,7 +100,7 @@ def with_probability(targets: DataFrame, training: DataFrame, features: Sequence
     cases = training.groupBy(*features, F.col(outcome).cast("double").alias("label")).count()
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
     encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2048)
-    learner = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4, probabilityCol="chances")
+    learner = LogisticRegression(weightCol="count", regParam=0.002, maxIter=12, tol=1e-4, probabilityCol="chances")
     model = learner.fit(encoder.transform(cases.unionByName(prior, allowMissingColumns=True)))
     scored = model.transform(encoder.transform(targets))
     return scored.select(*targets.columns, vector_to_array(F.col("chances"))[1].alias("probability"))

@@ -38,6 +38,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, "step"))
 
 
+def spread(frame: DataFrame, *row_key: str) -> DataFrame:
+    """Deal the rows out to all cores if they come from fewer files than that; otherwise do nothing.
+
+    Spark sizes tasks by bytes read. Call this before a step that costs far more per byte than reading.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *row_key) if len(frame.inputFiles()) < cores else frame
+
+
 def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``frame`` as Parquet and return it as read back."""
     frame.write.mode(mode).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.sources import xlsx
-from coverledger.sources.storage import exists
+from coverledger.sources.storage import exists, spread
 from coverledger.sources.tables import MissingInputError
 
 OK, BAD_FILE, BAD_TAB = "ok", "bad_file", "bad_tab"
@@ -103,7 +103,7 @@ def read_grids(files: DataFrame, tabs: Sequence[str]) -> DataFrame:
             if records:
                 yield as_batch(batch, records)
 
-    return _spread(files).mapInArrow(decode_files, schemas.ddl({**carried, **_GRID}))
+    return spread(files, "path").mapInArrow(decode_files, schemas.ddl({**carried, **_GRID}))
 
 
 def grid_cells(grids: DataFrame) -> DataFrame:
@@ -117,9 +117,3 @@ def grid_cells(grids: DataFrame) -> DataFrame:
         "value",
         "status",
     )
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so a table in few files is dealt out first."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "path") if len(files.inputFiles()) < cores else files

@@ -65,6 +65,14 @@ def test_positions_and_sums_continue_across_slices(spark, like_a_cluster):
         assert (row.position, row.before) == (len(earlier) + 1, sum(earlier))
 
 
+def test_crowded_and_ordinary_keys_are_numbered_alike(spark, like_a_cluster):
+    size = 4 * running.CROWDED
+    rows = spark.range(size).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 30 END AS key")
+    numbered = running.number_within(rows, "position", "key", ["id"])
+    expected = "CASE id % 3 WHEN 0 THEN id div 3 + 1 WHEN 1 THEN id % 30 div 3 + 1 END"
+    assert numbered.selectExpr("count(DISTINCT id)", f"count_if(position <=> {expected})").first() == (size, size)
+
+
 def test_greatest_earlier_value_continues_across_slices(spark):
     rows = [(0, 3), (1, 9), (5_000_000, 4), (5_000_001, 12), (9_000_000, 1)]
     sliced = running.slice_by_value(frame(spark, {"at": "bigint", "v": "bigint"}, rows), "at")

@@ -71,6 +71,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    Tables(spark, args.data, check=True).read_all()
     query = catalog.all_queries()[args.name]
     offered = {"settings": settings, "output_dir": args.out, "file_format": args.format}
     accepted = inspect.signature(query).parameters

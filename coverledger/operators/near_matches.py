@@ -1,7 +1,8 @@
 """Finding texts that differ in one character, without comparing all pairs.
 
 A text is expanded into patterns with one position left open. Two texts share a pattern only if they
-match, so an equi-join finds every match and the work grows with the input and the output alone.
+match, so an equi-join finds every match and the work grows with the input and the output alone. Only
+hashes of the patterns are shuffled, and each match is confirmed on the texts themselves.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     rows = materialize(suspects.select("id", "row"))
     patterns = _patterns(rows.select("id", f"row.{block}", f"row.{text}"), block, text)
 
-    # Only hashes are shuffled, so a long text is not repeated per position. The last filter is exact.
     pairs = patterns.toDF("pattern", "id_a").join(patterns.toDF("pattern", "id_b"), "pattern")
     pairs = pairs.where("id_a <> id_b").select("id_a", "id_b").distinct()
     for side in ("a", "b"):
@@ -42,29 +42,20 @@ def closest_of_same_length(probes: DataFrame, known: DataFrame, text: str) -> Da
     Both tables have one row per non-empty ``text``. Probes with a match gain ``candidates``, the number
     of matches, ``closest``, the equal or else the least of them, and its number of ``differences``.
     """
-    options = _with_masks(known.select(F.col(text).alias("option")), "option")
-    met = split_join(_with_masks(probes, text), options, ["open_at", "masked"])
-    found = met.groupBy(*probes.columns).agg(
-        F.expr("bool_or(open_at = 0) AS is_known"), F.count("*").alias("hits"), F.min("option").alias("least")
-    )
-    is_known = F.col("is_known")
-    # An equal text was met once more for each of its positions.
-    repeats = F.when(is_known, F.length(text)).otherwise(0)
-    return found.select(
-        *probes.columns,
-        F.when(is_known, F.col(text)).otherwise(F.col("least")).alias("closest"),
-        (~is_known).cast("bigint").alias("differences"),
-        (F.col("hits") - repeats).alias("candidates"),
+    asked = probes.withColumn("id", F.xxhash64(text))
+    options = known.select(F.xxhash64(text).alias("id"), text)
+    left, right = (_patterns(side, f"length({text})", text, with_gaps=False) for side in (asked, options))
+    pairs = left.join(right.toDF("pattern", "option_id"), "pattern").select("id", "option_id").distinct()
+    met = split_join(split_join(pairs, asked, "id"), options.toDF("option_id", "closest"), "option_id")
+    return (
+        met.withColumn("differences", F.levenshtein(text, "closest", 1).cast("bigint"))
+        .where(f"differences >= 0 AND length(closest) = length({text})")
+        .groupBy(*probes.columns)
+        .agg(F.min(F.struct("differences", "closest")).alias("best"), F.count("*").alias("candidates"))
+        .select(*probes.columns, "best.closest", "best.differences", "candidates")
     )
 
 
-def _with_masks(frame: DataFrame, text: str) -> DataFrame:
-    """One row per position with that character cut out, and one at position 0 with the whole text."""
-    opened = frame.withColumn("open_at", F.explode(F.sequence(F.lit(0), F.length(text))))
-    at = F.col("open_at")
-    return opened.withColumn("masked", F.concat(F.left(text, at - 1), F.substr(text, at + 1)))
-
-
 def _sharing_a_half(texts: DataFrame, block: str, text: str) -> DataFrame:
     """The ids that can have a match: one edit leaves a half of the shorter text untouched."""
     halves = []
@@ -76,7 +67,7 @@ def _sharing_a_half(texts: DataFrame, block: str, text: str) -> DataFrame:
     return split_join(expanded, expanded.groupBy("half").count().where("count > 1"), "half", "left_semi")
 
 
-def _patterns(texts: DataFrame, block: str, text: str) -> DataFrame:
+def _patterns(texts: DataFrame, block: str, text: str, with_gaps: bool = True) -> DataFrame:
     """Each ``id`` with a hash of every ``pattern`` that blanks out one character or opens one gap.
 
     A pattern is hashed as the short piece around its open position plus one hash of all the rest. So a
@@ -84,7 +75,7 @@ def _patterns(texts: DataFrame, block: str, text: str) -> DataFrame:
     """
     pieces = (
         texts.selectExpr("*", f"explode(sequence(0, length({text}), {_PIECE})) AS start")
-        .selectExpr("*", "explode(array(0, 1)) AS blanked")
+        .selectExpr("*", "explode(array(0, 1)) AS blanked" if with_gaps else "1 AS blanked")
         .selectExpr(
             "id",
             "blanked",

@@ -7,14 +7,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from coverledger.config import Settings
-from coverledger.plans.publishing.presentation import measures_of, present
+from coverledger.plans.publishing.presentation import for_readers, measures_of, present
 from coverledger.plans.publishing.reports import Reports
 from coverledger.session import side_by_side
 from coverledger.sources.csv_files import write_csv
-from coverledger.sources.storage import write_table
+from coverledger.sources.storage import materialize, write_table
 from coverledger.sources.tables import Inputs
 
-WRITERS = {"parquet": write_table, "csv": write_csv}
+# "display" is CSV for people: formatted numbers, and a total row at the end of each report.
+WRITERS = {"parquet": write_table, "csv": write_csv, "display": write_csv}
 
 
 def write_bundle(
@@ -28,7 +29,7 @@ def write_bundle(
     """Write each report in its order to ``root/<report>/<partition>``, and return the stored totals.
 
     The totals have one row per ``report`` and ``measure`` with ``row_count`` and ``total``. They are taken
-    from the written files, so they vouch for what readers get. The reports are written side by side.
+    from the stored figures, so they vouch for what readers get. The reports are written side by side.
     """
     if file_format not in WRITERS:
         raise ValueError(f"format must be one of {', '.join(WRITERS)}, not {file_format}")
@@ -36,7 +37,12 @@ def write_bundle(
     reports = Reports(inputs, settings, share_work=True)
 
     def publish(name: str) -> DataFrame:
-        return report_totals(name, write(present(name, reports[name]), f"{root}/{name}/{partition}", mode))
+        path = f"{root}/{name}/{partition}"
+        if file_format != "display":
+            return report_totals(name, write(present(name, reports[name]), path, mode))
+        figures = materialize(reports[name])
+        write(for_readers(name, figures), path, mode)
+        return report_totals(name, figures)
 
     totals = side_by_side(inputs.sales.sparkSession, *(partial(publish, name) for name in reports))
     return write(reduce(DataFrame.union, totals).coalesce(1), f"{root}/totals/{partition}", mode)

@@ -103,6 +103,15 @@ def with_total_ratio(name: str, summary: DataFrame, where: Column | str | None =
     )
 
 
+def for_readers(name: str, report: DataFrame) -> DataFrame:
+    """The :func:`display_view` of the report, closed by its total row."""
+    rows = with_total(name, report)
+    if RATIO in report.columns:
+        of_sums = four_place_ratio("premium_renewed", "premium_due")
+        rows = rows.withColumn(RATIO, F.when(F.col("is_total"), of_sums).otherwise(F.col(RATIO)))
+    return display_view(name, rows).drop("is_total")
+
+
 def display_view(name: str, report: DataFrame) -> DataFrame:
     """The report in its order, as text: grouped digits, percentages, plain dates and no nulls."""
 

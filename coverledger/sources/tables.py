@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cached_property
 from typing import NamedTuple
 
@@ -56,6 +57,14 @@ class Tables:
             schemas.check_schema(self._spark.read.parquet(path), schema, name)
         return self._spark.read.schema(schemas.ddl(schema)).parquet(path)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table that one of the folders has."""
+        found = {}
+        for name in TABLE_SCHEMAS:
+            with suppress(MissingInputError):
+                found[name] = self.read(name)
+        return found
+
     @cached_property
     def sales(self) -> DataFrame:
         """One typed row per sale as it was entered."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from datetime import date, timedelta
@@ -15,17 +17,20 @@ from xml.etree import ElementTree
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")
+_ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
 
 
 class Workbook:
@@ -52,7 +57,7 @@ class Workbook:
                 if not element.tag.endswith("}row"):
                     continue
                 namespace = element.tag.removesuffix("row")
-                row_idx, col_idx = int(element.get("r", row_idx + 2)) - 1, -1
+                row_idx, col_idx = _place(f"A{element.get('r', row_idx + 2)}")[0], -1
                 for cell in element.findall(f"{namespace}c"):
                     row_idx, col_idx = _place(cell.get("r")) if cell.get("r") else (row_idx, col_idx + 1)
                     if value := self._value(cell, namespace):

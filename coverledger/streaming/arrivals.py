@@ -10,7 +10,7 @@ from coverledger import schemas
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: schemas.Schema, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``folder``, a bounded number per batch."""
+    """The Parquet files that arrive anywhere below ``folder``, however old they look, in bounded batches."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
     return spark.readStream.schema(schemas.ddl(schema)).options(**options).parquet(folder)
 

@@ -20,6 +20,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tiny tables never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

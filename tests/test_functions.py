@@ -156,6 +156,11 @@ def test_keys_names_and_ranks(spark):
     assert_gives(spark, lambda cell: list_rank(cell, ["x", "y"]), {"x": 1, "y": 2, "z": None, None: None})
 
 
+def test_any_configured_text_is_matched_literally(spark):
+    values = ["it's", "a\\b", "${spark.app.name}", "50%", "x' OR '1"]
+    assert_gives(spark, lambda cell: text.matches(cell, values), {**dict.fromkeys(values, True), "x": False})
+
+
 def test_channels_get_their_standard_names(spark):
     expected = {
         **dict.fromkeys(["Standard", "HO", "elite", None], "Core Agency"),

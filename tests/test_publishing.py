@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 from coverledger import schemas
 from coverledger.cli import main
@@ -27,14 +28,18 @@ def stored_totals(spark, path: str) -> dict:
     return {(row.report, row.measure): (row.row_count, row.total) for row in spark.read.parquet(path).collect()}
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    files = sorted(folder.glob("*.csv"))
+    return [row for path in files for row in csv.DictReader(path.read_text(encoding="utf-8").splitlines())]
+
+
 def test_a_csv_bundle_keeps_order_and_lists_empty_reports(spark, tmp_path):
     totals = bundle.write_bundle(inputs(spark, sales=SALES[1:3]), str(tmp_path), SETTINGS, "csv").collect()
     assert {path.name for path in tmp_path.iterdir()} == {*STYLES, "totals"}
     assert ("sales_detail", "ag_bonus", 2, 300_000) in totals
     assert ("renewal_detail", "amount", 0, None) in totals
 
-    files = sorted(tmp_path.glob("sales_detail/*.csv"))
-    rows = [row for path in files for row in csv.DictReader(path.read_text(encoding="utf-8").splitlines())]
+    rows = csv_rows(tmp_path / "sales_detail")
     assert [row["contract_no"] for row in rows] == ["C3", "C2"]
     assert list(rows[0])[:5] == ["agent_code", "agent_name", "title", "channel", "paid_date"]
 
@@ -110,6 +115,18 @@ def test_the_command_line_publishes_from_workbooks(spark, tmp_path):
     assert totals["renewal_by_manager", "premium_renewed"] == (1, 1_100_000)
 
 
+def test_the_command_line_publishes_for_readers_and_can_run_again(spark, tmp_path):
+    tables = {"sheet_rows": scenario.fetch(NOON), "staff_sheet": scenario.typed_staff()}
+    data_dir = write_tables(tmp_path / "in", **tables, rate_card=numbered("rate_row", [RATE]))
+    for _ in range(2):
+        assert main(f"run --data {data_dir} --out {tmp_path}/out --run-date 2026-03-15 --format display".split()) == 0
+        rows = csv_rows(tmp_path / "out/renewal_by_director" / DAY)
+        assert [(row["sd_name"], row["premium_due"], row["renewal_ratio"]) for row in rows] == [
+            ("Dana", "4,000,000", "27.50%"),
+            ("TỔNG CỘNG", "4,000,000", "27.50%"),
+        ]
+
+
 def test_the_command_line_runs_and_lists_queries(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", policy_ledger=numbered("entry_id", SALES))
     assert main(f"query first_renewals --data {data_dir} --run-date 2027-03-01 --save {tmp_path}/out".split()) == 0

@@ -49,6 +49,20 @@ def test_dates_counted_from_1904():
     assert xlsx.Workbook(content).rows("tab") == [(0, ["1904-01-02"])]
 
 
+def test_any_corruption_counts_as_damage():
+    chance, intact = random.Random(2), travel_book("a", "b")
+    damaged = 0
+    for _ in range(3000):
+        content = bytearray(intact)
+        for _ in range(chance.randint(1, 3)):
+            content[chance.randrange(len(content))] = chance.randrange(256)
+        try:
+            xlsx.Workbook(bytes(content)).rows(TRAVEL.sheet)
+        except xlsx.DAMAGE:
+            damaged += 1
+    assert damaged > 1000
+
+
 def test_a_folder_with_broken_files_and_tabs(spark, tmp_path):
     good = workbook({"one": [[None, "x"], [], [7, date(2026, 3, 1)]], "two": BROKEN_TAB, "notes": [["skipped"]]})
     for name, content in {"good": good, "cut": good[:-40], "page": SIGN_IN_PAGE}.items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.functions.text import safe_sheet_name
+from coverledger.functions.text import fold_accents, safe_sheet_name
 from coverledger.operators.joins import split_join
 from coverledger.plans.intake.sheets import COPY, ROW, SHAPE, summarize_newest
 from coverledger.sources.storage import materialize
@@ -13,30 +13,27 @@ from coverledger.sources.storage import materialize
 
 def rectangular_tabs(grid: DataFrame) -> DataFrame:
     """The newest copy of every tab, with ``cells`` padded to one width and distinct ``column_names``."""
-    shapes = summarize_newest(grid, **SHAPE)
     headings = F.expr("transform(array_repeat('', width), (blank, at) -> coalesce(get(first_row, at), blank))")
-    named = shapes.withColumn("headings", headings).select(
-        *COPY, "width", _numbered_repeats(F.col("headings")).alias("column_names")
-    )
-    return split_join(grid, materialize(named), COPY).selectExpr(
+    tabs = summarize_newest(grid, **SHAPE).withColumns({"headings": headings, "safe_name": safe_sheet_name("sheet")})
+    named = tabs.select(
         *COPY,
-        "row_idx",
-        "concat(cells, array_repeat(string(NULL), width - size(cells))) AS cells",
-        "column_names",
+        "width",
+        _numbered_repeats(F.col("headings")).alias("column_names"),
+        "safe_name",
+        _in_ascii("safe_name").alias("tab"),
     )
+    padded = F.expr("concat(cells, array_repeat(string(NULL), width - size(cells)))")
+    return split_join(grid, materialize(named), COPY).withColumn("cells", padded).drop("width")
 
 
 def stage_tabs(grid: DataFrame, root: str) -> DataFrame:
-    """Store :func:`rectangular_tabs` under ``root``, divided by safe tab name, and return it as read back.
+    """Store :func:`rectangular_tabs` under ``root``, one folder per safe tab name, and return it as read back.
 
     A rerun replaces what was staged there. The header row is kept, so cleaning can start from the result.
     """
-    path = f"{root}/landing"
-    tabs = rectangular_tabs(grid).withColumn("safe_name", safe_sheet_name("sheet"))
-    tabs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("safe_name").parquet(path)
-    staged = grid.sparkSession.read.schema(tabs.schema).parquet(path)
-    # A folder cannot be named after an empty text, so the name is derived again.
-    return staged.withColumn("safe_name", safe_sheet_name("sheet"))
+    path, tabs = f"{root}/landing", rectangular_tabs(grid)
+    tabs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tab").parquet(path)
+    return grid.sparkSession.read.schema(tabs.schema).parquet(path)
 
 
 def staged_cells(staged: DataFrame) -> DataFrame:
@@ -53,3 +50,8 @@ def _numbered_repeats(names: Column) -> Column:
         return F.concat_ws("_", name, F.nullif(earlier, F.lit(0)).cast("string"))
 
     return F.transform(names, numbered)
+
+
+def _in_ascii(name: str) -> Column:
+    """The name for a folder, since not every JVM can write accents to a path. A checksum keeps names apart."""
+    return F.concat_ws("-", F.regexp_replace(fold_accents(name), r"\W+", "_"), F.hex(F.crc32(name)))

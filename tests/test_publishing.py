@@ -73,9 +73,9 @@ def test_staging_again_replaces_the_landing_table(spark, tmp_path):
         return [(row.safe_name, row.column_name, row.value) for row in staging.staged_cells(staged).collect()]
 
     stage("old", [["x"], ["1"]])
-    cells = stage("20/26", [["a", "a", None, None], ["1", ""]])
-    assert cells == [("2026", "a", "1"), ("2026", "a_1", ""), ("2026", "", None), ("2026", "_1", None)]
-    assert [path.name for path in tmp_path.glob("landing/safe_name=*")] == ["safe_name=2026"]
+    cells = stage("Sổ [1]", [["a", "a", None, None], ["1", ""]])
+    assert cells == [("Sổ 1", "a", "1"), ("Sổ 1", "a_1", ""), ("Sổ 1", "", None), ("Sổ 1", "_1", None)]
+    assert [path.name.partition("-")[0] for path in tmp_path.glob("landing/tab=*")] == ["tab=So_1"]
 
 
 def test_rejected_tabs_are_reported(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from coverledger.catalog import all_queries
 from coverledger.config import DEFAULTS, ConversionRule, Settings, TaxRule
 from coverledger.plans.commissions import queries
 from coverledger.plans.publishing import presentation, views
@@ -124,6 +126,12 @@ def test_the_month_and_the_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "customer_phone" not in plan
 
 
+@pytest.mark.parametrize("name", ["contest_standings", "column_widths"])
+def test_top_rows_are_chosen_in_every_task_before_the_shuffle(spark, rough_dir, capsys, name):
+    all_queries()[name](spark, rough_dir).explain()
+    assert re.search(r"WindowGroupLimit .*, Partial", capsys.readouterr().out)
+
+
 def test_settings_files(tmp_path):
     assert DEFAULTS.with_file(Path(__file__).parents[1] / "settings.example.toml") == DEFAULTS
     (tmp_path / "own.toml").write_text("month = 12\n[renewals]\ndue_soon_days = 5\n")

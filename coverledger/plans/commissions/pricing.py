@@ -46,7 +46,7 @@ def with_revenue(sales: DataFrame, settings: Settings) -> DataFrame:
         .selectExpr(
             "*",
             f"net_revenue * if({counts}, 1, 0) AS converted_sales",
-            f"if(paid_date = {literal(settings.run_date)}, amount, NULL) AS today_amount",
+            f"{today_amount(settings)} AS today_amount",
         )
     )
 
@@ -84,6 +84,11 @@ def price(sales: DataFrame, rates: DataFrame, settings: Settings) -> DataFrame:
     return with_commissions(with_rates(with_revenue(sales, settings), rates, settings))
 
 
+def today_amount(settings: Settings) -> str:
+    """The expression for the amount if it was paid on the run date, and null otherwise."""
+    return f"if(paid_date = {literal(settings.run_date)}, amount, NULL)"
+
+
 def in_contest_season(settings: Settings) -> str:
     """The condition that a sale was paid in one of the contest months of any year."""
     months = ", ".join(map(str, settings.contest_months))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.functions.columns import first_match, or_blank, or_zero
+from coverledger.functions.sql_text import literal
 from coverledger.functions.text import matches
 from coverledger.operators.joins import split_join
 from coverledger.sources.layouts import CELL_FIELDS, HEADER_SEARCH_ROWS, SALES_LAYOUTS, Layout
@@ -83,7 +84,7 @@ def describe_tabs(grid: DataFrame, layouts: Sequence[Layout] = SALES_LAYOUTS) ->
         "found_idx IS NOT NULL AS detected",
         "row_count",
         "row_count - size(filter(top_rows, idx -> idx <= header_idx)) AS data_rows",
-        f"transform(array{CELL_FIELDS}, field -> places[field]) AS positions",
+        f"transform(array({', '.join(map(literal, CELL_FIELDS))}), field -> places[field]) AS positions",
         "array_join(sort_array(map_keys(map_filter(places, (f, at) -> at IS NULL))), ',') AS missing_fields",
         "layout.strict AND exists(map_values(places), at -> at IS NULL) AS rejected",
     )

@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     # Joins rely on adaptive execution to measure their sides and to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet grows manyfold in memory; count that in before a table is judged small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # A run plans many similar stages: keep their compiled code, and skip recording a call site per column.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverledger import schemas
 from coverledger.config import Settings
 from coverledger.operators.joins import split_join
+from coverledger.plans.publishing.snapshots import month_folder
 from coverledger.plans.renewals import matching
 from coverledger.plans.renewals.follow_up import payment_due, renewal_status
 from coverledger.plans.renewals.matching import CUSTOMER, CUSTOMER_YEAR
@@ -39,8 +40,9 @@ def update_renewal_statuses(arriving: DataFrame, root: str, settings: Settings)
 
     A batch rewrites only the policies that it brings or brings a renewal for. What has been seen is kept
     in a table rather than in per-customer state, where one placeholder name could outgrow its task.
+    Each month follows other policies and has a folder of its own.
     """
-    spark = arriving.sparkSession
+    spark, root = arriving.sparkSession, f"{root}/{month_folder(settings.run_date)}"
     facts = BatchLog(spark, f"{root}/facts", _FACTS, fold=lambda rows: rows)
     statuses = KeyedTable(spark, f"{root}/renewal_statuses", STATUSES, ["entry_id"])
 
@@ -52,10 +54,19 @@ def update_renewal_statuses(arriving: DataFrame, root: str, settings: Settings)
         facts.append(arrived.withColumn("batch", F.lit(number).cast("bigint")), number)
         statuses.replace(_statuses_touched_by(number, facts.read(), settings))
 
+    if statuses.next_number():
+        _bring_to_run_date(statuses, settings)
     catch_up(arriving, root, update)
     return statuses.read()
 
 
+def _bring_to_run_date(statuses: KeyedTable, settings: Settings) -> None:
+    """Policies fall due and overdue as the days pass, whether or not anything arrives."""
+    outdated = statuses.read().where(F.col("renewal_status") != renewal_status(settings))
+    if not outdated.isEmpty():
+        statuses.replace(outdated.withColumn("renewal_status", renewal_status(settings)))
+
+
 def _statuses_touched_by(number: int, facts: DataFrame, settings: Settings) -> DataFrame:
     policies = facts.where("entry_id IS NOT NULL").drop("renewal")
     touched = facts.where(F.col("batch") == number).select(*CUSTOMER_YEAR).distinct()

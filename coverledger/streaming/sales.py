@@ -1,7 +1,8 @@
 """Keeping sales figures current while ledger rows arrive.
 
 Each job keeps its progress and its table under a ``root`` of its own, works off what has arrived since
-its last run, and returns the table.
+its last run, and returns the table. The monthly jobs file both by report month, so a new month starts
+afresh. Roster and rates are applied as they are when a sale arrives.
 """
 
 from __future__ import annotations
@@ -16,19 +17,20 @@ from coverledger.operators.summaries import as_doubles
 from coverledger.plans.commissions import pricing
 from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
 from coverledger.plans.commissions.detail import sales_detail
+from coverledger.plans.publishing.snapshots import month_folder
 from coverledger.sources.incremental import BatchLog, KeyedTable
 from coverledger.sources.tables import Inputs
 from coverledger.streaming.arrivals import catch_up
 
-SELLER_TOTALS: schemas.Schema = {
+SELLER_DAYS: schemas.Schema = {
     "staff_row": "bigint",
+    "paid_date": "date",
     "agent_code": "string",
     "sales": "bigint",
     "amount": "bigint",
     "net_revenue": "bigint",
     "converted_sales": "bigint",
-    "today_amount": "bigint",
-    "ag_bonus": "double",
+    "ag_bonus": "decimal(38,6)",
 }
 
 
@@ -51,16 +53,20 @@ def update_daily_sales(arriving: DataFrame, root: str, settings: Settings) -> Da
 def update_seller_totals(inputs: Inputs, root: str, settings: Settings) -> DataFrame:
     """The month's totals of the channel's sellers, where ``inputs.sales`` is a stream.
 
-    The state is one row per phone, so a very busy seller is added up within each task. Only the phones
-    whose totals changed meet the roster.
+    Totals are kept per phone and payment day. So a very busy seller is added up within each task, only
+    the totals that changed meet the roster, and today's amount follows the run date from day to day.
     """
-    measures = ("amount", "net_revenue", "converted_sales", "today_amount", "ag_bonus")
+    root = f"{root}/{month_folder(settings.month_start())}"
+    revenue = ("amount", "net_revenue", "converted_sales")
     priced = pricing.price(with_seller(pricing.paid_in_month(inputs.sales, settings)), inputs.rates, settings)
-    by_phone = priced.groupBy(SELLER).agg(F.count("*").alias("sales"), *totals(*measures))
+    days = priced.groupBy(SELLER, "paid_date").agg(F.count("*").alias("sales"), *totals(*revenue, "ag_bonus"))
     sellers = as_sellers(channel_staff(inputs.roster, settings), "staff_row", "agent_code")
-    table = KeyedTable(priced.sparkSession, f"{root}/seller_totals", SELLER_TOTALS, ["staff_row"])
-    catch_up(by_phone, root, lambda changed, _: table.replace(as_doubles(credit(changed, sellers))), mode="update")
-    return table.read()
+    table = KeyedTable(priced.sparkSession, f"{root}/seller_totals", SELLER_DAYS, ["staff_row", "paid_date"])
+    catch_up(days, root, lambda changed, _: table.replace(credit(changed, sellers)), mode="update")
+
+    stored = table.read().withColumn("today_amount", F.expr(pricing.today_amount(settings)))
+    measures = totals("sales", *revenue, "today_amount", "ag_bonus")
+    return as_doubles(stored.groupBy("staff_row", "agent_code").agg(*measures))
 
 
 def append_sales_detail(inputs: Inputs, root: str, settings: Settings) -> DataFrame:
@@ -68,6 +74,7 @@ def append_sales_detail(inputs: Inputs, root: str, settings: Settings) -> DataFr
 
     The list itself says what has been seen, so the job holds no second copy of it as streaming state.
     """
+    root = f"{root}/{month_folder(settings.month_start())}"
     schema = dict(as_doubles(sales_detail(inputs, settings)).dtypes)
     listed = BatchLog(inputs.sales.sparkSession, f"{root}/sales_detail", schema)
 

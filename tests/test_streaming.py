@@ -16,7 +16,7 @@ from coverledger.sources.tables import Inputs, Tables
 from coverledger.streaming import refresh, renewals, sales
 from coverledger.streaming.arrivals import read_arrivals
 from tests import scenario
-from tests.builders import frame, read_rows, write_rows
+from tests.builders import frame, numbered, read_rows, write_rows
 from tests.comparison import assert_matches_sql
 
 DAILY_SALES = """-- uses: net_and_converted_sales
@@ -74,6 +74,26 @@ def test_a_crash_after_a_write_neither_loses_nor_repeats_rows(spark, rough_dir,
     assert_matches_sql(deliver_and_run(1), rough_dir, complete_sql(JOBS[job]))
 
 
+def test_figures_follow_the_calendar_without_new_arrivals(spark, tmp_path):
+    write_rows(tmp_path / "arrivals/all.parquet", schemas.LEDGER, numbered("entry_id", scenario.SALES))
+    inputs = scenario.inputs(spark)._replace(sales=read_arrivals(spark, f"{tmp_path}/arrivals", schemas.LEDGER))
+
+    def sold_today(day: date) -> dict:
+        totals = sales.update_seller_totals(inputs, f"{tmp_path}/totals", DEFAULTS.on_day(day))
+        return dict(totals.select("agent_code", "today_amount").collect())
+
+    def statuses(day: date) -> dict:
+        table = renewals.update_renewal_statuses(inputs.sales, f"{tmp_path}/statuses", DEFAULTS.on_day(day))
+        return dict(table.select("entry_id", "renewal_status").collect())
+
+    assert sold_today(date(2026, 3, 15)) == {"A1": 1_100_000, "M1": 0}
+    assert sold_today(date(2026, 3, 16)) == {"A1": 0, "M1": 0}
+    assert sold_today(date(2026, 4, 1)) == {}
+    assert statuses(date(2026, 3, 9)) == {1: "renewed", 4: "not_due"}
+    assert statuses(date(2026, 3, 10)) == {1: "renewed", 4: "due_soon"}
+    assert statuses(date(2026, 3, 21)) == {1: "renewed", 4: "overdue"}
+
+
 def test_a_refresh_follows_the_newest_copy_and_leaves_other_days_alone(spark, tmp_path):
     staff, rates = frame(spark, schemas.STAFF_SHEET, scenario.typed_staff()), scenario.inputs(spark).rates
 

@@ -10,19 +10,19 @@ from coverledger.sources.tables import Tables
 
 
 def unattributed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales that the commission reports drop because no seller's phone matches, and say why."""
+    """List the sales for which nobody is paid, and whether a name or code stands in for the phone."""
     tables = Tables(spark, data_dir)
     return sellers.unattributed_sales(tables.sales, tables.roster)
 
 
 def seller_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the seller behind each mistyped phone number."""
+    """Propose the roster phone that an unmatched number was probably meant to be."""
     tables = Tables(spark, data_dir)
     return sellers.seller_match_suggestions(tables.sales, tables.roster)
 
 
 def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the roster rows that multiply or lose sales: repeated keys, namesakes and broken links."""
+    """Name the roster rows to correct because they repeat a key or point to nobody."""
     return sellers.roster_conflicts(Tables(spark, data_dir).roster)
 
 
@@ -33,13 +33,13 @@ def director_mismatches(spark: SparkSession, data_dir: str, *, settings: Setting
 
 
 def unpriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sales earn no commission because the rate card has no rate for them, and why."""
+    """Add up the sales that found no rate, by insurer, product and cause."""
     tables = Tables(spark, data_dir)
     return rates.unpriced_sales(tables.sales, tables.rates)
 
 
 def rate_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rates whose periods overlap, and measure the sales that they make the reports count twice."""
+    """List the pairs of rates that apply on the same days, and the sales that are paid twice through them."""
     tables = Tables(spark, data_dir)
     return rates.rate_overlaps(tables.sales, tables.rates)
 
@@ -51,12 +51,12 @@ def rate_gaps(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAUL
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell double entries of a contract number from split premiums and shared numbers."""
+    """Sort repeated contract numbers into sales typed twice, premiums paid in parts, and shared numbers."""
     return entries.duplicate_entries(Tables(spark, data_dir).sales)
 
 
 def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find premiums that are probably off by a factor of a thousand."""
+    """Flag amounts a hundred times above or below their product's median, which suggests a misread separator."""
     return entries.premium_outliers(Tables(spark, data_dir).sales)
 
 
@@ -66,5 +66,5 @@ def overlapping_covers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_reports(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Explain why the regional report's totals differ from the sales list's."""
+    """Bridge the gap between a region's total in the regional report and in the sales list."""
     return entries.reconcile_reports(Tables(spark, data_dir).inputs, settings)

@@ -12,7 +12,7 @@ from coverledger.sources.tables import Tables
 
 
 def attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each sale to its seller and the seller's managers by phone number."""
+    """Pair sales with the roster rows whose phone they name, which decides who is paid for them."""
     tables = Tables(spark, data_dir)
     person = ["agent_code", "agent_name", "title", "channel", "team_code", "sm_name", "sd_name"]
     sellers = attribution.as_sellers(tables.roster, "staff_row", *person)
@@ -21,39 +21,39 @@ def attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effective_rates(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Attach to each sale the commission rates in force on its payment date."""
+    """Look up the rates that applied on the day each sale was paid."""
     tables = Tables(spark, data_dir)
     return pricing.with_rates(tables.sales, tables.rates, settings).select("entry_id", "rate_row", *pricing.RATES)
 
 
 def net_and_converted_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Remove tax from each premium and decide whether it counts as converted sales."""
+    """Work out each sale's revenue before tax, and how much of it counts towards targets."""
     revenue = pricing.with_revenue(Tables(spark, data_dir).sales, settings)
     return revenue.select("entry_id", "amount", "net_revenue", "converted_sales")
 
 
 def sale_commissions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Price every credited sale of the history."""
+    """Work out what every credited sale, of any month and channel, earns at each level."""
     return as_doubles(detail.sale_commissions(Tables(spark, data_dir).inputs, settings))
 
 
 def sales_detail(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the channel's distinct sales of the month with their commissions, by payment date."""
+    """The daily sales list: what the channel sold this month and what each sale earns, by payment date."""
     return present("sales_detail", detail.sales_detail(Tables(spark, data_dir).inputs, settings))
 
 
 def contract_commissions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Price the month's contracts as the regional report does, with split premiums added up first."""
+    """Price the month per contract instead of per row, which is what the regional figures rest on."""
     return as_doubles(detail.contract_commissions(Tables(spark, data_dir).inputs, settings))
 
 
 def commission_statements(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every seller, manager and regional director a monthly statement of what they are owed."""
+    """What is owed to each payee per month and so far that year, as the basis for paying them."""
     return monthly.commission_statements(Tables(spark, data_dir).inputs, settings)
 
 
 def provider_commission_cost(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show per month, insurer and line what was earned and what share went to commissions."""
+    """Compare insurers and lines by how much of their monthly revenue is paid out again."""
     return as_doubles(monthly.provider_commission_cost(Tables(spark, data_dir).inputs, settings))
 
 
@@ -63,6 +63,6 @@ def rate_change_impact(spark: SparkSession, data_dir: str, *, settings: Settings
 
 
 def effective_manager_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total the channel's monthly sales under whoever really leads the seller."""
+    """Monthly sales per direct superior, so that sellers without a manager count under their director."""
     tables = Tables(spark, data_dir)
     return monthly.effective_manager_sales(tables.sales, tables.roster, settings)

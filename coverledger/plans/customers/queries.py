@@ -10,27 +10,27 @@ from coverledger.sources.tables import Tables
 
 
 def policy_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each sale's customer key, and number each customer's policies by start date."""
+    """Tell first purchases from later ones by numbering each customer's policies."""
     return portfolio.policy_sequence(Tables(spark, data_dir).sales)
 
 
 def lapsed_customers(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the customers whose last cover ran out in the past year, with their value and last seller."""
+    """Build a win-back list of the customers who have been without cover for up to a year."""
     return portfolio.lapsed_customers(Tables(spark, data_dir).sales, settings)
 
 
 def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group policies into households through shared people, phones, vehicles and contracts."""
+    """Gather the policies of a family, to see what the whole relationship is worth."""
     return households.customer_households(Tables(spark, data_dir).sales)
 
 
 def similar_insured_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers with the same birth date whose names differ by one letter."""
+    """List likely typos: pairs of names with the same birth date that are one letter apart."""
     return resolution.similar_insured_names(Tables(spark, data_dir).sales)
 
 
 def resolve_customers(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Link policies to real customers despite typos, missing birth dates, namesakes and placeholders."""
+    """Give every sale a customer id, weighing name, birth date, phone and number plate together."""
     return resolution.resolve_customers(Tables(spark, data_dir).sales, settings)
 
 

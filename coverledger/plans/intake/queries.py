@@ -16,20 +16,20 @@ from coverledger.sources.tables import Tables
 
 
 def stage_sheets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Land the newest copy of every tab as a rectangular table, and list the staged cells."""
+    """Keep an uncleaned, squared-off copy of every tab, so that any figure can be traced to its cell."""
     staged = staging.stage_tabs(Tables(spark, data_dir).sheet_rows, output_folder(spark, output_dir))
     return staging.staged_cells(staged)
 
 
 def detect_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the header row of the tabs that may have banners above it."""
+    """Say where the data begins in the tabs whose headings are pushed down by title rows."""
     searched = [layout for layout in SALES_LAYOUTS if layout.header_words]
     tabs = sheets.describe_tabs(Tables(spark, data_dir).sheet_rows, searched)
     return tabs.select(*sheets.TAB, "header_idx", "detected", "data_rows")
 
 
 def validate_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell before loading which sales tabs are missing, out of date or no longer fit their layout."""
+    """Check every book's seven tabs, so that a changed or missing one is noticed before sales are lost."""
     return sheets.validate_layouts(Tables(spark, data_dir).sheet_rows)
 
 
@@ -63,7 +63,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_cells(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the dates and amounts that cleaning would lose or distort, for correction at the source."""
+    """Quarantine unreadable dates and amounts, and refunds read as sales, for the branches to fix."""
     cells = cleaning.rejected_cells(_raw_sales(spark, data_dir), settings)
     return write_findings(cells, f"{output_folder(spark, output_dir)}/quarantine", "cells to correct")
 
@@ -71,7 +71,7 @@ def rejected_cells(
 def clean_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the sales tabs of every book into one typed, stored sales table, and record its size."""
+    """Store all books' sales with real dates, whole amounts and tidy text, and record how many there are."""
     root = output_folder(spark, output_dir)
     sales = loading.load_sales(Tables(spark, data_dir).sheet_rows, root, settings)
     write_table(loading.count_sales(sales), f"{root}/sales_counts")
@@ -81,13 +81,13 @@ def clean_sales(
 def clean_roster(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the hand-typed staff list into a typed, stored roster."""
+    """Store the staff list with real dates, standard channel names and keys that sales can be matched on."""
     roster = cleaning.clean_roster(Tables(spark, data_dir, check=True).staff, settings)
     return write_table(roster, f"{output_folder(spark, output_dir)}/roster")
 
 
 def merge_sheet_fetches(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge every fetch into a table of current sheet rows that records when each row came and changed."""
+    """Apply every fetch to a stored table, which then tells when each row came and last changed."""
     rows = fetches.merge_fetches(Tables(spark, data_dir).sheet_rows, output_folder(spark, output_dir))
     return rows.selectExpr(
         *sheets.ROW, "array_join(cells, '|', '') AS row_text", "inserted_at", "updated_at", "updates"
@@ -95,7 +95,7 @@ def merge_sheet_fetches(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows kept, added and removed between successive fetches of each tab."""
+    """Count the rows kept, added and removed per fetch, to show why a figure moved between two runs."""
     return fetches.sheet_changes(Tables(spark, data_dir).sheet_rows)
 
 
@@ -130,7 +130,7 @@ def first_available_source(spark: SparkSession, data_dir: str, *, output_dir: st
 def load_workbook_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Load typed sales from delivered xlsx files, falling back to older copies where a delivery failed."""
+    """Clean each book's best working xlsx file into the sales table, replacing the book's earlier rows."""
     files = Tables(spark, data_dir).workbook_files
     return deliveries.load_workbook_sales(files, output_folder(spark, output_dir), settings)
 

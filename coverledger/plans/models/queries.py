@@ -10,22 +10,22 @@ from coverledger.sources.tables import Tables
 
 
 def renewal_propensity(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict how likely each policy is to be renewed, so that sellers call the doubtful ones first."""
+    """Score expiring policies by their chance of renewal, to spend calls where they matter."""
     return churn.renewal_propensity(Tables(spark, data_dir).sales, settings)
 
 
 def seller_dormancy(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Predict which active sellers will sell nothing in the next three months."""
+    """Score active sellers by their risk of going quiet for three months, as an early warning."""
     tables = Tables(spark, data_dir)
     return churn.seller_dormancy(tables.sales, tables.roster, settings)
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast the report month's daily number of sales per line."""
+    """Say how many sales to expect per line on each day of the month, beside those made so far."""
     return forecast.sales_forecast(Tables(spark, data_dir).sales, settings)
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group sellers by the mix of insurance lines they sell."""
+    """Cluster sellers by what they sell, so that each kind can get its own training and contests."""
     tables = Tables(spark, data_dir)
     return segments.seller_segments(tables.sales, tables.roster)

@@ -30,7 +30,7 @@ def full_report_run(
     output_dir: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Go from raw sales tabs, staff list and rate card to the eight published reports and their totals."""
+    """Go from raw sales tabs, staff list and rate card to the day's published reports and their totals."""
     tables = Tables(spark, data_dir, check=True)
     raw = tables.sheet_rows, tables.staff, tables.rates
     return daily_run.run_reports(*raw, output_folder(spark, output_dir), settings, file_format)
@@ -44,7 +44,7 @@ def report_bundle(
     output_dir: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write the eight reports from the typed tables as one bundle, and return their totals."""
+    """Write all eight daily reports from the typed tables under one root, and return their totals."""
     inputs = Tables(spark, data_dir, check=True).inputs
     return bundle.write_bundle(inputs, output_folder(spark, output_dir), settings, file_format)
 
@@ -77,7 +77,7 @@ def backfill_months(
     output_dir: str | None = None,
     months: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Rebuild every seller's monthly figures, for the given months or for all, filed by month."""
+    """Recompute the sellers' monthly history after corrections, for the given months or for all."""
     store = f"{output_folder(spark, output_dir)}/seller_months"
     return snapshots.backfill_months(Tables(spark, data_dir).inputs, store, settings, months)
 
@@ -109,7 +109,7 @@ def detail_with_total(
 
 
 def renewal_total_ratio(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Close the directors' renewal summary with a total row, and show its ratios as percentages."""
+    """Add the channel's overall renewal ratio to the regional summary, weighted by premium."""
     tables, name = Tables(spark, data_dir), "renewal_by_director"
     detail = follow_up.renewal_detail(tables.sales, tables.roster, settings)
     summary = materialize(follow_up.renewal_by_director(detail, tables.roster, settings))
@@ -118,7 +118,7 @@ def renewal_total_ratio(spark: SparkSession, data_dir: str, *, settings: Setting
 
 
 def filter_subtotals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Work out the total of the sales list for every filter on director, manager and product."""
+    """Precompute the sales list's total for every choice of director, manager and product."""
     detail = sales_detail(Tables(spark, data_dir).inputs, settings)
     filters = {"by_sd": "sd_name", "by_sm": "sm_name", "by_product": "product"}
     measures = ["amount", "net_revenue", *COMMISSIONS]
@@ -128,13 +128,13 @@ def filter_subtotals(spark: SparkSession, data_dir: str, *, settings: Settings =
 def display_export(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the sales list as CSV the way readers see it, and return what the files hold."""
+    """Write the sales list as CSV for people rather than programs, and return what the files hold."""
     text = presentation.display_view("sales_detail", sales_detail(Tables(spark, data_dir).inputs, settings))
     return write_csv(text, f"{output_folder(spark, output_dir)}/sales_detail").fillna("")
 
 
 def column_widths(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile the text lengths of the renewal list and derive each column's display width."""
+    """Tell a spreadsheet or a screen how wide each text column of the renewal list should be."""
     tables = Tables(spark, data_dir)
     detail = materialize(follow_up.renewal_detail(tables.sales, tables.roster, settings))
     return summaries.column_widths(detail, follow_up.calling_order())

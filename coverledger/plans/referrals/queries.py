@@ -10,17 +10,17 @@ from coverledger.sources.tables import Tables
 
 
 def referral_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each person's chain of referrers to its origin, and expose referral loops."""
+    """Trace everyone back to the first recruiter above them, and flag those who recruit in a circle."""
     return network.referral_lineage(Tables(spark, data_dir).roster)
 
 
 def referral_downline_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Value each referrer by the size and the month's sales of everyone recruited below them."""
+    """Measure what each recruiter has built: the people below them at any depth, and their sales."""
     tables = Tables(spark, data_dir)
     return network.referral_downline_sales(tables.sales, tables.roster, settings)
 
 
 def recruit_cohorts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how many of each month's new agents sell in each of their first twelve months."""
+    """Compare referred with other new agents by how many sell in each month of their first year."""
     tables = Tables(spark, data_dir)
     return network.recruit_cohorts(tables.sales, tables.roster, settings)

@@ -11,7 +11,7 @@ from coverledger.sources.tables import Tables
 
 
 def first_renewals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the policies expiring this month or next and the renewal that the reports credit to each."""
+    """Decide which expiring policies count as renewed, and by which sale. The daily reports build on this."""
     return matching.first_renewals(Tables(spark, data_dir).sales, settings).selectExpr(
         "entry_id",
         "customer_key",
@@ -24,33 +24,33 @@ def first_renewals(spark: SparkSession, data_dir: str, *, settings: Settings = D
 
 
 def renewal_detail(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the channel's expiring policies with seller, renewal and status, most urgent first."""
+    """The daily renewal list: whom to call, by when, and who has renewed already, most urgent first."""
     tables = Tables(spark, data_dir)
     return present("renewal_detail", follow_up.renewal_detail(tables.sales, tables.roster, settings))
 
 
 def renewal_detail_compat(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the expiring policies with sellers looked up twice, to compare with older reports."""
+    """The renewal list with sellers looked up twice and both results kept, as older editions had it."""
     tables = Tables(spark, data_dir)
     return follow_up.renewal_detail(tables.sales, tables.roster, settings, double_lookup=True)
 
 
 def renewal_by_manager(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show premium due, premium renewed and their ratio per expiry month and sales manager."""
+    """Measure how much of the expiring premium each manager's team has kept."""
     tables = Tables(spark, data_dir)
     detail = follow_up.renewal_detail(tables.sales, tables.roster, settings)
     return present("renewal_by_manager", follow_up.renewal_by_manager(detail, tables.roster, settings))
 
 
 def renewal_by_director(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show premium due, premium renewed and their ratio per expiry month and regional director."""
+    """Measure how much of the expiring premium each region has kept."""
     tables = Tables(spark, data_dir)
     detail = follow_up.renewal_detail(tables.sales, tables.roster, settings)
     return present("renewal_by_director", follow_up.renewal_by_director(detail, tables.roster, settings))
 
 
 def renewal_worklist(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Number the expiring policies in calling order, for the whole channel and for each manager."""
+    """Turn the renewal list into numbered call queues: one for the channel and one per manager."""
     tables = Tables(spark, data_dir)
     return follow_up.renewal_worklist(follow_up.renewal_detail(tables.sales, tables.roster, settings))
 
@@ -63,27 +63,27 @@ def orphan_policies(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def policy_renewals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Match every policy in the history to its own next-year renewal."""
+    """Judge every policy of the history by itself: did the customer renew in the following year?"""
     return matching.policy_renewals(Tables(spark, data_dir).sales, settings).select(
         "entry_id", "line", "end_date", "amount", "renewal_entry_id", "renewed_amount", "gap_days", "renewed"
     )
 
 
 def unlabelled_renewals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find policies that count as lost although the customer bought the same line around the expiry."""
+    """Uncover renewals that nobody marked as such, which make renewal rates look worse than they are."""
     return matching.unlabelled_renewals(Tables(spark, data_dir).sales, settings)
 
 
 def renewal_rate_history(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow renewal rates by count and by premium over all past expiry months, per line."""
+    """Show per line whether retention is improving, month by month and against the year before."""
     return history.renewal_rate_history(Tables(spark, data_dir).sales, settings)
 
 
 def renewal_movement(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how renewing customers move between insurers and sellers, and how their premiums change."""
+    """Show which insurers win and lose customers at renewal, and what happens to the premium."""
     return history.renewal_movement(Tables(spark, data_dir).sales, settings)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow each policy through all its renewals to show how long it lasted and what it brought in."""
+    """Measure each policy's further life: how often it was renewed, until when, and for how much in all."""
     return history.renewal_chains(Tables(spark, data_dir).sales, settings)

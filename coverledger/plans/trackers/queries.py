@@ -13,55 +13,55 @@ from coverledger.sources.tables import Tables
 
 
 def agent_tracker(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show every agent of the channel with the month's sales, bonus and referrals, by name."""
+    """The daily agent report: sales, bonus and recruits of every agent, also of those who sold nothing."""
     return present("agent_tracker", agents.agent_tracker(Tables(spark, data_dir).inputs, settings))
 
 
 def manager_tracker(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show each sales manager's team sales, commissions and headcounts for the month, by name."""
+    """The daily manager report: what each team sold and earned, and how many of its agents are new or selling."""
     return present("manager_tracker", managers.manager_tracker(Tables(spark, data_dir).inputs, settings))
 
 
 def manager_tracker_compat(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the manager report with incentive rates in place of money, to compare with older reports."""
+    """The manager report with incentive rates added up in place of money, as older editions had it."""
     report = managers.manager_tracker(Tables(spark, data_dir).inputs, settings, legacy_incentive=True)
     return present("manager_tracker", report)
 
 
 def team_plus_own(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total each manager's team production together with the manager's own sales."""
+    """The production on which a manager earns overrides: the team's, and what they sold themselves."""
     inputs = Tables(spark, data_dir).inputs
     return as_doubles(managers.team_plus_own(contract_commissions(inputs, settings), inputs.roster, settings))
 
 
 def contest_standings(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Name the ten best teams of each year's contest."""
+    """Rank the teams of each contest season by incentive earned, down to tenth place."""
     return as_doubles(managers.contest_standings(Tables(spark, data_dir).inputs, settings))
 
 
 def director_headcount(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the agents, new recruits and active sellers under each regional director's managers."""
+    """Measure each region's sales force: serving agents, this month's hires, and those who sold."""
     tables = Tables(spark, data_dir)
     return directors.director_headcount(tables.sales, tables.roster, settings)
 
 
 def director_tracker(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show each regional director's sales, commissions and headcounts for the month, largest first."""
+    """The daily regional report: revenue, all commissions and headcounts per director, largest first."""
     return present("director_tracker", directors.director_tracker(Tables(spark, data_dir).inputs, settings))
 
 
 def channel_tracker(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the channel director the figures of every regional branch, largest first."""
+    """The regional report addressed to the head of the channel."""
     regions = directors.director_tracker(Tables(spark, data_dir).inputs, settings)
     return present("channel_tracker", directors.channel_tracker(regions, settings))
 
 
 def director_contribution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the regional directors by the month's sales, with their share of the channel."""
+    """Show how much of the month's business hangs on each region, and how many managers it has."""
     return directors.director_contribution(Tables(spark, data_dir).inputs, settings)
 
 
 def month_to_date_progress(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow each regional director's sales through the month, against the same days a year earlier."""
+    """Show whether each region is ahead of last year at every day of the month so far."""
     tables = Tables(spark, data_dir)
     return directors.month_to_date_progress(tables.sales, tables.roster, settings)

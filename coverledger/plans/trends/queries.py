@@ -10,25 +10,25 @@ from coverledger.sources.tables import Tables
 
 
 def late_entry_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each month's sales have moved since it closed, through rows typed in later."""
+    """Measure how much of each month was entered only after it ended, and so how final a closing figure is."""
     return history.late_entry_restatement(Tables(spark, data_dir).sales)
 
 
 def policies_in_force(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure the policies, customers and premium in force at each month's end."""
+    """Take stock of the running covers per line at the end of every past month."""
     return history.policies_in_force(Tables(spark, data_dir).sales, settings)
 
 
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct customers and sellers per insurer for every month, every year and all time."""
+    """Estimate how many different customers and sellers each insurer reaches, by month, by year and in all."""
     return estimates.approx_reach(Tables(spark, data_dir).sales)
 
 
 def approx_premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme premiums per year, line and insurer."""
+    """Estimate the spread of premiums, from the quartiles to the top percent, per year, line and insurer."""
     return estimates.approx_premium_quantiles(Tables(spark, data_dir).sales)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot house accounts and placeholder names by their outsized share of all sales."""
+    """Find the seller and customer values that are too common to be one real person."""
     return estimates.approx_frequent_values(Tables(spark, data_dir).sales)

@@ -32,8 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 2 if an input is missing or has the wrong columns."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in catalog.all_queries().items():
-            print(f"{name:26}{catalog.purpose(query)}")
+        print("\n".join(f"{name:26}{catalog.purpose(query)}" for name, query in catalog.all_queries().items()))
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:

@@ -17,7 +17,7 @@ from coverledger.operators.joins import split_join
 from coverledger.operators.running import slice_by_value, with_max_before
 from coverledger.sources.storage import materialize
 
-# Joins between two stored tables. The reach of a pointer grows by this number plus one in each pass.
+# A pass follows the pointers this many times before it is stored, which multiplies their reach by four.
 _JOINS_PER_PASS = 3
 
 
@@ -98,13 +98,14 @@ def _gather(links: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _jump(state: DataFrame, measures: Sequence[str], span: int) -> DataFrame:
     """One pass of :func:`_gather`: hand each row's sums to the stops ahead of it, ``span`` steps apart."""
-    hops = range(1, _JOINS_PER_PASS + 1)
+    last = _JOINS_PER_PASS + 1
     pointers = state.select("node", "target", "lowest")
-    walk = state.withColumnsRenamed({"node": "stop0", "target": "stop1", "lowest": "lowest0"})
-    for hop in hops:
+    starts = state.withColumnsRenamed({"node": "stop0", "target": "stop1", "lowest": "lowest0"})
+    walk = starts.where("stop1 IS NOT NULL")
+    for hop in range(1, last):
         onward = pointers.toDF(f"stop{hop}", f"stop{hop + 1}", f"lowest{hop}")
         walk = split_join(walk, onward, f"stop{hop}", "left")
-    last = _JOINS_PER_PASS + 1
+    walk = walk.unionByName(starts.where("stop1 IS NULL"), allowMissingColumns=True)
     stops = ", ".join(f"stop{hop}" for hop in range(last + 1))
     lows = ", ".join(f"struct(lowest{hop}.node, lowest{hop}.steps + {hop * span}L AS steps)" for hop in range(last))
     handed = walk.selectExpr(

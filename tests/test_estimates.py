@@ -8,29 +8,12 @@ from datetime import date
 
 import pytest
 
-from coverledger.expected_sql import complete_sql
+from coverledger.expected_sql import expected_sql
 from coverledger.plans.trends import queries
-from coverledger.plans.trends.estimates import FREQUENT_ONE_IN, QUANTILES
+from coverledger.plans.trends.estimates import QUANTILES
 from tests.builders import numbered, write_tables
 from tests.comparison import assert_matches_sql, run_sql
 
-EXACT_REACH = """-- uses: keyed_sales
-SELECT period, coalesce(upper(trim(provider, ' ')), ''), count(*), count(DISTINCT customer_key),
-       count(DISTINCT nullif(upper(ltrim(seller_ref, '0')), ''))
-FROM (SELECT *, unnest([strftime(paid_date, '%Y-%m'), strftime(paid_date, '%Y'), 'all']) AS period FROM keyed_sales)
-WHERE paid_date IS NOT NULL GROUP BY ALL
-"""
-SORTED_PREMIUMS = """
-SELECT year(paid_date), coalesce(line, ''), coalesce(upper(trim(provider, ' ')), ''), list(amount ORDER BY amount)
-FROM policy_ledger WHERE paid_date IS NOT NULL AND amount > 0 GROUP BY ALL
-"""
-FREQUENT_VALUES = f"""-- uses: keyed_sales
-SELECT field, value, count(*) AS estimate, (sum(count(*)) OVER (PARTITION BY field))::bigint AS total
-FROM (SELECT unnest(['seller_ref', 'customer_key']) AS field,
-             unnest([upper(ltrim(seller_ref, '0')), customer_key]) AS value FROM keyed_sales)
-WHERE value <> '' GROUP BY field, value QUALIFY estimate * {FREQUENT_ONE_IN} >= total
-"""
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory) -> str:
@@ -54,7 +37,7 @@ def data_dir(request) -> str:
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in run_sql(data_dir, complete_sql(EXACT_REACH))[1]}
+    exact = {row[:2]: row[2:] for row in run_sql(data_dir, expected_sql("exact_reach"))[1]}
     rows = queries.approx_reach(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -65,7 +48,7 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = {row[:3]: row[3] for row in run_sql(data_dir, SORTED_PREMIUMS)[1]}
+    exact = {row[:3]: row[3] for row in run_sql(data_dir, expected_sql("sorted_premiums"))[1]}
     rows = queries.approx_premium_quantiles(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -79,4 +62,4 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_no_frequent_value_is_missed(spark, data_dir):
-    assert_matches_sql(queries.approx_frequent_values(spark, data_dir), data_dir, complete_sql(FREQUENT_VALUES))
+    assert_matches_sql(queries.approx_frequent_values(spark, data_dir), data_dir, expected_sql("exact_frequent_values"))

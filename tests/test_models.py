@@ -8,32 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from coverledger.expected_sql import complete_sql
+from coverledger.expected_sql import expected_sql
 from coverledger.plans.models import queries
 from tests.builders import read_rows, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-SCORED_POLICIES = """-- uses: policy_renewals
-SELECT entry_id, end_date < DATE '2026-01-01', renewed FROM policy_renewals
-WHERE end_date BETWEEN DATE '2025-07-01' AND DATE '2026-04-30'
-"""
-OWN_SALES = """
-(SELECT ltrim(seller_ref, '0') AS phone, paid_date, line FROM policy_ledger)
-WHERE phone IN (SELECT nullif(ltrim(phone, '0'), '') FROM roster)
-"""
-ACTIVE_SELLERS = f"""
-SELECT phone, count(*) FILTER (WHERE paid_date BETWEEN DATE '2025-06-01' AND DATE '2025-11-30') AS recent,
-       count(*) FILTER (WHERE paid_date BETWEEN DATE '2025-12-01' AND DATE '2026-02-28') = 0
-FROM {OWN_SALES} GROUP BY phone HAVING recent > 0
-"""
-SOLD_LINES = f"SELECT phone, line FROM {OWN_SALES} AND line IS NOT NULL"
-DAYS_OF_THE_MONTH = """
-SELECT line, day, count(*) FILTER (WHERE paid_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28') / 28,
-       CASE WHEN day <= DATE '2026-03-16' THEN count(*) FILTER (WHERE paid_date = day) END
-FROM (SELECT line, paid_date, DATE '2026-03-01' + unnest(range(31))::integer AS day FROM policy_ledger)
-WHERE line IS NOT NULL GROUP BY line, day HAVING bool_or(paid_date BETWEEN DATE '2023-03-01' AND DATE '2026-02-28')
-"""
-
 
 @pytest.fixture(params=["sample_dir", "rough_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -54,7 +33,7 @@ def without_sales_from(day: date, data_dir: str, folder) -> str:
 
 def test_renewal_propensity(spark, data_dir, sample_dir):
     rows = queries.renewal_propensity(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], run_sql(data_dir, complete_sql(SCORED_POLICIES))[1])
+    assert_same_rows([row[:3] for row in rows], run_sql(data_dir, expected_sql("scored_policies"))[1])
     assert all(0 <= row.probability <= 1 for row in rows)
     if data_dir == sample_dir:
         assert area_under_curve([(row.probability, row.renewed) for row in rows if row.is_test]) > 0.62
@@ -62,7 +41,7 @@ def test_renewal_propensity(spark, data_dir, sample_dir):
 
 def test_seller_dormancy(spark, data_dir, sample_dir, tmp_path):
     rows = queries.seller_dormancy(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], run_sql(data_dir, ACTIVE_SELLERS)[1])
+    assert_same_rows([row[:3] for row in rows], run_sql(data_dir, expected_sql("active_sellers"))[1])
     assert all(0 <= row.probability <= 1 for row in rows)
     if data_dir == sample_dir:
         assert area_under_curve([(row.probability, row.dormant) for row in rows]) > 0.72
@@ -74,7 +53,7 @@ def test_seller_dormancy(spark, data_dir, sample_dir, tmp_path):
 def test_sales_forecast(spark, data_dir, sample_dir, tmp_path):
     rows = sorted(queries.sales_forecast(spark, data_dir).collect())
     counted = [(row.line, row.day, row.baseline, row.actual) for row in rows]
-    assert_same_rows(counted, run_sql(data_dir, DAYS_OF_THE_MONTH)[1])
+    assert_same_rows(counted, run_sql(data_dir, expected_sql("forecast_days"))[1])
     assert all(0 <= row.forecast < np.inf for row in rows)
     if data_dir == sample_dir:
         past = [row for row in rows if row.actual is not None]
@@ -86,7 +65,7 @@ def test_sales_forecast(spark, data_dir, sample_dir, tmp_path):
 
 def test_seller_segments(spark, data_dir, sample_dir):
     rows = queries.seller_segments(spark, data_dir).collect()
-    sold = pd.DataFrame(run_sql(data_dir, SOLD_LINES)[1], columns=["phone", "line"])
+    sold = pd.DataFrame(run_sql(data_dir, expected_sql("sold_lines"))[1], columns=["phone", "line"])
     assert {row.phone: row.sales for row in rows} == sold.phone.value_counts().to_dict()
     if not rows:
         return

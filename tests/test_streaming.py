@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from coverledger import schemas
 from coverledger.config import DEFAULTS
-from coverledger.expected_sql import complete_sql
+from coverledger.expected_sql import expected_sql
 from coverledger.sources.incremental import BatchLog
 from coverledger.sources.tables import Inputs, Tables
 from coverledger.streaming import refresh, renewals, sales
@@ -19,39 +19,12 @@ from tests import scenario
 from tests.builders import frame, numbered, read_rows, write_rows
 from tests.comparison import assert_matches_sql
 
-DAILY_SALES = """-- uses: net_and_converted_sales
-SELECT paid_date, coalesce(line, '') AS line, count(*) AS sales, coalesce(sum(net_revenue), 0)::bigint AS net_revenue
-FROM policy_ledger JOIN net_and_converted_sales USING (entry_id) WHERE paid_date IS NOT NULL GROUP BY ALL
-"""
-SELLER_TOTALS = """-- uses: priced_sales
-SELECT staff_row, count(*) AS sales, coalesce(sum(ag_bonus), 0)::double AS ag_bonus
-FROM priced_sales WHERE is_reported GROUP BY ALL
-"""
-SALES_LIST = """-- uses: sales_detail
-SELECT * FROM sales_detail
-"""
-EXPIRING = """-- uses: policy_renewals
-SELECT entry_id, renewal_entry_id FROM policy_renewals WHERE end_date BETWEEN DATE '2026-03-01' AND DATE '2026-04-30'
-"""
-
-
-def daily_sales(inputs: Inputs, root: str):
-    return sales.update_daily_sales(inputs.sales, root, DEFAULTS).select("paid_date", "line", "sales", "net_revenue")
-
-
-def seller_totals(inputs: Inputs, root: str):
-    return sales.update_seller_totals(inputs, root, DEFAULTS).select("staff_row", "sales", "ag_bonus")
-
-
-def sales_list(inputs: Inputs, root: str):
-    return sales.append_sales_detail(inputs, root, DEFAULTS)
-
-
-def renewal_statuses(inputs: Inputs, root: str):
-    return renewals.update_renewal_statuses(inputs.sales, root, DEFAULTS).select("entry_id", "renewal_entry_id")
-
-
-JOBS = {daily_sales: DAILY_SALES, seller_totals: SELLER_TOTALS, sales_list: SALES_LIST, renewal_statuses: EXPIRING}
+JOBS = {
+    "daily_sales": lambda inputs, root: sales.update_daily_sales(inputs.sales, root, DEFAULTS),
+    "seller_totals": lambda inputs, root: sales.update_seller_totals(inputs, root, DEFAULTS),
+    "sales_detail": lambda inputs, root: sales.append_sales_detail(inputs, root, DEFAULTS),
+    "renewal_statuses": lambda inputs, root: renewals.update_renewal_statuses(inputs.sales, root, DEFAULTS),
+}
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -61,7 +34,7 @@ def test_a_crash_after_a_write_neither_loses_nor_repeats_rows(spark, rough_dir,
     def deliver_and_run(part: int):
         write_rows(tmp_path / f"arrivals/{part}.parquet", schemas.LEDGER, ledger[part::3])
         arriving = read_arrivals(spark, f"{tmp_path}/arrivals", schemas.LEDGER, files_per_batch=1)
-        return job(Inputs(arriving, tables.roster, tables.rates), f"{tmp_path}/job")
+        return JOBS[job](Inputs(arriving, tables.roster, tables.rates), f"{tmp_path}/job")
 
     def write_then_crash(log, rows, number, append=BatchLog.append):
         append(log, rows, number)
@@ -71,7 +44,7 @@ def test_a_crash_after_a_write_neither_loses_nor_repeats_rows(spark, rough_dir,
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
         patched.setattr(BatchLog, "append", write_then_crash)
         deliver_and_run(0)
-    assert_matches_sql(deliver_and_run(1), rough_dir, complete_sql(JOBS[job]))
+    assert_matches_sql(deliver_and_run(1), rough_dir, expected_sql(job))
 
 
 def test_figures_follow_the_calendar_without_new_arrivals(spark, tmp_path):

@@ -15,7 +15,7 @@ from coverledger.plans.publishing import bundle, snapshots
 from coverledger.plans.publishing.presentation import STYLES
 from coverledger.sources.tables import Tables
 from tests import scenario
-from tests.builders import frame, numbered, sheet_rows, tab_grid, workbook, write_tables
+from tests.builders import frame, numbered, sheet_rows, tab_grid, workbook, write_rows, write_tables
 from tests.comparison import assert_matches_sql
 from tests.rough_tables import FETCHES
 from tests.scenario import CAR, RATE, SALES, SETTINGS, inputs
@@ -135,6 +135,19 @@ def test_the_command_line_runs_and_lists_queries(spark, tmp_path, capsys):
     assert "agent_tracker" in capsys.readouterr().out
 
 
+def test_the_command_line_answers_sql_and_follows_a_stream(spark, tmp_path):
+    ledger = numbered("entry_id", SALES)
+    data_dir = write_tables(tmp_path / "in", policy_ledger=ledger)
+    question = "SELECT amount FROM policy_ledger WHERE contract_no = :number"
+    assert main(["sql", question, "--param", "number=C3", "--data", data_dir, "--save", f"{tmp_path}/answer"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [(2_200_000,)]
+
+    write_rows(tmp_path / "arrivals/first.parquet", schemas.LEDGER, ledger)
+    command = f"stream daily-sales --arrivals {tmp_path}/arrivals --out {tmp_path}/job --save {tmp_path}/days"
+    assert main(command.split()) == 0
+    assert sum(row.amount for row in spark.read.parquet(f"{tmp_path}/days").collect()) == 7_300_000
+
+
 def test_a_missing_input_stops_the_run_before_anything_is_written(spark, tmp_path, capsys):
     assert main(f"run --data {tmp_path} --out {tmp_path}/out".split()) == 2
     assert "input sheet_rows is missing" in capsys.readouterr().err

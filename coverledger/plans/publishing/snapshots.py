@@ -70,6 +70,7 @@ def backfill_months(
     figures = as_doubles(seller_months(inputs, settings))
     if rebuilt:
         figures = materialize(figures)
+        # At most one row per calendar month.
         filled = {date(year, month, 1) for year, month in figures.select(*MONTH_PARTITION).distinct().collect()}
         for month in rebuilt - filled:
             write_table(figures.drop(*MONTH_PARTITION).limit(0), f"{store}/{month_folder(month)}", "overwrite")

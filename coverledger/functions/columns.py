@@ -7,7 +7,7 @@ from functools import reduce
 from operator import and_, or_
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where one of the conditions holds; false if there are none."""
     return reduce(or_, list(conditions) or [F.lit(False)])

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROUTE = "_route"
+from coverledger.functions.columns import spare_name
+
 _IS_PROBE = "_is_probe"
 
 
@@ -27,9 +28,8 @@ def split_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     for key in keys:
         if facts.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")
-    route = F.xxhash64(*keys)
-    joined = facts.withColumn(_ROUTE, route).join(lookup.withColumn(_ROUTE, route), [_ROUTE, *keys], how)
-    return joined.drop(_ROUTE)
+    name, route = spare_name("_route", facts, lookup), F.xxhash64(*keys)
+    return facts.withColumn(name, route).join(lookup.withColumn(name, route), [name, *keys], how).drop(name)
 
 
 def with_adjacent_events(probes: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +32,18 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package from where the application found it.
+
+    That is enough on one machine or a shared file system. Other clusters get the package through ``--py-files``.
+    """
+    home = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
+    if home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one fills the executors that another leaves idle.
 

@@ -67,6 +67,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute URI with its scheme, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, path = _locate(spark, pattern)

@@ -86,15 +86,22 @@ def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html: s
 
 
 def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks of the article, if the markup marks one that has the title or much of the text; else all blocks."""
+    """The blocks of the article, if the markup marks one that has the title or much of the text; else all blocks.
+
+    An article without a title of its own takes the last one above it.
+    """
 
     def prose(some: Iterable[Block]) -> int:
         return sum(len(block.text) - block.link_chars for block in some if block.region is not Region.FURNITURE)
 
     for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
         inside = [block for block in blocks if block.region in regions]
-        if inside and (any(block.heading == 1 for block in inside) or 3 * prose(inside) >= prose(blocks)):
+        if any(block.heading == 1 for block in inside):
             return inside, True
+        if inside and 3 * prose(inside) >= prose(blocks):
+            above = blocks[: blocks.index(inside[0])]
+            titles = [block for block in above if block.heading == 1 and prose([block])]
+            return titles[-1:] + inside, True
     return blocks, False
 
 

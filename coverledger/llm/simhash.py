@@ -64,9 +64,9 @@ def drop_near_copies(
     grouped = _grouped(docs, shingle_words, radius, id_column, text, tile_size)
     key, place = spare_name("_key", docs), spare_name("_place", docs)
     survivors = materialize(grouped.where("key.id <=> component_id").groupBy("group").agg(F.min("key").alias(key)))
-    others = F.to_json(F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != text)))
-    keyed = docs.withColumn(key, document_key(id_column, text))
-    once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others))))
+    other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields(text)))
+    keyed = docs.select("*", document_key(id_column, text).alias(key), other_columns.alias(place))
+    once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
     return once.where(F.col(place) == 1).join(survivors, key, "left_semi").drop(key, place)
 
 

@@ -39,12 +39,13 @@ def find_contamination(
 
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter one; case of A to Z and ASCII
     punctuation are ignored. A document's word is hit if it lies in an occurrence of a window. Adds ``n_words``,
-    ``n_hit``, ``spans`` (the hit passages, in code points), ``item_ids`` (distinct, as sorted strings) and
-    ``contaminated``: whether something was hit, and at least ``min_percent`` of the words. A null text has no words.
-    An item with a null id hits words but is not listed. Repeated items count once; repeated documents stay.
+    ``n_hit``, ``spans`` (the hit passages up to the next word, in code points), ``item_ids`` (distinct, as sorted
+    strings) and ``contaminated``: whether something was hit, and at least ``min_percent`` of the words. A null text
+    has no words. An item with a null id hits words but is not listed. Repeated items count once; repeated documents
+    all stay.
 
     No more than ``broadcast_bytes`` of benchmark text, plus one item, are broadcast at a time. A larger benchmark
-    takes one scan of the documents per such share and hits the same words.
+    takes one scan of the documents per such share and gives the same result.
     """
     spark = docs.sparkSession
     *earlier, last = _shares(benchmark, broadcast_bytes)
@@ -83,7 +84,7 @@ def decontaminate(
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     clean = find_contamination(packed, benchmark, **rule).where("NOT contaminated")
     if cut_spans:
-        clean = clean.withColumn("row", F.col("row").withField(text, replace_spans("text", "spans")))
+        clean = clean.withColumn("row", F.col("row").withField(text, replace_spans(F.col("text"), F.col("spans"))))
     return clean.select("row.*")
 
 
@@ -136,10 +137,10 @@ class WindowSet:
                 yield high - low, [], [], []
                 continue
             starts, ends = run_edges(hit[low:high])
-            in_bytes = np.stack([words.raw_starts[low + starts], words.raw_ends[low + ends - 1]]) - words.origins[owner]
             characters_before = offsets_of(np.frombuffer(texts[owner], np.uint8) & 0xC0 != 0x80)
+            places = characters_before[np.append(words.raw_starts[low:high] - words.origins[owner], len(texts[owner]))]
             item_ids = {item_id for window in quoted[owner] for item_id in verified[window] if item_id is not None}
-            yield high - low, list(zip(starts, ends)), list(zip(*characters_before[in_bytes])), sorted(item_ids)
+            yield high - low, list(zip(starts, ends)), list(zip(places[starts], places[ends])), sorted(item_ids)
 
     def _candidates(self, words: _Words, width: int) -> Iterator[tuple[int, int, int, int, np.uint64]]:
         """The windows whose hash is in the set: their text, first word, place in the plain text, and hash."""
@@ -163,11 +164,11 @@ class _Words:
     def __init__(self, texts: list[bytes]) -> None:
         folded = np.frombuffer(b" ".join([*texts, b""]).translate(_FOLD), np.uint8)
         kept = folded != _SPACE
-        self.raw_starts, self.raw_ends = run_edges(kept)
-        kept[self.raw_ends] = True
+        self.raw_starts, raw_ends = run_edges(kept)
+        kept[raw_ends] = True
         plain = folded[kept]
         self.plain, self.hashes = plain.tobytes(), SliceHashes(plain)
-        places = offsets_of(self.raw_ends - self.raw_starts + 1)
+        places = offsets_of(raw_ends - self.raw_starts + 1)
         self.starts, self.ends = places[:-1], places[1:] - 1
         self.origins = offsets_of([len(text) + 1 for text in texts])
         self.bounds = self.raw_starts.searchsorted(self.origins)

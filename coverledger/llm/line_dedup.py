@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import FINGERPRINT, fingerprint
 from coverledger.llm.frames import document_key, with_lookup
-from coverledger.llm.spans import SPANS, covered, let, merge_spans
+from coverledger.llm.spans import SPANS, covered, gaps, let, merge_spans
 from coverledger.operators.joins import split_join
 from coverledger.sources.storage import materialize
 
@@ -38,7 +38,7 @@ def remove_repeated_lines(
     cuts = materialize(gathered.select("key", merge_spans(F.col("spans")).alias("removed")))
 
     removed = F.coalesce("removed", F.array().cast(SPANS))
-    rest = let(lines, lambda all_lines: _without(all_lines, removed))
+    rest = F.array_join(F.flatten(gaps(lines, removed)), "\n")
     return with_lookup(docs, key, cuts, ["removed"]).withColumns(
         {
             text: F.when(F.isnull("removed"), F.col(text)).otherwise(rest),
@@ -64,10 +64,3 @@ def _windows(lines: Column, window_lines: int) -> Column:
         return F.transform(F.slice(filled, 1, F.greatest(F.size(filled) - window_lines + 1, F.lit(0))), window)
 
     return let(F.filter(F.transform(lines, numbered), lambda entry: entry["line"] != ""), all_windows)
-
-
-def _without(lines: Column, removed: Column) -> Column:
-    """The lines outside the disjoint, ordered spans, as one text."""
-    starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.size(lines))
-    kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(kept), "\n")

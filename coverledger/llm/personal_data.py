@@ -114,7 +114,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     """
     result = f"struct<pattern_spans: {KINDED_SPANS}, spans: {KINDED_SPANS}>"
     found = with_fields(docs, text_function(docs.sparkSession, tagger.find, result)(text))
-    return found.withColumn("redacted", replace_spans(text, "spans", "<{kind}>"))
+    redacted = replace_spans(F.col(text), F.col("spans"), lambda span: F.format_string("<%s>", span["kind"]))
+    return found.withColumn("redacted", redacted)
 
 
 def pattern_spans(text: str) -> list[Span]:

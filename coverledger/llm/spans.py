@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import ColumnOrName
-
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -43,24 +40,21 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, one: total + one["end"] - one["start"])
 
 
-def replace_spans(text: ColumnOrName, spans: ColumnOrName, template: str = "") -> Column:
-    """The text with each span of code points replaced; a null text stays null.
+def gaps(elements: Column, spans: Column) -> Column:
+    """The elements that no span covers, as one array before each span and one after the last.
 
-    Spans must be ordered by start and may overlap. ``template`` may name their fields, as in ``<{kind}>``.
+    Spans must be ordered by start and may overlap.
     """
 
-    def rewrite(whole: str | None, found: list[dict] | None) -> str | None:
-        if whole is None or not found:
-            return whole
-        pieces, done = [], 0
-        for one in found:
-            if one["end"] > done:
-                pieces += [whole[done : one["start"]], template.format_map(one)]
-                done = one["end"]
-        return "".join(pieces) + whole[done:]
-
-    @F.arrow_udf("string")
-    def rewrite_all(texts: pa.Array, places: pa.Array) -> pa.Array:
-        return pa.array((rewrite(whole.as_py(), found.as_py()) for whole, found in zip(texts, places)), pa.string())
-
-    return rewrite_all(F.make_valid_utf8(text), spans)
+    def cut(whole: Column) -> Column:
+        starts, ends = F.array_prepend(F.sort_array(spans["end"]), 0), F.array_append(spans["start"], F.size(whole))
+        return F.zip_with(starts, ends, lambda start, end: F.slice(whole, start + 1, F.greatest(end - start, F.lit(0))))
+
+    return let(elements, cut)
+
+
+def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column] = lambda _: F.lit("")) -> Column:
+    """The text with each span of code points replaced by ``filler`` of that span; a null text stays null."""
+    kept, fillers = gaps(F.split(text, ""), spans), F.transform(spans, filler)
+    pieces = F.zip_with(kept, fillers, lambda characters, inserted: F.concat_ws("", characters, inserted))
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)

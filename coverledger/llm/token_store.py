@@ -31,7 +31,7 @@ MANIFEST = "shard string, start bigint, n_docs bigint, n_tokens bigint"
 
 _WRITTEN = "origin string, task bigint, number bigint, shard string, n_docs bigint, n_tokens bigint"
 _SEQUENCE = ("origin", "task", "number")
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 8 << 20
 
 
 def write_tokens(

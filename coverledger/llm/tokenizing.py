@@ -15,16 +15,18 @@ from coverledger.llm.arrays import offsets_of
 
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_AT_ONCE = 2000
-# White space in all its places, to find out whether a tokenizer minds it.
-_PROBE = " It's  one\ttest,\nof 12 words.\r\n\n"
+_IDS = pa.large_list(pa.uint32())
+# White space and punctuation in all their places, to find out whether a tokenizer minds being cut there.
+_PROBE = " It's  one\ttest,\nof 12 words.\r\n\nSee e.g. www.example.com, a,b..."
 
 
 @dataclass
 class TextEncoder:
     """A tokenizer, as the text of its file, and the id that closes every document.
 
-    ``wordwise`` is for tokenizers that split at white space and drop it. Each distinct word then goes through the
-    tokenizer once and is looked up from there on, which gives the same ids several times faster.
+    ``wordwise`` is for tokenizers that drop white space, split there and between a letter and punctuation, and leave
+    the letters a to z as they are. Each distinct word then goes through the tokenizer once and is looked up from
+    there on, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -38,9 +40,11 @@ class TextEncoder:
         """Read a tokenizer file of the submitting machine. Executors need no copy of it."""
         definition = Path(path).read_text(encoding="utf-8")
         if wordwise:
-            probe, texts = cls(definition, end_id), pa.array([_PROBE], pa.large_string())
+            probe = cls(definition, end_id)
+            added = [f"a{token.content}z" for token in probe._tokenizer.get_added_tokens_decoder().values()]
+            texts = pa.array([_PROBE, *added], pa.large_string())
             if not np.array_equal(probe._by_words(texts)[0], probe._by_texts(texts)[0]):
-                raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
+                raise ValueError(f"{path} gives other ids if it is applied word by word")
         return cls(definition, end_id, wordwise)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +66,8 @@ class TextEncoder:
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words is None:
-            self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-        split = pc.ascii_split_whitespace(texts)
+            self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        split = pc.ascii_split_whitespace(_with_marks_apart(texts))
         # The known words come first, so they keep their numbers and the new ones follow.
         coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
         new = coded.dictionary[len(self._words) :]
@@ -77,6 +81,22 @@ class TextEncoder:
         return found.flatten().to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(counts), np.array(encoding.ids, np.uint32))
+        """The ids of each word. One of a to z alone needs neither normalising nor splitting, only the model."""
+        is_bare = pc.match_substring_regex(words, "^[a-z]+$")
+        bare, others = words.filter(is_bare).to_pylist(), words.filter(pc.invert(is_bare)).to_pylist()
+        encoding = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(others))
+        in_full = pa.LargeListArray.from_arrays(offsets_of(counts), np.array(encoding.ids, np.uint32))
+        direct = pa.array([[token.id for token in found] for found in map(self._tokenizer.model.tokenize, bare)], _IDS)
+        return pa.concat_arrays([in_full, direct]).take(pc.sort_indices(pc.sort_indices(is_bare)))
+
+
+def _with_marks_apart(texts: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Put a space between an ASCII letter and a full stop or comma, so that a word is not remembered three times."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    before_mark = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = before_mark[np.strings.isalpha(data[before_mark].view("S1"))] + 1
+    moved = bounds - bounds[0] + cuts.searchsorted(bounds - bounds[0])
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, (moved, np.insert(data, cuts, ord(" ")))))

@@ -36,6 +36,8 @@ _DESCRIPTION = re.compile("(category|has|layout|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile("<[a-zA-Z/!?]")
+# Beyond every code point, and possibly too long for Python to read as a number.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
@@ -72,7 +74,7 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The page's visible, non-empty blocks in order. A page cut off within a tag loses that tag."""
-    reader = _BlockReader()
+    reader, html = _BlockReader(), _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     cut_tag = _TAG_START.search(html, html.rfind(">") + 1)
     reader.feed(html[: cut_tag.start()] if cut_tag else html)
     reader.close()

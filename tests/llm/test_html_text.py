@@ -36,7 +36,10 @@ PAGES = {
         ["Flood", STORY, "Between.", OTHER, "The end."],
     ),
     "a teaser beside the story": (f"<article>Read on</article>{LINKS}<div><p>{STORY}</p></div>", [STORY]),
-    "a title above the marked text": (f'{LINKS}<h1>Flood</h1><div class="entry-content"><p>Wet.</div>', ["Flood", "Wet."]),
+    "a title above the marked text": (
+        f'{LINKS}<h1>Flood</h1><div class="entry-content"><p>Wet.</div>',
+        ["Flood", "Wet."],
+    ),
     "references and white space": (
         "<article><p> a &amp;lt; b&nbsp;&#x1F600;\n\t<b>bo</b>ld<br>next<br> <br>new &eacute;</p><p> </p></article>",
         ["a &lt; b 😀 bold next", "new é"],
@@ -65,7 +68,7 @@ def test_layouts(name):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;!-[]?\"= x\x00", "p", "a", "script", "<article>", "</p>", "<li>", "9" * 5000])))
+@given(st.lists(st.sampled_from([*'<>/&#;!-[]?"= xpa\x00', "script", "<article>", "</p>", "<li>", "&#" + "9" * 5000])))
 def test_no_markup_stops_it(pieces):
     assert "\n\n\n" not in main_text("".join(pieces))
 

@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, least(len(words), 13) AS width
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), sized AS (
     SELECT is_item, id, words, width FROM texts WHERE is_item AND width > 0
     UNION ALL

@@ -44,7 +44,8 @@ def test_without_both_labels_every_text_gets_the_share_of_good_ones(spark, label
 
 
 def test_a_handful_of_labelled_texts_serve_as_their_own_dictionaries(spark):
-    texts = ["the cat sat on the mat today", "the cat sat on the mat again", "BUY NOW $$$ WIN BIG 1", "BUY NOW $$$ WIN BIG"]
+    texts = ["the cat sat on the mat today", "the cat sat on the mat again"]
+    texts += ["BUY NOW $$$ WIN BIG 1", "BUY NOW $$$ WIN BIG"]
     model = fit_quality_model(documents(spark, enumerate(texts)), table(spark, LABELS, enumerate([1, 1, 0, 0])))
     good, bad = model.scores([b"so the cat sat on the mat today", b"YOU BUY NOW $$$ WIN BIG 1"])
     assert good > 0.5 > bad
@@ -76,7 +77,8 @@ def test_languages_are_learned_and_unknown_texts_rejected(spark):
     kept = {row.doc_id for row in keep_identified(docs, model).collect()}
     assert kept >= {*range(500), None} and not kept & {1000, 1001, 1002, 1004, 2000}
     chosen = keep_identified(docs, model, languages=["cc"])
-    assert chosen.columns == docs.columns and chosen.where("doc_id < 500").select("lang").distinct().collect() == [("cc",)]
+    assert chosen.columns == docs.columns
+    assert chosen.where("doc_id < 500").select("lang").distinct().collect() == [("cc",)]
 
 
 def test_without_labels_no_language_is_known(spark):

@@ -55,7 +55,8 @@ def test_the_default_flattens_the_sizes_and_shuffles_repeatably_without_python(d
     assert not [step for step in ("Python", "Arrow", "Pandas", "ExistingRDD") if step in plan_of(mixed)]
     rows = mixed.collect()
     assert sizes(rows) == pytest.approx({"web": 70_000, "books": 46_667, None: 23_333}, rel=0.06)
-    assert sizes(rows[: len(rows) // 4]) == pytest.approx({name: size / 4 for name, size in sizes(rows).items()}, rel=0.15)
+    quarter = {name: size / 4 for name, size in sizes(rows).items()}
+    assert sizes(rows[: len(rows) // 4]) == pytest.approx(quarter, rel=0.15)
     assert sum(a.doc_id == b.doc_id for a, b in zip(rows, rows[1:])) < 10
     assert rows == mix_sources(docs.repartition(5)).collect() != mix_sources(docs, seed=1).collect()
 

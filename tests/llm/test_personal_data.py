@@ -62,7 +62,8 @@ def test_long_runs_take_linear_time():
 
 def test_viterbi_and_likelihood_equal_trying_every_labelling():
     chance, lengths = np.random.default_rng(0), np.array([3, 1, 5, 2, 5])
-    features, labels, parameters = chance.integers(6, size=(2, 16)), chance.integers(3, size=16), chance.normal(size=(9, 3))
+    features, labels = chance.integers(6, size=(2, 16)), chance.integers(3, size=16)
+    parameters = chance.normal(size=(9, 3))
     weights, moves, cuts = parameters[:6], parameters[6:], np.cumsum(lengths)[:-1]
     scores = [path_scores(weights, moves, sequence) for sequence in np.split(features, cuts, axis=1)]
     best = [label for options in scores for label in max(options, key=options.get)]

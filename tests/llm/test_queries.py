@@ -50,7 +50,8 @@ def test_quality_of_held_out_documents(spark, sample_dir, docs):
     found = queries.quality_scores(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {doc_id: is_held_out(doc_id) for doc_id in docs}
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and labels.get(row.doc_id) == label]) > 0.85
+        unseen = [row for row in found if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.85
 
 
 def test_language_of_held_out_documents(spark, sample_dir, docs):
@@ -62,7 +63,8 @@ def test_language_of_held_out_documents(spark, sample_dir, docs):
 def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path):
     held_out = "crc32(string(doc_id)) % 4 = 2"
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    docs.selectExpr("doc_id", "text", f"if({held_out}, 'xx', lang) AS lang").write.parquet(f"{tmp_path}/documents.parquet")
+    relabelled = docs.selectExpr("doc_id", "text", f"if({held_out}, 'xx', lang) AS lang")
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     labels.selectExpr("doc_id", f"if({held_out}, 0, quality) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     for query in (queries.quality_scores, queries.document_languages):
         assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, sample_dir).collect())
@@ -101,4 +103,5 @@ def test_mixed_sources(spark, sample_dir, docs):
     found = queries.mixed_sources(spark, sample_dir).collect()
     assert all(row.text == docs[row.doc_id]["text"] for row in found)
     assert sum({row.source: row.target_weight for row in found}.values()) == pytest.approx(1)
-    assert sum(len(row.text) for row in found) == pytest.approx(sum(len(row["text"]) for row in docs.values()), rel=0.15)
+    characters = sum(len(row["text"]) for row in docs.values())
+    assert sum(len(row.text) for row in found) == pytest.approx(characters, rel=0.15)

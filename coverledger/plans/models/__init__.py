@@ -1 +1,4 @@
 """Predictions and segments learned from the sales history."""
+
+# As a solver's limit on iterations, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1

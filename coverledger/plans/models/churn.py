@@ -14,6 +14,7 @@ from coverledger.config import Settings, first_of_month
 from coverledger.functions.dates import date_literal, in_period, months_after
 from coverledger.functions.keys import match_key
 from coverledger.plans.commissions.attribution import SELLER, credit, known_sellers, with_seller
+from coverledger.plans.models import UNTIL_CONVERGED
 from coverledger.plans.renewals import matching
 from coverledger.sources.storage import materialize
 
@@ -23,7 +24,6 @@ SETTLING_MONTHS, TEST_MONTHS = 2, 6
 
 # A seller is active with a sale in the last six months, and dormant without one in the next three.
 RECENT_MONTHS, DORMANT_MONTHS = 6, 3
-TRAINING_SNAPSHOTS = 4
 
 
 def renewal_propensity(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -59,13 +59,15 @@ def seller_dormancy(
     """The chance that each active seller sells nothing in the next months, beside what happened.
 
     The prediction is made ``months_back`` months before the report month, from sales up to then only. It
-    is learned from earlier snapshots of the same kind, whose outcomes were known by then. With
+    is learned from such snapshots at every three months of the history before. With
     ``months_back=0`` it looks ahead from the report month, and ``dormant`` means no sale so far.
     """
     cutoff = settings.month_start(-months_back)
     known = with_seller(sales.where(F.col("paid_date") < date_literal(first_of_month(cutoff, DORMANT_MONTHS))))
     monthly = known.groupBy(SELLER, months_after("paid_date", date_literal(cutoff)).alias("month")).count()
-    snapshots = F.lit([-DORMANT_MONTHS * steps for steps in range(TRAINING_SNAPSHOTS + 1)])
+    # A month's sales matter to the snapshots whose outcome they decide, and to those of the year after.
+    in_reach = f"sequence(month + 1 - {DORMANT_MONTHS}, month + {2 * RECENT_MONTHS})"
+    snapshots = F.expr(f"filter({in_reach}, snapshot -> snapshot <= 0 AND snapshot % {DORMANT_MONTHS} = 0)")
     recent = f"ago BETWEEN 1 AND {RECENT_MONTHS}"
     features = {
         "recent_volume": f"sum(count) FILTER (WHERE {recent})",
@@ -100,7 +102,9 @@ def with_probability(targets: DataFrame, training: DataFrame, features: Sequence
     cases = training.groupBy(*features, F.col(outcome).cast("double").alias("label")).count()
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
     encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2048)
-    learner = LogisticRegression(weightCol="count", regParam=0.002, maxIter=12, tol=1e-4, probabilityCol="chances")
+    learner = LogisticRegression(
+        weightCol="count", regParam=0.002, maxIter=UNTIL_CONVERGED, tol=1e-4, probabilityCol="chances"
+    )
     model = learner.fit(encoder.transform(cases.unionByName(prior, allowMissingColumns=True)))
     scored = model.transform(encoder.transform(targets))
     return scored.select(*targets.columns, vector_to_array(F.col("chances"))[1].alias("probability"))

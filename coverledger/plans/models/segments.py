@@ -7,33 +7,40 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import or_zero
+from coverledger.functions.sql_text import literal
 from coverledger.plans.commissions.attribution import SELLER, credit, known_sellers, with_seller
+from coverledger.plans.models import UNTIL_CONVERGED
 from coverledger.sources.layouts import SALES_LAYOUTS
 from coverledger.sources.storage import materialize
 
 SEGMENTS = 6
 
-_LINES = [layout.line for layout in SALES_LAYOUTS]
+# Each known line has a dimension of its own, and any other line is hashed to one of the rest.
+_DIMENSIONS = 32
+_KNOWN_LINES = ", ".join(literal(layout.line) for layout in SALES_LAYOUTS)
+_DIMENSION = f"""coalesce(nullif(array_position(array({_KNOWN_LINES}), line), 0),
+                          {_DIMENSIONS} - pmod(xxhash64(line), {_DIMENSIONS - len(SALES_LAYOUTS)}))"""
 _SQUARED_GAPS = "map_zip_with(mix, centre, (line, own, mean) -> pow(coalesce(own, 0) - mean, 2))"
 
 
 def seller_segments(sales: DataFrame, roster: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each seller's k-means segment, and the distance of their mix from the segment's mean mix.
 
-    Sellers with equal mixes are fitted as one weighted point. The known lines decide the segment, while
-    the distance covers every line that occurs.
+    Sellers with equal mixes are fitted as one weighted point.
     """
     by_line = with_seller(sales.where("line IS NOT NULL")).groupBy(SELLER, "line").count()
     sold = by_line.groupBy(SELLER).agg(
-        F.sum("count").alias("sales"), F.map_from_entries(F.collect_list(F.struct("line", "count"))).alias("counts")
+        F.sum("count").alias("sales"), F.expr(f"collect_list(struct(line, count, {_DIMENSION} AS place)) AS lines")
     )
-    sellers = materialize(
+    count_at = "aggregate(lines, 0L, (sum, entry) -> sum + if(entry.place = place, entry.count, 0))"
+    points = materialize(
         credit(sold, known_sellers(roster)).selectExpr(
-            SELLER, "sales", "transform_values(counts, (line, count) -> count / sales) AS mix"
+            SELLER,
+            "sales",
+            "map_from_arrays(lines.line, transform(lines.count, count -> count / sales)) AS mix",
+            f"transform(sequence(1, {_DIMENSIONS}), place -> {count_at} / sales) AS shares",
         )
     )
-    points = sellers.withColumn("shares", F.array(*(or_zero(F.col("mix")[line]) for line in _LINES)))
     assigned = _with_segment(points, segments)
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("sellers"))
@@ -58,6 +65,6 @@ def _with_segment(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     features = array_to_vector(F.col("shares"))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=1)
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=UNTIL_CONVERGED, tol=0.01, seed=1)
     model = learner.fit(points.groupBy("shares").count().withColumn("features", features))
     return model.transform(points.withColumn("features", features))

@@ -9,6 +9,8 @@ from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
+from coverledger.labels import Labels
+
 
 @dataclass(frozen=True)
 class Director:
@@ -63,16 +65,9 @@ class ChannelRules:
 
 @dataclass(frozen=True)
 class IdentityRules:
-    """When a name does not identify a customer.
-
-    ``placeholder_names`` are folded names that stand for "walk-in customer" or "unknown". One person
-    may have up to ``most_contacts`` phones and number plates, provided that less than the share
-    ``rare_namesakes`` of all names is known to belong to several people.
-    """
+    """When a name does not identify a customer: the folded names that stand for "walk-in customer" or "unknown"."""
 
     placeholder_names: tuple[str, ...] = ("khachle", "khachhang", "khachvanglai", "chuaro")
-    most_contacts: int = 5
-    rare_namesakes: Decimal = Decimal("0.02")
 
 
 # Tax rates and the lines and product names that carry them. The first matching rule applies.
@@ -111,7 +106,8 @@ class Settings:
     """Everything that a run depends on besides its input tables.
 
     Sales reports cover ``year`` and ``month``; today's sales and renewals follow ``run_date``.
-    Typed amounts below ``thousands_below`` are read as thousands.
+    Typed amounts below ``thousands_below`` are read as thousands. ``staff_tab`` and ``rates_tab`` name
+    the tabs that hold the staff list and the rate card in delivered workbooks.
     """
 
     year: int = 2026
@@ -121,10 +117,13 @@ class Settings:
     history_start: date = date(2023, 3, 1)
     contest_months: tuple[int, ...] = (2, 3, 4, 5, 6)
     thousands_below: int = 1000
+    staff_tab: str = "DSNS AGENCY 2025"
+    rates_tab: str = "Updating"
     director: Director = Director()
     renewals: RenewalRules = RenewalRules()
     channels: ChannelRules = ChannelRules()
     identity: IdentityRules = IdentityRules()
+    labels: Labels = Labels()
     tax_rules: tuple[TaxRule, ...] = TAX_RULES
     conversion_rules: tuple[ConversionRule, ...] = CONVERSION_RULES
 
@@ -143,7 +142,7 @@ class Settings:
     def with_file(self, path: str | Path) -> Settings:
         """These settings overridden by a TOML file. Whatever the file leaves out stays as it is."""
         values = _with_tuples(tomllib.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal))
-        for name in ("director", "renewals", "channels", "identity"):
+        for name in ("director", "renewals", "channels", "identity", "labels"):
             if name in values:
                 values[name] = replace(getattr(self, name), **values[name])
         for name, rule in (("tax_rules", TaxRule), ("conversion_rules", ConversionRule)):

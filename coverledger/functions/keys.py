@@ -24,6 +24,11 @@ def seller_key(column: str) -> Column:
     return F.upper(without_zeros(column))
 
 
+def plate_key(plate: ColumnOrName) -> Column:
+    """A number plate, whatever its case and punctuation."""
+    return blank_to_null(F.upper(F.regexp_replace(plate, r"[^\p{L}\p{N}]+", "")))
+
+
 def match_key(text: ColumnOrName) -> Column:
     """An insurer's or payee's name, whatever its case and outer spaces."""
     return F.upper(F.trim(text))

@@ -7,6 +7,8 @@ placeholder names merge many. Resolution weighs more evidence, in three steps.
 2. Profiles are linked if they share a birth date, phone or number plate and their names are equal or one
    letter apart. A nameless profile joins the only named customer who has its phone or plate.
 3. Linked profiles are one customer, except that two birth dates are never one person.
+
+Every decision rests on the rows that share a name, birth date, phone or plate, so unrelated sales regroup nobody.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import IdentityRules, Settings
-from coverledger.functions.columns import blank_to_null, first_match, or_zero
-from coverledger.functions.keys import folded_name, without_zeros
+from coverledger.functions.columns import first_match
+from coverledger.functions.keys import folded_name, plate_key, without_zeros
 from coverledger.operators.components import connected_components, star_edges
 from coverledger.operators.joins import split_join
 from coverledger.operators.near_matches import one_edit_pairs
@@ -44,7 +46,7 @@ def resolve_customers(sales: DataFrame, settings: Settings) -> DataFrame:
 
     ``evidence`` says what the sale itself offered: ``birth_date``, ``distinctive_name``, ``contact`` or ``none``.
     """
-    rows = materialize(_with_profile(_identity_fields(sales, settings.identity), settings.identity))
+    rows = materialize(_with_profile(_identity_fields(sales, settings.identity)))
     merged = split_join(rows, materialize(_one_birth_date_each(_linked_profiles(rows), rows)), "node", "left")
     people = merged.selectExpr("entry_id", "evidence", "birth_date", "coalesce(person, node) AS person")
     customers = people.groupBy("person").agg(
@@ -76,10 +78,7 @@ def resolved_renewals(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def _identity_fields(sales: DataFrame, rules: IdentityRules) -> DataFrame:
     """Birth date and real name of each sale. Phones and plates are only compared, so they become hashes."""
-    contacts = {
-        "phone": without_zeros("customer_phone"),
-        "plate": blank_to_null(F.upper(F.regexp_replace("plate", r"[^\p{L}\p{N}]+", ""))),
-    }
+    contacts = {"phone": without_zeros("customer_phone"), "plate": plate_key("plate")}
     fields = sales.withColumns(contacts).select(
         "entry_id",
         "insured_dob",
@@ -90,7 +89,7 @@ def _identity_fields(sales: DataFrame, rules: IdentityRules) -> DataFrame:
     return materialize(fields.withColumn("name", F.when(~name.isin("", *rules.placeholder_names), name)))
 
 
-def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
+def _with_profile(rows: DataFrame) -> DataFrame:
     """Add ``evidence``, ``birth_date`` and the profile's number ``node``.
 
     A name with a birth date is a profile. A distinctive name is one by itself, and takes the only birth
@@ -106,7 +105,7 @@ def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
         ],
         "none",
     )
-    judged = split_join(rows, _distinctive_names(rows, rules), "name", "left").withColumns(
+    judged = split_join(rows, _distinctive_names(rows), "name", "left").withColumns(
         {"evidence": evidence, "birth_date": F.coalesce("insured_dob", F.when(distinctive, F.col("only_dob")))}
     )
     profile = F.xxhash64(
@@ -119,27 +118,18 @@ def _with_profile(rows: DataFrame, rules: IdentityRules) -> DataFrame:
     return judged.select(*kept, profile.alias("node"))
 
 
-def _distinctive_names(rows: DataFrame, rules: IdentityRules) -> DataFrame:
+def _distinctive_names(rows: DataFrame) -> DataFrame:
     """The names that stand for one person, with the only birth date that they are seen with.
 
-    Two birth dates prove namesakes, which also shows how common namesakes are in this ledger. If they
-    are rare, a few phones or plates under one name are one person's; otherwise a second one casts doubt.
+    A second birth date, phone or plate under a name may be a namesake's. The name alone then links nothing.
     """
-    # Contacts are counted in a 64-bit sketch, which is enough to tell a few from many.
-    names = materialize(
+    undisputed = " AND ".join(f"min({clue}) <=> max({clue})" for clue in ("insured_dob", "phone", "plate"))
+    return (
         rows.where("name IS NOT NULL")
         .groupBy("name")
-        .agg(
-            F.min("insured_dob").alias("only_dob"),
-            F.expr("min(insured_dob) <=> max(insured_dob) AS one_dob"),
-            F.expr("min(phone) <=> max(phone) AND min(plate) <=> max(plate) AS one_of_each"),
-            F.expr("bit_count(bit_or(shiftleft(1L, int(coalesce(plate, phone) & 63)))) AS contacts"),
-        )
+        .agg(F.min("insured_dob").alias("only_dob"), F.expr(undisputed).alias("is_distinctive"))
+        .where("is_distinctive")
     )
-    shared, dated = names.selectExpr("count_if(NOT one_dob)", "count(only_dob)").first()
-    namesakes_are_rare = shared < dated * rules.rare_namesakes
-    fits_one_person = or_zero("contacts") <= rules.most_contacts if namesakes_are_rare else F.col("one_of_each")
-    return names.where(F.col("one_dob") & fits_one_person).selectExpr("name", "only_dob", "true AS is_distinctive")
 
 
 def _linked_profiles(rows: DataFrame) -> DataFrame:

@@ -53,6 +53,21 @@ def test_each_kind_of_evidence(spark):
     assert found == [(truth.index(who) + 1, truth.count(who)) for who in truth]
 
 
+def test_namesakes_stay_apart_and_unrelated_sales_regroup_nobody(spark):
+    policies = [
+        *(policy(plate, "Đỗ Minh Anh", plate=plate) for plate in ("1A", "2B", "2B")),
+        *(policy(phone, "Vũ Thu Hà", phone=phone) for phone in ("091", "092")),
+        *(policy("fleet owner", "Hồ Gia Bảo", SON, plate=f"9C{number}") for number in range(70)),
+        policy("fleet owner", "Hồ Gia Bảo", plate="9c-7"),
+    ]
+    all_different = [policy("", f"Khác {letter * 3}", FATHER) for letter in string.ascii_lowercase]
+    all_namesakes = [*all_different, *({**row, "insured_dob": date(1970, 1, 1)} for row in all_different)]
+    truth = [row["who"] for row in policies]
+    for others in ([], all_different, all_namesakes):
+        found = [row.customer_id for row in resolve(spark, policies + others)]
+        assert found[: len(truth)] == [truth.index(who) + 1 for who in truth]
+
+
 def test_accuracy_on_a_population_with_typos_gaps_and_namesakes(spark):
     chance, policies = random.Random(1), []
     names = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(3000)]

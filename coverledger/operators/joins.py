@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.functions.columns import spare_name
+from coverledger.session import shuffle_tasks
 
 _IS_PROBE = "_is_probe"
+# Salts land on tasks at random, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def split_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +35,21 @@ def split_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return facts.withColumn(name, route).join(lookup.withColumn(name, route), [name, *keys], how).drop(name)
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which a hot key of ``lookup`` is spread over all tasks by its column ``row_key``.
+
+    Adaptive execution cannot split that side of a left join, and does not run in stateful streams. Each fact first
+    learns which salts its key has, so it is repeated no more often than it has matches.
+    """
+    salt = spare_name("_salt", facts, lookup)
+    salts = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
+    salted = lookup.withColumn(salt, F.pmod(F.xxhash64(row_key), F.lit(salts)))
+    guided = split_join(facts, salted.select(*keys, salt).distinct(), keys, how)
+    return split_join(guided, salted, [*keys, salt], how).drop(salt)
+
+
 def with_adjacent_events(probes: DataFrame, events: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """As-of join in both directions that forms no pairs.
 

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from coverledger.config import Settings
 from coverledger.functions.columns import ColumnOrName, first_match, list_rank
 from coverledger.functions.dates import date_literal
-from coverledger.functions.keys import seller_key, strip_zeros
+from coverledger.functions.keys import match_key, seller_key, strip_zeros
 from coverledger.functions.money import four_place_ratio
 from coverledger.functions.sql_text import either, text_match
 from coverledger.functions.text import matches
 from coverledger.operators import running
-from coverledger.operators.joins import split_join
+from coverledger.operators.joins import salted_join, split_join
 from coverledger.plans.commissions.attribution import channel_staff
 from coverledger.plans.renewals.matching import POLICY_FIELDS, first_renewals
-from coverledger.plans.trackers.teams import SERVING
+from coverledger.plans.trackers.teams import DIRECTOR, MANAGER, SERVING
 
 # From the most to the least urgent.
 STATUSES = ("due_soon", "overdue", "not_due", "renewed")
@@ -79,7 +79,7 @@ def renewal_detail(
             text_match("sd_name", [settings.director.name]),
         ]
     )
-    rows = split_join(policies, sellers, [*lookup, "seller_ref"], "left").where(in_channel)
+    rows = salted_join(policies, sellers, [*lookup, "seller_ref"], "staff_row", "left").where(in_channel)
     return rows.selectExpr(
         "entry_id",
         *lookup,
@@ -126,11 +126,13 @@ def renewal_worklist(detail: DataFrame) -> DataFrame:
 def orphan_policies(detail: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
     """The unrenewed expiring policies that no serving seller would chase, and who should take each over.
 
-    That is the former seller's manager, or else their director, or else the channel director.
+    That is the former seller's manager if the roster has a serving leader of that name, or else their director on
+    the same terms, or else the channel director.
     """
-    serving = roster.select("staff_row", matches("upper(status)", SERVING).alias("is_serving"))
+    is_serving = matches("upper(status)", SERVING)
     shown = ["entry_id", "insured_name", "end_date", "renewal_status", "amount"]
-    return (
+    serving = roster.select("staff_row", is_serving.alias("is_serving"))
+    orphans = (
         split_join(detail.where("renewal_status <> 'renewed'"), serving, "staff_row", "left")
         .groupBy(*shown)
         .agg(
@@ -138,12 +140,18 @@ def orphan_policies(detail: DataFrame, roster: DataFrame, settings: Settings) ->
             F.min(F.struct("staff_row", "agent_code", "sm_name", "sd_name")).alias("seller"),
         )
         .where("is_served IS NOT TRUE")
-        .select(
-            *shown,
-            F.expr("if(seller.staff_row IS NULL, 'unknown_seller', 'seller_inactive') AS reason"),
-            "seller.agent_code",
-            F.coalesce("seller.sm_name", "seller.sd_name", F.lit(settings.director.name)).alias("hand_to"),
-        )
+    )
+    leads = matches("upper(title)", [settings.director.title], containing=[MANAGER, DIRECTOR])
+    leaders = roster.where(is_serving & leads).select(match_key("agent_name").alias("leader")).distinct()
+    for level in ("sm", "sd"):
+        named = orphans.withColumn("leader", match_key(f"seller.{level}_name"))
+        orphans = split_join(named, leaders.withColumn(f"{level}_serves", F.lit(True)), "leader", "left")
+    successors = ((F.col(f"{level}_serves"), F.col(f"seller.{level}_name")) for level in ("sm", "sd"))
+    return orphans.select(
+        *shown,
+        F.expr("if(seller.staff_row IS NULL, 'unknown_seller', 'seller_inactive') AS reason"),
+        "seller.agent_code",
+        first_match(successors, settings.director.name).alias("hand_to"),
     )
 
 

@@ -32,6 +32,11 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def share_library(spark: SparkSession) -> None:
     """Let Python tasks import this package from where the application found it.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 from statistics import median_low
@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverledger.operators import ancestry, components, near_matches, running
-from coverledger.operators.joins import split_join, with_adjacent_events
+from coverledger.operators.joins import salted_join, split_join, with_adjacent_events
 from tests.builders import frame
 
 SPLIT_SMALL_PARTITIONS = {
@@ -31,6 +31,15 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, like_a_cluster
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_hot_key_of_the_lookup_is_spread_without_adaptive_execution(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lookup = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
+    facts = frame(spark, {"key": "bigint"}, zip([0, 0, 2500, 7, None]))
+    joined = salted_join(facts, lookup, ["key"], "id", "left")
+    assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", "left").collect())
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         split_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverledger import schemas
 from coverledger.config import Settings
 from coverledger.functions.columns import FINGERPRINT, all_of, fingerprint, first_match, or_blank, total, totals
-from coverledger.functions.keys import folded_name
+from coverledger.functions.keys import folded_name, plate_key
 from coverledger.operators import running
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
@@ -20,8 +20,8 @@ from coverledger.sources.tables import Inputs
 # A misread separator changes an amount a thousandfold; real premiums of one product differ far less.
 OUTLIER_FACTOR = 100
 
-# A renewal may start somewhat early. An overlap of this many days is cover paid for twice.
-DOUBLE_COVER_DAYS = 31
+# A policy that carries on from another and starts no more than this many days too soon is an early renewal.
+EARLY_RENEWAL_DAYS = 30
 
 
 def duplicate_entries(sales: DataFrame) -> DataFrame:
@@ -63,32 +63,40 @@ def premium_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFram
     return compared.where("direction IS NOT NULL").select(*priced.columns, "median_amount", "direction")
 
 
-def overlapping_covers(sales: DataFrame, least_days: int = DOUBLE_COVER_DAYS) -> DataFrame:
-    """Policies bought while an earlier one for the same vehicle or person and product still ran.
+def overlapping_covers(sales: DataFrame, early_days: int = EARLY_RENEWAL_DAYS) -> DataFrame:
+    """Every policy that starts while another for the same vehicle or person and product is running.
 
-    The earlier policy shown is the one that ends last. It is found by a running maximum over the start
-    days of each insured subject, not by pairing its policies.
+    Of the policies that start on one day, the longest and then the first entered counts as the earlier one.
+    The earlier policy shown is the one that ends last. It is found by a running maximum over the start days
+    of each insured subject, not by pairing its policies. ``kind`` is ``same_contract`` if both have one
+    contract number, ``early_renewal`` for a short overlap with a policy that goes on, else ``double_cover``.
     """
     dated = sales.where("start_date <= end_date AND product IS NOT NULL AND (plate <> '' OR insured_dob IS NOT NULL)")
-    named = dated.withColumn("name", F.when(F.isnotnull("insured_dob"), folded_name("insured_name")))
-    subject = "CASE WHEN plate <> '' THEN plate WHEN name <> '' THEN insured_dob || ' ' || name END AS subject"
-    insured = ["subject", "product"]
-    covers = named.selectExpr("entry_id", subject, "upper(product) AS product", "start_date", "end_date", "amount")
+    named = dated.withColumns(
+        {"name": F.when(F.isnotnull("insured_dob"), folded_name("insured_name")), "plate": plate_key("plate")}
+    )
+    subject = "coalesce(plate, insured_dob || ' ' || nullif(name, '')) AS subject"
+    insured, terms = ["subject", "product"], ["contract_no", "start_date", "end_date", "amount"]
+    covers = named.selectExpr("entry_id", subject, "upper(product) AS product", *terms)
     covers = materialize(covers.where("subject IS NOT NULL"))
 
     before = Window.partitionBy(*insured).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
-    still_running = (
+    start_days = (
         covers.groupBy(*insured, "start_date")
-        .agg(F.max(F.struct("end_date", "entry_id")).alias("longest"))
-        .select(*insured, "start_date", F.max("longest").over(before).alias("earlier"))
-        .where("earlier.end_date >= start_date")
+        .agg(F.expr("count(*) AS policies"), F.expr("max((end_date, ~entry_id, entry_id, contract_no)) AS longest"))
+        .withColumn("running", F.max("longest").over(before))
+        .where("policies > 1 OR running.end_date >= start_date")
     )
-    doubled = split_join(covers, still_running, [*insured, "start_date"]).selectExpr(
-        *covers.columns,
-        "earlier.entry_id AS earlier_entry_id",
-        "bigint(datediff(least(end_date, earlier.end_date), start_date) + 1) AS overlap_days",
+    kind = f"""CASE WHEN contract_no <> '' AND contract_no = earlier.contract_no THEN 'same_contract'
+                    WHEN end_date > earlier.end_date AND overlap_days <= {early_days} THEN 'early_renewal'
+                    ELSE 'double_cover' END AS kind"""
+    return (
+        split_join(covers, start_days, [*insured, "start_date"])
+        .withColumn("earlier", F.expr("greatest(running, if(longest.entry_id = entry_id, NULL, longest))"))
+        .where("earlier.end_date >= start_date")
+        .withColumn("overlap_days", F.expr("bigint(datediff(least(end_date, earlier.end_date), start_date) + 1)"))
+        .selectExpr(*covers.columns, "earlier.entry_id AS earlier_entry_id", "overlap_days", kind)
     )
-    return doubled.where(F.col("overlap_days") >= least_days)
 
 
 def reconcile_reports(inputs: Inputs, settings: Settings) -> DataFrame:

@@ -42,20 +42,18 @@ _REPORTED = (
 def director_headcount(sales: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
     """The agents, new recruits and active sellers in the teams of each director's managers."""
     sold = with_seller(paid_in_month(sales, settings)).select(SELLER).distinct()
-    managers = teams.with_team(teams.channel_managers(roster, settings), "agent_name")
-    regions = managers.select(*teams.TEAM, F.upper("sd_name").alias("sd_name")).dropna().distinct()
-    people = teams.members(roster, sold, settings).drop("sd_name")
-    return teams.count_heads(split_join(people, regions, teams.TEAM), ["sd_name"])
+    return _heads_by_region(teams.members(roster, sold, settings), roster, settings)
 
 
 def director_tracker(inputs: Inputs, settings: Settings) -> DataFrame:
     """The month's sales, commissions at every level and headcounts of each director with sales.
 
-    Sales are grouped by the name as it is spelled; managers and headcounts match it in any case.
+    Sales are grouped by the name as it is spelled; managers and headcounts match it in any case. The sales
+    are read once: what each seller produced also tells who was active.
     """
     production = materialize(
         contract_commissions(inputs, settings)
-        .groupBy("sd_name", "team_code", "agent_code", "title")
+        .groupBy("sd_name", "sm_name", "team_code", "agent_code", "title")
         .agg(*totals(*_BY_SELLER, *_BY_MANAGER))
     )
     sold = production.where("sd_name IS NOT NULL").groupBy("sd_name").agg(*totals(*_BY_SELLER))
@@ -64,7 +62,9 @@ def director_tracker(inputs: Inputs, settings: Settings) -> DataFrame:
         .groupBy(F.upper("sd_name").alias("region"))
         .agg(*(F.round(F.sum(name)).alias(name) for name in _BY_MANAGER))
     )
-    heads = director_headcount(inputs.sales, inputs.roster, settings).withColumnRenamed("sd_name", "region")
+    active = teams.with_team(production, "sm_name").withColumn("active_agents", teams.leads_nobody("title"))
+    people = teams.listed_members(inputs.roster, settings).unionByName(active, allowMissingColumns=True)
+    heads = _heads_by_region(people, inputs.roster, settings).withColumnRenamed("sd_name", "region")
     regions = sold.withColumn("region", F.upper("sd_name"))
     joined = regions.join(overrides, "region", "left").join(heads, "region", "left")
     return zero_fill(joined.select("sd_name", *_REPORTED), [*_BY_MANAGER, *teams.HEADCOUNTS])
@@ -133,6 +133,13 @@ def month_to_date_progress(sales: DataFrame, roster: DataFrame, settings: Settin
     )
 
 
+def _heads_by_region(people: DataFrame, roster: DataFrame, settings: Settings) -> DataFrame:
+    """Count team members under the director of their team's manager."""
+    managers = teams.with_team(teams.channel_managers(roster, settings), "agent_name")
+    regions = managers.select(*teams.TEAM, F.upper("sd_name").alias("sd_name")).dropna().distinct()
+    return teams.count_heads(split_join(people.drop("sd_name"), regions, teams.TEAM), ["sd_name"])
+
+
 def _sellers_by_region(roster: DataFrame, settings: Settings) -> DataFrame:
     staff = channel_staff(roster, settings).where("sd_name IS NOT NULL")
     return as_sellers(staff, F.upper("sd_name").alias("sd_name"))

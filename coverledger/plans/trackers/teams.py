@@ -45,21 +45,23 @@ def with_team(people: DataFrame, leader_column: str) -> DataFrame:
     return people.withColumns({"team": F.trim("team_code"), "team_leader": F.trim(leader_column)})
 
 
+def listed_members(roster: DataFrame, settings: Settings) -> DataFrame:
+    """Every roster row that belongs to a team, and whether it counts among the ``agents`` and the ``new_agents``."""
+    is_agent = matches("title", [AGENT]) & matches("status", SERVING)
+    is_new = in_period("hire_date", settings.month_start(), settings.month_start(1))
+    placed = with_team(roster, "sm_name").dropna(subset=TEAM)
+    return placed.withColumns({"agents": is_agent, "new_agents": is_agent & is_new})
+
+
 def members(roster: DataFrame, sold: DataFrame, settings: Settings) -> DataFrame:
     """Every roster row that belongs to a team, with its sales and the headcounts that it is part of.
 
     ``sold`` has one row per seller with a sale in the month. Only members in the channel get their sales.
     """
     own_phone = F.when(F.col("channel") == settings.channel, without_zeros("phone"))
-    placed = with_team(roster, "sm_name").dropna(subset=TEAM).withColumn(SELLER, own_phone)
-    is_agent = matches("title", [AGENT]) & matches("status", SERVING)
-    return split_join(placed, sold.withColumn("has_sold", F.lit(True)), SELLER, "left").withColumns(
-        {
-            "agents": is_agent,
-            "new_agents": is_agent & in_period("hire_date", settings.month_start(), settings.month_start(1)),
-            "active_agents": F.col("has_sold") & leads_nobody("title"),
-        }
-    )
+    placed = listed_members(roster, settings).withColumn(SELLER, own_phone)
+    joined = split_join(placed, sold.withColumn("has_sold", F.lit(True)), SELLER, "left")
+    return joined.withColumn("active_agents", F.col("has_sold") & leads_nobody("title"))
 
 
 def count_heads(people: DataFrame, keys: list[str], measures: tuple[str, ...] = ()) -> DataFrame:

@@ -16,8 +16,10 @@ from coverledger.plans.commissions import queries
 from coverledger.plans.publishing import presentation, views
 from coverledger.plans.publishing.reports import Reports
 from coverledger.plans.renewals.follow_up import renewal_detail
+from coverledger.plans.trackers import directors
 from coverledger.plans.trackers.managers import manager_tracker
-from tests.scenario import RATE, ROSTER, SALES, SETTINGS, inputs, person
+from coverledger.sources.storage import materialize
+from tests.scenario import RATE, ROSTER, SALES, SETTINGS, inputs, person, sale
 
 C1, C2, C3, C4 = SALES
 
@@ -72,6 +74,36 @@ def test_renewal_ratio_is_by_premium_and_null_without_a_renewal(spark):
     assert report(spark, "renewal_by_director", columns, sales=unmarked) == [(3, 2, 4_000_000, None, None)]
 
 
+def three_regions() -> dict:
+    """Teams under three directors, whose order by name, by sales and by expiring premium all differ."""
+    roster, sales = [], []
+    regions = [("X", "Mb", 2, 9), ("Z", "Mc", 3, None), ("Y", "Ma", 1, 5)]
+    for team, (director, manager, sold, due) in enumerate(regions, start=1):
+        roster.append(person(f"M{team}", manager, f"8{team}", "SM", str(team), sd_name=director))
+        roster.append(person(f"A{team}", [None, "Ab", "Aa"][team - 1], f"9{team}", "AG", str(team)))
+        roster[-1] |= {"sm_name": manager, "sd_name": director}
+        sales.append(sale(f"N{team}", f"9{team}", "new", "Direct", date(2026, 3, 5 - team), sold * 1100))
+        sales.append(sale(f"D{team}", f"9{team}", "due", "Direct", date(2025, 3, 20), due))
+    sales.append(sale("April", "93", "due", "Direct", date(2025, 4, 20), 100))
+    return {"roster": roster, "sales": sales}
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("sales_detail", "contract_no", [("N3",), ("N2",), ("N1",)]),
+        ("agent_tracker", "agent_name", [("Aa",), ("Ab",), (None,)]),
+        ("manager_tracker", "agent_name amount", [("Ma", 1100), ("Mb", 2200), ("Mc", 3300)]),
+        ("director_tracker", "sd_name amount", [("Z", 3300), ("X", 2200), ("Y", 1100)]),
+        ("channel_tracker", "sd_name active_agents", [("Z", 1), ("X", 1), ("Y", 1)]),
+        ("renewal_by_manager", "agent_name premium_due", [("Mb", 9), ("Ma", 5), ("Mc", None), ("Ma", 100)]),
+        ("renewal_by_director", "expiry_month sd_name", [(3, "X"), (3, "Y"), (3, "Z"), (4, "Y")]),
+    ],
+)
+def test_the_order_of_rows(spark, name, columns, expected):
+    assert report(spark, name, columns, **three_regions()) == expected
+
+
 def test_the_double_lookup_repeats_a_policy_without_its_seller(spark):
     sales, roster, _ = inputs(spark, sales=[{**C4, "sale_channel": "DIRECT"}])
     rows = renewal_detail(sales, roster, SETTINGS, double_lookup=True).select("matched_by", "agent_name")
@@ -126,6 +158,18 @@ def test_the_month_and_the_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "customer_phone" not in plan
 
 
+def test_the_regional_report_reads_the_ledger_once(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def store(step):
+        plans.append(step._jdf.queryExecution().sparkPlan().toString())
+        return materialize(step)
+
+    monkeypatch.setattr(directors, "materialize", store)
+    store(all_queries()["director_tracker"](spark, sample_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*seller_ref", "".join(plans))) == 1
+
+
 @pytest.mark.parametrize("name", ["contest_standings", "column_widths"])
 def test_top_rows_are_chosen_in_every_task_before_the_shuffle(spark, rough_dir, capsys, name):
     all_queries()[name](spark, rough_dir).explain()

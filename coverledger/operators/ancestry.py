@@ -41,7 +41,7 @@ def find_roots(links: DataFrame) -> DataFrame:
             moving = split_join(moving, onward, "target").selectExpr(
                 "node", "parent", "beyond AS target", "steps + more AS steps", "done AS arrived"
             )
-        state = materialize(state.where("arrived").unionByName(moving))
+        state = materialize(state.where("arrived").unionByName(moving), replacing=state)
         progress = state.where("NOT arrived").selectExpr("count(*)", "count(DISTINCT target)").first()
         if progress[0] == 0 or progress == previous:
             break
@@ -85,7 +85,7 @@ def _gather(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     span, previous = 1, None
     while True:
-        state = materialize(_jump(state, measures, span))
+        state = materialize(_jump(state, measures, span), replacing=state)
         span *= _JOINS_PER_PASS + 1
         progress = state.selectExpr("count(target)", "count_if(is_target)", "sum(lowest.steps)").first()
         if progress[0] == 0 or progress == previous:

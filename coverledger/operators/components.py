@@ -36,11 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_simple(edges))
     while not merges or not edges.isEmpty():
-        merges.append(_choose_merges(edges, len(merges)))
+        merges.append(materialize(_choose_merges(edges, len(merges))))
+        merged = edges
         for end in ("a", "b"):
-            edges = split_join(edges, merges[-1].withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
-        edges = materialize(_simple(edges))
+            merged = split_join(merged, merges[-1].withColumnRenamed("node", end), end)
+            merged = merged.drop(end).withColumnRenamed("component", end)
+        edges = materialize(_simple(merged), replacing=edges)
 
     labels = merges.pop()
     for earlier in reversed(merges):

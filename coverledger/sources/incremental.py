@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +18,24 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.operators.joins import split_join
-from coverledger.sources.storage import create_marker, list_paths
+from coverledger.sources.storage import commit_folder, committed_folders, write_partitioned
 
-# Reading slows down with the number of folders, so this many are folded into one.
+# Reading slows down with the number of folders, so this many of one level are folded into one of the next.
 FOLD_AFTER = 16
 
-_MARKER = "_COMMITTED"
-
 
 class _Folder(NamedTuple):
     number: int
-    is_folded: bool
+    level: int
     path: str
 
 
 class BatchLog:
     """An append-only table of numbered batches.
 
-    ``fold`` says which of the rows are still needed when many batches are folded into one. The folders
-    before a folded one are no longer read; clearing them away is left to the storage's retention rules.
+    Folders are folded level by level, so both their number and the times that a row is copied grow with the
+    logarithm of the number of batches. ``fold`` says which rows of consecutive batches are still needed. Folders
+    that were folded are no longer read; clearing them away is left to the storage's retention rules.
     """
 
     def __init__(
@@ -42,45 +43,58 @@ class BatchLog:
         spark: SparkSession,
         root: str,
         schema: schemas.Schema,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: str | None = None,
     ) -> None:
-        self._spark, self._root, self._schema, self._fold = spark, root, schema, fold
+        self._spark, self._root, self._schema = spark, root, schema
+        self._fold, self._partition_by = fold, partition_by
 
     def batch_numbers(self) -> list[int]:
-        """The numbers of the folders that make up the table, ascending."""
+        """The number of the last batch in each of the folders that make up the table, ascending."""
         return [folder.number for folder in self._folders()]
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add ``rows`` as batch ``number``, unless the table has got that far already."""
-        numbers = self.batch_numbers()
-        if numbers and number <= numbers[-1]:
+        if number <= max(self.batch_numbers(), default=-1):
             return
-        self._commit(rows, "batch", number)
-        if self._fold and len(numbers) + 1 >= FOLD_AFTER:
-            self._commit(self._fold(self.read()), "folded", number)
+        self._commit(rows, number, level=0)
+        for level in count(1):
+            below = [folder for folder in self._folders() if folder.level < level]
+            if len(below) < FOLD_AFTER:
+                return
+            self._commit(self._fold(self._read(below)), number, level)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        paths = [folder.path for folder in self._folders()]
+        return self._read(self._folders())
+
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+        paths = [folder.path for folder in folders]
         if not paths:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._schema.items()]
             return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return self._spark.read.schema(schemas.ddl(self._schema)).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
-        path = f"{self._root}/{number:08d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(*self._schema).write.parquet(path)
-        create_marker(self._spark, f"{path}/{_MARKER}")
+        reader = self._spark.read.schema(schemas.ddl(self._schema))
+        if self._partition_by:
+            return reduce(DataFrame.union, map(reader.parquet, paths)).select(*self._schema)
+        return reader.parquet(*paths)
+
+    def _commit(self, rows: DataFrame, number: int, level: int) -> None:
+        path, rows = f"{self._root}/{number:08d}-level{level}-{uuid.uuid4().hex}", rows.select(*self._schema)
+        if self._partition_by:
+            write_partitioned(rows, path, self._partition_by)
+        else:
+            rows.write.parquet(path)
+        commit_folder(self._spark, path)
 
     def _folders(self) -> list[_Folder]:
-        folders = []
-        for marker in list_paths(self._spark, f"{self._root}/*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            folders.append(_Folder(int(number), kind == "folded", path))
-        folders.sort()
-        start = max((index for index, folder in enumerate(folders) if folder.is_folded), default=0)
-        return folders[start:]
+        stored = []
+        for path in committed_folders(self._spark, f"{self._root}/*"):
+            number, level, _ = path.rpartition("/")[2].split("-")
+            stored.append(_Folder(int(number), int(level.removeprefix("level")), path))
+        live: list[_Folder] = []
+        for folder in sorted(stored):
+            live = [*(earlier for earlier in live if earlier.level >= folder.level), folder]
+        return live
 
 
 class KeyedTable:
@@ -89,29 +103,40 @@ class KeyedTable:
     Writing the same rows again changes nothing, so a replayed batch is harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: schemas.Schema, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: schemas.Schema,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+    ) -> None:
         self._columns, self._keys = list(schema), list(keys)
         stored = {**schema, "_batch": "bigint", "_is_row": "boolean"}
-        self._log = BatchLog(spark, root, stored, fold=self._newest)
+        self._log = BatchLog(spark, root, stored, self._newest, partition_by)
 
     def next_number(self) -> int:
-        """The number that the next write gets, counting from 0."""
+        """The least number that the next write can get, counting from 0."""
         return max(self._log.batch_numbers(), default=-1) + 1
 
-    def replace(self, rows: DataFrame, also_clear: DataFrame | None = None) -> None:
-        """Replace the keys that occur in ``rows`` or ``also_clear`` by what ``rows`` has for them."""
+    def replace(self, rows: DataFrame, also_clear: DataFrame | None = None, number: int = 0) -> None:
+        """Replace the keys that occur in ``rows`` or ``also_clear`` by what ``rows`` has for them.
+
+        The write is numbered ``number`` or later, by which a job can record how far it has got.
+        """
         batch = rows.withColumn("_is_row", F.lit(True))
         if also_clear is not None:
             batch = batch.unionByName(also_clear.select(*self._keys), allowMissingColumns=True)
-        number = self.next_number()
+        number = max(number, self.next_number())
         self._log.append(batch.withColumn("_batch", F.lit(number).cast("bigint")), number)
 
     def read(self) -> DataFrame:
         """The current rows."""
         stored = self._log.read()
-        current = self._newest(stored) if len(self._log.batch_numbers()) > 1 else stored.where("_is_row")
-        return current.select(*self._columns)
+        current = self._newest(stored) if len(self._log.batch_numbers()) > 1 else stored
+        return current.where("_is_row").select(*self._columns)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
+        """The last write of each key. That it was cleared has to be kept too, since older folders may still have it."""
         newest = stored.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        return split_join(stored.where("_is_row"), newest, [*self._keys, "_batch"], "left_semi")
+        return split_join(stored, newest, [*self._keys, "_batch"], "left_semi")

@@ -6,12 +6,15 @@ import logging
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COMMIT_MARKER = "_COMMITTED"
 _RUN_FOLDER = f"coverledger-{uuid.uuid4().hex}"
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +33,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage and continue from there.
 
-    Unlike a cache, the table survives the loss of executors and tells the planner its real size.
+    Unlike a cache, the table survives the loss of executors and tells the planner its real size. If ``replacing``
+    is an earlier result of this function, it is no longer needed and its folder is freed afterwards.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession, "step"))
+    folder = scratch_folder(frame.sparkSession, "step")
+    stored = write_table(frame, folder)
+    _step_folders[stored] = folder
+    if replacing is not None and replacing in _step_folders:
+        file_system, path = _locate(frame.sparkSession, _step_folders.pop(replacing))
+        file_system.delete(path, True)
+    return stored
 
 
 def spread(frame: DataFrame, *row_key: str) -> DataFrame:
@@ -53,6 +63,14 @@ def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> Dat
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_partitioned(frame: DataFrame, path: str, column: str) -> None:
+    """Write ``frame`` as Parquet with one folder per value of ``column``.
+
+    Rebalancing gives each value few files, yet splits one that is too large for one task.
+    """
+    frame.hint("rebalance", column).write.partitionBy(column).parquet(path)
+
+
 def write_findings(frame: DataFrame, path: str, what: str, mode: str = "errorifexists") -> DataFrame:
     """Store rows that need someone's attention, and log a warning if there are any."""
     findings = write_table(frame, path, mode)
@@ -79,12 +97,17 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file."""
-    file_system, path = _locate(spark, location)
+def commit_folder(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete. That takes one empty file, so it happens entirely or not at all."""
+    file_system, path = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
     file_system.create(path).close()
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The complete ones of the folders that match a glob pattern."""
+    return [marker.rpartition("/")[0] for marker in list_paths(spark, f"{pattern}/{_COMMIT_MARKER}")]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

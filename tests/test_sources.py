@@ -64,6 +64,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_replaced_step_is_freed_but_no_other_table(spark, tmp_path):
+    given = storage.write_table(spark.range(3), f"{tmp_path}/given")
+    first = storage.materialize(given, replacing=given)
+    files = first.inputFiles()
+    second = storage.materialize(first.where("id > 0"), replacing=first)
+    assert (given.count(), second.count()) == (3, 2)
+    assert files and not any(storage.exists(spark, path) for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
@@ -75,7 +84,7 @@ def test_a_log_ignores_replayed_and_unfinished_batches(spark, tmp_path):
     assert log.read().collect() == []
     log.append(frame(spark, PAIRS, [(1, "a")]), 0)
     log.append(frame(spark, PAIRS, [(1, "a")]), 0)
-    write_rows(Path(tmp_path, "00000001-batch-crashed/part.parquet"), PAIRS, [{"key": 9}])
+    write_rows(Path(tmp_path, "00000001-level0-crashed/part.parquet"), PAIRS, [{"key": 9}])
     log.append(frame(spark, PAIRS, [(2, "b")]), 1)
     assert sorted(log.read().collect()) == [(1, "a"), (2, "b")]
 
@@ -87,6 +96,19 @@ def test_writing_a_key_replaces_its_rows_also_after_folding(spark, tmp_path, mon
     table.replace(frame(spark, PAIRS, [(1, "e")]), also_clear=frame(spark, PAIRS, [(1, None), (2, None)]))
     assert sorted(table.read().collect()) == [(1, "e"), (3, "d")]
     table.replace(frame(spark, PAIRS, [(4, "f")]))
-    assert all("-folded-" in path for path in table.read().inputFiles())
+    assert all("-level1-" in path for path in table.read().inputFiles())
     table.replace(frame(spark, PAIRS, [(3, "g")]))
     assert sorted(table.read().collect()) == [(1, "e"), (3, "g"), (4, "f")]
+    table.replace(frame(spark, PAIRS, []), also_clear=frame(spark, PAIRS, [(1, None)]))
+    table.replace(frame(spark, PAIRS, [(3, "h")]))
+    assert all("-level1-" in path for path in table.read().inputFiles())
+    assert sorted(table.read().collect()) == [(3, "h"), (4, "f")]
+
+
+def test_a_log_folds_level_by_level_like_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLD_AFTER", 2)
+    log = BatchLog(spark, str(tmp_path), PAIRS, partition_by="key")
+    for number in range(6):
+        log.append(frame(spark, PAIRS, [(number % 2 or None, str(number))]), number)
+        assert len(log.batch_numbers()) == (number + 1).bit_count()
+    assert log.read().sort("text").collect() == [(number % 2 or None, str(number)) for number in range(6)]

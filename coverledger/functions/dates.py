@@ -60,6 +60,11 @@ def parse_date(column: str) -> Column:
     return F.expr(f"try_cast({case(plain, _as_iso(text))} AS date)")
 
 
+def parse_iso_date(column: str) -> Column:
+    """Read a real day written ``yyyy-m-d``, with or without `` hh:mm:ss``. Nothing is guessed: all else is null."""
+    return F.regexp_extract(column, r"^(?!0000)(\d{4}-\d\d?-\d\d?)(?: \d\d:\d\d:\d\d)?\z", 1).try_cast("date")
+
+
 def in_period(column: str, start: date, stop: date) -> Column:
     """Whether the date is from ``start`` to before ``stop``, as comparisons that reach the Parquet scan."""
     return F.expr(f"{column} >= {literal(start)} AND {column} < {literal(stop)}")

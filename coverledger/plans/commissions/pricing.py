@@ -14,6 +14,8 @@ from coverledger.config import ConversionRule, Settings, TaxRule
 from coverledger.functions.dates import in_period
 from coverledger.functions.keys import match_key
 from coverledger.functions.sql_text import case, either, literal, text_match
+from coverledger.operators.joins import split_join
+from coverledger.schemas import PAID_MONTH
 
 # Each commission and its rate: the seller's bonus, then overrides (or) and contest incentives (io) of
 # the sales manager (sm) and the regional director (sd).
@@ -32,7 +34,9 @@ _RATE_TERMS = ("valid_from", "valid_to", "contest")
 
 
 def paid_in_month(sales: DataFrame, settings: Settings) -> DataFrame:
-    """The sales paid in the report month."""
+    """The sales paid in the report month. Of a table that is filed by month, only that month's folder is read."""
+    if PAID_MONTH in sales.columns:
+        sales = sales.where(f"{PAID_MONTH} = {literal(settings.month_start())}")
     return sales.where(in_period("paid_date", settings.month_start(), settings.month_start(1)))
 
 
@@ -74,6 +78,15 @@ def with_rates(sales: DataFrame, rates: DataFrame, settings: Settings, day: str
     return gated.drop("rated_provider", "rated_product", *_RATE_TERMS)
 
 
+def with_has_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``has_rate``: whether any commission rate was in force when the sale was paid. No sale is repeated."""
+    filled = with_rate_key(rates).dropna(how="all", subset=RATES)
+    card = filled.groupBy(*RATE_KEY).agg(F.expr("collect_set(struct(valid_from, valid_to)) AS periods"))
+    in_force = "exists(periods, period -> paid_date >= period.valid_from AND paid_date <= period.valid_to) IS TRUE"
+    listed = split_join(with_rate_key(sales), card, RATE_KEY, "left")
+    return listed.withColumn("has_rate", F.expr(in_force)).drop("periods")
+
+
 def with_commissions(rated: DataFrame) -> DataFrame:
     """Add the five exact commissions, each null where the revenue or its rate is."""
     return rated.selectExpr("*", *(f"net_revenue * {rate} AS {name}" for name, rate in COMMISSION_RATES.items()))

@@ -1,19 +1,21 @@
--- The contracts that were removed or changed between the last two copies of their tab.
--- uses: previous_sales, clean_sales, validate_layouts
-WITH earlier AS (
-    SELECT book_id, sheet, contract_no, count(*) AS rows_before, sum(amount)::bigint AS amount_before,
-           min(upper(nullif(ltrim(seller_ref, '0'), ''))) AS seller_before
-    FROM previous_sales
-    WHERE contract_no <> ''
-    GROUP BY ALL
-), later AS (
-    SELECT book_id, sheet, contract_no, count(*) AS n, sum(amount)::bigint AS amount_after,
-           min(upper(nullif(ltrim(seller_ref, '0'), ''))) AS seller_after
-    FROM clean_sales
+-- What each seller had and has of the sales that changed between the last two copies of their tab.
+-- uses: previous_sales, described_sales, validate_layouts
+WITH both_copies AS (
+    SELECT *, false AS is_newest FROM previous_sales UNION ALL SELECT *, true FROM described_sales
+), gone AS (
+    FROM previous_sales EXCEPT ALL FROM described_sales
+), sellers AS (
+    SELECT book_id, sheet, sale, is_numbered, seller,
+           count(*) FILTER (NOT is_newest) AS rows_before, sum(amount) FILTER (NOT is_newest)::bigint AS amount_before,
+           count(*) FILTER (is_newest) AS rows_after, sum(amount) FILTER (is_newest)::bigint AS amount_after
+    FROM both_copies SEMI JOIN (FROM validate_layouts WHERE status <> 'rejected') USING (book_id, sheet)
+    SEMI JOIN (FROM gone UNION FROM previous_sales WHERE is_numbered) USING (book_id, sheet, sale, is_numbered)
     GROUP BY ALL
 )
-SELECT earlier.*, coalesce(n, 0) AS rows_after, amount_after, seller_after,
-       CASE WHEN n IS NULL THEN 'removed' WHEN seller_before IS DISTINCT FROM seller_after THEN 'seller'
-            WHEN amount_before IS DISTINCT FROM amount_after THEN 'amount' END AS change
-FROM earlier JOIN validate_layouts USING (book_id, sheet) LEFT JOIN later USING (book_id, sheet, contract_no)
-WHERE status <> 'rejected' AND change IS NOT NULL
+SELECT *,
+       CASE WHEN min(rows_after - rows_before) OVER own < 0 AND max(rows_after - rows_before) OVER own > 0
+                 AND rows_before <> rows_after THEN 'seller'
+            WHEN rows_after < rows_before THEN 'removed' ELSE 'amount' END AS change
+FROM sellers
+WHERE rows_before <> rows_after OR amount_before IS DISTINCT FROM amount_after
+WINDOW own AS (PARTITION BY book_id, sheet, sale, is_numbered)

@@ -2,64 +2,89 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
+from coverledger.functions.dates import month_of
 from coverledger.operators.joins import split_join
 from coverledger.plans.intake import cleaning, sheets
+from coverledger.session import side_by_side
 from coverledger.sources import workbooks
 from coverledger.sources.incremental import KeyedTable
 from coverledger.sources.layouts import WORKBOOK_LAYOUTS
-from coverledger.sources.storage import materialize, write_findings
+from coverledger.sources.storage import materialize, write_findings, write_table
 
 SALES_TABS = tuple(layout.sheet for layout in WORKBOOK_LAYOUTS)
+FILE = ["book_id", "priority", "path"]
 
 WORKBOOK_SALES: schemas.Schema = {"book_id": "bigint", "path": "string", **schemas.CLEAN_SALES}
 
 
-def first_available(files: DataFrame) -> DataFrame:
+class Delivery(NamedTuple):
+    """What came of one input's files: its ``rows``, the ``files`` that they are from, and its ``books``.
+
+    A book has the ``priority`` that it was taken from, null if none works, and the ``first_priority`` that was tried.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+    books: DataFrame
+
+
+def choose_files(files: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
     """Per book, the first file by priority that is a workbook, and how many failed before it.
 
-    A book without a working file keeps its row, with a null ``path``. Only the verdicts are shuffled,
-    never the files' content.
+    A book without a working file keeps its row, with a null ``path``. The ``files_used``, the ``failed_files`` and
+    the ``missing_inputs`` are listed under ``root``. Only the verdicts are shuffled, never the files' content.
     """
-    attempts = materialize(workbooks.with_tab_counts(files))
+    attempts = materialize(workbooks.with_tab_counts(files.withColumn("size", F.length("content"))))
     chosen = attempts.groupBy("book_id").agg(
         F.expr("min(struct(priority, path, tabs)) FILTER (WHERE tabs IS NOT NULL) AS chosen")
     )
-    came_first = "chosen IS NULL OR struct(priority, path, tabs) < chosen"
-    return (
-        split_join(attempts, chosen, "book_id")
-        .groupBy("book_id", "chosen")
-        .agg(F.expr(f"count_if({came_first}) AS failed_before"))
-        .select("book_id", "chosen.path", "chosen.priority", "chosen.tabs", "failed_before")
+    tried = split_join(attempts, chosen, "book_id").where("chosen IS NULL OR struct(priority, path, tabs) <= chosen")
+    choices = materialize(
+        tried.groupBy("book_id", "chosen")
+        .agg(F.expr("count_if(tabs IS NULL) AS failed_before"), F.min("priority").alias("first_priority"))
+        .select("book_id", "chosen.path", "chosen.priority", "chosen.tabs", "failed_before", "first_priority")
     )
-
-
-def choose_files(files: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
-    """:func:`first_available`, after listing the books without a working file under ``root``."""
-    choices = materialize(first_available(files))
+    failed = tried.where("tabs IS NULL").select(*FILE, workbooks.file_problem("size").alias("problem"))
     missing = choices.where("path IS NULL").selectExpr("book_id", "failed_before AS places_tried")
-    write_findings(missing, f"{root}/missing_inputs", "books without a working copy", mode)
+    report_files(choices.where("path IS NOT NULL"), failed, missing, root, mode)
     return choices
 
 
+def report_files(
+    used: DataFrame, failed: DataFrame, missing: DataFrame, root: str, mode: str = "errorifexists"
+) -> None:
+    """List under ``root`` the files that were taken, those tried in vain, and the books without a working copy."""
+    side_by_side(
+        used.sparkSession,
+        lambda: write_table(used.select(*FILE), f"{root}/files_used", mode),
+        lambda: write_findings(failed, f"{root}/failed_files", "files that do not work", mode),
+        lambda: write_findings(missing, f"{root}/missing_inputs", "books without a working copy", mode),
+    )
+
+
 def workbook_sales_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The sales that :func:`load_workbook_sales` keeps under ``root``."""
-    return KeyedTable(spark, f"{root}/workbook_sales", WORKBOOK_SALES, keys=["book_id"])
+    """The sales that :func:`load_workbook_sales` keeps under ``root``, filed by payment month."""
+    stored = {**WORKBOOK_SALES, **schemas.STORED_SALES}
+    return KeyedTable(spark, f"{root}/workbook_sales", stored, ["book_id"], schemas.PAID_MONTH)
 
 
-def load_workbook_sales(files: DataFrame, root: str, settings: Settings) -> DataFrame:
-    """Clean each book's first working file into the sales table under ``root``, and return that table.
+def load_workbook_sales(files: DataFrame, root: str, settings: Settings) -> Delivery:
+    """Clean each book's first working file into the sales table under ``root``, whose rows are returned.
 
     Loading a book again replaces its rows; a book without a working file keeps what it had. Each load
-    lists its missing books and its broken and rejected tabs in a folder of its own under ``findings``.
+    lists its files and its broken and rejected tabs in a folder of its own under ``findings``.
     """
     table = workbook_sales_table(files.sparkSession, root)
     findings = f"{root}/findings/load={table.next_number()}"
-    chosen = choose_files(files, findings, "overwrite").where("path IS NOT NULL")
+    books = choose_files(files, findings, "overwrite")
+    chosen = books.where("path IS NOT NULL")
     contents = files.join(chosen, "path", "left_semi").select("book_id", "path", "content")
     decoded = materialize(workbooks.read_grids(contents, SALES_TABS))
 
@@ -71,5 +96,5 @@ def load_workbook_sales(files: DataFrame, root: str, settings: Settings) -> Data
     grid = decoded.where(is_read).drop("status").withColumn("fetched_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     tabs = sheets.checked_tabs(grid, findings, WORKBOOK_LAYOUTS, "overwrite")
     sales = cleaning.clean_sales(sheets.conform_sales(grid, tabs, keep=["path"]), settings)
-    table.replace(sales, also_clear=chosen)
-    return table.read()
+    table.replace(sales.withColumn(schemas.PAID_MONTH, month_of("paid_date")), also_clear=chosen)
+    return Delivery(table.read(), chosen, books)

@@ -1,18 +1,29 @@
-"""The staff list and the rate card, where they are kept as workbooks with headings in the first row."""
+"""Staff lists and rate cards, which are delivered as workbooks with headings in the first row.
+
+A *book* is one list. It is looked for in several places, and a place may spread it over several files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.functions.dates import parse_date
+from coverledger.functions.columns import first_match
+from coverledger.functions.dates import parse_iso_date
+from coverledger.functions.numbers import parse_decimal, parse_whole
+from coverledger.functions.text import strip_space
+from coverledger.operators import running
+from coverledger.operators.joins import split_join
+from coverledger.plans.intake.deliveries import FILE, Delivery, report_files
 from coverledger.sources import workbooks
-from coverledger.sources.storage import materialize
-from coverledger.sources.tables import MissingInputError
+from coverledger.sources.storage import materialize, write_findings
+
+# More rows than a tab can have.
+_ROWS_PER_FILE = 10_000_000
 
 # The headings of the staff list, spelled as they are there.
 STAFF_HEADINGS = {
@@ -48,37 +59,89 @@ RATE_HEADINGS = {
 
 
 def read_sheet_table(
-    files: DataFrame, tab: str, headings: Mapping[str, str], optional: Collection[str] = ()
-) -> DataFrame:
-    """``row_idx`` and the named columns of ``tab`` as text, from the first of ``files`` that has the tab.
+    files: DataFrame, tab: str, headings: Mapping[str, str], root: str, optional: Collection[str] = ()
+) -> Delivery:
+    """The named columns of ``tab`` as unchanged text, with each row's ``book_id``, ``path`` and ``row_idx``.
+
+    A file works if the tab can be read to its end and has every heading that is not ``optional``; of repeated
+    headings the leftmost counts. Each book is taken whole from the first priority at which all its files work. Rows
+    with nothing in the named columns are left out. What was used and what failed is listed under ``root``.
+    """
+    grid = materialize(workbooks.read_grids(files.select(*FILE, "content"), [tab]))
+    required = F.lit([heading for name, heading in headings.items() if name not in optional])
+    problem = first_match(
+        [
+            (F.col("status") == workbooks.BAD_FILE, workbooks.file_problem("size")),
+            (F.col("status") == workbooks.BAD_TAB, workbooks.BAD_TAB),
+            (F.isnull("status"), "missing_tab"),
+            (F.size("missing") > 0, F.concat(F.lit("missing_headings: "), F.array_join("missing", ", "))),
+        ]
+    )
+    header = F.expr("coalesce(max(cells) FILTER (WHERE row_idx = 0), array()) AS header")
+    verdicts = materialize(
+        files.select(*FILE, F.length("content").alias("size"))
+        .join(grid.groupBy(*FILE).agg(F.max("status").alias("status"), header), FILE, "left")
+        .withColumn("missing", F.array_except(required, "header"))
+        .select(*FILE, problem.alias("problem"), _positions(headings).alias("positions"))
+    )
+    books = materialize(
+        verdicts.groupBy("book_id", "priority")
+        .agg(F.expr("count(problem) = 0 AS works"))
+        .groupBy("book_id")
+        .agg(
+            F.expr("min(priority) FILTER (WHERE works) AS taken"),
+            F.expr("min(priority) AS first_priority"),
+            F.expr("count(*) AS places_tried"),
+        )
+    )
+    tried = split_join(verdicts, books, "book_id").where("taken IS NULL OR priority <= taken")
+    used, failed = tried.where("priority = taken"), tried.where("problem IS NOT NULL").select(*FILE, "problem")
+    report_files(used, failed, books.where("taken IS NULL").select("book_id", "places_tried"), root)
+
+    fields = [f"get(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(headings)]
+    is_filled = "exists(positions, place -> get(cells, place) IS NOT NULL)"
+    rows = split_join(grid.where("row_idx > 0"), used, FILE).where(is_filled)
+    named = rows.selectExpr("book_id", "path", "row_idx", *fields)
+    return Delivery(named, used, books.withColumnRenamed("taken", "priority"))
+
+
+def read_staff_lists(files: DataFrame, root: str, settings: Settings) -> Delivery:
+    """The staff lists with every cell as text, so that phones and codes keep their zeros."""
+    return read_sheet_table(files, settings.staff_tab, STAFF_HEADINGS, root, optional=("title_date", "dob"))
 
-    Raises if no file has it, or if a heading that is not ``optional`` is missing.
+
+def read_rate_cards(files: DataFrame, root: str, settings: Settings) -> Delivery:
+    """The rate cards with typed dates and rates.
+
+    A cell that does not parse becomes null, which makes sales earn nothing. So it is named in its row's
+    ``bad_fields``, and written with its text to ``quarantine`` under ``root``.
     """
-    grid = materialize(workbooks.read_grids(files.select("path", "priority", "content"), [tab]))
-    header = grid.where("row_idx = 0").orderBy("priority", "path").first()
-    if header is None:
-        raise MissingInputError(f"no workbook has a readable tab {tab!r} with headings in its first row")
-    missing = [heading for name, heading in headings.items() if heading not in header.cells and name not in optional]
-    if missing:
-        raise schemas.SchemaError(f"{header.path}, tab {tab!r}: no column headed {', '.join(missing)}")
-    positions = {name: header.cells.index(heading) for name, heading in headings.items() if heading in header.cells}
-    rows = grid.where((F.col("path") == header.path) & (F.col("row_idx") > 0))
-    return rows.select("row_idx", *(F.get("cells", positions.get(name, -1)).alias(name) for name in headings))
-
-
-def read_staff_list(files: DataFrame, tab: str) -> DataFrame:
-    """The staff list in the form of the ``staff_sheet`` table."""
-    staff = read_sheet_table(files, tab, STAFF_HEADINGS, optional=("title_date", "dob"))
-    return staff.withColumnRenamed("row_idx", "row_no")
-
-
-def read_rate_card(files: DataFrame, tab: str, settings: Settings) -> DataFrame:
-    """The rate card in the form of the ``rate_card`` table. A cell that does not parse becomes null."""
     headings = {name: heading.format(channel=settings.channel.lower()) for name, heading in RATE_HEADINGS.items()}
-    rates = schemas.columns_of_type(schemas.RATE_CARD, "decimal")
-    typed = {
-        **{name: parse_date(name) for name in schemas.columns_of_type(schemas.RATE_CARD, "date")},
-        **{name: F.col(name).try_cast(schemas.RATE_CARD[name]) for name in rates},
-        "contest": F.col("contest").try_cast("double").try_cast("int"),
+    delivery = read_sheet_table(files, settings.rates_tab, headings, root)
+    card = schemas.RATE_CARD
+    parsed = {
+        **{name: parse_iso_date(name) for name in schemas.columns_of_type(card, "date")},
+        **{name: parse_decimal(name, card[name]) for name in schemas.columns_of_type(card, "decimal")},
+        "contest": parse_whole("contest"),
     }
-    return read_sheet_table(files, tab, headings).withColumns(typed).withColumnRenamed("row_idx", "rate_row")
+    texts = delivery.rows.withColumns({"raw": F.struct(*parsed), **{name: strip_space(name) for name in parsed}})
+    typed = materialize(texts.withColumns(parsed))
+    unread = ", ".join(f"'{name}', if({name} IS NULL, raw.{name}, NULL)" for name in sorted(parsed))
+    judged = typed.withColumn("bad", F.map_filter(F.expr(f"map({unread})"), lambda _, text: strip_space(text) != ""))
+
+    cells = judged.select("book_id", "path", "row_idx", F.explode("bad").alias("field", "raw"))
+    write_findings(cells, f"{root}/quarantine", "rate cells to correct")
+    bad_fields = F.array_join(F.map_keys("bad"), ",").alias("bad_fields")
+    return delivery._replace(rows=judged.select(*delivery.rows.columns, bad_fields))
+
+
+def with_row_number(delivery: Delivery, name: str) -> DataFrame:
+    """The rows with a unique number that ascends by path and by place in the tab."""
+    files = running.with_position(running.slice_by_order(delivery.files.select("path"), ["path"]), name, ["path"])
+    numbered = split_join(delivery.rows, files.select("path", name), "path")
+    return numbered.withColumn(name, (F.col(name) - 1) * _ROWS_PER_FILE + F.col("row_idx"))
+
+
+def _positions(headings: Mapping[str, str]) -> Column:
+    """Where in the column ``header`` each heading first stands, from 0, or -1 if nowhere."""
+    return F.array(*((F.array_position("header", heading) - 1).cast("int") for heading in headings.values()))

@@ -1,4 +1,4 @@
-"""Cleaning the fetched sales books into a stored table."""
+"""Cleaning the fetched sales books into a stored table, filed by payment month."""
 
 from __future__ import annotations
 
@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 
 from coverledger import schemas
 from coverledger.config import Settings
+from coverledger.functions.dates import month_of
 from coverledger.plans.intake import cleaning, sheets
-from coverledger.sources.storage import spread, write_table
+from coverledger.sources.storage import spread, write_partitioned
 
 
-def load_sales(grid: DataFrame, root: str, settings: Settings, mode: str = "errorifexists") -> DataFrame:
+def load_sales(grid: DataFrame, root: str, settings: Settings) -> DataFrame:
     """Write the typed ``sales`` and the ``rejected_tabs`` under ``root``, and return the stored sales."""
-    tabs = sheets.checked_tabs(grid, root, mode=mode)
+    path = f"{root}/sales"
+    write_partitioned(sales_of_tabs(grid, sheets.checked_tabs(grid, root), settings), path, schemas.PAID_MONTH)
+    return grid.sparkSession.read.schema(schemas.ddl(schemas.STORED_SALES)).parquet(path)
+
+
+def sales_of_tabs(grid: DataFrame, tabs: DataFrame, settings: Settings) -> DataFrame:
+    """The typed sales of the described tabs, with the month that they are filed under."""
     cleaned = cleaning.clean_sales(spread(sheets.conform_sales(grid, tabs), *sheets.ROW), settings)
-    return write_table(cleaned.select(*schemas.CLEAN_SALES), f"{root}/sales", mode)
+    return cleaned.select(*schemas.CLEAN_SALES, month_of("paid_date").alias(schemas.PAID_MONTH))
 
 
 def count_sales(sales: DataFrame) -> DataFrame:

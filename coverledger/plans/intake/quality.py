@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings
-from coverledger.functions.columns import totals
+from coverledger.functions.columns import blank_to_null, totals
 from coverledger.functions.keys import seller_key, without_zeros
 from coverledger.functions.money import share
 from coverledger.operators.joins import split_join
 from coverledger.plans.commissions.attribution import SELLER, known_sellers
+from coverledger.plans.commissions.pricing import with_has_rate
 from coverledger.plans.intake.cleaning import clean_roster, clean_sales
 from coverledger.plans.intake.sheets import COPY, TAB, conform_sales, describe_tabs
 from coverledger.sources.storage import materialize
 
+# Blank rows and subtotals have none of these.
+_IS_SALE = "coalesce(seller_ref, product, contract_no) IS NOT NULL"
+# What tells sales apart where they have no contract number.
+_DESCRIPTION = ("paid_date", "product", "insured_name")
 
-def book_scorecard(grid: DataFrame, staff: DataFrame, settings: Settings) -> DataFrame:
+
+def book_scorecard(grid: DataFrame, staff: DataFrame, rates: DataFrame, settings: Settings) -> DataFrame:
     """Per book, the sales that can earn a commission and the reasons why the others cannot.
 
-    A row is a sale if it has a seller, product or contract number, which leaves out blank rows and
-    subtotals. ``usable_share`` counts the rows of rejected tabs as lost.
+    A sale without a date has no rate either. ``usable_share`` counts the rows of rejected tabs as lost.
     """
     tabs = materialize(describe_tabs(grid))
-    typed = conform_sales(grid, tabs).where("coalesce(seller_ref, product, contract_no) IS NOT NULL")
+    typed = conform_sales(grid, tabs).where(_IS_SALE)
     sales = clean_sales(typed, settings).withColumn(SELLER, without_zeros("seller_ref"))
     known = known_sellers(clean_roster(staff, settings)).withColumn("is_known", F.lit(True))
-    faults = split_join(sales, known, SELLER, "left").selectExpr(
+    faults = split_join(with_has_rate(sales, rates), known, SELLER, "left").selectExpr(
         "book_id",
         "1 AS sales",
         "int(paid_date IS NULL) AS without_date",
         "int(amount IS NULL) AS without_amount",
         "int(is_known IS NULL) AS without_seller",
-        "int(paid_date IS NOT NULL AND amount IS NOT NULL AND is_known IS NOT NULL) AS usable",
+        "int(NOT has_rate) AS without_rate",
+        "int(has_rate AND amount IS NOT NULL AND is_known IS NOT NULL) AS usable",
     )
     losses = tabs.selectExpr("book_id", "int(rejected) AS rejected_tabs", "if(rejected, data_rows, 0) AS rejected_rows")
     counts = faults.unionByName(losses, allowMissingColumns=True)
@@ -41,32 +47,43 @@ def book_scorecard(grid: DataFrame, staff: DataFrame, settings: Settings) -> Dat
 
 
 def corrected_sales(grid: DataFrame, settings: Settings) -> DataFrame:
-    """The contracts whose premium or seller differs between a tab's last two copies, or that were removed.
+    """What each seller had and has of the sales that changed between a tab's last two copies.
 
-    Contracts are compared by number after cleaning, so moving or retyping a row is no change; of
-    several sellers the first in code point order counts. Tabs with one copy, or with one of the two
-    rejected, are left out.
+    A ``sale`` is known by its cleaned contract number, or else by its payment date, product and insured, so
+    moving or retyping a row is no change. A further row under a known number changes that contract; a further
+    row without one is a new sale. ``change`` is ``seller`` where rows went from one seller to another,
+    ``removed`` where they just went, else ``amount``. Tabs with one copy, or one of the two rejected, are left out.
     """
     newest = materialize(describe_tabs(grid))
     previous = materialize(describe_tabs(split_join(grid, newest, COPY, "left_anti")))
     comparable = previous.join(newest.where("NOT rejected"), TAB, "left_semi")
     tabs = newest.withColumn("is_newest", F.lit(True)).unionByName(comparable.withColumn("is_newest", F.lit(False)))
-    sales = clean_sales(conform_sales(grid, tabs, keep=["is_newest"]), settings).where("contract_no <> ''")
-
-    def side(name: str, condition: str) -> list[Column]:
-        return [
-            F.expr(f"{value} FILTER (WHERE {condition}) AS {figure}_{name}")
-            for figure, value in (("rows", "count(*)"), ("amount", "sum(amount)"), ("seller", "min(seller)"))
-        ]
-
-    change = """CASE WHEN rows_before = 0 THEN NULL
-                     WHEN rows_after = 0 THEN 'removed'
-                     WHEN seller_before IS DISTINCT FROM seller_after THEN 'seller'
-                     WHEN amount_before IS DISTINCT FROM amount_after THEN 'amount' END"""
-    return (
-        sales.withColumn("seller", seller_key("seller_ref"))
-        .groupBy(*TAB, "contract_no")
-        .agg(*side("before", "NOT is_newest"), *side("after", "is_newest"))
-        .withColumn("change", F.expr(change))
-        .where("change IS NOT NULL")
+    typed = conform_sales(grid, tabs, keep=["is_newest"]).where(_IS_SALE)
+    described = F.array_join(F.array(*(F.col(name).cast("string") for name in _DESCRIPTION)), " | ", "")
+    number, sale = blank_to_null("contract_no"), [*TAB, "sale", "is_numbered"]
+    keys = {
+        "sale": F.coalesce(number, described),
+        "is_numbered": F.isnotnull(number),
+        "seller": seller_key("seller_ref"),
+    }
+    sellers = materialize(
+        clean_sales(typed, settings)
+        .withColumns(keys)
+        .groupBy(*sale, "seller", "amount")
+        .agg(F.expr("count_if(NOT is_newest) AS before"), F.expr("count_if(is_newest) AS after"))
+        .groupBy(*sale, "seller")
+        .agg(
+            F.expr("bool_or(after < before) AS lost_version"),
+            *(F.expr(f"sum({side}) AS rows_{side}") for side in ("before", "after")),
+            *(F.expr(f"sum(amount * nullif({side}, 0)) AS amount_{side}") for side in ("before", "after")),
+        )
+    )
+    corrected = sellers.groupBy(*sale).agg(
+        F.expr("bool_or(lost_version OR is_numbered AND rows_before > 0) AS is_correction"),
+        F.expr("bool_or(rows_after < rows_before) AND bool_or(rows_after > rows_before) AS changed_hands"),
     )
+    change = """CASE WHEN changed_hands AND rows_before <> rows_after THEN 'seller'
+                     WHEN rows_after < rows_before THEN 'removed' ELSE 'amount' END AS change"""
+    differing = sellers.where("rows_after <> rows_before OR amount_before IS DISTINCT FROM amount_after")
+    figures = ["rows_before", "amount_before", "rows_after", "amount_after"]
+    return split_join(differing, corrected.where("is_correction"), sale).selectExpr(*sale, "seller", *figures, change)

@@ -1,14 +1,20 @@
-"""Intake queries over a folder of tables. Those that write use a scratch folder unless given one."""
+"""Intake queries over a folder of tables. Those that write use a scratch folder unless given one.
+
+Those that read delivered workbooks take ``locations``: folders or files to use, best first, in place of the table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.config import DEFAULTS, Settings
 from coverledger.functions import money
 from coverledger.functions.text import normalize_contract, squeeze
-from coverledger.plans.intake import cleaning, deliveries, fetches, loading, quality, sheets, staging
+from coverledger.plans.intake import cleaning, deliveries, fetches, lists, loading, quality, sheets, staging
+from coverledger.schemas import PAID_MONTH
 from coverledger.sources import workbooks
 from coverledger.sources.layouts import SALES_LAYOUTS
 from coverledger.sources.storage import materialize, output_folder, write_findings, write_table
@@ -75,7 +81,7 @@ def clean_sales(
     root = output_folder(spark, output_dir)
     sales = loading.load_sales(Tables(spark, data_dir).sheet_rows, root, settings)
     write_table(loading.count_sales(sales), f"{root}/sales_counts")
-    return sales
+    return sales.drop(PAID_MONTH)
 
 
 def clean_roster(
@@ -100,14 +106,14 @@ def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_sales(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the contracts that were removed, or got another premium or seller, since the previous fetch."""
+    """List the sales that were removed, or got another premium or seller, since the previous fetch."""
     return quality.corrected_sales(Tables(spark, data_dir).sheet_rows, settings)
 
 
 def book_scorecard(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per sales book what share of its sales can earn a commission, and what the rest lack."""
     tables = Tables(spark, data_dir)
-    return quality.book_scorecard(tables.sheet_rows, tables.staff, settings)
+    return quality.book_scorecard(tables.sheet_rows, tables.staff, tables.rates, settings)
 
 
 def read_workbooks(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -122,17 +128,51 @@ def read_workbooks(spark: SparkSession, data_dir: str, *, folder: str | None = N
     return workbooks.grid_cells(workbooks.read_grids(files, deliveries.SALES_TABS))
 
 
-def first_available_source(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def first_available_source(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, locations: Sequence[str] = ()
+) -> DataFrame:
     """Pick each book's first working file, and report the books that have none."""
-    return deliveries.choose_files(Tables(spark, data_dir).workbook_files, output_folder(spark, output_dir))
+    files = workbooks.delivered_files(spark, data_dir, "workbook_files", locations)
+    return deliveries.choose_files(files, output_folder(spark, output_dir)).drop("first_priority")
 
 
 def load_workbook_sales(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    locations: Sequence[str] = (),
 ) -> DataFrame:
     """Clean each book's best working xlsx file into the sales table, replacing the book's earlier rows."""
-    files = Tables(spark, data_dir).workbook_files
-    return deliveries.load_workbook_sales(files, output_folder(spark, output_dir), settings)
+    files = workbooks.delivered_files(spark, data_dir, "workbook_files", locations)
+    return deliveries.load_workbook_sales(files, output_folder(spark, output_dir), settings).rows.drop(PAID_MONTH)
+
+
+def read_staff_workbook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    locations: Sequence[str] = (),
+) -> DataFrame:
+    """Read each branch's staff list as text from its newest complete delivery, and report the files that fail."""
+    files = workbooks.delivered_files(spark, data_dir, "staff_workbooks", locations)
+    return lists.read_staff_lists(files, output_folder(spark, output_dir), settings).rows
+
+
+def read_rate_card(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    locations: Sequence[str] = (),
+) -> DataFrame:
+    """Read each insurer's commission rates from its delivered workbooks, and quarantine the cells that do not parse."""
+    files = workbooks.delivered_files(spark, data_dir, "rate_workbooks", locations)
+    return lists.read_rate_cards(files, output_folder(spark, output_dir), settings).rows
 
 
 def _raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:

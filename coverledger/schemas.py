@@ -39,6 +39,10 @@ CLEAN_SALES: Schema = {
     "reassigned": "boolean",
 }
 
+# Cleaned sales are filed under the first day of the month in which they were paid.
+PAID_MONTH = "paid_month"
+STORED_SALES: Schema = {**CLEAN_SALES, PAID_MONTH: "date"}
+
 CLEAN_ROSTER: Schema = {
     "row_no": "bigint",
     "agent_code": "string",

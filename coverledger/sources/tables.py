@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "sheet_rows": schemas.SHEET_ROWS,
     "staff_sheet": schemas.STAFF_SHEET,
     "workbook_files": schemas.WORKBOOK_FILES,
+    "staff_workbooks": schemas.WORKBOOK_FILES,
+    "rate_workbooks": schemas.WORKBOOK_FILES,
 }
 
 
@@ -27,7 +29,7 @@ class MissingInputError(FileNotFoundError):
 
 
 class Inputs(NamedTuple):
-    """The three typed tables that the reports are computed from."""
+    """The three inputs that the reports are computed from."""
 
     sales: DataFrame
     roster: DataFrame

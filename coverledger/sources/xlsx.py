@@ -10,7 +10,10 @@ import re
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import groupby
+from operator import itemgetter
 from xml.etree import ElementTree
 
 # What a cut-off, corrupt or foreign file raises on its way through the zip and XML readers.
@@ -48,9 +51,13 @@ class Workbook:
         self._strings: list[str] | None = None
         self._date_styles: set[int] | None = None
 
-    def rows(self, tab: str) -> list[tuple[int, list[str | None]]]:
-        """The tab's rows that hold anything, as row index and cells; empty cells are None."""
-        grid: dict[int, dict[int, str]] = {}
+    def rows(self, tab: str) -> Iterator[tuple[int, list[str | None]]]:
+        """The tab's rows that hold anything, one at a time, as row index and cells; empty cells are None."""
+        for row_idx, filled in groupby(self._cells(tab), itemgetter(0)):
+            cells = {col_idx: value for _, col_idx, value in filled}
+            yield row_idx, [cells.get(col_idx) for col_idx in range(max(cells) + 1)]
+
+    def _cells(self, tab: str) -> Iterator[tuple[int, int, str]]:
         row_idx = -1
         with self._archive.open(self.tabs[tab]) as stream:
             for _, element in ElementTree.iterparse(stream):
@@ -61,9 +68,8 @@ class Workbook:
                 for cell in element.findall(f"{namespace}c"):
                     row_idx, col_idx = _place(cell.get("r")) if cell.get("r") else (row_idx, col_idx + 1)
                     if value := self._value(cell, namespace):
-                        grid.setdefault(row_idx, {})[col_idx] = value
+                        yield row_idx, col_idx, value
                 element.clear()
-        return [(index, [cells.get(col) for col in range(max(cells) + 1)]) for index, cells in grid.items()]
 
     def _value(self, cell: ElementTree.Element, namespace: str) -> str | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")

@@ -70,6 +70,18 @@ def tab_grid(layout: Layout, sales: Iterable[Mapping]) -> list[list]:
     return [header] + [[sale.get(by_position.get(at)) for at in range(max(by_position) + 1)] for sale in sales]
 
 
+def headed_grid(headings: Mapping[str, str], rows: Iterable[Mapping]) -> list[list]:
+    """A staff list or a rate card of the default channel: a row of headings, and the rows under them."""
+    names = [heading.format(channel="direct") for heading in headings.values()]
+    return [names, *([row.get(name) for name in headings] for row in rows)]
+
+
+def write_files(folder: Path, contents: Mapping[str, bytes]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def sheet_rows(book_id: int, sheet: str, fetched_at: datetime, grid: Sequence[list | None]) -> list[dict]:
     """One copy of a tab. ``None`` in place of a row leaves a gap."""
     copy = {"book_id": book_id, "sheet": sheet, "fetched_at": fetched_at}

@@ -10,11 +10,11 @@ import pytest
 from coverledger import schemas
 from coverledger.config import DEFAULTS
 from coverledger.expected_sql import expected_sql
-from coverledger.plans.intake import deliveries, lists, queries
+from coverledger.plans.intake import deliveries, queries
 from coverledger.sources import workbooks, xlsx
 from coverledger.sources.layouts import SALES_LAYOUTS
 from coverledger.sources.tables import MissingInputError
-from tests.builders import frame, sheet_rows, tab_grid, workbook, write_tables
+from tests.builders import frame, sheet_rows, tab_grid, workbook, write_files, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.rough_tables import typed_sale
 
@@ -36,7 +36,7 @@ def test_every_kind_of_cell():
         <row><c><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v>x</v></c><c s="1"><v>1e99</v></c></row>
         <row r="9"><c r="AB9" t="inlineStr"><is><r><t>in</t></r><r><t>line</t></r></is></c></row>
     """
-    assert xlsx.Workbook(workbook({"other": [["no"]], "tab": rows}, strings)).rows("tab") == [
+    assert list(xlsx.Workbook(workbook({"other": [["no"]], "tab": rows}, strings)).rows("tab")) == [
         (1, [" a ", None, "rich"]),
         (4, ["2025-03-05", "1899-12-31", "1.50"]),
         (5, ["2", "x", "1e99"]),
@@ -46,7 +46,7 @@ def test_every_kind_of_cell():
 
 def test_dates_counted_from_1904():
     content = workbook({"tab": '<row><c s="1"><v>1</v></c></row>'}, properties='<workbookPr date1904="1"/>')
-    assert xlsx.Workbook(content).rows("tab") == [(0, ["1904-01-02"])]
+    assert list(xlsx.Workbook(content).rows("tab")) == [(0, ["1904-01-02"])]
 
 
 def test_any_corruption_counts_as_damage():
@@ -57,7 +57,7 @@ def test_any_corruption_counts_as_damage():
         for _ in range(chance.randint(1, 3)):
             content[chance.randrange(len(content))] = chance.randrange(256)
         try:
-            xlsx.Workbook(bytes(content)).rows(TRAVEL.sheet)
+            list(xlsx.Workbook(bytes(content)).rows(TRAVEL.sheet))
         except xlsx.DAMAGE:
             damaged += 1
     assert damaged > 1000
@@ -65,12 +65,13 @@ def test_any_corruption_counts_as_damage():
 
 def test_a_folder_with_broken_files_and_tabs(spark, tmp_path):
     good = workbook({"one": [[None, "x"], [], [7, date(2026, 3, 1)]], "two": BROKEN_TAB, "notes": [["skipped"]]})
-    for name, content in {"good": good, "cut": good[:-40], "page": SIGN_IN_PAGE}.items():
+    for name, content in {"good": good, "cut": good[:-40], "page": SIGN_IN_PAGE, "a 1%+": b""}.items():
         (tmp_path / f"{name}.xlsx").write_bytes(content)
     (tmp_path / "readme.txt").write_text("not a workbook")
     files = workbooks.read_workbook_folder(spark, str(tmp_path))
     cells = workbooks.grid_cells(workbooks.read_grids(files, ["one", "two", "absent"])).collect()
     assert sorted((row.path.rpartition("/")[2], *row[1:]) for row in cells) == [
+        ("a 1%+.xlsx", "", -1, -1, None, "bad_file"),
         ("cut.xlsx", "", -1, -1, None, "bad_file"),
         ("good.xlsx", "one", 0, 1, "x", "ok"),
         ("good.xlsx", "one", 2, 0, "7", "ok"),
@@ -87,8 +88,35 @@ def test_the_first_working_file_is_chosen(spark, tmp_path):
         *(("1e", 1, 4, None), ("2a", 2, 1, SIGN_IN_PAGE), ("2b", 2, 2, two_tabs[:200]), ("3a", 3, 5, travel_book())),
     ]
     choices = deliveries.choose_files(frame(spark, schemas.WORKBOOK_FILES, files), str(tmp_path))
-    assert sorted(choices.collect()) == [(1, "1c", 3, 2, 2), (2, None, None, None, 2), (3, "3a", 5, 1, 0)]
+    assert sorted(choices.collect()) == [(1, "1c", 3, 2, 2, 1), (2, None, None, None, 2, 1), (3, "3a", 5, 1, 0, 5)]
     assert spark.read.parquet(f"{tmp_path}/missing_inputs").collect() == [(2, 2)]
+    failed = dict(spark.read.parquet(f"{tmp_path}/failed_files").select("path", "problem").collect())
+    assert failed == {"1a": "not_found", "1b": "empty_file", "2a": "bad_file", "2b": "bad_file"}
+
+
+def test_folders_lose_no_empty_or_same_named_file(spark, tmp_path):
+    online = {"north/sales": travel_book("n1", "n2"), "south/sales": travel_book("s1"), "west": b"", "a+b 1%": b""}
+    mirror = {"north/sales": travel_book("older"), "east": travel_book("e1"), "a+b 1%": travel_book("a1")}
+    for place, books in (("on line", online), ("mirror", mirror)):
+        write_files(tmp_path / place, {f"{name}.xlsx": content for name, content in books.items()})
+    locations = [f"{tmp_path}/on line/", f"{tmp_path}/gone", f"file:{tmp_path}/mirror"]
+    sales = queries.load_workbook_sales(spark, "", output_dir=f"{tmp_path}/out", locations=locations)
+    assert sorted(row.contract_no for row in sales.collect()) == ["a1", "e1", "n1", "n2", "s1"]
+
+    missing = spark.read.parquet(f"{tmp_path}/out/findings/*/missing_inputs")
+    tried = spark.read.parquet(f"{tmp_path}/out/findings/*/failed_files").join(missing, "book_id").sort("priority")
+    assert [(row.path.split("/")[-2:], row.problem) for row in tried.collect()] == [
+        (["on line", "west.xlsx"], "empty_file"),
+        (["gone", "west.xlsx"], "not_found"),
+        (["mirror", "west.xlsx"], "not_found"),
+    ]
+
+
+def test_a_long_tab_counts_only_if_it_can_be_read_to_its_end(spark):
+    rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(12_000))
+    files = frame(spark, schemas.WORKBOOK_FILES, [("book", 1, 1, workbook({"whole": rows, "cut": rows + BROKEN_TAB}))])
+    counts = workbooks.read_grids(files, ["whole", "cut"]).groupBy("sheet", "status").count()
+    assert sorted(counts.collect()) == [("cut", "bad_tab", 1), ("whole", "ok", 12_000)]
 
 
 def test_workbooks_give_the_same_sales_as_fetched_sheets(spark, tmp_path):
@@ -115,7 +143,7 @@ def test_loading_a_book_again_replaces_its_rows(spark, tmp_path):
     def load(contents: dict) -> list:
         files = [(f"book{book_id}", book_id, 1, content) for book_id, content in contents.items()]
         sales = deliveries.load_workbook_sales(frame(spark, schemas.WORKBOOK_FILES, files), str(tmp_path), DEFAULTS)
-        return sorted(sales.select("book_id", "contract_no").collect())
+        return sorted(sales.rows.select("book_id", "contract_no").collect())
 
     load({1: travel_book("a", "b"), 2: travel_book("c"), 3: travel_book("d"), 4: travel_book("e")})
     again = {1: travel_book("f"), 2: workbook({TRAVEL.sheet: BROKEN_TAB}), 3: None}
@@ -129,16 +157,3 @@ def test_the_sample_deliveries_are_all_accounted_for(spark, sample_dir):
     chosen = {row.path for row in queries.first_available_source(spark, sample_dir).collect()} - {None}
     assert chosen and not chosen & unreadable
     assert chosen <= {row.path for row in cells if row.status == "ok"}
-
-
-def test_a_list_needs_its_tab_and_headings(spark):
-    def read(content: bytes, **options):
-        files = frame(spark, schemas.WORKBOOK_FILES, [("page", 1, 1, SIGN_IN_PAGE), ("list", 1, 2, content)])
-        return lists.read_sheet_table(files, "people", {"code": "Code", "phone": "Phone"}, **options).collect()
-
-    without_phones = workbook({"people": [["x", "Code", "Code"], ["-", "007", "8"]]})
-    assert read(without_phones, optional=["phone"]) == [(1, "007", None)]
-    with pytest.raises(schemas.SchemaError, match="no column headed Phone"):
-        read(workbook({"people": [["Code"]]}))
-    with pytest.raises(MissingInputError, match="people"):
-        read(travel_book())

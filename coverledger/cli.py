@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverledger import catalog, schemas
 from coverledger.config import DEFAULTS, Settings
 from coverledger.operators.summaries import as_doubles
-from coverledger.plans.intake import lists
-from coverledger.plans.publishing import daily_run, views
+from coverledger.plans.publishing import daily_run, editions, views
 from coverledger.plans.publishing.bundle import WRITERS
 from coverledger.session import build_session
 from coverledger.sources.tables import Inputs, MissingInputError, Tables
@@ -52,10 +51,13 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
 
 
 def _run_workbooks(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    books = read_deliveries(spark, args.books)
-    staff = lists.read_staff_list(read_deliveries(spark, args.staff), args.staff_tab)
-    rates = lists.read_rate_card(read_deliveries(spark, args.rates), args.rates_tab, settings)
-    return daily_run.run_reports_from_workbooks(books, staff, rates, args.out, settings, args.format)
+    files = Inputs(*(read_deliveries(spark, locations) for locations in (args.books, args.staff, args.rates)))
+    return daily_run.run_reports_from_workbooks(files, args.out, settings, args.format)
+
+
+def _published(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    rows = editions.read_published(spark, args.out, args.dataset)
+    return rows.where(rows.run_date == args.run_date) if args.run_date else rows
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -89,7 +91,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         settings = settings.with_file(args.settings)
     if args.run_date:
         settings = settings.on_day(args.run_date)
-    given = {name: getattr(args, name) for name in ("year", "month", "channel")}
+    given = {name: getattr(args, name, None) for name in ("year", "month", "channel", "staff_tab", "rates_tab")}
     return replace(settings, **{name: value for name, value in given.items() if value is not None})
 
 
@@ -117,11 +119,16 @@ def _parser() -> argparse.ArgumentParser:
     books = commands.add_parser("run-workbooks", parents=[common], help="publish them from xlsx files")
     for name, content in (("books", "sales books"), ("staff", "staff list"), ("rates", "rate card")):
         books.add_argument(f"--{name}", action="append", required=True, help=f"{content}; repeat for fallbacks")
-    books.add_argument("--staff-tab", required=True, help="name of the tab with the staff list")
-    books.add_argument("--rates-tab", required=True, help="name of the tab with the rates")
+    books.add_argument("--staff-tab", help="name of the tab with the staff list")
+    books.add_argument("--rates-tab", help="name of the tab with the rates")
     books.add_argument("--out", required=True, help="root of the published reports")
     books.set_defaults(job=_run_workbooks)
 
+    published = commands.add_parser("published", parents=[common], help="read a published dataset, of one or all days")
+    published.add_argument("dataset", help="a report's name, totals or run_counts")
+    published.add_argument("--out", required=True, help="root of the published reports")
+    published.set_defaults(job=_published)
+
     stream = commands.add_parser("stream", parents=[common], help="work off newly arrived files, then stop")
     stream.add_argument("name", choices=["reports", *LEDGER_STREAMS, *PRICED_STREAMS])
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")

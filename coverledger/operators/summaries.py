@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.functions.columns import ColumnOrName, or_zero, totals
+from coverledger.labels import TOTAL_LABEL
 from coverledger.schemas import columns_of_type
 
-# The label of a total row, "grand total".
-TOTAL_LABEL = "TỔNG CỘNG"
-
 # A column is as wide as its heading or its first values need, plus padding, within fixed bounds.
 WIDTH_SAMPLE, WIDTH_PADDING, NARROWEST, WIDEST = 50, 4, 12, 40
 
@@ -28,12 +26,14 @@ def as_doubles(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.expr(f"double(`{name}`)") for name in exact})
 
 
-def with_grand_total(report: DataFrame, measures: Sequence[str], label_column: str) -> DataFrame:
+def with_grand_total(
+    report: DataFrame, measures: Sequence[str], label_column: str, label: str = TOTAL_LABEL
+) -> DataFrame:
     """Add ``is_total`` and, unless the report is empty, one labelled row with the sums of ``measures``."""
     total_row = (
         report.agg(F.expr("count(*) > 0 AS is_total"), *totals(*measures))
         .where("is_total")
-        .withColumn(label_column, F.lit(TOTAL_LABEL))
+        .withColumn(label_column, F.lit(label))
     )
     return report.withColumn("is_total", F.lit(False)).unionByName(total_row, allowMissingColumns=True)
 

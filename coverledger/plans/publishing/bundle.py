@@ -5,28 +5,23 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverledger.config import Settings
-from coverledger.plans.publishing.presentation import for_readers, measures_of, present
+from coverledger.functions.columns import or_blank
+from coverledger.plans.publishing.presentation import for_readers, headings_of, measures_of, present
 from coverledger.plans.publishing.reports import Reports
 from coverledger.session import side_by_side
 from coverledger.sources.csv_files import write_csv
 from coverledger.sources.storage import materialize, write_table
 from coverledger.sources.tables import Inputs
 
-# "display" is CSV for people: formatted numbers, and a total row at the end of each report.
+# "display" is CSV for people: their own headings, formatted numbers, and a total row at the end of each report.
 WRITERS = {"parquet": write_table, "csv": write_csv, "display": write_csv}
 
 
-def write_bundle(
-    inputs: Inputs,
-    root: str,
-    settings: Settings,
-    file_format: str = "parquet",
-    partition: str = "",
-    mode: str = "errorifexists",
-) -> DataFrame:
-    """Write each report in its order to ``root/<report>/<partition>``, and return the stored totals.
+def write_bundle(inputs: Inputs, root: str, settings: Settings, file_format: str = "parquet") -> DataFrame:
+    """Write each report in its order to ``root/<report>``, and return the stored totals.
 
     The totals have one row per ``report`` and ``measure`` with ``row_count`` and ``total``. They are taken
     from the stored figures, so they vouch for what readers get. The reports are written side by side.
@@ -37,15 +32,42 @@ def write_bundle(
     reports = Reports(inputs, settings, share_work=True)
 
     def publish(name: str) -> DataFrame:
-        path = f"{root}/{name}/{partition}"
+        path = f"{root}/{name}"
         if file_format != "display":
-            return report_totals(name, write(present(name, reports[name]), path, mode))
+            return report_totals(name, write(present(name, reports[name]), path))
         figures = materialize(reports[name])
-        write(for_readers(name, figures), path, mode)
+        write(for_readers(name, figures, settings.labels), path)
         return report_totals(name, figures)
 
     totals = side_by_side(inputs.sales.sparkSession, *(partial(publish, name) for name in reports))
-    return write(reduce(DataFrame.union, totals).coalesce(1), f"{root}/totals/{partition}", mode)
+    return write(reduce(DataFrame.union, totals).coalesce(1), f"{root}/totals")
+
+
+def write_labelled(inputs: Inputs, root: str, settings: Settings) -> DataFrame:
+    """Write each report for its readers to ``root/<report>``, and count the distinct cells of the files as read back.
+
+    There is one row per ``report``, ``column_name``, ``is_total`` and ``value``, with the ``heading`` and the number
+    of ``cells``. The total row is known by being the last, since a typed name may equal its label.
+    """
+    reports = Reports(inputs, settings, share_work=True)
+
+    def publish(name: str) -> DataFrame:
+        figures = materialize(reports[name])
+        written = write_csv(for_readers(name, figures, settings.labels), f"{root}/{name}")
+        place = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line"))
+        rows = materialize(written.select(F.array("*").alias("cells"), place.alias("place")))
+        is_total = F.col("place") == rows.agg(F.max("place")).scalar()
+        return rows.select(is_total.alias("is_total"), F.posexplode("cells").alias("at", "value")).select(
+            F.lit(name).alias("report"),
+            F.lit(list(headings_of(name, figures, settings.labels)))[F.col("at")].alias("column_name"),
+            F.lit(written.columns)[F.col("at")].alias("heading"),
+            "is_total",
+            or_blank("value").alias("value"),
+        )
+
+    published = side_by_side(inputs.sales.sparkSession, *(partial(publish, name) for name in reports))
+    cells = reduce(DataFrame.union, published)
+    return cells.groupBy(cells.columns).agg(F.count("*").alias("cells"))
 
 
 def report_totals(name: str, report: DataFrame) -> DataFrame:

@@ -1,71 +1,97 @@
 """The scheduled run: from raw sales books, staff list and rate card to the day's published reports.
 
-Every dataset under the output root is filed by report year, month and run date, and a rerun replaces
-only that day. The eight reports, ``totals`` and ``run_counts`` are for readers; ``intake`` keeps what the
-day's figures came from, and the tabs that had to be left out.
+Each run publishes one edition (see :mod:`coverledger.plans.publishing.editions`). In it, the eight reports, ``totals``
+and ``run_counts`` are for readers; ``intake`` keeps what the figures came from, and what had to be left out.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverledger import schemas
 from coverledger.config import Settings
+from coverledger.plans.intake import deliveries, lists
 from coverledger.plans.intake.cleaning import clean_roster
-from coverledger.plans.intake.deliveries import load_workbook_sales
 from coverledger.plans.intake.loading import count_sales, load_sales
 from coverledger.plans.intake.sheets import ROW
 from coverledger.plans.intake.staging import stage_tabs
 from coverledger.plans.publishing.bundle import write_bundle
-from coverledger.plans.publishing.snapshots import day_folder
+from coverledger.plans.publishing.editions import new_edition
 from coverledger.session import side_by_side
 from coverledger.sources.storage import write_table
-from coverledger.sources.tables import Inputs
+from coverledger.sources.tables import Inputs, MissingInputError
 
 
 def run_reports(
     grid: DataFrame, staff: DataFrame, rates: DataFrame, root: str, settings: Settings, file_format: str = "parquet"
 ) -> DataFrame:
     """Stage and clean fetched sheet rows, publish the reports, and return their totals and the input counts."""
-    intake = f"{root}/intake/{day_folder(settings)}"
-    sales, roster = side_by_side(
-        grid.sparkSession,
-        lambda: load_sales(stage_tabs(grid, intake).select(*schemas.SHEET_ROWS), intake, settings, "overwrite"),
-        lambda: write_table(clean_roster(staff, settings), f"{intake}/roster", "overwrite"),
-    )
-    return _publish(sales, roster, rates, root, settings, file_format)
+    with new_edition(grid.sparkSession, root, settings) as edition:
+        intake = f"{edition}/intake"
+        sales, roster = side_by_side(
+            grid.sparkSession,
+            lambda: load_sales(stage_tabs(grid, intake).select(*grid.columns), intake, settings),
+            lambda: store_roster(staff, edition, settings),
+        )
+        return publish_cleaned(Inputs(sales, roster, rates), edition, settings, file_format)
 
 
-def run_reports_from_workbooks(
-    files: DataFrame, staff: DataFrame, rates: DataFrame, root: str, settings: Settings, file_format: str = "parquet"
-) -> DataFrame:
-    """The same as :func:`run_reports`, for sales books that are delivered as xlsx files."""
-    intake = f"{root}/intake/{day_folder(settings)}"
-    sales, roster = side_by_side(
-        files.sparkSession,
-        lambda: load_workbook_sales(files, intake, settings),
-        lambda: write_table(clean_roster(staff, settings), f"{intake}/roster", "overwrite"),
-    )
-    return _publish(sales, roster, rates, root, settings, file_format)
+def run_reports_from_workbooks(files: Inputs, root: str, settings: Settings, file_format: str = "parquet") -> DataFrame:
+    """The same as :func:`run_reports`, where all three inputs are tables of delivered xlsx files.
+
+    The counts tell per input its ``rows``, its ``missing_books`` and the ``fallback_books`` that came from an older
+    copy, and the rate card's ``bad_cells``. Only an input without any working book stops the run.
+    """
+    spark = files.sales.sparkSession
+    with new_edition(spark, root, settings) as edition:
+        books, staff, card = side_by_side(
+            spark,
+            lambda: deliveries.load_workbook_sales(files.sales, f"{edition}/intake/sales_books", settings),
+            lambda: lists.read_staff_lists(files.roster, f"{edition}/intake/staff_lists", settings),
+            lambda: lists.read_rate_cards(files.rates, f"{edition}/intake/rate_cards", settings),
+        )
+        bad_cells = "coalesce(sum(size(array_remove(split(bad_fields, ','), ''))), 0)"
+        counts = [
+            *(_delivery_counts(*named, edition) for named in zip(Inputs._fields, (books, staff, card))),
+            card.rows.selectExpr("'rates'", "'bad_cells'", bad_cells),
+        ]
+        roster = store_roster(lists.with_row_number(staff, "row_no"), edition, settings)
+        cleaned = Inputs(books.rows, roster, card.rows.withColumn("rate_row", F.struct("path", "row_idx")))
+        return publish_cleaned(cleaned, edition, settings, file_format, reduce(DataFrame.union, counts))
 
 
-def _publish(
-    sales: DataFrame, roster: DataFrame, rates: DataFrame, root: str, settings: Settings, file_format: str
+def store_roster(staff: DataFrame, edition: str, settings: Settings) -> DataFrame:
+    """Clean the staff list into the edition's ``intake``."""
+    return write_table(clean_roster(staff, settings), f"{edition}/intake/roster")
+
+
+def publish_cleaned(
+    cleaned: Inputs, edition: str, settings: Settings, file_format: str, counts: DataFrame | None = None
 ) -> DataFrame:
+    """Write the reports and the ``counts``, by default those of the inputs' rows, and return totals and counts."""
+    sales, roster, rates = cleaned
+    if counts is None:
+        sizes = [count_sales(sales), roster.selectExpr("'roster'", "count(*)"), rates.selectExpr("'rates'", "count(*)")]
+        counts = reduce(DataFrame.union, sizes).selectExpr("'inputs' AS report", "measure", "row_count")
     # A sale's place in its book identifies it and breaks ties, as the entry number does in the ledger.
-    ledger = sales.select(F.struct(*ROW).alias("entry_id"), *schemas.SALE)
+    ledger = sales.withColumn("entry_id", F.struct(*ROW))
     inputs = Inputs(ledger, roster.withColumnRenamed("row_no", "staff_row"), rates)
-    counts = (
-        count_sales(sales)
-        .union(roster.selectExpr("'roster'", "count(*)"))
-        .union(rates.selectExpr("'rates'", "count(*)"))
-        .selectExpr("'inputs' AS report", "measure", "row_count")
-    )
-    day = day_folder(settings)
     totals, stored_counts = side_by_side(
         sales.sparkSession,
-        lambda: write_bundle(inputs, root, settings, file_format, day, "overwrite"),
-        lambda: write_table(counts.coalesce(1), f"{root}/run_counts/{day}", "overwrite"),
+        lambda: write_bundle(inputs, edition, settings, file_format),
+        lambda: write_table(counts.coalesce(1), f"{edition}/run_counts"),
     )
     return totals.unionByName(stored_counts, allowMissingColumns=True)
+
+
+def _delivery_counts(name: str, delivery: deliveries.Delivery, edition: str) -> DataFrame:
+    """The input's numbers of rows and of missing and older books. Raises if none of its books works."""
+    figures = ("count(priority)", "count_if(priority IS NULL)", "count_if(priority > first_priority)")
+    working, missing, older = delivery.books.selectExpr(*figures).first()
+    if not working:
+        raise MissingInputError(f"input {name} has no working book; the files tried are listed in {edition}/intake")
+    measures = f"stack(3, 'rows', size, 'missing_books', {missing}L, 'fallback_books', {older}L)"
+    sized = delivery.rows.selectExpr("count(*) AS size")
+    return sized.selectExpr(f"'{name}' AS report", f"{measures} AS (measure, row_count)")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.columns import ColumnOrName, or_zero
 from coverledger.functions.display import grouped_digits, percent_text, plain_text
 from coverledger.functions.money import four_place_ratio, share
+from coverledger.labels import Labels
 from coverledger.operators.summaries import as_doubles, with_grand_total, zero_fill
 from coverledger.plans.commissions.pricing import COMMISSIONS
 from coverledger.plans.renewals.follow_up import calling_order
@@ -32,6 +33,8 @@ MEASURES = (
     "premium_renewed",
 )
 RATIO = "renewal_ratio"
+# These identify rows for programs, and mean nothing to readers.
+ROW_IDS = ("entry_id", "staff_row")
 
 
 class Style(NamedTuple):
@@ -103,13 +106,25 @@ def with_total_ratio(name: str, summary: DataFrame, where: Column | str | None =
     )
 
 
-def for_readers(name: str, report: DataFrame) -> DataFrame:
-    """The :func:`display_view` of the report, closed by its total row."""
-    rows = with_total(name, report)
+def for_readers(name: str, report: DataFrame, labels: Labels) -> DataFrame:
+    """The :func:`display_view` of the report in the readers' words, closed by its total row."""
+    rows = with_grand_total(report, measures_of(report), STYLES[name].label_column, labels.total)
     if RATIO in report.columns:
         of_sums = four_place_ratio("premium_renewed", "premium_due")
         rows = rows.withColumn(RATIO, F.when(F.col("is_total"), of_sums).otherwise(F.col(RATIO)))
-    return display_view(name, rows).drop("is_total")
+    headings = headings_of(name, report, labels)
+    text = display_view(name, rows).select(*headings)
+    if "renewal_status" in headings:
+        text = text.replace(labels.status_words(), subset=["renewal_status"])
+    return text.toDF(*headings.values())
+
+
+def headings_of(name: str, report: DataFrame, labels: Labels) -> dict[str, str]:
+    """The columns that readers get, each with its heading."""
+    headings = {column: labels.heading(name, column) for column in report.columns if column not in ROW_IDS}
+    if len({heading.lower() for heading in headings.values()}) < len(headings):
+        raise ValueError(f"two columns of {name} have the same heading: {', '.join(headings.values())}")
+    return headings
 
 
 def display_view(name: str, report: DataFrame) -> DataFrame:

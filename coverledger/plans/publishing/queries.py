@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,8 @@ from coverledger.plans.publishing import bundle, daily_run, presentation, snapsh
 from coverledger.plans.renewals import follow_up
 from coverledger.sources.csv_files import write_csv
 from coverledger.sources.storage import materialize, output_folder
-from coverledger.sources.tables import Tables
+from coverledger.sources.tables import Inputs, Tables
+from coverledger.sources.workbooks import delivered_files
 
 # The local times of the three daily runs.
 MORNING, AFTERNOON, CLOSING = time(7, 22), time(16, 11), time(17, 28)
@@ -36,6 +38,34 @@ def full_report_run(
     return daily_run.run_reports(*raw, output_folder(spark, output_dir), settings, file_format)
 
 
+def workbook_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    books: Sequence[str] = (),
+    staff: Sequence[str] = (),
+    rates: Sequence[str] = (),
+) -> DataFrame:
+    """Go from delivered xlsx files alone to the day's published reports, and tell which books were old or missing.
+
+    ``books``, ``staff`` and ``rates`` list folders or files to use, best first, in place of the tables of deliveries.
+    """
+    names = ("workbook_files", "staff_workbooks", "rate_workbooks")
+    files = Inputs(*map(partial(delivered_files, spark, data_dir), names, (books, staff, rates)))
+    return daily_run.run_reports_from_workbooks(files, output_folder(spark, output_dir), settings, file_format)
+
+
+def labelled_reports(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the eight reports under the headings and in the words of their readers, and count the written cells."""
+    inputs = Tables(spark, data_dir, check=True).inputs
+    return bundle.write_labelled(inputs, output_folder(spark, output_dir), settings)
+
+
 def report_bundle(
     spark: SparkSession,
     data_dir: str,

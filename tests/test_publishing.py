@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 import csv
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from coverledger import schemas
 from coverledger.cli import main
 from coverledger.expected_sql import expected_sql
-from coverledger.plans.intake import fetches, lists, sheets, staging
-from coverledger.plans.publishing import bundle, snapshots
+from coverledger.plans.commissions.pricing import paid_in_month
+from coverledger.plans.intake import fetches, lists, loading, sheets, staging
+from coverledger.plans.intake.queries import clean_sales
+from coverledger.plans.publishing import bundle, queries, snapshots
+from coverledger.plans.publishing.editions import current_edition, read_published
 from coverledger.plans.publishing.presentation import STYLES
 from coverledger.sources.tables import Tables
 from tests import scenario
-from tests.builders import frame, numbered, sheet_rows, tab_grid, workbook, write_rows, write_tables
+from tests.builders import (
+    frame,
+    headed_grid,
+    numbered,
+    sheet_rows,
+    tab_grid,
+    workbook,
+    write_files,
+    write_rows,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
 from tests.rough_tables import FETCHES
 from tests.scenario import CAR, RATE, SALES, SETTINGS, inputs
@@ -24,8 +40,18 @@ DAY = "report_year=2026/report_month=3/run_date=2026-03-15"
 NOON = datetime(2026, 3, 15, 12)
 
 
-def stored_totals(spark, path: str) -> dict:
-    return {(row.report, row.measure): (row.row_count, row.total) for row in spark.read.parquet(path).collect()}
+def stored_totals(spark, root: Path) -> dict:
+    rows = read_published(spark, str(root), "totals").collect()
+    return {(row.report, row.measure): (row.row_count, row.total) for row in rows}
+
+
+def published_folder(spark, root: Path) -> Path:
+    return Path(current_edition(spark, str(root), SETTINGS).removeprefix("file:"))
+
+
+def raw_tables(folder: Path, sales: list = SALES) -> str:
+    tables = {"sheet_rows": scenario.fetch(NOON, sales), "staff_sheet": scenario.typed_staff()}
+    return write_tables(folder, **tables, rate_card=numbered("rate_row", [RATE]))
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -95,36 +121,89 @@ def test_merging_fetch_by_fetch_equals_merging_the_backlog(spark, rough_dir, tmp
     assert_matches_sql(rows, rough_dir, expected_sql("merge_sheet_fetches"))
 
 
-def test_the_command_line_publishes_from_workbooks(spark, tmp_path):
-    def table(headings: dict, rows: list) -> list:
-        names = [heading.format(channel="direct") for heading in headings.values()]
-        return [names, *([row.get(name) for name in headings] for row in rows)]
-
-    (tmp_path / "books").mkdir()
-    (tmp_path / "books/branch.xlsx").write_bytes(workbook({CAR.sheet: tab_grid(CAR, SALES)}))
-    (tmp_path / "staff.xlsx").write_bytes(workbook({"people": table(lists.STAFF_HEADINGS, scenario.typed_staff())}))
-    (tmp_path / "rates.xlsx").write_bytes(workbook({"card": table(lists.RATE_HEADINGS, [RATE])}))
-    command = f"""run-workbooks --books {tmp_path}/gone --books {tmp_path}/books --staff {tmp_path}/staff.xlsx
-        --staff-tab people --rates {tmp_path}/rates.xlsx --rates-tab card --out {tmp_path}/out --run-date 2026-03-15"""
-    assert main(command.split()) == 0
-
-    assert all((tmp_path / "out" / name / DAY).is_dir() for name in (*STYLES, "totals", "run_counts", "intake"))
-    totals = stored_totals(spark, f"{tmp_path}/out/totals")
+def test_cleaned_sales_are_counted_and_filed_by_month(spark, tmp_path, capsys):
+    from_head_office = {"seller_ref": "cd0001", "sale_channel": "h.o"}
+    data_dir = raw_tables(tmp_path / "in", [*SALES, from_head_office])
+    assert dict(clean_sales(spark, data_dir, output_dir=f"{tmp_path}/out").dtypes) == schemas.CLEAN_SALES
+    assert dict(spark.read.parquet(f"{tmp_path}/out/sales_counts").collect()) == {"sales": 5, "reassigned": 1}
+
+    stored = loading.load_sales(Tables(spark, data_dir).sheet_rows, f"{tmp_path}/again", SETTINGS)
+    month = paid_in_month(stored, SETTINGS)
+    assert sorted(row.contract_no for row in month.collect()) == ["C2", "C3"]
+    month.explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(paid_month#\d+ = 2026-03-01\)", capsys.readouterr().out)
+
+
+def test_a_failed_rerun_leaves_the_earlier_reports_whole(spark, tmp_path, monkeypatch):
+    def run(name: str, sales: list) -> None:
+        data_dir = raw_tables(tmp_path / name, sales)
+        queries.full_report_run(spark, data_dir, settings=SETTINGS, output_dir=f"{tmp_path}/out")
+
+    def published() -> tuple:
+        listed = read_published(spark, f"{tmp_path}/out", "sales_detail").collect()
+        totals = stored_totals(spark, tmp_path / "out")
+        return sorted(row.contract_no for row in listed), totals["agent_tracker", "amount"]
+
+    def fail_halfway(name, report, totals=bundle.report_totals):
+        if name == "director_tracker":
+            raise OSError("stopped for the test")
+        return totals(name, report)
+
+    run("first", SALES)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(bundle, "report_totals", fail_halfway)
+        run("second", SALES[2:])
+    assert published() == (["C2", "C3"], (2, 1_100_000))
+    run("third", SALES[2:])
+    assert published() == (["C3"], (2, 0))
+
+
+def test_the_command_line_publishes_from_workbooks(spark, tmp_path, capsys):
+    halves = (headed_grid(lists.STAFF_HEADINGS, scenario.typed_staff()[part::2]) for part in (0, 1))
+    staff = [workbook({"people": grid}) for grid in halves]
+    card = workbook({"card": headed_grid(lists.RATE_HEADINGS, [{**RATE, "sm_io_rate": "1%", "sd_io_rate": "?"}])})
+    books = {"books/branch.xlsx": workbook({CAR.sheet: tab_grid(CAR, SALES)}), "books/lost.xlsx": b""}
+    write_files(tmp_path, {**books, "staff/a/list.xlsx": staff[0], "staff/b/list.xlsx": staff[1], "rates.xlsx": card})
+    command = f"""run-workbooks --books {tmp_path}/gone --books {tmp_path}/books --staff {tmp_path}/staff
+        --rates {tmp_path}/rates.xlsx --rates-tab card --out {tmp_path}/out --run-date 2026-03-15 --staff-tab"""
+    assert main([*command.split(), "people"]) == 0
+    assert main([*command.split(), "another tab"]) == 2
+    assert "input roster has no working book" in capsys.readouterr().err
+
+    edition = published_folder(spark, tmp_path / "out")
+    assert edition.parent == tmp_path / "out" / DAY
+    assert all((edition / name).is_dir() for name in (*STYLES, "totals", "run_counts", "intake/rate_cards/quarantine"))
+    totals = stored_totals(spark, tmp_path / "out")
     assert totals["director_tracker", "sm_io"] == (1, 30_000)
     assert totals["agent_tracker", "today_amount"] == (2, 1_100_000)
     assert totals["renewal_by_manager", "premium_renewed"] == (1, 1_100_000)
+    reading = f"published run_counts --out {tmp_path}/out --run-date 2026-03-15 --save {tmp_path}/counts"
+    assert main(reading.split()) == 0
+    counts = spark.read.parquet(f"{tmp_path}/counts").groupBy("report").pivot("measure").sum("row_count")
+    assert sorted(counts.select("report", "rows", "missing_books", "fallback_books", "bad_cells").collect()) == [
+        ("rates", 1, 0, 0, 1),
+        ("roster", 4, 0, 0, None),
+        ("sales", 4, 1, 1, None),
+    ]
+
 
+def test_the_command_line_publishes_for_readers_and_can_run_again_in_other_words(spark, tmp_path):
+    command = f"run --data {raw_tables(tmp_path / 'in')} --out {tmp_path}/out --run-date 2026-03-15 --format display"
 
-def test_the_command_line_publishes_for_readers_and_can_run_again(spark, tmp_path):
-    tables = {"sheet_rows": scenario.fetch(NOON), "staff_sheet": scenario.typed_staff()}
-    data_dir = write_tables(tmp_path / "in", **tables, rate_card=numbered("rate_row", [RATE]))
-    for _ in range(2):
-        assert main(f"run --data {data_dir} --out {tmp_path}/out --run-date 2026-03-15 --format display".split()) == 0
-        rows = csv_rows(tmp_path / "out/renewal_by_director" / DAY)
-        assert [(row["sd_name"], row["premium_due"], row["renewal_ratio"]) for row in rows] == [
-            ("Dana", "4,000,000", "27.50%"),
-            ("TỔNG CỘNG", "4,000,000", "27.50%"),
-        ]
+    def shown(report: str, *headings: str) -> list:
+        rows = csv_rows(published_folder(spark, tmp_path / "out") / report)
+        return [tuple(row[heading] for heading in headings) for row in rows]
+
+    assert main(command.split()) == 0
+    assert shown("renewal_by_director", "Họ tên SD", "Tổng phí BH cần tái tục", "Tỉ lệ tái tục") == [
+        ("Dana", "4,000,000", "27.50%"),
+        ("TỔNG CỘNG", "4,000,000", "27.50%"),
+    ]
+    words = 'total = "All"\nstatuses = {renewed = "Kept"}\nheadings = {insured_name = "Ins. person"}'
+    (tmp_path / "words.toml").write_text(f"[labels]\n{words}")
+    assert main([*command.split(), "--settings", f"{tmp_path}/words.toml"]) == 0
+    expected = [("TÔ LAN", "Gần đến hạn"), ("LÊ HÀ", "Kept"), ("All", "")]
+    assert shown("renewal_detail", "Ins. person", "Trạng thái") == expected
 
 
 def test_the_command_line_runs_and_lists_queries(spark, tmp_path, capsys):

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.plans.intake.sheets import newest_copies
-from coverledger.plans.publishing.daily_run import run_reports
-from coverledger.sources.incremental import BatchLog
+from coverledger.operators.joins import split_join
+from coverledger.plans.intake import sheets
+from coverledger.plans.intake.loading import sales_of_tabs
+from coverledger.plans.publishing.daily_run import publish_cleaned, store_roster
+from coverledger.plans.publishing.editions import new_edition
+from coverledger.sources.incremental import BatchLog, KeyedTable
+from coverledger.sources.storage import materialize, write_findings
+from coverledger.sources.tables import Inputs
 from coverledger.streaming.arrivals import catch_up
 
+_FETCHED: schemas.Schema = {**schemas.SHEET_ROWS, "batch": "bigint"}
+_REJECTED: schemas.Schema = {"book_id": "bigint", "sheet": "string", "missing_fields": "string", "data_rows": "bigint"}
+
 
 def refresh_reports(
     arriving: DataFrame,
@@ -23,13 +32,37 @@ def refresh_reports(
     """Take in the sheet rows that have arrived, republish the day's reports, and return their totals.
 
     A copy may be split over batches and an older one may come late, so batches are only stored, and the
-    newest copies are chosen afterwards. Superseded copies are shed as batches are folded, which keeps the
-    cost of a refresh tied to the size of the books rather than to the number of fetches so far.
+    newest copies are chosen afterwards. Superseded copies are shed as batches are folded. The cleaned sales
+    are kept per tab, and only the tabs that got rows are cleaned again; after changing a rule of the
+    cleaning, start with a new ``root``.
 
     The reports are published once per call, even without new rows: the staff list or the rates may have
     changed, or the last call may have stopped between storing and publishing.
     """
-    state = f"{root}/refresh"
-    fetched = BatchLog(arriving.sparkSession, f"{state}/sheet_rows", schemas.SHEET_ROWS, fold=newest_copies)
-    catch_up(arriving, state, fetched.append)
-    return run_reports(fetched.read(), staff, rates, root, settings, file_format)
+    spark, state = arriving.sparkSession, f"{root}/refresh"
+    fetched = BatchLog(spark, f"{state}/sheet_rows", _FETCHED, fold=sheets.newest_copies)
+    sales = KeyedTable(spark, f"{state}/sales", schemas.STORED_SALES, sheets.TAB, schemas.PAID_MONTH)
+    rejected = KeyedTable(spark, f"{state}/rejected_tabs", _REJECTED, sheets.TAB)
+
+    def stage(batch: DataFrame, number: int) -> None:
+        fetched.append(batch.withColumn("batch", F.lit(number).cast("bigint")), number)
+
+    catch_up(arriving, state, stage)
+    # The sales are written last and numbered after the last batch that they cover, which records what is done.
+    first_new, last = sales.next_number(), max(fetched.batch_numbers(), default=-1)
+    if first_new <= last:
+        grid = _copies_changed_since(first_new, fetched.read())
+        tabs = materialize(sheets.describe_tabs(grid))
+        rejected.replace(sheets.rejected_tabs(tabs), also_clear=tabs)
+        sales.replace(sales_of_tabs(grid, tabs, settings), also_clear=tabs, number=last)
+
+    with new_edition(spark, root, settings) as edition:
+        write_findings(rejected.read(), f"{edition}/intake/rejected_tabs", "tabs rejected for a missing header")
+        cleaned = Inputs(sales.read(), store_roster(staff, edition, settings), rates)
+        return publish_cleaned(cleaned, edition, settings, file_format)
+
+
+def _copies_changed_since(batch: int, fetched: DataFrame) -> DataFrame:
+    """All rows of those newest copies that got a row in ``batch`` or later. Finding them reads no cells."""
+    newest = fetched.groupBy(*sheets.COPY).agg(F.max("batch").alias("batch")).transform(sheets.newest_copies)
+    return split_join(fetched, materialize(newest.where(F.col("batch") >= batch)), sheets.COPY, "left_semi")

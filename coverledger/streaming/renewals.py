@@ -13,6 +13,7 @@ from coverledger.plans.renewals import matching
 from coverledger.plans.renewals.follow_up import payment_due, renewal_status
 from coverledger.plans.renewals.matching import CUSTOMER, CUSTOMER_YEAR
 from coverledger.sources.incremental import BatchLog, KeyedTable
+from coverledger.sources.storage import materialize
 from coverledger.streaming.arrivals import catch_up
 
 STATUSES: schemas.Schema = {
@@ -24,9 +25,8 @@ STATUSES: schemas.Schema = {
     "renewal_status": "string",
 }
 
-# A fact is an expiring policy, or a customer's best renewal of a year within one batch.
+# A fact is an expiring policy, or a customer's best renewal of a year within one folder of batches.
 _FACTS: schemas.Schema = {
-    "batch": "bigint",
     CUSTOMER: "string",
     "renewal_year": "int",
     "entry_id": "bigint",
@@ -43,16 +43,19 @@ def update_renewal_statuses(arriving: DataFrame, root: str, settings: Settings)
     Each month follows other policies and has a folder of its own.
     """
     spark, root = arriving.sparkSession, f"{root}/{month_folder(settings.run_date)}"
-    facts = BatchLog(spark, f"{root}/facts", _FACTS, fold=lambda rows: rows)
+    facts = BatchLog(spark, f"{root}/facts", _FACTS, fold=_without_beaten_renewals)
     statuses = KeyedTable(spark, f"{root}/renewal_statuses", STATUSES, ["entry_id"])
+    arrived = None
 
     def update(batch: DataFrame, number: int) -> None:
+        nonlocal arrived
         expiring = matching.dated_policies(batch.where(matching.is_expiring(settings)), settings)
-        arrived = expiring.select(*CUSTOMER_YEAR, "entry_id", "end_date").unionByName(
+        both = expiring.select(*CUSTOMER_YEAR, "entry_id", "end_date").unionByName(
             matching.yearly_renewals(batch, settings), allowMissingColumns=True
         )
-        facts.append(arrived.withColumn("batch", F.lit(number).cast("bigint")), number)
-        statuses.replace(_statuses_touched_by(number, facts.read(), settings))
+        arrived = materialize(both, replacing=arrived)
+        facts.append(arrived, number)
+        statuses.replace(_statuses_touched_by(arrived, facts.read(), settings))
 
     if statuses.next_number():
         _bring_to_run_date(statuses, settings)
@@ -67,13 +70,24 @@ def _bring_to_run_date(statuses: KeyedTable, settings: Settings) -> None:
         statuses.replace(outdated.withColumn("renewal_status", renewal_status(settings)))
 
 
-def _statuses_touched_by(number: int, facts: DataFrame, settings: Settings) -> DataFrame:
-    policies = facts.where("entry_id IS NOT NULL").drop("renewal")
-    touched = facts.where(F.col("batch") == number).select(*CUSTOMER_YEAR).distinct()
-    best = (
-        split_join(facts.where("renewal IS NOT NULL"), touched, CUSTOMER_YEAR, "left_semi")
-        .groupBy(*CUSTOMER_YEAR)
-        .agg(F.min("renewal").alias("renewal"))
+def _statuses_touched_by(arrived: DataFrame, facts: DataFrame, settings: Settings) -> DataFrame:
+    """The statuses of the policies that have just arrived or got a renewal."""
+    offered = arrived.where("renewal IS NOT NULL").select(*CUSTOMER_YEAR)
+    policies = split_join(_policies(facts), offered, CUSTOMER_YEAR, "left_semi").unionByName(
+        split_join(_policies(arrived), offered, CUSTOMER_YEAR, "left_anti")
     )
-    changed = matching.with_renewals(policies, best).where((F.col("batch") == number) | F.isnotnull("renewal"))
+    relevant = split_join(facts, arrived.select(*CUSTOMER_YEAR).distinct(), CUSTOMER_YEAR, "left_semi")
+    changed = matching.with_renewals(policies, _best_renewals(relevant))
     return changed.withColumns({"payment_due": payment_due(settings), "renewal_status": renewal_status(settings)})
+
+
+def _without_beaten_renewals(facts: DataFrame) -> DataFrame:
+    return _policies(facts).unionByName(_best_renewals(facts), allowMissingColumns=True)
+
+
+def _policies(facts: DataFrame) -> DataFrame:
+    return facts.where("entry_id IS NOT NULL").drop("renewal")
+
+
+def _best_renewals(facts: DataFrame) -> DataFrame:
+    return facts.where("renewal IS NOT NULL").groupBy(*CUSTOMER_YEAR).agg(F.min("renewal").alias("renewal"))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.functions.columns import or_blank, totals
+from coverledger.functions.columns import FINGERPRINT, fingerprint, or_blank, totals
+from coverledger.functions.dates import date_literal
+from coverledger.operators.joins import salted_join
 from coverledger.operators.summaries import as_doubles
 from coverledger.plans.commissions import pricing
-from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, credit, with_seller
+from coverledger.plans.commissions.attribution import SELLER, as_sellers, channel_staff, with_seller
 from coverledger.plans.commissions.detail import sales_detail
 from coverledger.plans.publishing.snapshots import month_folder
 from coverledger.sources.incremental import BatchLog, KeyedTable
@@ -62,7 +64,11 @@ def update_seller_totals(inputs: Inputs, root: str, settings: Settings) -> DataF
     days = priced.groupBy(SELLER, "paid_date").agg(F.count("*").alias("sales"), *totals(*revenue, "ag_bonus"))
     sellers = as_sellers(channel_staff(inputs.roster, settings), "staff_row", "agent_code")
     table = KeyedTable(priced.sparkSession, f"{root}/seller_totals", SELLER_DAYS, ["staff_row", "paid_date"])
-    catch_up(days, root, lambda changed, _: table.replace(credit(changed, sellers)), mode="update")
+
+    def update(changed: DataFrame, _: int) -> None:
+        table.replace(salted_join(changed, sellers, [SELLER], "staff_row"))
+
+    catch_up(days, root, update, mode="update")
 
     stored = table.read().withColumn("today_amount", F.expr(pricing.today_amount(settings)))
     measures = totals("sales", *revenue, "today_amount", "ag_bonus")
@@ -72,15 +78,21 @@ def update_seller_totals(inputs: Inputs, root: str, settings: Settings) -> DataF
 def append_sales_detail(inputs: Inputs, root: str, settings: Settings) -> DataFrame:
     """The month's sales list, where ``inputs.sales`` is a stream. Rows already listed are not added again.
 
-    The list itself says what has been seen, so the job holds no second copy of it as streaming state.
+    The list itself says what has been seen, so the job holds no second copy of it as streaming state. It is filed
+    by payment date with a fingerprint per row, and a batch reads only the fingerprints of the days that it touches.
     """
     root = f"{root}/{month_folder(settings.month_start())}"
-    schema = dict(as_doubles(sales_detail(inputs, settings)).dtypes)
-    listed = BatchLog(inputs.sales.sparkSession, f"{root}/sales_detail", schema)
+    shown = dict(as_doubles(sales_detail(inputs, settings)).dtypes)
+    stored = {**shown, **dict.fromkeys(FINGERPRINT, "bigint")}
+    listed = BatchLog(inputs.sales.sparkSession, f"{root}/sales_detail", stored, partition_by="paid_date")
 
     def append(batch: DataFrame, number: int) -> None:
+        # At most one row per day of the month.
+        days = pricing.paid_in_month(batch, settings).select("paid_date").distinct().collect()
+        seen = listed.read().where(F.col("paid_date").isin([date_literal(day) for (day,) in days]))
         rows = as_doubles(sales_detail(inputs._replace(sales=batch), settings))
-        listed.append(rows.subtract(listed.read()), number)
+        marked = rows.select("*", *fingerprint(*shown, F.array(*map(F.isnull, shown))))
+        listed.append(marked.join(seen, list(FINGERPRINT), "left_anti"), number)
 
     catch_up(inputs.sales, root, append)
-    return listed.read()
+    return listed.read().drop(*FINGERPRINT)

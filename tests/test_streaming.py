@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from coverledger import schemas
 from coverledger.config import DEFAULTS
 from coverledger.expected_sql import expected_sql
-from coverledger.sources.incremental import BatchLog
+from coverledger.plans.publishing.editions import read_published
+from coverledger.sources.incremental import FOLD_AFTER, BatchLog
 from coverledger.sources.tables import Inputs, Tables
 from coverledger.streaming import refresh, renewals, sales
 from coverledger.streaming.arrivals import read_arrivals
@@ -47,6 +49,37 @@ def test_a_crash_after_a_write_neither_loses_nor_repeats_rows(spark, rough_dir,
     assert_matches_sql(deliver_and_run(1), rough_dir, expected_sql(job))
 
 
+@pytest.mark.parametrize(("job", "log"), [("sales_detail", "sales_detail"), ("renewal_statuses", "facts")])
+def test_a_long_stream_is_folded_and_survives_a_restart(spark, rough_dir, tmp_path, job, log):
+    ledger, tables, batches = read_rows(rough_dir, "policy_ledger"), Tables(spark, rough_dir), FOLD_AFTER + 2
+    for parts in (range(FOLD_AFTER - 3), range(FOLD_AFTER - 3, batches)):
+        for part in parts:
+            write_rows(tmp_path / f"arrivals/{part}.parquet", schemas.LEDGER, ledger[part::batches])
+        arriving = read_arrivals(spark, f"{tmp_path}/arrivals", schemas.LEDGER, files_per_batch=1)
+        result = JOBS[job](Inputs(arriving, tables.roster, tables.rates), f"{tmp_path}/job")
+    assert_matches_sql(result, rough_dir, expected_sql(job))
+
+    folder = f"{tmp_path}/job/report_year=2026/report_month=3/{log}"
+    assert BatchLog(spark, folder, {}).batch_numbers() == [FOLD_AFTER - 1, FOLD_AFTER, FOLD_AFTER + 1]
+    if log == "facts":
+        unfolded = sorted(map(str, Path(folder).glob("*-level0-*")))[:FOLD_AFTER]
+        assert spark.read.parquet(f"{folder}/*-level1-*").count() < spark.read.parquet(*unfolded).count()
+
+
+def test_a_refresh_cleans_only_the_tabs_that_got_rows_yet_equals_the_full_run(spark, rough_dir, tmp_path):
+    grid, tables = read_rows(rough_dir, "sheet_rows"), Tables(spark, rough_dir)
+    late_tab = next((row["book_id"], row["sheet"]) for row in grid if row["sheet"] == scenario.CAR.sheet)
+    is_late = [(row["book_id"], row["sheet"]) == late_tab and row["row_idx"] > 2 for row in grid]
+    for part in (False, True):
+        rows = [row for row, late in zip(grid, is_late) if late == part]
+        write_rows(tmp_path / f"arrivals/{part}.parquet", schemas.SHEET_ROWS, rows)
+        arriving = read_arrivals(spark, f"{tmp_path}/arrivals", schemas.SHEET_ROWS)
+        totals = refresh.refresh_reports(arriving, tables.staff, tables.rates, f"{tmp_path}/out", DEFAULTS)
+    assert_matches_sql(totals, rough_dir, expected_sql("full_report_run"))
+    _, second = sorted(tmp_path.glob("out/refresh/sales/*"))
+    assert spark.read.parquet(str(second)).select("book_id", "sheet").distinct().collect() == [late_tab]
+
+
 def test_figures_follow_the_calendar_without_new_arrivals(spark, tmp_path):
     write_rows(tmp_path / "arrivals/all.parquet", schemas.LEDGER, numbered("entry_id", scenario.SALES))
     inputs = scenario.inputs(spark)._replace(sales=read_arrivals(spark, f"{tmp_path}/arrivals", schemas.LEDGER))
@@ -85,5 +118,5 @@ def test_a_refresh_follows_the_newest_copy_and_leaves_other_days_alone(spark, tm
     assert totals["inputs", "sales"] == (2, None)
     assert totals["renewal_detail", "renewed_amount"] == (1, 5000)
 
-    published = spark.read.parquet(f"{tmp_path}/out/sales_detail").collect()
+    published = read_published(spark, f"{tmp_path}/out", "sales_detail").collect()
     assert sorted((row.run_date.day, row.amount) for row in published) == [(15, 1_100_000), (15, 2_200_000), (16, 5000)]

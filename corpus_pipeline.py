@@ -15,7 +15,7 @@ from coverledger.llm.mixing import mix_sources
 from coverledger.llm.queries import read_table, standard_encoder, token_checksums
 from coverledger.llm.simhash import drop_near_copies
 from coverledger.llm.token_store import write_tokens
-from coverledger.sources.storage import output_folder, scratch_folder, write_table
+from coverledger.sources.storage import materialize, output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the table ``documents`` through all stages, and leave the token store in ``output_dir``."""
+    """Take the table ``documents`` through all stages, and leave the token store in ``output_dir``.
+
+    Each stage's result is written as Parquet to the shared folder and read back, and freed once the next is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for _, stage in STAGES:
         options = {"output_dir": output_dir} if stage is pack_tokens else {}
-        docs = write_table(stage(spark, docs, sf_dir, **options), scratch_folder(spark, name))
+        docs = materialize(stage(spark, docs, sf_dir, **options), replacing=docs)
     return docs

@@ -17,10 +17,9 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one array, each closed by a line break, and the offsets between them."""
-    joined = "".join(f"{text}\n" for text in texts)
-    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of([len(text) + 1 for text in texts])
+def code_points(text: str) -> np.ndarray:
+    """One number per character."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 def all_characters() -> np.ndarray:

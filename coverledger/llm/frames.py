@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import AnyStr
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +42,9 @@ def text_function(
     return lambda text: over_texts(as_column(text).cast("binary"))
 
 
-def portions(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+def portions(texts: Iterable[AnyStr]) -> Iterator[list[AnyStr]]:
     """Group consecutive texts into lists of a bounded size. A longer text is never cut."""
-    portion: list[bytes] = []
+    portion: list[AnyStr] = []
     size = 0
     for text in texts:
         if portion and (size + len(text) > _PORTION_BYTES or len(portion) == _PORTION_TEXTS):

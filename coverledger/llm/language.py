@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 
 _SPACE = ord(" ")
 _BUCKET_BITS = 16
+_CHARACTERS_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -77,7 +78,7 @@ def fit_language_model(
     the languages, of which there may be no more than landmarks. Without any such document the model knows no language.
     """
     labelled = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-    labelled = labelled.where("label IS NOT NULL AND text <> ''").withColumn("draw", uniform("text"))
+    labelled = labelled.where("label IS NOT NULL").withColumn("draw", uniform("text"))
     if not (sizes := class_sizes(labelled, landmarks)):
         return LanguageModel()
     drawn = draw_per_class(labelled, sizes, max(sample_rows // len(sizes), 1))
@@ -153,20 +154,25 @@ def _letters_only() -> np.ndarray:
 
 def _spectra(texts: Sequence[bytes], longest_gram: int) -> np.ndarray:
     """Per text, which buckets hold one of its n-grams of lower-case letters and word borders."""
-    border = " " * longest_gram
-    codes, bounds = code_points([f" {text.decode(errors='replace').lower()}{border}" for text in texts])
-    codes = _letters_only().take(codes)
     present = np.zeros((len(texts), 1 << _BUCKET_BITS), bool)
-    hashes = np.zeros(len(codes), np.uint32)
-    for length in range(longest_gram):
-        hashes = (hashes[: len(codes) - length] + codes[length:]) * _MULTIPLIER
-        buckets = (hashes >> (32 - _BUCKET_BITS)).astype(np.intp)
-        for row, start, end in zip(present, bounds, bounds[1:]):
-            row[buckets[start : end - length]] = True
-        # The last n-gram is all border, which says nothing about a language.
-        present[:, buckets[-1]] = False
+    border = " " * longest_gram
+    for row, text in zip(present, texts):
+        for buckets in _gram_buckets(f" {text.decode(errors='replace').lower()}{border}", longest_gram):
+            row.put(buckets, True)
+    # An n-gram that is all border says nothing about a language.
+    present[:, np.concatenate(list(_gram_buckets(border, longest_gram)))] = False
     return present
 
 
+def _gram_buckets(text: str, longest_gram: int) -> Iterator[np.ndarray]:
+    """The buckets of all the text's n-grams, for one length and one stretch of the text at a time."""
+    for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+        codes = _letters_only().take(code_points(text[start : start + _CHARACTERS_AT_ONCE + longest_gram - 1]))
+        hashes = np.zeros(len(codes) + 1, np.uint32)
+        for length in range(longest_gram):
+            hashes = (hashes[:-1] + codes[length:]) * _MULTIPLIER
+            yield hashes >> (32 - _BUCKET_BITS)
+
+
 def _norms(present: np.ndarray) -> np.ndarray:
     return np.sqrt([max(np.count_nonzero(row), 1) for row in present])

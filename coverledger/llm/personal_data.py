@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.llm.crf import Crf, fit_crf
-from coverledger.llm.frames import text_function, with_fields
+from coverledger.llm.frames import portions, text_function, with_fields
 from coverledger.llm.sampling import uniform
 from coverledger.llm.spans import replace_spans
 from coverledger.llm.word_shapes import TEMPLATES, FeatureNumbers, Tokens
@@ -27,6 +28,8 @@ _NEXT_EMAIL = re.compile(f"(?<!{_MAILBOX}){_EMAIL.pattern}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Up to 4,000 characters that end with a line or else, if they can, between two lower-case words.
+_STRETCH = re.compile(r".{1,4000}(?:\n|\Z)|.{1,4000}(?<=[a-z]{2}) (?=[a-z]{2})|.{1,4000}", re.DOTALL)
 
 
 class Span(NamedTuple):
@@ -46,19 +49,16 @@ class Tagger:
     labels: tuple[tuple[str, bool], ...]
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans that the field finds in each text. Every line is a sequence of its own."""
-        tokens = Tokens(texts)
-        labels = self.crf.decode(self.numbers.of(tokens), tokens.lengths)
-        line_starts = {0, *np.cumsum(tokens.lengths).tolist()}
+        """The spans that the field finds in each text.
+
+        Every line is a sequence of its own, and a very long one is several. That bounds both the memory and the
+        number of Viterbi steps, whatever the length of a text.
+        """
+        stretches = [(owner, match) for owner, text in enumerate(texts) for match in _STRETCH.finditer(text)]
+        decoded = chain.from_iterable(map(self._decode, portions(match[0] for _, match in stretches)))
         found: list[list[Span]] = [[] for _ in texts]
-        tagged = np.flatnonzero(labels)
-        owners = tokens.origins.searchsorted(tokens.starts[tagged], "right") - 1
-        starts, ends = ((edges[tagged] - tokens.origins[owners]).tolist() for edges in (tokens.starts, tokens.ends))
-        for token, owner, start, end in zip(tagged.tolist(), owners, starts, ends):
-            kind, continues = self.labels[labels[token]]
-            if continues and token not in line_starts and self.labels[labels[token - 1]][0] == kind:
-                start = found[owner].pop().start
-            found[owner].append(Span(kind, start, end))
+        for (owner, match), spans in zip(stretches, decoded):
+            found[owner] += [Span(kind, match.start() + start, match.start() + end) for kind, start, end in spans]
         return found
 
     def find(self, texts: Sequence[bytes]) -> Iterator[tuple[list[Span], list[Span]]]:
@@ -72,6 +72,21 @@ class Tagger:
             added = [span for span in tagged if not taken[span.start : span.end].any()]
             yield matched, sorted(matched + added, key=lambda span: span.start)
 
+    def _decode(self, texts: Sequence[str]) -> list[list[Span]]:
+        tokens = Tokens(texts)
+        labels = self.crf.decode(self.numbers.of(tokens), tokens.lengths)
+        line_starts = {0, *np.cumsum(tokens.lengths).tolist()}
+        found: list[list[Span]] = [[] for _ in texts]
+        tagged = np.flatnonzero(labels)
+        owners = tokens.origins.searchsorted(tokens.starts[tagged], "right") - 1
+        starts, ends = ((edges[tagged] - tokens.origins[owners]).tolist() for edges in (tokens.starts, tokens.ends))
+        for token, owner, start, end in zip(tagged.tolist(), owners, starts, ends):
+            kind, continues = self.labels[labels[token]]
+            if continues and token not in line_starts and self.labels[labels[token - 1]][0] == kind:
+                start = found[owner].pop().start
+            found[owner].append(Span(kind, start, end))
+        return found
+
 
 def fit_tagger(
     labelled: DataFrame, max_characters: int = 1 << 20, min_count: int = 3, penalty: float = 0.05, rarity: float = 8

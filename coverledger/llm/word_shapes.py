@@ -33,7 +33,8 @@ class Tokens:
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        codes, self.origins = code_points(texts)
+        codes = code_points("".join(f"{text}\n" for text in texts))
+        self.origins = offsets_of([len(text) + 1 for text in texts])
         shapes = _shape_table().take(codes)
         kinds = _kind_table().take(shapes)
         in_word = kinds == _WORD

@@ -100,6 +100,12 @@ def test_the_field_adds_to_the_patterns_and_leaves_clean_text_alone(spark, tagge
     assert find_personal_data(documents(spark, []), tagger).collect() == []
 
 
+def test_every_part_of_a_very_long_line_is_tagged(tagger):
+    sentence = "if anything is unclear please ask Dr. Maria Lopez about the matter and "
+    (spans,) = tagger.tag([sentence * 20_000])
+    assert spans == [("name", start + 38, start + 49) for start in range(0, len(sentence) * 20_000, len(sentence))]
+
+
 def test_own_labels_teach_own_kinds_within_the_bound(spark):
     texts = [f"{'see ' * (number % 3)}policy HD/{number}{' or 2026' * (number % 2)}" for number in range(1000, 1400)]
     rows = [(text, [("policy", text.index("HD"), text.index("HD") + 7)]) for text in texts]

@@ -154,6 +154,9 @@ class _BlockReader(HTMLParser):
 
 
 def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
+    # Some sites wrap the whole page in a form, or leave a menu unclosed.
+    if outer is not Region.ARTICLE and "main" in (tag, attributes.get("role")):
+        return Region.MAIN
     if outer is Region.FURNITURE or tag in ("html", "body"):
         return outer
     # A heading's id is made from its text, so it says nothing about the heading's part.
@@ -162,9 +165,9 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     words = {word.lower() for name in names if not _DESCRIPTION.match(name) for word in _NAME_WORD.findall(name)}
     # An article's own header holds its title.
     page_header = (tag == "header" or "header" in words) and outer is Region.UNMARKED
-    if page_header or tag in _FURNITURE_TAGS or (tag != "main" and words & _FURNITURE_WORDS):
+    if page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return Region.FURNITURE
     if tag == "article" or outer is Region.ARTICLE:
         return Region.ARTICLE
     named_main = any(name.lower().replace("_", "-") in _MAIN_NAMES for name in names)
-    return Region.MAIN if tag == "main" or named_main or attributes.get("itemprop") == "articleBody" else outer
+    return Region.MAIN if named_main or attributes.get("itemprop") == "articleBody" else outer

@@ -53,6 +53,7 @@ PAGES = {
         '</div><![odd]><article><p class="promo">x<p><b>1 < 2<ul><li class="ad">x<li>item</ul><p>cut <a href="',
         ["1 < 2", "item", "cut"],
     ),
+    "a page within a form": ("<form><div>Search</div><main><p>Text.</p></main></form>", ["Text."]),
     "only furniture": (f"<nav>{STORY}</nav>{LINKS}", []),
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverledger.functions.columns import first_match, or_zero, spare_name, total
 from coverledger.llm.frames import with_lookup
 from coverledger.llm.sampling import uniform
+from coverledger.session import shuffle_tasks
 from coverledger.sources.storage import materialize
 
 
@@ -47,7 +48,10 @@ def mix_sources(
     counted = seeded.withColumn(count, poisson_quantile(uniform(identity), F.col("rate")))
     copies = counted.withColumn("copy", F.explode(F.slice(F.sequence(F.lit(0), count), 1, F.col(count))))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64(identity, "copy")).drop(identity, count)
-    return shuffled.orderBy("shuffle_key", id_column, "copy")
+    # The keys are uniform, so equal ranges of them make equal partitions, and no pass is spent on sampling them.
+    tasks = shuffle_tasks(docs.sparkSession)
+    task = F.least(F.floor((F.col("shuffle_key") / 2.0**64 + 0.5) * tasks).cast("int"), F.lit(tasks - 1))
+    return shuffled.repartitionById(tasks, task).sortWithinPartitions("shuffle_key", id_column, "copy")
 
 
 def poisson_quantile(chance: Column, mean: Column) -> Column:

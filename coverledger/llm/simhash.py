@@ -24,7 +24,7 @@ from coverledger.llm.arrays import merge_roots
 from coverledger.llm.frames import document_key, text_function
 from coverledger.llm.groups import with_groups, with_tiles
 from coverledger.operators.joins import split_join
-from coverledger.session import share_library
+from coverledger.session import share_library, shuffle_tasks
 from coverledger.sources.storage import materialize
 
 BITS = 64
@@ -102,7 +102,7 @@ def link_fingerprints(nodes: DataFrame, radius: int, tile_size: int) -> DataFram
     pairs = pairs.where(F.col("left") <= F.col("right"))
     for side in ("left", "right"):
         # A pair is a few bytes until it gets its tiles, so the number of tasks must not follow its size.
-        dealt = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), side)
+        dealt = pairs.repartition(shuffle_tasks(spark), side)
         pairs = dealt.join(tiles.select(address.alias(side), F.col("nodes").alias(f"{side}_nodes")), side)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from coverledger.llm.arrays import offsets_of
 from coverledger.llm.shards import Documents, Shard, write_shard
 from coverledger.llm.tokenizing import TextEncoder
 from coverledger.operators.running import slice_by_order, with_sum_before
-from coverledger.session import share_library
+from coverledger.session import share_library, shuffle_tasks
 from coverledger.sources.storage import exists, full_address, materialize
 
 MANIFEST = "shard string, start bigint, n_docs bigint, n_tokens bigint"
@@ -104,8 +104,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.record_batch(columns)
                     start += len(ids)
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = read_manifest(spark, path).repartitionByRange(tasks, "start")
+    shards = read_manifest(spark, path).repartitionByRange(shuffle_tasks(spark), "start")
     return shards.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

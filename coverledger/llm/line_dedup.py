@@ -35,7 +35,8 @@ def remove_repeated_lines(
     firsts = windows.groupBy(*FINGERPRINT).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     later = split_join(windows, firsts.where("occurrences > 1"), FINGERPRINT).where(place > F.col("first"))
     gathered = later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cuts = materialize(gathered.select("key", merge_spans(F.col("spans")).alias("removed")))
+    # The cuts grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    cuts = gathered.select("key", merge_spans(F.col("spans")).alias("removed")).hint("merge")
 
     removed = F.coalesce("removed", F.array().cast(SPANS))
     rest = F.array_join(F.flatten(gaps(lines, removed)), "\n")

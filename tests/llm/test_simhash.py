@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from coverledger.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
-from tests.llm.corpus import ODD_TEXTS, clutter_survives, cluttered, documents, least_reachable, picked, prose, table
+from tests.llm.corpus import ODD_TEXTS, clutter_survives, cluttered, documents, least_reachable, prose, table
 
 MASK = (1 << 64) - 1
 

@@ -63,6 +63,11 @@ def refresh_reports(
 
 
 def _copies_changed_since(batch: int, fetched: DataFrame) -> DataFrame:
-    """All rows of those newest copies that got a row in ``batch`` or later. Finding them reads no cells."""
-    newest = fetched.groupBy(*sheets.COPY).agg(F.max("batch").alias("batch")).transform(sheets.newest_copies)
-    return split_join(fetched, materialize(newest.where(F.col("batch") >= batch)), sheets.COPY, "left_semi")
+    """All rows of those newest copies that got a row in ``batch`` or later.
+
+    Finding them reads no cells, and fetching them skips the batches from before the first one began to arrive.
+    """
+    copies = fetched.groupBy(*sheets.COPY).agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+    changed = materialize(sheets.newest_copies(copies).where(F.col("last") >= batch))
+    (earliest,) = changed.agg(F.coalesce(F.min("first"), F.lit(batch))).first()
+    return split_join(fetched.where(F.col("batch") >= earliest), changed, sheets.COPY, "left_semi")

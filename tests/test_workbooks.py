@@ -112,6 +112,14 @@ def test_folders_lose_no_empty_or_same_named_file(spark, tmp_path):
     ]
 
 
+def test_single_files_are_copies_of_one_book_and_some_location_must_exist(spark, tmp_path):
+    write_files(tmp_path, {"new.xlsx": b"", "old.XLSX": travel_book()})
+    files = workbooks.read_deliveries(spark, [f"{tmp_path}/{name}" for name in ("lost.xlsx", "new.xlsx", "old.XLSX")])
+    assert deliveries.choose_files(files, f"{tmp_path}/out").select("priority", "failed_before").collect() == [(3, 2)]
+    with pytest.raises(MissingInputError, match="no workbooks found"):
+        workbooks.read_deliveries(spark, [f"{tmp_path}/gone"])
+
+
 def test_a_long_tab_counts_only_if_it_can_be_read_to_its_end(spark):
     rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(12_000))
     files = frame(spark, schemas.WORKBOOK_FILES, [("book", 1, 1, workbook({"whole": rows, "cut": rows + BROKEN_TAB}))])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coverledger.llm.arrays import all_characters, code_points
 from coverledger.llm.frames import portions, text_function, with_fields
-from coverledger.llm.sampling import class_sizes, collect_texts, draw_per_class, uniform
+from coverledger.llm.sampling import class_sizes, collect_sample, contenders, uniform
 
 UNDETERMINED = "und"
 
@@ -81,8 +81,8 @@ def fit_language_model(
     labelled = labelled.where("label IS NOT NULL").withColumn("draw", uniform("text"))
     if not (sizes := class_sizes(labelled, landmarks)):
         return LanguageModel()
-    drawn = draw_per_class(labelled, sizes, max(sample_rows // len(sizes), 1))
-    collected = collect_texts(drawn, sample_bytes // len(sizes))
+    rows = max(sample_rows // len(sizes), 1)
+    collected = collect_sample(contenders(labelled, sizes, rows), rows, sample_bytes // len(sizes))
     sample = {language: found for language, texts in collected.items() if (found := list(_examples(texts)))}
     if not sample:
         return LanguageModel()

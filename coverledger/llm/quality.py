@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.llm.frames import text_function
-from coverledger.llm.sampling import class_sizes, collect_texts, draw_per_class, uniform
+from coverledger.llm.sampling import class_sizes, collect_sample, contenders, uniform
 
 BAD, GOOD = 0, 1
 
@@ -58,8 +58,10 @@ def fit_quality_model(
     sizes = class_sizes(marks, 2)
     sample: dict[int, list[bytes]] = {}
     if sizes:
-        drawn = draw_per_class(marks.withColumn("draw", uniform("id")), sizes, rows_per_class)
-        sample = collect_texts(texts.join(F.broadcast(drawn), "id").distinct(), bytes_per_class)
+        drawn = contenders(marks.withColumn("draw", uniform("id")), sizes, rows_per_class)
+        # Twice what is expected: the limit makes the broadcast's bound certain, and is all but never reached.
+        bounded = F.broadcast(drawn.limit(8 * rows_per_class + 160))
+        sample = collect_sample(texts.join(bounded, "id"), rows_per_class, bytes_per_class)
     if min(len(sample.get(kind, ())) for kind in (BAD, GOOD)) < 2:
         return QualityModel((b"", b""), 0.0, float(np.log((sizes.get(GOOD, 0) + 1) / (sizes.get(BAD, 0) + 1))))
 

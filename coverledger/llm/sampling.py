@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.columns import ColumnOrName
+from coverledger.sources.storage import materialize
 
 
 def uniform(*seeds: ColumnOrName) -> Column:
@@ -23,26 +27,30 @@ def class_sizes(labelled: DataFrame, most_classes: int) -> dict[Hashable, int]:
     return dict(sorted(sizes))
 
 
-def draw_per_class(labelled: DataFrame, sizes: Mapping[Hashable, int], rows: int) -> DataFrame:
-    """Of each ``label``, the ``rows`` distinct rows with the least ``draw``, a :func:`uniform` number.
+def contenders(labelled: DataFrame, sizes: Mapping[Hashable, int], rows: int) -> DataFrame:
+    """The distinct rows whose ``draw``, a :func:`uniform` number, may be among the ``rows`` least of their ``label``.
 
-    Rows that have no real chance are dropped where they are read, so the shuffle does not grow with the input.
+    That is about twice as many, whatever the size of the input. All others are dropped where they are read.
     """
-    chances = F.create_map(*(F.lit(part) for label, size in sizes.items() for part in (label, (2 * rows + 20) / size)))
-    likely = labelled.where(F.col("draw") < chances[F.col("label")]).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return likely.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    expected = 2 * rows + 40
+    chances = F.create_map(*(F.lit(part) for label, size in sizes.items() for part in (label, expected / size)))
+    return labelled.where(F.col("draw") < chances[F.col("label")]).distinct()
 
 
-def collect_texts(drawn: DataFrame, most_bytes: int) -> dict[Hashable, list[bytes]]:
-    """The distinct non-empty ``text`` values of a drawn sample per ``label``, in the order of their ``draw``.
+def collect_sample(contending: DataFrame, rows: int, most_bytes: int) -> dict[Hashable, list[bytes]]:
+    """Per ``label``, the distinct non-empty texts with the least ``draw``, in that order.
 
-    Where a label's texts exceed ``most_bytes``, its longest ones are left out; none is cut.
+    There are at most ``rows`` of them, with ``most_bytes`` in all. A text that no longer fits is left out, not cut.
     """
-    shortest_first = Window.partitionBy("label").orderBy(F.octet_length("text"), "draw", "text")
-    so_far = F.sum(F.octet_length("text")).over(shortest_first.rowsBetween(Window.unboundedPreceding, 0))
-    fitting = drawn.where("text <> ''").withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes)
-    texts: dict[Hashable, dict[bytes, None]] = {}
-    for label, _, text in sorted(fitting.select("label", "draw", F.col("text").cast("binary")).collect()):
-        texts.setdefault(label, {})[bytes(text)] = None
-    return {label: list(distinct) for label, distinct in texts.items()}
+    texts = contending.where("text <> ''").groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    stored = materialize(texts.withColumn("digest", F.xxhash64("label", "text")))
+    chosen: dict[Hashable, list[int]] = defaultdict(list)
+    used: Counter[Hashable] = Counter()
+    for label, _, digest, size in sorted(stored.select("label", "draw", "digest", F.octet_length("text")).collect()):
+        if used[label] + size <= most_bytes and len(chosen[label]) < rows:
+            chosen[label].append(digest)
+            used[label] += size
+    wanted = pa.table({"digest": pa.array(chain.from_iterable(chosen.values()), pa.int64())})
+    fetched = stored.join(F.broadcast(stored.sparkSession.createDataFrame(wanted)), "digest")
+    found = dict(fetched.select("digest", F.col("text").cast("binary")).collect())
+    return {label: [bytes(found[digest]) for digest in digests] for label, digests in chosen.items()}

@@ -9,7 +9,7 @@ import pytest
 
 from coverledger.llm.language import Landmarks, fit_language_model, identify_language, keep_identified
 from coverledger.llm.quality import fit_quality_model, score_quality
-from coverledger.llm.sampling import class_sizes, collect_texts, draw_per_class, uniform
+from coverledger.llm.sampling import class_sizes, collect_sample, contenders, uniform
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, clutter_survives, cluttered, documents, plan_of, prose, table
 
 LABELS = "doc_id bigint, quality int"
@@ -93,9 +93,9 @@ def test_samples_keep_their_bounds_and_do_not_depend_on_partitioning(spark):
     rows = spark.range(3000).selectExpr("if(id < 5, 'rare', 'common') AS label", "repeat(string(id), 3) AS text")
     rows = rows.withColumn("draw", uniform("text"))
     sizes = class_sizes(rows, 2)
-    sample = collect_texts(draw_per_class(rows, sizes, 40), 1 << 20)
+    sample = collect_sample(contenders(rows, sizes, 40), 40, 1 << 20)
     assert {label: len(texts) for label, texts in sample.items()} == {"common": 40, "rare": 5}
-    assert sample == collect_texts(draw_per_class(rows.repartition(5), sizes, 40), 1 << 20)
-    assert 88 < sum(map(len, collect_texts(draw_per_class(rows, sizes, 40), 100)["common"])) <= 100
+    assert sample == collect_sample(contenders(rows.repartition(5), sizes, 40), 40, 1 << 20)
+    assert 88 < sum(map(len, collect_sample(contenders(rows, sizes, 40), 40, 100)["common"])) <= 100
     with pytest.raises(ValueError, match="more than 1 "):
         class_sizes(rows, 1)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.functions.columns import all_of, or_zero
+from coverledger.functions.columns import all_of, fingerprint, or_zero
 from coverledger.llm.arrays import merge_roots, offsets_of
 from coverledger.llm.frames import with_lookup
 from coverledger.llm.groups import with_groups, with_tiles
@@ -36,7 +36,7 @@ def group_embeddings(
     within: Sequence[str] = (),
     id_column: str = "vec_id",
     vector: str = "embedding",
-    tile_size: int = 2048,
+    tile_size: int = 8192,
     max_cells: int = 4096,
     fit_values: int = 1 << 22,
     reach: float = 1.0,
@@ -53,12 +53,12 @@ def group_embeddings(
     which vectors visit other cells, which trades links across borders for speed.
     """
     share_library(vectors.sparkSession)
-    scope = [F.col(name).alias(f"scope{place}") for place, name in enumerate(within)]
-    key = F.struct(F.struct(*scope, F.size(vector).alias("width")).alias("scope"), F.col(vector).alias("vector"))
-    usable = vectors.where(_has_direction(F.col(vector)) & all_of(map(F.isnotnull, within)))
-    alike = usable.select(key.alias("key"), F.col(id_column).alias("id")).groupBy("key")
+    parts = (F.col(name).alias(f"part{place}") for place, name in enumerate(within))
+    content = F.struct(*parts, F.size(vector).alias("width")).alias("scope"), F.col(vector).alias("vector")
+    is_usable = _has_direction(F.col(vector)) & all_of(map(F.isnotnull, within))
+    alike = vectors.where(is_usable).select(*content, F.col(id_column).alias("id")).groupBy("scope", "vector")
     distinct = alike.agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "key": _key("scope", "vector")}))
 
     centres = _fit_centres(nodes, tile_size, max_cells, fit_values)
     margin = reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2
@@ -68,7 +68,7 @@ def group_embeddings(
     grouped = with_groups(nodes, found.selectExpr("node AS a", "root AS b")).join(links, "node", "left")
     verdicts = grouped.withColumn("n_links", or_zero("links") + F.col("copies") - 1)
     component = F.coalesce("component_id", id_column)
-    return with_lookup(vectors, key, verdicts, ["n_links", "component_id"]).withColumns(
+    return with_lookup(vectors, F.when(is_usable, _key(*content)), verdicts, ["n_links", "component_id"]).withColumns(
         {"n_links": or_zero("n_links"), "component_id": component, "kept": component.eqNullSafe(F.col(id_column))}
     )
 
@@ -88,6 +88,11 @@ def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
             return centres
 
 
+def _key(scope: Column | str, vector: Column | str) -> Column:
+    """Stands in for a vector where only its identity has to be shuffled."""
+    return F.struct(*fingerprint(scope, vector))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.isnotnull(value) & (F.abs(value) < math.inf))
     return finite & F.exists(vector, lambda value: value != 0)
@@ -105,13 +110,13 @@ def _unit_rows(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
 
 def _fit_centres(nodes: DataFrame, tile_size: int, max_cells: int, fit_values: int) -> np.ndarray:
     """Enough centres to cut the largest scope into cells of about half a tile, leaving room for visitors."""
-    scopes = nodes.groupBy("key.scope").count()
+    scopes = nodes.groupBy("scope").count()
     rows, largest, width = scopes.agg(F.sum("count"), F.max("count"), F.max("scope.width")).first()
     if not rows:
         return np.ones((1, 1))
     cells = min(max(math.ceil(2 * largest / tile_size), _MIN_CELLS), max_cells)
     wanted = max(min(fit_values // width, _SAMPLE_PER_CELL * cells), 1)
-    drawn = nodes.select("key.vector", uniform("key").alias("draw")).where(F.col("draw") < (2 * wanted + 40) / rows)
+    drawn = nodes.select("vector", uniform("key").alias("draw")).where(F.col("draw") < (2 * wanted + 40) / rows)
     sample = drawn.orderBy("draw").limit(wanted).toArrow()["vector"].combine_chunks()
     return spherical_kmeans(_unit_rows(sample), cells)
 
@@ -134,7 +139,7 @@ def _place(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(blocks(vectors)))
 
-    placed = nodes.select("node", "copies", "key.*", nearest_cells("key.vector").alias("place"))
+    placed = nodes.select("node", "copies", "scope", "vector", nearest_cells("vector").alias("place"))
     return materialize(placed.select("node", "copies", "scope", "vector", "place.*"))
 
 

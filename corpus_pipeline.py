@@ -6,6 +6,8 @@ last return the columns that they were given, unchanged. No documents in means n
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from coverledger.llm.mixing import mix_sources
 from coverledger.llm.queries import read_table, standard_encoder, token_checksums
 from coverledger.llm.simhash import drop_near_copies
 from coverledger.llm.token_store import write_tokens
+from coverledger.session import build_session
 from coverledger.sources.storage import materialize, output_folder
 
 
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         options = {"output_dir": output_dir} if stage is pack_tokens else {}
         docs = materialize(stage(spark, docs, sf_dir, **options), replacing=docs)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the size of the stored epoch."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the token store")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.out).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

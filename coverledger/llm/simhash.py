@@ -63,9 +63,11 @@ def drop_near_copies(
     """Keep exactly one row of each group of :func:`group_near_copies`: that with the least id, ties by a hash."""
     grouped = _grouped(docs, shingle_words, radius, id_column, text, tile_size)
     key, place = spare_name("_key", docs), spare_name("_place", docs)
-    survivors = materialize(grouped.where("key.id <=> component_id").groupBy("group").agg(F.min("key").alias(key)))
+    # As text, the key has the same type on both sides, so the window and the join share one shuffle.
+    first = F.min("key").cast("string").alias(key)
+    survivors = materialize(grouped.where("key.id <=> component_id").groupBy("group").agg(first))
     other_columns = F.xxhash64(F.to_json(F.struct("*").dropFields(text)))
-    keyed = docs.select("*", document_key(id_column, text).alias(key), other_columns.alias(place))
+    keyed = docs.select("*", document_key(id_column, text).cast("string").alias(key), other_columns.alias(place))
     once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
     return once.where(F.col(place) == 1).join(survivors, key, "left_semi").drop(key, place)
 

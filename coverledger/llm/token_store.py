@@ -70,6 +70,8 @@ def write_tokens(
                 n_docs, n_tokens = write_shard(stream, map(itemgetter(1), portions))
             place = {"origin": source, "task": task, "number": number}
             yield pa.RecordBatch.from_pylist([{**place, "shard": name, "n_docs": n_docs, "n_tokens": n_tokens}])
+        # The worker goes on to other jobs, and Arrow would keep what it needed here.
+        pa.default_memory_pool().release_unused()
 
     texts = rows.select(origin, F.col(id_column).cast("bigint"), F.make_valid_utf8(text))
     written = materialize(texts.toDF("origin", "id", "text").mapInArrow(write, _WRITTEN))

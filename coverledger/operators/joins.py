@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import spare_name
 from coverledger.session import shuffle_tasks
+from coverledger.sources.storage import fits_one_task
 
 _IS_PROBE = "_is_probe"
 # Salts land on tasks at random, so it takes several per task to load them evenly.
@@ -41,8 +42,11 @@ def salted_join(
     """Inner or left join in which a hot key of ``lookup`` is spread over all tasks by its column ``row_key``.
 
     Adaptive execution cannot split that side of a left join, and does not run in stateful streams. Each fact first
-    learns which salts its key has, so it is repeated no more often than it has matches.
+    learns which salts its key has, so it is repeated no more often than it has matches. A lookup that one task
+    could read whole needs no salt.
     """
+    if fits_one_task(lookup):
+        return split_join(facts, lookup, keys, how)
     salt = spare_name("_salt", facts, lookup)
     salts = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
     salted = lookup.withColumn(salt, F.pmod(F.xxhash64(row_key), F.lit(salts)))

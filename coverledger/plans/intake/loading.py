@@ -8,13 +8,18 @@ from coverledger import schemas
 from coverledger.config import Settings
 from coverledger.functions.dates import month_of
 from coverledger.plans.intake import cleaning, sheets
-from coverledger.sources.storage import spread, write_partitioned
+from coverledger.session import side_by_side
+from coverledger.sources.storage import materialize, spread, write_partitioned
 
 
 def load_sales(grid: DataFrame, root: str, settings: Settings) -> DataFrame:
     """Write the typed ``sales`` and the ``rejected_tabs`` under ``root``, and return the stored sales."""
-    path = f"{root}/sales"
-    write_partitioned(sales_of_tabs(grid, sheets.checked_tabs(grid, root), settings), path, schemas.PAID_MONTH)
+    path, tabs = f"{root}/sales", materialize(sheets.describe_tabs(grid))
+    side_by_side(
+        grid.sparkSession,
+        lambda: write_partitioned(sales_of_tabs(grid, tabs, settings), path, schemas.PAID_MONTH),
+        lambda: sheets.report_rejected(sheets.rejected_tabs(tabs), root),
+    )
     return grid.sparkSession.read.schema(schemas.ddl(schemas.STORED_SALES)).parquet(path)
 
 

@@ -95,10 +95,15 @@ def checked_tabs(
 ) -> DataFrame:
     """:func:`describe_tabs`, after listing the rejected tabs under ``root``."""
     tabs = materialize(describe_tabs(grid, layouts))
-    write_findings(rejected_tabs(tabs), f"{root}/rejected_tabs", "tabs rejected for a missing header", mode)
+    report_rejected(rejected_tabs(tabs), root, mode)
     return tabs
 
 
+def report_rejected(rejected: DataFrame, root: str, mode: str = "errorifexists") -> None:
+    """List the :func:`rejected_tabs` under ``root``, with a warning if there are any."""
+    write_findings(rejected, f"{root}/rejected_tabs", "tabs rejected for a missing header", mode)
+
+
 def rejected_tabs(tabs: DataFrame) -> DataFrame:
     """The described tabs that give no sales, with the fields they lack and the rows that are lost."""
     return tabs.where("rejected").select(*TAB, "missing_fields", "data_rows")

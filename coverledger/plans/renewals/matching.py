@@ -17,7 +17,7 @@ from coverledger.functions.dates import in_period
 from coverledger.functions.keys import customer_key
 from coverledger.functions.text import matches
 from coverledger.operators.joins import split_join, with_adjacent_events
-from coverledger.sources.storage import materialize
+from coverledger.sources.storage import fits_one_task, materialize
 
 CUSTOMER = "customer_key"
 CUSTOMER_YEAR = [CUSTOMER, "renewal_year"]
@@ -70,7 +70,7 @@ def first_renewals(sales: DataFrame, settings: Settings) -> DataFrame:
     """
     pool = renewable(sales, settings)
     expiring = pool.where(is_expiring(settings)).withColumn("provider", or_blank("provider"))
-    policies = with_customer(expiring.groupBy(*POLICY_FIELDS).agg(F.min("entry_id").alias("entry_id")))
+    policies = with_customer(expiring).groupBy(CUSTOMER, *POLICY_FIELDS).agg(F.min("entry_id").alias("entry_id"))
 
     rank = ["start_date", F.isnull("contract_no").alias("unnumbered"), "contract_no", "entry_id"]
     earliest = (
@@ -81,6 +81,9 @@ def first_renewals(sales: DataFrame, settings: Settings) -> DataFrame:
     )
     offer = F.struct(*rank, "seller_ref", "buyer_name", "product", "sale_channel", "amount")
     offers = _candidates(pool, settings).select(CUSTOMER, "start_date", offer.alias("event"))
+    if not fits_one_task(sales):
+        # Of all the renewals in history, few belong to a customer whose policy is expiring now.
+        offers = split_join(offers, earliest.select(CUSTOMER), CUSTOMER, "left_semi")
     renewed = (
         with_adjacent_events(earliest, offers, [CUSTOMER], "start_date")
         .where("year(next_event.start_date) = year(start_date) + 1")

@@ -19,8 +19,13 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parquet grows manyfold in memory; count that in before a table is judged small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "8",
-    # A run plans many similar stages: keep their compiled code, and skip recording a call site per column.
+    # Listing a folder per month of a few years takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A run plans many similar stages: keep and share their compiled code, describe each only briefly, and skip
+    # recording a call site per column.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -57,6 +57,12 @@ def spread(frame: DataFrame, *row_key: str) -> DataFrame:
     return frame.repartition(cores, *row_key) if len(frame.inputFiles()) < cores else frame
 
 
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether Spark expects no more bytes than it gives one task to read. A further stage then saves nothing."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= frame.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``frame`` as Parquet and return it as read back."""
     frame.write.mode(mode).parquet(path)

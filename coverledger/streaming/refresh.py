@@ -13,7 +13,7 @@ from coverledger.plans.intake.loading import sales_of_tabs
 from coverledger.plans.publishing.daily_run import publish_cleaned, store_roster
 from coverledger.plans.publishing.editions import new_edition
 from coverledger.sources.incremental import BatchLog, KeyedTable
-from coverledger.sources.storage import materialize, write_findings
+from coverledger.sources.storage import materialize
 from coverledger.sources.tables import Inputs
 from coverledger.streaming.arrivals import catch_up
 
@@ -57,7 +57,7 @@ def refresh_reports(
         sales.replace(sales_of_tabs(grid, tabs, settings), also_clear=tabs, number=last)
 
     with new_edition(spark, root, settings) as edition:
-        write_findings(rejected.read(), f"{edition}/intake/rejected_tabs", "tabs rejected for a missing header")
+        sheets.report_rejected(rejected.read(), f"{edition}/intake")
         cleaned = Inputs(sales.read(), store_roster(staff, edition, settings), rates)
         return publish_cleaned(cleaned, edition, settings, file_format)
 

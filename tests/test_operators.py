@@ -32,7 +32,7 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, like_a_cluster
 
 
 def test_a_hot_key_of_the_lookup_is_spread_without_adaptive_execution(spark, like_a_cluster, configure):
-    configure({"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "1k"})
     lookup = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
     facts = frame(spark, {"key": "bigint"}, zip([0, 0, 2500, 7, None]))
     joined = salted_join(facts, lookup, ["key"], "id", "left")

@@ -12,6 +12,7 @@ import pytest
 
 from coverledger.catalog import all_queries
 from coverledger.config import DEFAULTS, ConversionRule, Settings, TaxRule
+from coverledger.expected_sql import expected_sql
 from coverledger.plans.commissions import queries
 from coverledger.plans.publishing import presentation, views
 from coverledger.plans.publishing.reports import Reports
@@ -19,6 +20,7 @@ from coverledger.plans.renewals.follow_up import renewal_detail
 from coverledger.plans.trackers import directors
 from coverledger.plans.trackers.managers import manager_tracker
 from coverledger.sources.storage import materialize
+from tests.comparison import assert_matches_sql
 from tests.scenario import RATE, ROSTER, SALES, SETTINGS, inputs, person, sale
 
 C1, C2, C3, C4 = SALES
@@ -170,6 +172,14 @@ def test_the_regional_report_reads_the_ledger_once(spark, sample_dir, monkeypatc
     assert len(re.findall(r"FileScan parquet \[[^]]*seller_ref", "".join(plans))) == 1
 
 
+def test_large_tables_have_their_renewals_cut_early_and_their_sellers_salted(spark, sample_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    renewals = all_queries()["renewal_detail"](spark, sample_dir)
+    assert_matches_sql(renewals, sample_dir, expected_sql("renewal_detail"))
+    plan = renewals._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"min\(event#\d+\).*\n(.* Project .*\n)*.* Join LeftSemi", plan) and "_salt" in plan
+
+
 @pytest.mark.parametrize("name", ["contest_standings", "column_widths"])
 def test_top_rows_are_chosen_in_every_task_before_the_shuffle(spark, rough_dir, capsys, name):
     all_queries()[name](spark, rough_dir).explain()

@@ -89,17 +89,17 @@ def negative_log_likelihood(
         scales = factors.sum(axis=0)
         forward, backward = factors / scales, np.ones_like(factors)
         for here, before in chains.steps:
-            reached = (moves.T @ forward[:, before]) * factors[:, here]
+            reached = np.einsum("ab,at->bt", moves, forward[:, before]) * factors[:, here]
             scales[here] = reached.sum(axis=0)
             forward[:, here] = reached / scales[here]
         expected = np.zeros_like(parameters)
         for here, before in reversed(chains.steps):
             onward = factors[:, here] * backward[:, here] / scales[here]
-            backward[:, before] = moves @ onward
-            expected[n_features:] += (forward[:, before] @ onward.T) * moves
+            backward[:, before] = np.einsum("ab,bt->at", moves, onward)
+            expected[n_features:] += np.einsum("at,bt->ab", forward[:, before], onward) * moves
         for label, marginals in enumerate(forward * backward):
             expected[:n_features, label] = sum(np.bincount(row, marginals, n_features) for row in features)
-        loss = np.log(scales).sum() + peaks.sum() + np.vdot(parameters, penalty / 2 * parameters - observed)
+        loss = np.log(scales).sum() + peaks.sum() + _dot(parameters, penalty / 2 * parameters - observed)
         return loss, expected - observed + penalty * parameters
 
     return objective
@@ -114,6 +114,11 @@ def _emissions(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Like all products here, this avoids BLAS, whose threads cost more than they gain on arrays this small."""
+    return np.einsum("ab,ab->", left, right)
+
+
 def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with backtracking, until a step gains less than a small share of the loss."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CURVATURE_PAIRS)
@@ -122,17 +127,17 @@ def _minimise(objective: Objective, point: np.ndarray) -> np.ndarray:
     while True:
         step, shares = -gradient, []
         for moved, changed in reversed(history):
-            shares.append(np.vdot(moved, step) / np.vdot(moved, changed))
+            shares.append(_dot(moved, step) / _dot(moved, changed))
             step -= shares[-1] * changed
         step *= scale
         for (moved, changed), share in zip(history, reversed(shares)):
-            step += (share - np.vdot(changed, step) / np.vdot(moved, changed)) * moved
+            step += (share - _dot(changed, step) / _dot(moved, changed)) * moved
         with np.errstate(all="ignore"):
-            while not -np.inf < (reached := objective(point + step))[0] <= loss + 1e-4 * np.vdot(gradient, step):
+            while not -np.inf < (reached := objective(point + step))[0] <= loss + 1e-4 * _dot(gradient, step):
                 step /= 2
         if loss - reached[0] <= _TOLERANCE * max(reached[0], 1):
             return point + step
         changed = reached[1] - gradient
         history.append((step, changed))
-        scale = np.vdot(step, changed) / np.vdot(changed, changed)
+        scale = _dot(step, changed) / _dot(changed, changed)
         point, (loss, gradient) = point + step, reached

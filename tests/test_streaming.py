@@ -50,7 +50,8 @@ def test_a_crash_after_a_write_neither_loses_nor_repeats_rows(spark, rough_dir,
 
 
 @pytest.mark.parametrize(("job", "log"), [("sales_detail", "sales_detail"), ("renewal_statuses", "facts")])
-def test_a_long_stream_is_folded_and_survives_a_restart(spark, rough_dir, tmp_path, job, log):
+def test_a_long_stream_is_folded_and_survives_a_restart(spark, configure, rough_dir, tmp_path, job, log):
+    configure({"spark.sql.shuffle.partitions": "2"})
     ledger, tables, batches = read_rows(rough_dir, "policy_ledger"), Tables(spark, rough_dir), FOLD_AFTER + 2
     for parts in (range(FOLD_AFTER - 3), range(FOLD_AFTER - 3, batches)):
         for part in parts:

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import all_of, fingerprint, or_zero
 from coverledger.llm.arrays import merge_roots, offsets_of
-from coverledger.llm.frames import with_lookup
-from coverledger.llm.groups import with_groups, with_tiles
+from coverledger.llm.frames import with_fields, with_lookup
+from coverledger.llm.groups import with_groups
 from coverledger.llm.sampling import uniform
+from coverledger.operators.joins import split_join
 from coverledger.session import share_library
 from coverledger.sources.storage import materialize
 
 _MIN_CELLS = 4
+_ALL_CELLS = -1
 _BLOCK_ROWS = 256
 _SAMPLE_PER_CELL = 256
 _ROUNDING_SLACK = 1e-6
@@ -56,13 +58,14 @@ def group_embeddings(
     parts = (F.col(name).alias(f"part{place}") for place, name in enumerate(within))
     content = F.struct(*parts, F.size(vector).alias("width")).alias("scope"), F.col(vector).alias("vector")
     is_usable = _has_direction(F.col(vector)) & all_of(map(F.isnotnull, within))
-    alike = vectors.where(is_usable).select(*content, F.col(id_column).alias("id")).groupBy("scope", "vector")
-    distinct = alike.agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "key": _key("scope", "vector")}))
-
-    centres = _fit_centres(nodes, tile_size, max_cells, fit_values)
+    usable = vectors.where(is_usable).select(*content, F.col(id_column).alias("id"))
+    centres = _fit_centres(usable, tile_size, max_cells, fit_values)
     margin = reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2
-    found = materialize(_compare_cells(_place(nodes, centres, margin), threshold, tile_size))
+
+    distinct = usable.groupBy("scope", "vector").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
+    named = distinct.withColumns({"node": F.monotonically_increasing_id(), "key": _key("scope", "vector")})
+    nodes = materialize(_place(named, centres, margin))
+    found = materialize(_compare_cells(deal_tiles(nodes, tile_size), threshold))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = with_groups(nodes, found.selectExpr("node AS a", "root AS b")).join(links, "node", "left")
@@ -88,6 +91,39 @@ def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
             return centres
 
 
+def deal_tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
+    """A copy of each placed vector for every pair of tiles, ``low`` and ``high`` of a ``bucket``, that needs it.
+
+    A bucket is one cell of a scope, or all its cells while that takes fewer copies than a trip to each. Its residents
+    fill the first tiles and its visitors the rest. Visitors have no business with each other, so they go only to the
+    tiles with residents, and the copies grow with their number and not with its square.
+    """
+    # A visit costs one copy of the visitor, and half a copy of a resident that has another tile to meet.
+    together = F.count("*") / tile_size <= 1.5 * F.avg(F.size("cells"))
+    scopes = materialize(nodes.groupBy("scope").agg(together.alias("together")))
+    trips = F.when(F.col("together"), F.array(F.lit(_ALL_CELLS))).otherwise(F.col("cells"))
+    resides = F.col("cell").isin(F.lit(_ALL_CELLS), F.col("home"))
+    travelling = split_join(nodes, scopes, "scope").withColumn("cell", F.explode(trips))
+    members = travelling.select(
+        F.struct("scope", "cell").alias("bucket"),
+        resides.alias("resides"),
+        F.when(resides, F.col("cells")).otherwise(F.array("cell")).alias("cells"),
+        *("node", "copies", "vector", "home"),
+    )
+
+    sizes = members.groupBy("bucket").agg(F.count_if("resides").alias("residents"), F.count("*").alias("members"))
+    residents, everyone, draw = F.col("residents"), F.col("members"), F.xxhash64("node")
+    sized = split_join(members, materialize(sizes.where(residents > 0)), "bucket")
+    seat = F.when(sized.resides, F.pmod(draw, residents)).otherwise(residents + F.pmod(draw, everyone - residents))
+    last_met = F.when(sized.resides, everyone).otherwise(residents) - 1
+    dealt = sized.select(
+        *members.columns,
+        F.floor(seat / tile_size).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.floor(last_met / tile_size))).alias("other"),
+    )
+    return dealt.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other")
+
+
 def _key(scope: Column | str, vector: Column | str) -> Column:
     """Stands in for a vector where only its identity has to be shuffled."""
     return F.struct(*fingerprint(scope, vector))
@@ -108,16 +144,17 @@ def _unit_rows(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _fit_centres(nodes: DataFrame, tile_size: int, max_cells: int, fit_values: int) -> np.ndarray:
+def _fit_centres(usable: DataFrame, tile_size: int, max_cells: int, fit_values: int) -> np.ndarray:
     """Enough centres to cut the largest scope into cells of about half a tile, leaving room for visitors."""
-    scopes = nodes.groupBy("scope").count()
+    drawing = usable.select("scope", "vector", uniform("scope", "vector").alias("draw"))
+    scopes = drawing.groupBy("scope").agg(F.approx_count_distinct("draw").alias("count"))
     rows, largest, width = scopes.agg(F.sum("count"), F.max("count"), F.max("scope.width")).first()
     if not rows:
         return np.ones((1, 1))
     cells = min(max(math.ceil(2 * largest / tile_size), _MIN_CELLS), max_cells)
     wanted = max(min(fit_values // width, _SAMPLE_PER_CELL * cells), 1)
-    drawn = nodes.select("vector", uniform("key").alias("draw")).where(F.col("draw") < (2 * wanted + 40) / rows)
-    sample = drawn.orderBy("draw").limit(wanted).toArrow()["vector"].combine_chunks()
+    drawn = drawing.where(F.col("draw") < (2 * wanted + 40) / rows).distinct()
+    sample = drawn.orderBy("draw").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
     return spherical_kmeans(_unit_rows(sample), cells)
 
 
@@ -139,51 +176,48 @@ def _place(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(blocks(vectors)))
 
-    placed = nodes.select("node", "copies", "scope", "vector", nearest_cells("vector").alias("place"))
-    return materialize(placed.select("node", "copies", "scope", "vector", "place.*"))
+    return with_fields(nodes, nearest_cells("vector"))
 
 
-def _compare_cells(placed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Per pair of a cell's tiles and linked ``node``: its number of ``links`` there, and a ``root`` that it reaches."""
-    members = placed.withColumn("cell", F.explode("cells")).selectExpr(
-        "struct(scope, cell) AS bucket", "node", "copies", "vector", "home", "if(cell = home, cells, array()) AS cells"
-    )
-    dealt = with_tiles(members, tile_size).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    meetings = dealt.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+def _compare_cells(meetings: DataFrame, threshold: float) -> DataFrame:
+    """Per pair of tiles and linked ``node``: its number of ``links`` there, and a ``root`` that it reaches."""
 
     def compare(tiles: pa.Table) -> pa.Table:
-        return _compare_tiles(tiles, threshold)
+        node, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
+        links, roots = np.zeros(len(node), np.int64), np.arange(len(node))
+        # Links are reduced block by block and never leave the task.
+        for left, right in _linked_rows(tiles, threshold):
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            roots = merge_roots(roots, left, right)
+        least = node.copy()
+        np.minimum.at(least, roots, node)
+        linked = links > 0
+        return pa.table({"node": node[linked], "links": links[linked], "root": least[roots[linked]]})
 
     return meetings.groupBy("bucket", "low", "high").applyInArrow(compare, "node bigint, links bigint, root bigint")
 
 
-def _compare_tiles(tiles: pa.Table, threshold: float) -> pa.Table:
-    """Compare the rows of one tile, or of two tiles with each other. Links are reduced here and never listed."""
-    node, copies, home, tile = (tiles[name].to_numpy() for name in ("node", "copies", "home", "tile"))
-    cell, low, high = tiles["bucket"][0]["cell"].as_py(), tiles["low"][0].as_py(), tiles["high"][0].as_py()
+def _linked_rows(tiles: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links within one tile or between two, as row numbers: each cell's residents against all who come there."""
+    node, home, tile, resides = (tiles[name].to_numpy() for name in ("node", "home", "tile", "resides"))
+    low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
     unit = _unit_rows(tiles["vector"].combine_chunks())
     cells = tiles["cells"].combine_chunks()
     listed = cells.flatten().to_numpy()
-    visits = np.zeros((len(node), listed.max(initial=home.max()) + 1), bool)
-    visits[cells.value_parent_indices().to_numpy(), listed] = True
+    visits = np.zeros((listed.max(initial=home.max()) + 1, len(node)), bool)
+    visits[listed, cells.value_parent_indices().to_numpy()] = True
 
-    links, roots = np.zeros(len(node), np.int64), np.arange(len(node))
     for probing, probed in {(low, high), (high, low)}:
-        probes, residents = np.flatnonzero(tile == probing), np.flatnonzero((tile == probed) & (home == cell))
-        columns = unit[residents].T
-        for start in range(0, len(probes), _BLOCK_ROWS):
-            block = probes[start : start + _BLOCK_ROWS]
-            left, right = np.divmod(np.flatnonzero(unit[block] @ columns >= threshold), len(residents))
-            left, right = block[left], residents[right]
-            # Two residents meet in both orders, and mutual visitors in both cells. One meeting counts.
-            first_visit = (home[left] > cell) | ~visits[right, home[left]]
-            counts = np.where(home[left] == cell, node[left] < node[right], first_visit)
-            left, right = left[counts], right[counts]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = merge_roots(roots, left, right)
-
-    least = node.copy()
-    np.minimum.at(least, roots, node)
-    linked = links > 0
-    return pa.table({"node": node[linked], "links": links[linked], "root": least[roots[linked]]})
+        at_home = resides & (tile == probed)
+        for cell in np.unique(home[at_home]):
+            residents = np.flatnonzero(at_home & (home == cell))
+            probes, columns = np.flatnonzero(visits[cell] & (tile == probing)), unit[residents].T
+            for start in range(0, len(probes), _BLOCK_ROWS):
+                block = probes[start : start + _BLOCK_ROWS]
+                left, right = np.divmod(np.flatnonzero(unit[block] @ columns >= threshold), len(residents))
+                left, right = block[left], residents[right]
+                # Two residents meet in both orders, and mutual visitors in both cells. One meeting counts.
+                first_visit = (home[left] > cell) | ~visits[home[left], right]
+                counts = np.where(home[left] == cell, node[left] < node[right], first_visit)
+                yield left[counts], right[counts]

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coverledger.llm.embedding_dedup import group_embeddings, spherical_kmeans
+from coverledger.llm.embedding_dedup import deal_tiles, group_embeddings, spherical_kmeans
 from tests.llm.corpus import clutter_survives, cluttered, least_reachable, picked, table
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -30,7 +30,7 @@ def brute_force(rows: list[tuple]) -> Counter:
     return Counter((own, n, least, own == least) for own, n, least in zip(ids, links, least_reachable(ids, linked)))
 
 
-@pytest.mark.parametrize("tile_size", [16, 2048])
+@pytest.mark.parametrize("tile_size", [4, 16, 2048])
 def test_no_link_is_lost_or_counted_twice_at_cell_borders(spark, like_a_cluster, tile_size):
     chance = np.random.default_rng(0)
     scattered = chance.normal(size=(360, 6)) * chance.uniform(0.1, 9, (360, 1))
@@ -54,6 +54,20 @@ def test_a_chain_is_one_group_although_its_ends_are_far_apart(spark):
     assert picked(found, "n_links component_id kept") == {(1, 0, True): 1, (1, 0, False): 1, (2, 0, False): 8}
 
 
+@pytest.mark.parametrize(("vectors", "most_copies"), [(100, 1), (10_000, 32)])
+def test_copies_grow_with_the_visits_and_a_small_scope_travels_once(spark, vectors, most_copies):
+    placed = spark.range(vectors).selectExpr(
+        "id AS node",
+        "1L AS copies",
+        "struct(1 AS width) AS scope",
+        "array(1D) AS vector",
+        "int(id % 200) AS home",
+        "transform(sequence(0, 19), step -> int((id + step) % 200)) AS cells",
+    )
+    tasks = [row["count"] for row in deal_tiles(placed, 100).groupBy("bucket", "low", "high").count().collect()]
+    assert vectors <= sum(tasks) <= most_copies * vectors and max(tasks) < 250
+
+
 def test_an_empty_table(spark):
     assert group_embeddings(table(spark, VECTORS, []), within=["label"]).collect() == []
 

@@ -39,11 +39,12 @@ def update_renewal_statuses(arriving: DataFrame, root: str, settings: Settings)
     """Work off the ledger rows that have arrived, and return the stored status of every expiring policy.
 
     A batch rewrites only the policies that it brings or brings a renewal for. What has been seen is kept
-    in a table rather than in per-customer state, where one placeholder name could outgrow its task.
+    in a table rather than in per-customer state, where one placeholder name could outgrow its task. It is filed
+    by year of renewal, and a batch reads only the years that it touches, however long the history.
     Each month follows other policies and has a folder of its own.
     """
     spark, root = arriving.sparkSession, f"{root}/{month_folder(settings.run_date)}"
-    facts = BatchLog(spark, f"{root}/facts", _FACTS, fold=_without_beaten_renewals)
+    facts = BatchLog(spark, f"{root}/facts", _FACTS, fold=_without_beaten_renewals, partition_by="renewal_year")
     statuses = KeyedTable(spark, f"{root}/renewal_statuses", STATUSES, ["entry_id"])
     arrived = None
 
@@ -55,7 +56,9 @@ def update_renewal_statuses(arriving: DataFrame, root: str, settings: Settings)
         )
         arrived = materialize(both, replacing=arrived)
         facts.append(arrived, number)
-        statuses.replace(_statuses_touched_by(arrived, facts.read(), settings))
+        years = [row.renewal_year for row in arrived.select("renewal_year").distinct().collect()]
+        known = facts.read().where(F.col("renewal_year").isin(years))
+        statuses.replace(_statuses_touched_by(arrived, known, settings))
 
     if statuses.next_number():
         _bring_to_run_date(statuses, settings)

@@ -64,7 +64,25 @@ def test_a_long_stream_is_folded_and_survives_a_restart(spark, configure, rough_
     assert BatchLog(spark, folder, {}).batch_numbers() == [FOLD_AFTER - 1, FOLD_AFTER, FOLD_AFTER + 1]
     if log == "facts":
         unfolded = sorted(map(str, Path(folder).glob("*-level0-*")))[:FOLD_AFTER]
-        assert spark.read.parquet(f"{folder}/*-level1-*").count() < spark.read.parquet(*unfolded).count()
+        reader = spark.read.option("recursiveFileLookup", True)
+        assert reader.parquet(f"{folder}/*-level1-*").count() < reader.parquet(*unfolded).count()
+
+
+def test_a_renewal_is_matched_without_opening_the_facts_of_other_years(spark, tmp_path):
+    old_renewal = scenario.sale("C0", "0903", "Lê Hà", "Renew", date(2023, 3, 15), 900_000)
+    *history, renewal = numbered("entry_id", [scenario.SALES[0], old_renewal, scenario.SALES[1]])
+
+    def deliver_and_run(name: str, rows: list[dict]) -> list:
+        write_rows(tmp_path / f"arrivals/{name}.parquet", schemas.LEDGER, rows)
+        arriving = read_arrivals(spark, f"{tmp_path}/arrivals", schemas.LEDGER)
+        statuses = renewals.update_renewal_statuses(arriving, f"{tmp_path}/job", DEFAULTS)
+        return statuses.select("entry_id", "renewal_status").collect()
+
+    assert deliver_and_run("history", history) == [(1, "overdue")]
+    # Corrupted for the test, so that reading it would fail.
+    (old_facts,) = tmp_path.glob("job/**/facts/*/renewal_year=2023/*.parquet")
+    old_facts.write_bytes(b"unreadable")
+    assert deliver_and_run("renewal", [renewal]) == [(1, "renewed")]
 
 
 def test_a_refresh_cleans_only_the_tabs_that_got_rows_yet_equals_the_full_run(spark, rough_dir, tmp_path):

@@ -7,6 +7,7 @@ last return the columns that they were given, unchanged. No documents in means n
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from coverledger.llm.decontamination import decontaminate
 from coverledger.llm.language import fit_language_model, keep_identified
 from coverledger.llm.mixing import mix_sources
 from coverledger.llm.queries import read_table, standard_encoder, token_checksums
+from coverledger.llm.resuming import computed_once, version_of
 from coverledger.llm.simhash import drop_near_copies
 from coverledger.llm.token_store import write_tokens
 from coverledger.session import build_session
@@ -71,15 +73,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Take the table ``documents`` through all stages, and leave the token store in ``output_dir``.
 
     Each stage's result is written as Parquet to the shared folder and read back, and freed once the next is written.
+    With ``work_dir``, the documents after each stage are kept there instead, and a later run over the same input
+    files skips the stages that are complete. Take a new ``work_dir`` after changing a stage.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        options = {"output_dir": output_dir} if stage is pack_tokens else {}
-        docs = materialize(stage(spark, docs, sf_dir, **options), replacing=docs)
+    kept = work_dir and f"{work_dir}/{version_of(docs, read_table(spark, sf_dir, 'benchmark'))}"
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        if stage is pack_tokens:
+            docs = materialize(compute(output_dir), replacing=docs)
+        elif kept:
+            docs = computed_once(spark, f"{kept}/{name}", compute)
+        else:
+            docs = materialize(compute(), replacing=docs)
     return docs
 
 
@@ -88,8 +98,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
     parser.add_argument("--out", required=True, help="new folder for the token store")
+    parser.add_argument("--work", help="folder that keeps each stage's documents, to resume a stopped run from")
     args = parser.parse_args()
-    run(build_session(), args.data, args.out).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+    stored = run(build_session(), args.data, args.out, args.work)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
@@ -45,6 +46,29 @@ def test_each_stage_does_its_part_and_the_store_keeps_the_shuffled_order(spark,
     assert read_tokens(spark, f"{tmp_path}/tokens").count() == len(mixed)
 
 
+def test_a_stopped_run_resumes_at_the_failed_stage_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    documents(spark, CLEAN[:6]).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "item_id bigint, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
+    started = []
+
+    def attempt(**conditions: str) -> list[int]:
+        def keep(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(keep, name)) for name in conditions])
+        result = corpus_pipeline.run(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
+        return sorted(row.doc_id for row in result.collect())
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        attempt(first="doc_id > 0", second="doc_id < 5 OR raise_error('stopped for the test') IS NULL")
+    assert attempt(first="doc_id > 0", second="doc_id <> 2") == [1, 3, 4, 5]
+    assert started == ["first", "second", "second"]
+
+    documents(spark, CLEAN[6:7]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert attempt(first="doc_id > 0", second="doc_id <> 2") == [1, 3, 4, 5, 6]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     rows = [*enumerate(ODD_TEXTS, 300), *CLEAN[:9], CLEAN[0], (None, CLEAN[9][1]), (None,)]

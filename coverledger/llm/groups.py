@@ -1,4 +1,4 @@
-"""What the near-duplicate operators share: cutting crowded buckets into tiles, and turning links into groups."""
+"""Turning the links that the near-duplicate operators find into groups."""
 
 from __future__ import annotations
 
@@ -10,12 +10,6 @@ from coverledger.operators.joins import split_join
 from coverledger.sources.storage import materialize
 
 
-def with_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Deal each ``bucket`` out by ``node`` into as many ``tiles`` as keep every ``tile`` near ``tile_size`` rows."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
-    return split_join(members, sizes, "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-
-
 def with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``group`` under the links ``a``, ``b``, and as ``component_id`` the group's least id.
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from coverledger.functions.columns import spare_name
 from coverledger.llm.arrays import merge_roots
 from coverledger.llm.frames import document_key, text_function
-from coverledger.llm.groups import with_groups, with_tiles
+from coverledger.llm.groups import with_groups
 from coverledger.operators.joins import split_join
 from coverledger.session import share_library, shuffle_tasks
 from coverledger.sources.storage import materialize
@@ -93,7 +93,7 @@ def link_fingerprints(nodes: DataFrame, radius: int, tile_size: int) -> DataFram
     spark = nodes.sparkSession
     share_library(spark)
     parts = _parts_needed(nodes.count(), tile_size)
-    members = with_tiles(nodes.select("node", _population_counts(F.col("node"), parts).alias("bucket")), tile_size)
+    members = _with_tiles(nodes.select("node", _population_counts(F.col("node"), parts).alias("bucket")), tile_size)
     tiles = materialize(members.groupBy("bucket", "tile").agg(F.collect_list("node").alias("nodes")))
 
     address = F.struct("bucket", "tile")
@@ -135,6 +135,12 @@ def _parts_needed(nodes: int, tile_size: int) -> int:
     return BITS
 
 
+def _with_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each ``bucket`` out by ``node`` into as many ``tiles`` as keep every ``tile`` near ``tile_size`` rows."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
+    return split_join(members, sizes, "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+
+
 def _population_counts(bits: Column, parts: int) -> Column:
     edges = [BITS * part // parts for part in range(parts + 1)]
     cut = (F.shiftleft(F.shiftrightunsigned(bits, low), BITS - high + low) for low, high in zip(edges, edges[1:]))

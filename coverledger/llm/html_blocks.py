@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from enum import Enum, auto
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -22,9 +23,9 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role by which sites name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Whole classes, ids or roles by which sites name the article itself.
 _MAIN_NAMES = frozenset(
@@ -52,13 +53,23 @@ class Region(Enum):
 
 
 class Block(NamedTuple):
-    """A paragraph, heading, list item or cell. Blocks of one ``family`` have the same tag and the same parent."""
+    """A paragraph, heading, list item or cell.
+
+    Blocks of one ``family`` have the same tag and the same parent. ``article`` numbers the nearest element of that name
+    around the block, and is 0 if there is none.
+    """
 
     text: str
     link_chars: int
     region: Region
     heading: int
     family: tuple[int, str]
+    article: int
+
+    @property
+    def prose(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.link_chars
 
 
 class _Element(NamedTuple):
@@ -70,28 +81,57 @@ class _Element(NamedTuple):
     region: Region = Region.UNMARKED
     heading: int = 0
     family: tuple[int, str] = (0, "")
+    article: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
     """The page's visible, non-empty blocks in order. A page cut off within a tag loses that tag."""
-    reader, html = _BlockReader(), _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    cut_tag = _TAG_START.search(html, html.rfind(">") + 1)
-    reader.feed(html[: cut_tag.start()] if cut_tag else html)
-    reader.close()
-    return reader.blocks
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    if cut_tag := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_tag.start()]
+    reader = _BlockReader()
+    blocks = reader.read(html)
+    title_regions = {block.region for block in blocks if block.heading == 1}
+    is_marked = any(block.region in (Region.ARTICLE, Region.MAIN) for block in blocks)
+    # A form around the page, an unclosed menu or a class like "content-sidebar" makes furniture of the article too.
+    if title_regions == {Region.FURNITURE} and not is_marked:
+        return _BlockReader(reader.wrappers()).read(html)
+    return blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page. The elements numbered in ``wrappers`` are not furniture, whatever they are called."""
+
+    def __init__(self, wrappers: Collection[int] = ()) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self._wrappers = wrappers
+        self._blocks: list[Block] = []
+        self._holders: list[int] = []
+        self._parents = [0]
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._elements = 0
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
 
+    def read(self, html: str) -> list[Block]:
+        """The blocks of the page."""
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self._blocks
+
+    def wrappers(self) -> set[int]:
+        """The numbers of the elements read that hold both a title and most of the page's prose."""
+        prose, titles = [0] * len(self._parents), [0] * len(self._parents)
+        for holder, block in zip(self._holders, self._blocks):
+            prose[holder] += block.prose
+            titles[holder] += block.heading == 1
+        for number in range(len(self._parents) - 1, 0, -1):
+            prose[self._parents[number]] += prose[number]
+            titles[self._parents[number]] += titles[number]
+        return {number for number, held in enumerate(prose) if titles[number] and 2 * held > prose[0]}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS and not self._open[-1].silent:
             self._end_block()
@@ -104,7 +144,9 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            # A heading often links to itself.
+            targets = (value or "" for name, value in attrs if name == "href")
+            self._in_link = any(not (self._open[-1].heading and target.startswith("#")) for target in targets)
         if tag not in _VOID_TAGS:
             self._open.append(self._child(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
@@ -129,32 +171,29 @@ class _BlockReader(HTMLParser):
         """Pass over ``<![...>`` as browsers do, where the standard reader would raise."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _end_block(self) -> None:
         inside = self._open[-1]
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._link_chars, inside.region, inside.heading, inside.family))
+            place = inside.region, inside.heading, inside.family, inside.article
+            self._blocks.append(Block(text, self._link_chars, *place))
+            self._holders.append(inside.number)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent = self._open[-1]
-        region = _region(tag, attributes, parent.region)
+        parent, number = self._open[-1], len(self._parents)
+        region = _region(tag, attributes, parent.region, tag in _BLOCK_TAGS and number in self._wrappers)
         hidden = tag in _SILENT_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         silent = parent.silent or bool(hidden)
         if tag not in _BLOCK_TAGS:
             # Within code, a class such as "comment" only chooses a colour.
             inline_furniture = region is Region.FURNITURE and region is not parent.region and not self._open_tags["pre"]
             return _Element(tag, silent or inline_furniture, *parent[2:])
-        self._elements += 1
-        heading = _HEADING_LEVELS.get(tag, parent.heading)
-        return _Element(tag, silent, self._elements, region, heading, (parent.number, tag))
+        self._parents.append(parent.number)
+        heading, article = _HEADING_LEVELS.get(tag, parent.heading), number if tag == "article" else parent.article
+        return _Element(tag, silent, number, region, heading, (parent.number, tag), article)
 
 
-def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
-    # Some sites wrap the whole page in a form, or leave a menu unclosed.
+def _region(tag: str, attributes: dict[str, str], outer: Region, is_wrapper: bool) -> Region:
     if outer is not Region.ARTICLE and "main" in (tag, attributes.get("role")):
         return Region.MAIN
     if outer is Region.FURNITURE or tag in ("html", "body"):
@@ -165,7 +204,8 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     words = {word.lower() for name in names if not _DESCRIPTION.match(name) for word in _NAME_WORD.findall(name)}
     # An article's own header holds its title.
     page_header = (tag == "header" or "header" in words) and outer is Region.UNMARKED
-    if page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    is_decoration = attributes.get("aria-hidden") == "true"
+    if not is_wrapper and (page_header or is_decoration or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
         return Region.FURNITURE
     if tag == "article" or outer is Region.ARTICLE:
         return Region.ARTICLE

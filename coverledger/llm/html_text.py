@@ -7,6 +7,7 @@ web corpora", 2011). Markup that names a region, such as ``nav`` or ``article``,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -29,6 +30,12 @@ STOP_WORDS = frozenset(
     các cho có của đã được không là một này những trong và với
     """.split()
 )
+# How sites in these languages head their readers' comments and their lists of further reading.
+_AFTERMATTER = re.compile(
+    r"(\d+ )?(comments?|replies|kommentare?|commentaires?|comentarios?|bình luận)( \(\d+\))?:?"
+    r"|\d+ (responses?|thoughts? on .*)|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 class Verdict(Enum):
@@ -54,7 +61,7 @@ class BlockRules:
     def extract(self, pages: Iterable[bytes]) -> Iterator[str]:
         """The good blocks of each page, joined by blank lines."""
         for page in pages:
-            blocks, in_article = _candidates(split_blocks(page.decode(errors="replace")))
+            blocks, in_article = _candidates(list(_with_aftermatter(split_blocks(page.decode(errors="replace")))))
             kept = _second_pass(blocks, [self.judge(block, in_article) for block in blocks], in_article)
             yield "\n\n".join(block.text for block, good in zip(blocks, kept) if good)
 
@@ -85,6 +92,25 @@ def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html: s
     return pages.withColumn("text", main_text(html)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _with_aftermatter(blocks: Sequence[Block]) -> Iterator[Block]:
+    """The blocks, with the comments and teasers below the title as furniture even where no markup says so.
+
+    Either begins with a heading in a container of its own. Comments are headed as such, stand outside any article, and
+    last until a heading of the same rank. A teaser is a further article whose heading is a link.
+    """
+    title = opening = None
+    for place, block in enumerate(blocks):
+        if opening and (block.article != opening.article if opening.article else 0 < block.heading <= opening.heading):
+            opening = None
+        if title and not opening and block.heading > 1 and block.family[0] != blocks[place - 1].family[0]:
+            is_teaser = block.article not in (0, title.article) and title.article and block.link_chars > block.prose
+            if is_teaser or (not block.article and _AFTERMATTER.fullmatch(block.text)):
+                opening = block
+        if block.heading == 1 and block.region is not Region.FURNITURE:
+            title = block
+        yield block._replace(region=Region.FURNITURE) if opening else block
+
+
 def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
     """The blocks of the article, if the markup marks one that has the title or much of the text; else all blocks.
 
@@ -92,7 +118,7 @@ def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
     """
 
     def prose(some: Iterable[Block]) -> int:
-        return sum(len(block.text) - block.link_chars for block in some if block.region is not Region.FURNITURE)
+        return sum(block.prose for block in some if block.region is not Region.FURNITURE)
 
     for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
         inside = [block for block in blocks if block.region in regions]

@@ -14,6 +14,7 @@ STORY = STORY.strip()
 OTHER = STORY.replace("river", "price")
 KEYWORDS = "cheap flights hotels cars cruises tickets deals offers vouchers discounts bargains coupons sales"
 LINKS = '<div><a href="/">Home</a> | <a href="/n">News</a></div>'
+TAGS = ["<article>", "</p>", "<li>", "<form>", "<h1>", "<h2>", "<a href>"]
 PAGES = {
     "semantic markup": (
         f"""<html><head><title>T</title><style>p {{}}</style><script>x = "</p>"</script></head><body>
@@ -54,6 +55,27 @@ PAGES = {
         ["1 < 2", "item", "cut"],
     ),
     "a page within a form": ("<form><div>Search</div><main><p>Text.</p></main></form>", ["Text."]),
+    "wrappers named like furniture": (
+        f"""<form><div class="nav-closed"><div class="content-sidebar-wrap"><div id="menu">Home</div>
+        <article class="comments-open"><h1>Flood</h1><p>{STORY}</p><p class="ad">Buy.</p><p>{STORY}</p></article>
+        <aside><h1>About</h1>{OTHER}</aside></div></div></form>""",
+        ["Flood", STORY, STORY],
+    ),
+    "an unclosed header": (f"<header>{LINKS}<div><h1>Flood</h1><p>{STORY}</p></div>", ["Flood", STORY]),
+    "more comments than text": (
+        f'<article><h2>Flood</h2><p>Wet.</p></article><div id="comments"><h1>Talk</h1><p>{OTHER}</p></div>',
+        ["Flood", "Wet."],
+    ),
+    "comments that only their heading gives away": (
+        f"""<div><h1>Flood</h1><p>{STORY}</p><h2>Comments</h2><p>{STORY}</p></div>
+        <div><h3>2 Comments</h3><h4>Ann</h4><p>{OTHER}</p><article><h4>Bo</h4><p>{OTHER}</p></article></div>""",
+        ["Flood", STORY, "Comments", STORY],
+    ),
+    "teasers below the story": (
+        f"""<main><article><h1>Flood</h1><p>{STORY}</p><section><h2><a href="#on">Later</a></h2><p>Dry.</p></section>
+        <p aria-hidden="true">Dry.</p></article><article><h3><a href="/p">Prices</a></h3><p>{OTHER}</p></article>""",
+        ["Flood", STORY, "Later", "Dry."],
+    ),
     "only furniture": (f"<nav>{STORY}</nav>{LINKS}", []),
 }
 
@@ -69,7 +91,7 @@ def test_layouts(name):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*'<>/&#;!-[]?"= xpa\x00', "script", "<article>", "</p>", "<li>", "&#" + "9" * 5000])))
+@given(st.lists(st.sampled_from([*'<>/&#;!-[]?"= xpa\x00', "script", *TAGS, "&#" + "9" * 5000])))
 def test_no_markup_stops_it(pieces):
     assert "\n\n\n" not in main_text("".join(pieces))
 

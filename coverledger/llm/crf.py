@@ -40,7 +40,10 @@ class Chains:
 
 @dataclass(frozen=True)
 class Crf:
-    """A score per feature and label, and one per label and following label."""
+    """A score per feature and label, and one per label and following label.
+
+    A score of minus infinity rules a transition out. What cannot follow label 0 cannot begin a sequence either.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -49,6 +52,7 @@ class Crf:
         """The best label of each token by the Viterbi algorithm. ``features`` has one row per template."""
         chains = Chains(lengths)
         best = _emissions(self.weights, features.take(chains.order, axis=1))
+        best[np.isneginf(self.transitions[0]), : len(lengths)] = -np.inf
         moves = self.transitions[:, :, None]
         for here, before in chains.steps:
             best[:, here] += (best[:, None, before] + moves).max(axis=0)

@@ -75,14 +75,13 @@ class Tagger:
     def _decode(self, texts: Sequence[str]) -> list[list[Span]]:
         tokens = Tokens(texts)
         labels = self.crf.decode(self.numbers.of(tokens), tokens.lengths)
-        line_starts = {0, *np.cumsum(tokens.lengths).tolist()}
         found: list[list[Span]] = [[] for _ in texts]
         tagged = np.flatnonzero(labels)
         owners = tokens.origins.searchsorted(tokens.starts[tagged], "right") - 1
         starts, ends = ((edges[tagged] - tokens.origins[owners]).tolist() for edges in (tokens.starts, tokens.ends))
         for token, owner, start, end in zip(tagged.tolist(), owners, starts, ends):
             kind, continues = self.labels[labels[token]]
-            if continues and token not in line_starts and self.labels[labels[token - 1]][0] == kind:
+            if continues:
                 start = found[owner].pop().start
             found[owner].append(Span(kind, start, end))
         return found
@@ -118,7 +117,9 @@ def fit_tagger(
     crf = fit_crf(numbers.of(tokens), tokens.lengths, truth, (numbers.count, len(labels)), penalty)
     handicaps = [np.log(rarity) if kind and not continues else 0 for kind, continues in labels]
     weights = crf.weights - np.array(handicaps, np.float32) / len(TEMPLATES)
-    return Tagger(numbers, Crf(weights, crf.transitions), tuple(labels))
+    # Only an opened span can be continued, so none gets round the handicap.
+    unopened = [[continues and kind != before for kind, continues in labels] for before, _ in labels]
+    return Tagger(numbers, Crf(weights, np.where(unopened, -np.inf, crf.transitions)), tuple(labels))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """A small labelled table to train the tagger of personal data on, until a team has labelled text of its own.
 
 All of it is made up from the forms below, in which ``#`` is a digit, ``^`` a hexadecimal digit, ``*`` a letter or
-digit, ``&`` a capital or digit, ``~`` a word, ``!`` a capitalised word and ``?`` a number below 256.
+digit, ``&`` a capital or digit, ``§`` a capital, ``~`` a word, ``!`` a capitalised word and ``?`` a number below 256.
 """
 
 from __future__ import annotations
@@ -12,13 +12,17 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+_WAYS = ("Street", "Avenue", "Ave", "Road", "Lane", "Boulevard")
 # Per kind: how its values are written, and the phrases that they stand in.
 _PERSONAL = {
     "email": (
         ("~@~.com", "~.~@~.org", "~.##@~#.~.com", "~_~@~.net", "~(at)~.org"),
         ("{}", "{}", "email: {}", "write to {}", "<{}>"),
     ),
-    "ip": (("?.?.?.?", "?.?.?.?", "2001:db8:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^"), ("{}", "{}", "IP {}", "from host {}")),
+    "ip": (
+        ("?.?.?.?", "?.?.?.?", "2001:db8:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^", "fe80::^^^:^^^^:^^^^:^^^^"),
+        ("{}", "{}", "IP {}", "from host {}"),
+    ),
     "card": (
         ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
         ("{}", "{}", "{}", "card number {}", "paid with {}"),
@@ -27,6 +31,14 @@ _PERSONAL = {
         ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ### ### ####", "0### ### ###"),
         ("{}", "{}", "{}", "call {}", "phone: {}", "Tel. {}"),
     ),
+    "iban": (
+        ("§§## #### #### #### #### ##", "§§## §§§§ #### #### #### ##", "§§" + "#" * 20, "§§##§§§§" + "#" * 14),
+        ("{}", "IBAN {}", "IBAN: {}", "account {}"),
+    ),
+    "birth_date": (
+        ("##/##/19##", "19##-##-##", "##.##.19##"),
+        ("born {}", "born on {}", "date of birth: {}", "DOB {}", "geboren am {}"),
+    ),
     "ssn": (("###-##-####",), ("{}", "SSN {}", "social security number {}")),
     "secret": (
         ("^" * 32, "^" * 40, "^" * 64, "*" * 20, "*" * 36, "~_" + "*" * 24),
@@ -34,18 +46,26 @@ _PERSONAL = {
     ),
     "key": (("AKIA" + "&" * 16, "sk_" + "*" * 32, "ghp_" + "*" * 36), ("{}", "{}", "access key {}")),
     "name": (
-        ("! !", "! !", "! ! !", "!"),
-        ("Mr. {}", "Mrs. {}", "Ms {}", "Dr. {}", "Dear {},", "my name is {}", "Herr {}", "Madame {}", "Señor {}"),
+        ("! !", "! !", "! !", "! ! !", "!", "!", "! §. !", "! !-!", "!-! !", "! O'!"),
+        (
+            *(f"{title} {{}}" for title in "Mr. Mr Mrs. Ms Ms. Dr. Dr Prof. Herr Frau Madame Monsieur Señor".split()),
+            *("Dear {},", "my name is {}", "Name: {}", "Contact: {}", "regards, {}", "Sincerely, {}"),
+        ),
     ),
     "address": (
-        ("## ! Street", "### ! Avenue", "# ! ! Road", "#### ! Boulevard", "## rue !", "Calle ! ##"),
-        ("{}", "lives at {}", "address: {}"),
+        (
+            *(f"{place} {way}" for place in ("? !", "#### !", "?§ !", "# ! !") for way in _WAYS),
+            *("? rue !", "? rue de !", "Calle ! ?", "Avenida ! ?"),
+        ),
+        ("{}", "{}", "lives at {}", "address: {}"),
     ),
 }
 # What looks a little like personal data and is none: numbers, codes, headlines, and cue words in other uses.
 _HARMLESS = (
     ("####-##-##", "##/##/####", "##:##", "in ####", "#.#", "version #.#.##", "$##.##", "#,###,###", "##%", "?"),
     ("page ###", "order #######", "ISBN ###-#-##-######-#", "####-####", "## ## ##", "https://~.com/~/####"),
+    ("(#)", "(#)(#)", "(?, ?)", "(19##)", "[#]", "# # #", "# # ? ? ####", "#### #####", "~(#)", "(#) == #"),
+    ("on 19##-##-##", "on ##/##/19##", "date: ##.##.19##", "am ##.##.19##", "19##-##-##", "§§##", "§§§§ ####", "§. !"),
     ("commit " + "^" * 40, "checksum " + "^" * 32, "~~~~", "~~~~~~", "~.~", "!.!", "~~.~~", "~-~-~", "~.~.~", "@~"),
     ("!.~", "!-~", "~'~", "!'~", "~/~", "!!", "~!!", "~_~", "!~.~", "~-!", "!:~", "~#", "!##"),
     ("! !", "! ! !", "the ! ! of !", "## ! !", "! ! ! ! !", "! ! ! ! ! ! ! !", "! ! ! ! ! ! ! ! ! ! ! ! ! ! ! !"),
@@ -55,7 +75,7 @@ _COMMON_WORDS = ("a", "and", "at", "de", "der", "from", "in", "is", "la", "my",
 _MARKS = (".", ".", ".", ",", ",", ",", ":", ";", "!", "?", " -", " |", "...")
 
 
-def starter_labels(spark: SparkSession, lines: int = 2000, seed: int = 0) -> DataFrame:
+def starter_labels(spark: SparkSession, lines: int = 5000, seed: int = 0) -> DataFrame:
     """``lines`` short lines of ``text`` with their ``spans``; half of them hold only something harmless."""
     return spark.createDataFrame(pa.Table.from_pylist(made_up_lines(lines, seed)))
 

@@ -84,6 +84,31 @@ def test_accuracy_on_lines_that_were_not_learned_from(tagger):
     assert len(found & truth) > 0.95 * len(found) and len(found & truth) > 0.9 * len(truth)
 
 
+def test_over_half_is_found_in_sentences_written_by_hand_and_nothing_harmless(tagger):
+    # Everyone and every number here is made up for the test. Braces mark the personal data.
+    marked = [
+        "The claim was filed by Mr {Peter O'Neill} last spring.",
+        "Our thanks go to Prof. {Ingrid Larsen-Holm} for the data.",
+        "Kind regards, {Samuel Okafor}",
+        "Bitte rufen Sie Frau {Becker} morgen an.",
+        "The parcel was left at {48 Orchard Lane} by mistake.",
+        "They rented a flat at {17A Harbour Road} for a year.",
+        "Refunds go to {FR14 2004 1010 0505 0001 32} within a week.",
+        "The insured, born on {03/11/1974}, has no other cover.",
+        "You can reach the office on {(312) 555-0187} until noon.",
+        "See note (4) and the tables on pages 12 14 16 for more.",
+        "The treaty was signed on 1957-03-25 in a small town.",
+        "Smith and Jones (1998) report a mean of 41.7 in trial 3.",
+        "The Road Safety Act names no such duty.",
+    ]
+    truth = {(at, *match.span()) for at, line in enumerate(marked) for match in re.finditer("{.*}", line)}
+    tagged = tagger.tag([re.sub("[{}]", "", line) for line in marked])
+    found = {(at, start, end + len("{}")) for at, spans in enumerate(tagged) for _, start, end in spans}
+    assert 2 * len(found & truth) > len(truth)
+    for at, start, end in found:
+        assert any(at == line and first <= start and end <= last for line, first, last in truth)
+
+
 def test_the_field_adds_to_the_patterns_and_leaves_clean_text_alone(spark, tagger):
     cases = {
         "😀 é mail a.b@example.org\nfrom 10.0.0.1.": "😀 é mail <email>\nfrom <ip>.",

@@ -9,7 +9,7 @@ from coverledger.config import Settings
 from coverledger.functions.dates import month_of
 from coverledger.plans.intake import cleaning, sheets
 from coverledger.session import side_by_side
-from coverledger.sources.storage import materialize, spread, write_partitioned
+from coverledger.sources.storage import fits_one_task, materialize, spread, write_partitioned
 
 
 def load_sales(grid: DataFrame, root: str, settings: Settings) -> DataFrame:
@@ -17,7 +17,7 @@ def load_sales(grid: DataFrame, root: str, settings: Settings) -> DataFrame:
     path, tabs = f"{root}/sales", materialize(sheets.describe_tabs(grid))
     side_by_side(
         grid.sparkSession,
-        lambda: write_partitioned(sales_of_tabs(grid, tabs, settings), path, schemas.PAID_MONTH),
+        lambda: write_partitioned(sales_of_tabs(grid, tabs, settings), path, schemas.PAID_MONTH, fits_one_task(grid)),
         lambda: sheets.report_rejected(sheets.rejected_tabs(tabs), root),
     )
     return grid.sparkSession.read.schema(schemas.ddl(schemas.STORED_SALES)).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coverledger.llm.decontamination import find_contamination
 from coverledger.llm.embedding_dedup import group_embeddings
+from coverledger.llm.frames import with_lookup
 from coverledger.llm.html_text import extract_main_text
 from coverledger.llm.language import fit_language_model, identify_language
 from coverledger.llm.line_dedup import remove_repeated_lines
@@ -20,7 +21,10 @@ from coverledger.llm.simhash import group_near_copies
 from coverledger.llm.starter_labels import starter_labels
 from coverledger.llm.token_store import read_tokens, write_tokens
 from coverledger.llm.tokenizing import TextEncoder
-from coverledger.sources.storage import output_folder
+from coverledger.llm.vector_codes import encode_vectors, fit_codebooks
+from coverledger.llm.vector_search import search_vectors
+from coverledger.llm.whole_vectors import is_finite
+from coverledger.sources.storage import materialize, output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -106,6 +110,28 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compress every finite vector to eight codebook indexes, and measure what is lost per vector and per label."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    encoded = encode_vectors(vectors.where(is_finite("embedding")), codebooks)
+    coded, label = materialize(encoded.select("vec_id", "label", "code", "error")), F.struct("label")
+    per_label = coded.groupBy(label.alias("key")).agg(F.sum("error").alias("label_error"))
+    return with_lookup(coded, label, materialize(per_label), ["label_error"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def best_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 100, find the ten others with the greatest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return search_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -17,9 +17,12 @@ from coverledger.expected_sql import expected_sql
 from coverledger.llm import queries
 from tests.builders import read_rows
 from tests.comparison import assert_same_rows
+from tests.llm.corpus import table
 from tests.llm.test_personal_data import plain_spans
 from tests.llm.test_simhash import plain_groups
 
+OVER_VECTORS = ["embedding_groups", "compressed_vectors", "best_matches"]
+
 
 @pytest.fixture(scope="module")
 def docs(sample_dir) -> dict[int, dict]:
@@ -30,7 +33,7 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
-@pytest.mark.parametrize("name", ["embedding_groups", "deduplicated_lines", "benchmark_overlap"])
+@pytest.mark.parametrize("name", [*OVER_VECTORS, "deduplicated_lines", "benchmark_overlap"])
 def test_query_matches_its_statement(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings", "benchmark"):
@@ -39,6 +42,22 @@ def test_query_matches_its_statement(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("name", OVER_VECTORS)
+def test_query_matches_its_statement_on_copied_and_broken_vectors(spark, sample_dir, tmp_path, name):
+    chance, given = np.random.default_rng(3), read_rows(sample_dir, "embeddings")
+    rows = [(row["embedding"], row["label"] or None) for row in given]
+    near = [((vector + chance.normal(0, 0.02, len(vector))).tolist(), label) for vector, label in rows[:150] * 2]
+    broken = [(vector, 1) for vector in (None, [None] * 64, [float("nan")] * 64, [float("inf")] * 64, [0.0] * 64)]
+    numbered = [(vec_id, *row) for vec_id, row in enumerate(broken + rows + near + rows[7:8] * 120)]
+    vectors = table(spark, "vec_id bigint, embedding array<float>, label int", numbered)
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/embeddings.parquet/*.parquet").create_view("embeddings")
+        expected = connection.sql(expected_sql(name)).fetchall()
+    assert_same_rows(found := getattr(queries, name)(spark, str(tmp_path)).collect(), expected)
+    assert name != "embedding_groups" or sum(not row.kept for row in found) > 250
+
+
 def test_simhash_groups(spark, sample_dir, docs):
     expected = plain_groups([(doc_id, row["text"]) for doc_id, row in docs.items()])
     found = queries.simhash_groups(spark, sample_dir).collect()

@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from coverledger import catalog, schemas
 from coverledger.config import DEFAULTS, Settings
 from coverledger.operators.summaries import as_doubles
+from coverledger.plans.intake.inventory import take_inventory
 from coverledger.plans.publishing import daily_run, editions, views
 from coverledger.plans.publishing.bundle import WRITERS
+from coverledger.plans.publishing.queries import workbook_report_run
 from coverledger.session import build_session
+from coverledger.sources.folders import BOOK_RULES, read_manifest
 from coverledger.sources.tables import Inputs, MissingInputError, Tables
-from coverledger.sources.workbooks import read_deliveries
 from coverledger.streaming import refresh, renewals, sales
 from coverledger.streaming.arrivals import read_arrivals
 
+# Each input's flag, and what it names.
+DELIVERED = {"sales": ("books", "sales books"), "roster": ("staff", "staff lists"), "rates": ("rates", "rate cards")}
 LEDGER_STREAMS = {"daily-sales": sales.update_daily_sales, "renewal-status": renewals.update_renewal_statuses}
 PRICED_STREAMS = {"seller-totals": sales.update_seller_totals, "sales-detail": sales.append_sales_detail}
 
@@ -51,8 +55,26 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
 
 
 def _run_workbooks(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    files = Inputs(*(read_deliveries(spark, locations) for locations in (args.books, args.staff, args.rates)))
-    return daily_run.run_reports_from_workbooks(files, args.out, settings, args.format)
+    rules = {name: getattr(args, f"{flag}_by") for name, (flag, _) in DELIVERED.items()}
+    return workbook_report_run(
+        spark,
+        "",
+        settings=settings,
+        output_dir=args.out,
+        file_format=args.format,
+        books=args.books,
+        staff=args.staff,
+        rates=args.rates,
+        manifest=read_manifest(spark, args.manifest) if args.manifest else None,
+        identities={name: rule for name, rule in rules.items() if rule},
+    )
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    locations = {name: getattr(args, flag) for name, (flag, _) in DELIVERED.items() if getattr(args, flag)}
+    if not locations:
+        raise MissingInputError("name the locations of at least one input")
+    return take_inventory(locations, read_manifest(spark, args.manifest), args.out, settings)
 
 
 def _published(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -117,12 +139,21 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(job=_run)
 
     books = commands.add_parser("run-workbooks", parents=[common], help="publish them from xlsx files")
-    for name, content in (("books", "sales books"), ("staff", "staff list"), ("rates", "rate card")):
-        books.add_argument(f"--{name}", action="append", required=True, help=f"{content}; repeat for fallbacks")
-    books.add_argument("--staff-tab", help="name of the tab with the staff list")
-    books.add_argument("--rates-tab", help="name of the tab with the rates")
     books.add_argument("--out", required=True, help="root of the published reports")
     books.set_defaults(job=_run_workbooks)
+    inventory = commands.add_parser("inventory", parents=[common], help="check delivered files against a manifest")
+    inventory.add_argument("--out", required=True, help="new folder for the inventory and the findings")
+    inventory.set_defaults(job=_inventory)
+    for command in (books, inventory):
+        for flag, content in DELIVERED.values():
+            hint = f"folder or file with the {content}; repeat for fallbacks"
+            command.add_argument(f"--{flag}", action="append", required=command is books, help=hint)
+        command.add_argument("--manifest", required=command is inventory, help="CSV or Parquet of the expected files")
+        command.add_argument("--staff-tab", help="name of the tab with the staff list")
+        command.add_argument("--rates-tab", help="name of the tab with the rates")
+    for flag, content in DELIVERED.values():
+        hint = f"what tells the {content} apart: {', '.join(BOOK_RULES)}, or the first group of a pattern"
+        books.add_argument(f"--{flag}-by", metavar="RULE", help=hint)
 
     published = commands.add_parser("published", parents=[common], help="read a published dataset, of one or all days")
     published.add_argument("dataset", help="a report's name, totals or run_counts")

@@ -28,20 +28,30 @@ class Delivery(NamedTuple):
     """What came of one input's files: its ``rows``, the ``files`` that they are from, and its ``books``.
 
     A book has the ``priority`` that it was taken from, null if none works, and the ``first_priority`` that was tried.
+    ``attempts`` has every file with its ``problem``, which is null if it works.
     """
 
     rows: DataFrame
     files: DataFrame
     books: DataFrame
+    attempts: DataFrame
 
 
 def choose_files(files: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
     """Per book, the first file by priority that is a workbook, and how many failed before it.
 
-    A book without a working file keeps its row, with a null ``path``. The ``files_used``, the ``failed_files`` and
-    the ``missing_inputs`` are listed under ``root``. Only the verdicts are shuffled, never the files' content.
+    A book without a working file keeps its row, with a null ``path``. The findings of :func:`report_files` are
+    listed under ``root``. Only the verdicts are shuffled, never the files' content.
     """
-    attempts = materialize(workbooks.with_tab_counts(files.withColumn("size", F.length("content"))))
+    return _choose_among(_attempts(files), root, mode)
+
+
+def _attempts(files: DataFrame) -> DataFrame:
+    opened = workbooks.with_tab_counts(files.withColumn("size", F.length("content")))
+    return materialize(opened).withColumn("problem", F.when(F.isnull("tabs"), workbooks.file_problem("size")))
+
+
+def _choose_among(attempts: DataFrame, root: str, mode: str) -> DataFrame:
     chosen = attempts.groupBy("book_id").agg(
         F.expr("min(struct(priority, path, tabs)) FILTER (WHERE tabs IS NOT NULL) AS chosen")
     )
@@ -51,20 +61,26 @@ def choose_files(files: DataFrame, root: str, mode: str = "errorifexists") -> Da
         .agg(F.expr("count_if(tabs IS NULL) AS failed_before"), F.min("priority").alias("first_priority"))
         .select("book_id", "chosen.path", "chosen.priority", "chosen.tabs", "failed_before", "first_priority")
     )
-    failed = tried.where("tabs IS NULL").select(*FILE, workbooks.file_problem("size").alias("problem"))
     missing = choices.where("path IS NULL").selectExpr("book_id", "failed_before AS places_tried")
-    report_files(choices.where("path IS NOT NULL"), failed, missing, root, mode)
+    report_files(attempts, tried, choices.where("path IS NOT NULL"), missing, root, mode)
     return choices
 
 
 def report_files(
-    used: DataFrame, failed: DataFrame, missing: DataFrame, root: str, mode: str = "errorifexists"
+    attempts: DataFrame, tried: DataFrame, used: DataFrame, missing: DataFrame, root: str, mode: str = "errorifexists"
 ) -> None:
-    """List under ``root`` the files that were taken, those tried in vain, and the books without a working copy."""
+    """List under ``root`` what became of a delivery.
+
+    ``files_used`` were taken, ``failed_files`` were tried in vain, and ``unlisted_files`` belong to no book.
+    ``missing_inputs`` are the books without a working copy.
+    """
+    failed = tried.where("problem IS NOT NULL").select(*FILE, "problem")
+    unlisted = attempts.where("book_id IS NULL").select("priority", "path")
     side_by_side(
         used.sparkSession,
         lambda: write_table(used.select(*FILE), f"{root}/files_used", mode),
         lambda: write_findings(failed, f"{root}/failed_files", "files that do not work", mode),
+        lambda: write_findings(unlisted, f"{root}/unlisted_files", "files that belong to no book", mode),
         lambda: write_findings(missing, f"{root}/missing_inputs", "books without a working copy", mode),
     )
 
@@ -83,9 +99,10 @@ def load_workbook_sales(files: DataFrame, root: str, settings: Settings) -> Deli
     """
     table = workbook_sales_table(files.sparkSession, root)
     findings = f"{root}/findings/load={table.next_number()}"
-    books = choose_files(files, findings, "overwrite")
+    attempts = _attempts(files)
+    books = _choose_among(attempts, findings, "overwrite")
     chosen = books.where("path IS NOT NULL")
-    contents = files.join(chosen, "path", "left_semi").select("book_id", "path", "content")
+    contents = files.join(chosen, FILE, "left_semi").select("book_id", "path", "content")
     decoded = materialize(workbooks.read_grids(contents, SALES_TABS))
 
     is_read = F.col("status") == workbooks.OK
@@ -97,4 +114,4 @@ def load_workbook_sales(files: DataFrame, root: str, settings: Settings) -> Deli
     tabs = sheets.checked_tabs(grid, findings, WORKBOOK_LAYOUTS, "overwrite")
     sales = cleaning.clean_sales(sheets.conform_sales(grid, tabs, keep=["path"]), settings)
     table.replace(sales.withColumn(schemas.PAID_MONTH, month_of("paid_date")), also_clear=chosen)
-    return Delivery(table.read(), chosen, books)
+    return Delivery(table.read(), chosen, books, attempts)

@@ -85,7 +85,8 @@ def read_sheet_table(
         .select(*FILE, problem.alias("problem"), _positions(headings).alias("positions"))
     )
     books = materialize(
-        verdicts.groupBy("book_id", "priority")
+        verdicts.where("book_id IS NOT NULL")
+        .groupBy("book_id", "priority")
         .agg(F.expr("count(problem) = 0 AS works"))
         .groupBy("book_id")
         .agg(
@@ -95,14 +96,14 @@ def read_sheet_table(
         )
     )
     tried = split_join(verdicts, books, "book_id").where("taken IS NULL OR priority <= taken")
-    used, failed = tried.where("priority = taken"), tried.where("problem IS NOT NULL").select(*FILE, "problem")
-    report_files(used, failed, books.where("taken IS NULL").select("book_id", "places_tried"), root)
+    used = tried.where("priority = taken")
+    report_files(verdicts, tried, used, books.where("taken IS NULL").select("book_id", "places_tried"), root)
 
     fields = [f"get(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(headings)]
     is_filled = "exists(positions, place -> get(cells, place) IS NOT NULL)"
     rows = split_join(grid.where("row_idx > 0"), used, FILE).where(is_filled)
     named = rows.selectExpr("book_id", "path", "row_idx", *fields)
-    return Delivery(named, used, books.withColumnRenamed("taken", "priority"))
+    return Delivery(named, used, books.withColumnRenamed("taken", "priority"), verdicts)
 
 
 def read_staff_lists(files: DataFrame, root: str, settings: Settings) -> Delivery:

@@ -1,6 +1,7 @@
 """Intake queries over a folder of tables. Those that write use a scratch folder unless given one.
 
 Those that read delivered workbooks take ``locations``: folders or files to use, best first, in place of the table.
+``identity`` then says which files make one book; see :func:`coverledger.sources.folders.read_deliveries`.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from coverledger.functions.text import normalize_contract, squeeze
 from coverledger.plans.intake import cleaning, deliveries, fetches, lists, loading, quality, sheets, staging
 from coverledger.schemas import PAID_MONTH
 from coverledger.sources import workbooks
+from coverledger.sources.folders import Books, delivered_files, read_workbook_folder
 from coverledger.sources.layouts import SALES_LAYOUTS
 from coverledger.sources.storage import materialize, output_folder, write_findings, write_table
 from coverledger.sources.tables import Tables
@@ -122,17 +124,22 @@ def read_workbooks(spark: SparkSession, data_dir: str, *, folder: str | None = N
     With ``folder``, the xlsx files below it are read instead of the table of deliveries.
     """
     if folder:
-        files = workbooks.read_workbook_folder(spark, folder)
+        files = read_workbook_folder(spark, folder)
     else:
         files = Tables(spark, data_dir).workbook_files.select("path", "content")
     return workbooks.grid_cells(workbooks.read_grids(files, deliveries.SALES_TABS))
 
 
 def first_available_source(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, locations: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    locations: Sequence[str] = (),
+    identity: Books | None = None,
 ) -> DataFrame:
     """Pick each book's first working file, and report the books that have none."""
-    files = workbooks.delivered_files(spark, data_dir, "workbook_files", locations)
+    files = delivered_files(spark, data_dir, "sales", locations, identity)
     return deliveries.choose_files(files, output_folder(spark, output_dir)).drop("first_priority")
 
 
@@ -143,9 +150,10 @@ def load_workbook_sales(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     locations: Sequence[str] = (),
+    identity: Books | None = None,
 ) -> DataFrame:
     """Clean each book's best working xlsx file into the sales table, replacing the book's earlier rows."""
-    files = workbooks.delivered_files(spark, data_dir, "workbook_files", locations)
+    files = delivered_files(spark, data_dir, "sales", locations, identity)
     return deliveries.load_workbook_sales(files, output_folder(spark, output_dir), settings).rows.drop(PAID_MONTH)
 
 
@@ -156,9 +164,10 @@ def read_staff_workbook(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     locations: Sequence[str] = (),
+    identity: Books | None = None,
 ) -> DataFrame:
     """Read each branch's staff list as text from its newest complete delivery, and report the files that fail."""
-    files = workbooks.delivered_files(spark, data_dir, "staff_workbooks", locations)
+    files = delivered_files(spark, data_dir, "roster", locations, identity)
     return lists.read_staff_lists(files, output_folder(spark, output_dir), settings).rows
 
 
@@ -169,9 +178,10 @@ def read_rate_card(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     locations: Sequence[str] = (),
+    identity: Books | None = None,
 ) -> DataFrame:
     """Read each insurer's commission rates from its delivered workbooks, and quarantine the cells that do not parse."""
-    files = workbooks.delivered_files(spark, data_dir, "rate_workbooks", locations)
+    files = delivered_files(spark, data_dir, "rates", locations, identity)
     return lists.read_rate_cards(files, output_folder(spark, output_dir), settings).rows
 
 

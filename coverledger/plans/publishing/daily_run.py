@@ -6,13 +6,13 @@ and ``run_counts`` are for readers; ``intake`` keeps what the figures came from,
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings
-from coverledger.plans.intake import deliveries, lists
+from coverledger.plans.intake import deliveries, inventory, lists
 from coverledger.plans.intake.cleaning import clean_roster
 from coverledger.plans.intake.loading import count_sales, load_sales
 from coverledger.plans.intake.sheets import ROW
@@ -46,15 +46,14 @@ def run_reports_from_workbooks(files: Inputs, root: str, settings: Settings, fil
     """
     spark = files.sales.sparkSession
     with new_edition(spark, root, settings) as edition:
-        books, staff, card = side_by_side(
-            spark,
-            lambda: deliveries.load_workbook_sales(files.sales, f"{edition}/intake/sales_books", settings),
-            lambda: lists.read_staff_lists(files.roster, f"{edition}/intake/staff_lists", settings),
-            lambda: lists.read_rate_cards(files.rates, f"{edition}/intake/rate_cards", settings),
-        )
+        intake = f"{edition}/intake"
+        loads = (partial(inventory.load_input, *named, intake, settings) for named in files._asdict().items())
+        books, staff, card = side_by_side(spark, *loads)
+        loaded = dict(zip(Inputs._fields, (books, staff, card)))
+        inventory.write_inventory(loaded, intake)
         bad_cells = "coalesce(sum(size(array_remove(split(bad_fields, ','), ''))), 0)"
         counts = [
-            *(_delivery_counts(*named, edition) for named in zip(Inputs._fields, (books, staff, card))),
+            *(_delivery_counts(*named, edition) for named in loaded.items()),
             card.rows.selectExpr("'rates'", "'bad_cells'", bad_cells),
         ]
         roster = store_roster(lists.with_row_number(staff, "row_no"), edition, settings)

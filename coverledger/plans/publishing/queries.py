@@ -15,10 +15,11 @@ from coverledger.plans.commissions.detail import sales_detail
 from coverledger.plans.commissions.pricing import COMMISSIONS
 from coverledger.plans.publishing import bundle, daily_run, presentation, snapshots, views
 from coverledger.plans.renewals import follow_up
+from coverledger.session import side_by_side
 from coverledger.sources.csv_files import write_csv
+from coverledger.sources.folders import Books, delivered_files
 from coverledger.sources.storage import materialize, output_folder
 from coverledger.sources.tables import Inputs, Tables
-from coverledger.sources.workbooks import delivered_files
 
 # The local times of the three daily runs.
 MORNING, AFTERNOON, CLOSING = time(7, 22), time(16, 11), time(17, 28)
@@ -48,13 +49,20 @@ def workbook_report_run(
     books: Sequence[str] = (),
     staff: Sequence[str] = (),
     rates: Sequence[str] = (),
+    manifest: DataFrame | None = None,
+    identities: Mapping[str, Books] | None = None,
 ) -> DataFrame:
     """Go from delivered xlsx files alone to the day's published reports, and tell which books were old or missing.
 
     ``books``, ``staff`` and ``rates`` list folders or files to use, best first, in place of the tables of deliveries.
+    Which of their files make one book is said by the entry of ``sales``, ``roster`` or ``rates`` in ``identities``,
+    or else by the ``manifest``.
     """
-    names = ("workbook_files", "staff_workbooks", "rate_workbooks")
-    files = Inputs(*map(partial(delivered_files, spark, data_dir), names, (books, staff, rates)))
+    reads = (
+        partial(delivered_files, spark, data_dir, name, locations, (identities or {}).get(name, manifest))
+        for name, locations in zip(Inputs._fields, (books, staff, rates))
+    )
+    files = Inputs(*side_by_side(spark, *reads))
     return daily_run.run_reports_from_workbooks(files, output_folder(spark, output_dir), settings, file_format)
 
 

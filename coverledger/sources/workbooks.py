@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import islice
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger import schemas
-from coverledger.functions.columns import blank_to_null, first_match
+from coverledger.functions.columns import first_match
 from coverledger.sources import xlsx
-from coverledger.sources.storage import exists, full_address, spread
-from coverledger.sources.tables import MissingInputError, Tables
+from coverledger.sources.storage import spread
 
 OK, BAD_FILE, BAD_TAB = "ok", "bad_file", "bad_tab"
 
@@ -28,51 +25,6 @@ _ROWS_PER_BATCH = 10_000
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of every xlsx file below ``folder``, or of the one file that it names.
-
-    Spark's reader passes over empty files, which is what a failed download leaves, so they are taken from its
-    listing. Like every Spark reader, it takes names that start with a dot or an underscore as hidden.
-    """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    files = reader.load(folder)
-    listed = spark.createDataFrame(pa.table({"address": pa.array(files.inputFiles(), pa.string())}))
-    # The listing is percent-encoded and spells an absent host out.
-    path = F.url_decode(F.replace(F.regexp_replace("address", ":///", ":/"), F.lit("+"), F.lit("%2B")))
-    empty = listed.select(path.alias("path")).join(files, "path", "left_anti")
-    return files.select("path", "content").union(empty.withColumn("content", F.lit(b"")))
-
-
-def read_deliveries(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The xlsx files of several folders, best first, in the form of the ``workbook_files`` table.
-
-    Files with the same path below their folders are copies of one book. So are the locations themselves, if all
-    are single files. Where a location lacks a book, or does not exist, that book has a row without content.
-    """
-    present = [(location, priority) for priority, location in enumerate(locations, 1) if exists(spark, location)]
-    if not present:
-        raise MissingInputError(f"no workbooks found; looked in {', '.join(locations)}")
-    is_one_book = all(location.lower().endswith(".xlsx") for location in locations)
-
-    def files_at(location: str, priority: int) -> DataFrame:
-        folder_length = len(unquote(urlsplit(full_address(spark, location)).path))
-        below = F.substr(F.regexp_replace("path", "^[^/]*(//[^/]*)?", ""), F.lit(folder_length + 1))
-        book = F.lit("") if is_one_book else F.coalesce(blank_to_null(below), F.regexp_extract("path", "/[^/]*$", 0))
-        return read_workbook_folder(spark, location).withColumns({"book": book, "priority": F.lit(priority)})
-
-    found = reduce(DataFrame.union, (files_at(*place) for place in present))
-    each_location = F.posexplode(F.lit(list(locations))).alias("at", "location")
-    sought = found.select("book").distinct().select("book", each_location)
-    lacking = sought.selectExpr("book", "at + 1 AS priority", "location || book AS path")
-    everywhere = found.unionByName(lacking.join(found, ["book", "priority"], "left_anti"), allowMissingColumns=True)
-    return everywhere.withColumn("book_id", F.xxhash64("book")).select(*schemas.WORKBOOK_FILES)
-
-
-def delivered_files(spark: SparkSession, data_dir: str, table: str, locations: Sequence[str] = ()) -> DataFrame:
-    """The files at the given locations, or else those in the folder's table of deliveries."""
-    return read_deliveries(spark, locations) if locations else Tables(spark, data_dir).read(table)
-
-
 def file_problem(size: str) -> Column:
     """Why a file whose content has this size is no workbook: ``not_found``, ``empty_file`` or ``bad_file``."""
     return first_match([(F.isnull(size), "not_found"), (F.col(size) == 0, "empty_file")], BAD_FILE)

@@ -11,7 +11,7 @@ from coverledger import schemas
 from coverledger.config import DEFAULTS
 from coverledger.expected_sql import expected_sql
 from coverledger.plans.intake import deliveries, queries
-from coverledger.sources import workbooks, xlsx
+from coverledger.sources import folders, workbooks, xlsx
 from coverledger.sources.layouts import SALES_LAYOUTS
 from coverledger.sources.tables import MissingInputError
 from tests.builders import frame, sheet_rows, tab_grid, workbook, write_files, write_tables
@@ -68,7 +68,7 @@ def test_a_folder_with_broken_files_and_tabs(spark, tmp_path):
     for name, content in {"good": good, "cut": good[:-40], "page": SIGN_IN_PAGE, "a 1%+": b""}.items():
         (tmp_path / f"{name}.xlsx").write_bytes(content)
     (tmp_path / "readme.txt").write_text("not a workbook")
-    files = workbooks.read_workbook_folder(spark, str(tmp_path))
+    files = folders.read_workbook_folder(spark, str(tmp_path))
     cells = workbooks.grid_cells(workbooks.read_grids(files, ["one", "two", "absent"])).collect()
     assert sorted((row.path.rpartition("/")[2], *row[1:]) for row in cells) == [
         ("a 1%+.xlsx", "", -1, -1, None, "bad_file"),
@@ -114,10 +114,10 @@ def test_folders_lose_no_empty_or_same_named_file(spark, tmp_path):
 
 def test_single_files_are_copies_of_one_book_and_some_location_must_exist(spark, tmp_path):
     write_files(tmp_path, {"new.xlsx": b"", "old.XLSX": travel_book()})
-    files = workbooks.read_deliveries(spark, [f"{tmp_path}/{name}" for name in ("lost.xlsx", "new.xlsx", "old.XLSX")])
+    files = folders.read_deliveries(spark, [f"{tmp_path}/{name}" for name in ("lost.xlsx", "new.xlsx", "old.XLSX")])
     assert deliveries.choose_files(files, f"{tmp_path}/out").select("priority", "failed_before").collect() == [(3, 2)]
     with pytest.raises(MissingInputError, match="no workbooks found"):
-        workbooks.read_deliveries(spark, [f"{tmp_path}/gone"])
+        folders.read_deliveries(spark, [f"{tmp_path}/gone"])
 
 
 def test_a_long_tab_counts_only_if_it_can_be_read_to_its_end(spark):

@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,11 @@ from coverledger import catalog, schemas
 from coverledger.config import DEFAULTS, Settings
 from coverledger.operators.summaries import as_doubles
 from coverledger.plans.intake.inventory import take_inventory
-from coverledger.plans.publishing import daily_run, editions, views
+from coverledger.plans.publishing import changes, daily_run, editions, views
 from coverledger.plans.publishing.bundle import WRITERS
 from coverledger.plans.publishing.queries import workbook_report_run
+from coverledger.plans.publishing.reports import Reports
+from coverledger.plans.publishing.snapshots import as_known_at
 from coverledger.session import build_session
 from coverledger.sources.folders import BOOK_RULES, read_manifest
 from coverledger.sources.tables import Inputs, MissingInputError, Tables
@@ -54,6 +56,14 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
     return daily_run.run_reports(tables.sheet_rows, tables.staff, tables.rates, args.out, settings, args.format)
 
 
+def _run_ledger(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    inputs = Tables(spark, args.data, check=True).inputs
+    run_at = args.at and datetime.combine(settings.run_date, args.at)
+    reports = Reports(as_known_at(inputs, run_at) if run_at else inputs, settings, share_work=True)
+    with editions.new_edition(spark, args.out, settings, run_at) as edition:
+        return daily_run.fill_edition(spark, reports, edition, settings, args.format)
+
+
 def _run_workbooks(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     rules = {name: getattr(args, f"{flag}_by") for name, (flag, _) in DELIVERED.items()}
     return workbook_report_run(
@@ -82,6 +92,16 @@ def _published(spark: SparkSession, args: argparse.Namespace, settings: Settings
     return rows.where(rows.run_date == args.run_date) if args.run_date else rows
 
 
+def _runs(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    rows = editions.read_runs(spark, args.out)
+    return rows.where(rows.run_date == args.run_date) if args.run_date else rows
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    current = editions.current_edition(spark, args.out, settings)
+    return changes.changes_since(spark, args.out, settings, current and editions.replaced_edition(spark, current))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     tables = Tables(spark, args.data, check=True)
     if args.name == "reports":
@@ -138,6 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", required=True, help="root of the published reports")
     run.set_defaults(job=_run)
 
+    ledger = commands.add_parser("run-ledger", parents=[tables], help="publish them from the typed ledger and roster")
+    ledger.add_argument("--at", type=time.fromisoformat, help="time of the run day; later entries are left out")
+    ledger.add_argument("--out", required=True, help="root of the published reports")
+    ledger.set_defaults(job=_run_ledger)
+
     books = commands.add_parser("run-workbooks", parents=[common], help="publish them from xlsx files")
     books.add_argument("--out", required=True, help="root of the published reports")
     books.set_defaults(job=_run_workbooks)
@@ -156,10 +181,18 @@ def _parser() -> argparse.ArgumentParser:
         books.add_argument(f"--{flag}-by", metavar="RULE", help=hint)
 
     published = commands.add_parser("published", parents=[common], help="read a published dataset, of one or all days")
-    published.add_argument("dataset", help="a report's name, totals or run_counts")
+    published.add_argument("dataset", help="a report's name, changes/<report>, totals or run_counts")
     published.add_argument("--out", required=True, help="root of the published reports")
     published.set_defaults(job=_published)
 
+    for name, job, hint in (
+        ("runs", _runs, "list the runs, and which of them were published"),
+        ("changes", _changes, "count the rows that the day's last edition added and removed"),
+    ):
+        command = commands.add_parser(name, parents=[common], help=hint)
+        command.add_argument("--out", required=True, help="root of the published reports")
+        command.set_defaults(job=job)
+
     stream = commands.add_parser("stream", parents=[common], help="work off newly arrived files, then stop")
     stream.add_argument("name", choices=["reports", *LEDGER_STREAMS, *PRICED_STREAMS])
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings
@@ -21,6 +22,14 @@ WRITERS = {"parquet": write_table, "csv": write_csv, "display": write_csv}
 
 
 def write_bundle(inputs: Inputs, root: str, settings: Settings, file_format: str = "parquet") -> DataFrame:
+    """Compute the eight reports and :func:`write_reports`."""
+    reports = Reports(inputs, settings, share_work=True)
+    return write_reports(inputs.sales.sparkSession, reports, root, settings, file_format)
+
+
+def write_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], root: str, settings: Settings, file_format: str = "parquet"
+) -> DataFrame:
     """Write each report in its order to ``root/<report>``, and return the stored totals.
 
     The totals have one row per ``report`` and ``measure`` with ``row_count`` and ``total``. They are taken
@@ -29,7 +38,6 @@ def write_bundle(inputs: Inputs, root: str, settings: Settings, file_format: str
     if file_format not in WRITERS:
         raise ValueError(f"format must be one of {', '.join(WRITERS)}, not {file_format}")
     write = WRITERS[file_format]
-    reports = Reports(inputs, settings, share_work=True)
 
     def publish(name: str) -> DataFrame:
         path = f"{root}/{name}"
@@ -39,7 +47,7 @@ def write_bundle(inputs: Inputs, root: str, settings: Settings, file_format: str
         write(for_readers(name, figures, settings.labels), path)
         return report_totals(name, figures)
 
-    totals = side_by_side(inputs.sales.sparkSession, *(partial(publish, name) for name in reports))
+    totals = side_by_side(spark, *(partial(publish, name) for name in reports))
     return write(reduce(DataFrame.union, totals).coalesce(1), f"{root}/totals")
 
 

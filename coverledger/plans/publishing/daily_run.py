@@ -1,14 +1,15 @@
 """The scheduled run: from raw sales books, staff list and rate card to the day's published reports.
 
-Each run publishes one edition (see :mod:`coverledger.plans.publishing.editions`). In it, the eight reports, ``totals``
-and ``run_counts`` are for readers; ``intake`` keeps what the figures came from, and what had to be left out.
+Each run publishes one edition (see :mod:`coverledger.plans.publishing.editions`). Its eight reports, ``totals``,
+``changes`` and ``run_counts`` are for readers; ``intake`` keeps what the figures came from, and what was left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings
@@ -17,8 +18,10 @@ from coverledger.plans.intake.cleaning import clean_roster
 from coverledger.plans.intake.loading import count_sales, load_sales
 from coverledger.plans.intake.sheets import ROW
 from coverledger.plans.intake.staging import stage_tabs
-from coverledger.plans.publishing.bundle import write_bundle
+from coverledger.plans.publishing.bundle import WRITERS, write_reports
+from coverledger.plans.publishing.changes import record_changes
 from coverledger.plans.publishing.editions import new_edition
+from coverledger.plans.publishing.reports import Reports
 from coverledger.session import side_by_side
 from coverledger.sources.storage import write_table
 from coverledger.sources.tables import Inputs, MissingInputError
@@ -76,15 +79,25 @@ def publish_cleaned(
         counts = reduce(DataFrame.union, sizes).selectExpr("'inputs' AS report", "measure", "row_count")
     # A sale's place in its book identifies it and breaks ties, as the entry number does in the ledger.
     ledger = sales.withColumn("entry_id", F.struct(*ROW))
-    inputs = Inputs(ledger, roster.withColumnRenamed("row_no", "staff_row"), rates)
+    reports = Reports(Inputs(ledger, roster.withColumnRenamed("row_no", "staff_row"), rates), settings, share_work=True)
     totals, stored_counts = side_by_side(
         sales.sparkSession,
-        lambda: write_bundle(inputs, edition, settings, file_format),
+        lambda: fill_edition(sales.sparkSession, reports, edition, settings, file_format),
         lambda: write_table(counts.coalesce(1), f"{edition}/run_counts"),
     )
     return totals.unionByName(stored_counts, allowMissingColumns=True)
 
 
+def fill_edition(
+    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str, settings: Settings, file_format: str = "parquet"
+) -> DataFrame:
+    """Write the reports to a new edition, with their changed rows unless they are text, and return their totals."""
+    totals = write_reports(spark, reports, folder, settings, file_format)
+    if WRITERS[file_format] is write_table:
+        record_changes(spark, folder)
+    return totals
+
+
 def _delivery_counts(name: str, delivery: deliveries.Delivery, edition: str) -> DataFrame:
     """The input's numbers of rows and of missing and older books. Raises if none of its books works."""
     figures = ("count(priority)", "count_if(priority IS NULL)", "count_if(priority > first_priority)")

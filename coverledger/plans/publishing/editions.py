@@ -1,42 +1,114 @@
 """Publishing a run day's datasets all at once.
 
 Every run writes a new *edition*: a folder below that of its run day, which counts only once it is marked complete. A
-day's latest complete edition replaces its earlier ones, so a run that fails leaves readers with what they had.
+day's latest complete edition replaces its earlier ones, so a run that fails leaves readers with what they had, and the
+next run has nothing to repair. Editions are numbered as their runs begin, so a slow run cannot replace a later one.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.plans.publishing.snapshots import day_folder
-from coverledger.sources.storage import commit_folder, committed_folders
+from coverledger.sources.storage import commit_folder, committed_folders, list_paths, write_text
 from coverledger.sources.tables import MissingInputError
 
+DAY_PARTITION: schemas.Schema = {"report_year": "bigint", "report_month": "bigint", "run_date": "date"}
+
+_EVERY_EDITION = "report_year=*/report_month=*/run_date=*/edition=*"
+_RUN_EVENTS: schemas.Schema = {"run_at": "timestamp_ntz", "error": "string"}
+
+
+def month_folder(month: date) -> str:
+    """The partition folder of a report month."""
+    return f"report_year={month.year}/report_month={month.month}"
+
+
+def day_folder(settings: Settings) -> str:
+    """The partition folder of one run day's output."""
+    return f"{month_folder(settings.month_start())}/run_date={settings.run_date.isoformat()}"
+
 
 @contextmanager
-def new_edition(spark: SparkSession, root: str, settings: Settings) -> Iterator[str]:
-    """A new folder for the run day's output, which is published if the block ends without an error."""
-    current = current_edition(spark, root, settings)
-    number = int(current.rpartition("=")[2].partition("-")[0]) + 1 if current else 1
-    folder = f"{root}/{day_folder(settings)}/edition={number:04d}-{uuid.uuid4().hex}"
-    yield folder
+def new_edition(spark: SparkSession, root: str, settings: Settings, run_at: datetime | None = None) -> Iterator[str]:
+    """A new folder for the run day's output, which is published if the block ends without an error.
+
+    The run is recorded before it begins, under the local time ``run_at`` or else now, so even a killed one is known.
+    """
+    day = f"{root}/{day_folder(settings)}"
+    number = max(map(_number, list_paths(spark, f"{day}/edition=*")), default=0) + 1
+    folder = f"{day}/edition={number:04d}-{uuid.uuid4().hex}"
+    write_text(spark, f"{folder}/run/started.json", json.dumps({"run_at": (run_at or datetime.now()).isoformat()}))
+    try:
+        yield folder
+    except Exception as error:
+        summary = f"{type(error).__name__}: {error}".splitlines()[0]
+        write_text(spark, f"{folder}/run/failed.json", json.dumps({"error": summary}))
+        raise
     commit_folder(spark, folder)
 
 
 def current_edition(spark: SparkSession, root: str, settings: Settings) -> str | None:
-    """The folder that holds the run day's published output, if there is any."""
-    return max(committed_folders(spark, f"{root}/{day_folder(settings)}/edition=*"), default=None)
+    """The folder that holds the run day's published output, if there is any.
+
+    It never changes again, so whoever reads several datasets from it gets those of one run.
+    """
+    return max(committed_folders(spark, f"{root}/{day_folder(settings)}/edition=*"), key=_order, default=None)
+
+
+def replaced_edition(spark: SparkSession, edition: str) -> str | None:
+    """The same day's last published edition from before the given one, if there is any."""
+    published = committed_folders(spark, f"{edition.rpartition('/')[0]}/edition=*")
+    return max((other for other in published if _order(other) < _order(edition)), key=_order, default=None)
+
+
+def edition_time(spark: SparkSession, edition: str) -> datetime:
+    """When the run took place that wrote the edition."""
+    return spark.read.schema(schemas.ddl(_RUN_EVENTS)).json(f"{edition}/run/started.json").first().run_at
 
 
 def read_published(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """A Parquet dataset of every run day's current edition, with its report year, month and run date."""
-    editions = sorted(committed_folders(spark, f"{root}/report_year=*/report_month=*/run_date=*/edition=*"))
-    if not editions:
+    if not (editions := _current_ones(committed_folders(spark, f"{root}/{_EVERY_EDITION}"))):
         raise MissingInputError(f"nothing has been published in {root}")
-    latest = {edition.rpartition("/")[0]: f"{edition}/{dataset}" for edition in editions}
-    return spark.read.option("basePath", root).parquet(*latest.values()).drop("edition")
+    rows = spark.read.option("basePath", root).parquet(*(f"{edition}/{dataset}" for edition in editions))
+    return rows.drop("edition").withColumns({name: F.col(name).cast(kind) for name, kind in DAY_PARTITION.items()})
+
+
+def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every run in order: its day, ``edition`` and ``run_at``, whether it was ``published`` and still ``is_current``.
+
+    A run that failed has its ``error``. One with neither an error nor a published edition is running or was killed.
+    """
+    if not list_paths(spark, f"{root}/{_EVERY_EDITION}/run"):
+        raise MissingInputError(f"no run has been recorded in {root}")
+    published = committed_folders(spark, f"{root}/{_EVERY_EDITION}")
+    flags = {
+        name: F.col("edition").isin([folder.rpartition("=")[2] for folder in folders])
+        for name, folders in (("published", published), ("is_current", _current_ones(published)))
+    }
+    run = {**DAY_PARTITION, "edition": "string"}
+    reader = spark.read.schema(schemas.ddl({**_RUN_EVENTS, **run})).option("basePath", root)
+    events = reader.json(f"{root}/{_EVERY_EDITION}/run").groupBy(*run)
+    return events.agg(*(F.max(name).alias(name) for name in _RUN_EVENTS)).withColumns(flags).orderBy(*run)
+
+
+def _current_ones(editions: list[str]) -> list[str]:
+    return list({edition.rpartition("/")[0]: edition for edition in sorted(editions, key=_order)}.values())
+
+
+def _order(edition: str) -> tuple[int, str]:
+    """Runs that began at the same moment share a number. Their random names settle it, alike for every reader."""
+    return _number(edition), edition.rpartition("=")[2]
+
+
+def _number(edition: str) -> int:
+    return int(edition.rpartition("=")[2].partition("-")[0])

@@ -7,49 +7,50 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from coverledger import schemas
 from coverledger.config import Settings, first_of_month
 from coverledger.functions.columns import any_of
 from coverledger.functions.dates import in_period
 from coverledger.operators.summaries import as_doubles
 from coverledger.plans.commissions.monthly import seller_months
+from coverledger.plans.publishing.editions import DAY_PARTITION, month_folder, new_edition, read_published
 from coverledger.plans.publishing.presentation import present
 from coverledger.plans.publishing.reports import Reports
 from coverledger.sources.storage import list_paths, materialize, write_table
 from coverledger.sources.tables import Inputs
 
 MONTH_PARTITION = ["report_year", "report_month"]
-DAY_PARTITION: schemas.Schema = {"report_year": "bigint", "report_month": "bigint", "run_date": "date"}
 
+_SNAPSHOT = "rows"
 
-def month_folder(month: date) -> str:
-    """The partition folder of a report month."""
-    return f"report_year={month.year}/report_month={month.month}"
 
+def publish_snapshot(report: DataFrame, store: str, settings: Settings, run_at: datetime | None = None) -> DataFrame:
+    """File ``report`` under its month and run day, replacing that day only, and return the whole store.
 
-def day_folder(settings: Settings) -> str:
-    """The partition folder of one run day's output."""
-    return f"{month_folder(settings.month_start())}/run_date={settings.run_date.isoformat()}"
+    The day's earlier rows stay readable until all the new ones are written, and for good if that fails. So the report
+    may even be computed from them. The row order is kept, and an empty report replaces a full one.
+    """
+    with new_edition(report.sparkSession, store, settings, run_at) as edition:
+        write_table(report, f"{edition}/{_SNAPSHOT}")
+    return read_snapshots(report.sparkSession, store)
 
 
-def publish_snapshot(report: DataFrame, store: str, settings: Settings) -> DataFrame:
-    """File ``report`` under its month and run day, replacing that day only, and return the whole store.
+def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
+    """Every run day's last complete report, after its ``report_year``, ``report_month`` and ``run_date``."""
+    rows = read_published(spark, store, _SNAPSHOT)
+    return rows.select(*DAY_PARTITION, *rows.drop(*DAY_PARTITION).columns)
 
-    Writing to the day's own folder keeps the row order, and lets an empty report replace a full one.
-    """
-    write_table(report, f"{store}/{day_folder(settings)}", "overwrite")
-    schema = {**DAY_PARTITION, **dict(report.dtypes)}
-    return report.sparkSession.read.schema(schemas.ddl(schema)).parquet(store).select(*schema)
+
+def as_known_at(inputs: Inputs, moment: datetime) -> Inputs:
+    """The inputs as a run at ``moment`` found them: without the sales entered since."""
+    return inputs._replace(sales=inputs.sales.where(f"entered_at IS NULL OR entered_at < TIMESTAMP_NTZ '{moment}'"))
 
 
 def publish_as_known_at(inputs: Inputs, name: str, moment: datetime, store: str, settings: Settings) -> DataFrame:
-    """Publish the report ``name`` as a run at ``moment`` would have: without the sales entered since."""
-    entered = f"entered_at IS NULL OR entered_at < TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
+    """Publish the report ``name`` as a run at ``moment`` would have."""
     then = replace(settings, run_date=moment.date())
-    report = Reports(inputs._replace(sales=inputs.sales.where(entered)), then)[name]
-    return publish_snapshot(present(name, report), store, then)
+    return publish_snapshot(present(name, Reports(as_known_at(inputs, moment), then)[name]), store, then, moment)
 
 
 def backfill_months(

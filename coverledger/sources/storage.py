@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -106,10 +107,16 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write one small file without starting a job."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def commit_folder(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete. That takes one empty file, so it happens entirely or not at all."""
-    file_system, path = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
-    file_system.create(path).close()
+    write_text(spark, f"{folder}/{_COMMIT_MARKER}", "")
 
 
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:

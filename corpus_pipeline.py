@@ -1,7 +1,8 @@
 """From raw documents to one shuffled epoch of packed token ids.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, unchanged. No documents in means no rows out.
+last return the columns that they were given, unchanged. Any further column passes through, whatever its name.
+Every text is processed whole, however long it is, and no documents in means no rows out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from coverledger.sources.storage import materialize, output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
 
-    A text that is null or has no letter goes. A null ``lang`` only keeps a document from being learned from.
+    A text that is null or has no letter goes. A null ``lang`` only keeps a document from being learned from,
+    and there may be any number of labels. A very long text is judged by all its parts alike.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -34,33 +36,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, repeated rows included, keep the one with the least id.
 
-    Texts without words, null ones too, are copies of each other. A null id counts as the greatest.
+    Texts without words, null ones too, are copies of each other. A null id counts as the greatest. The fingerprint
+    of a very long text comes from all its shingles.
     """
     return drop_near_copies(docs, shingle_words=3, radius=2)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which 5% of the words or more quote the table ``benchmark``. Wordless texts stay."""
+    """Drop the documents in which 5% of the words or more quote the table ``benchmark``.
+
+    Texts without words, null ones too, stay. A very long text is scanned to its end, and judged by the same share.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window_words=13, min_percent=5)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source's share of the text follows the square root of its size.
 
-    A document may appear several times or not at all. A null source is a source of its own.
+    A document may appear several times or not at all. A null source is a source of its own. A very long text weighs
+    in its source by all its characters and is repeated whole; a null text weighs nothing.
     """
     packed = docs.select(F.struct("*").alias("row"))
     mixed = mix_sources(packed, exponent=0.5, epochs=1.0, id_column="row.doc_id", text="row.text", source="row.source")
     return mixed.select("row.*")
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """Store the token ids of every row in its shuffled order, and describe each row as it is read back.
 
-    A null text gets only the end id. Without ``output_dir``, the store lasts until the application ends.
+    A null text gets only the end id, and a very long one is stored whole. Without ``output_dir``, the store lasts until
+    the application ends. An unfinished store there is written again, and a finished one of this ``version`` is kept.
     """
     path = output_folder(spark, output_dir)
-    write_tokens(docs, path, standard_encoder(), order=None)
+    write_tokens(docs, path, standard_encoder(), order=None, version=version)
     return token_checksums(spark, path)
 
 
@@ -78,16 +88,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_di
 
     Each stage's result is written as Parquet to the shared folder and read back, and freed once the next is written.
     With ``work_dir``, the documents after each stage are kept there instead, and a later run over the same input
-    files skips the stages that are complete. Take a new ``work_dir`` after changing a stage.
+    files skips the stages that are complete. Take a new ``work_dir`` after changing a stage. With or without it, a
+    run that failed in any stage can be started again with the same arguments.
     """
     docs = read_table(spark, sf_dir, "documents")
-    kept = work_dir and f"{work_dir}/{version_of(docs, read_table(spark, sf_dir, 'benchmark'))}"
+    version = (output_dir or work_dir) and version_of(docs, read_table(spark, sf_dir, "benchmark"))
     for name, stage in STAGES:
         compute = partial(stage, spark, docs, sf_dir)
         if stage is pack_tokens:
-            docs = materialize(compute(output_dir), replacing=docs)
-        elif kept:
-            docs = computed_once(spark, f"{kept}/{name}", compute)
+            docs = materialize(compute(output_dir, version), replacing=docs)
+        elif work_dir:
+            docs = computed_once(spark, f"{work_dir}/{version}/{name}", compute)
         else:
             docs = materialize(compute(), replacing=docs)
     return docs
@@ -97,7 +108,7 @@ def main() -> None:
     """Run the pipeline from the command line, and print the size of the stored epoch."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
-    parser.add_argument("--out", required=True, help="new folder for the token store")
+    parser.add_argument("--out", required=True, help="folder for the token store: new, or that of a stopped run")
     parser.add_argument("--work", help="folder that keeps each stage's documents, to resume a stopped run from")
     args = parser.parse_args()
     stored = run(build_session(), args.data, args.out, args.work)

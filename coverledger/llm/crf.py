@@ -1,7 +1,9 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) over many sequences at once.
 
-Every token has one feature number per template. Sequences are laid out position by position, longest first, so each
-step of the forward-backward and Viterbi recursions is one array operation over all sequences that are still running.
+Every token has one feature number per template. For training, sequences are laid out position by position, longest
+first, so each step of the forward-backward recursion is one array operation over all sequences that are still running.
+Decoding goes through windows of a fixed number of tokens and carries its scores across their borders, so a sequence of
+any length gets exactly its best path.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _TOLERANCE = 1e-4
 _CURVATURE_PAIRS = 10
 _TOKENS_IN_CACHE = 512
+_WINDOW_TOKENS = 1 << 16
+_LANE_TOKENS = 120
 
 
 class Chains:
@@ -48,19 +52,46 @@ class Crf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The best label of each token by the Viterbi algorithm. ``features`` has one row per template."""
-        chains = Chains(lengths)
-        best = _emissions(self.weights, features.take(chains.order, axis=1))
-        best[np.isneginf(self.transitions[0]), : len(lengths)] = -np.inf
-        moves = self.transitions[:, :, None]
-        for here, before in chains.steps:
-            best[:, here] += (best[:, None, before] + moves).max(axis=0)
-        for here, before in reversed(chains.steps):
-            best[:, before] += self.transitions.take(best[:, here].argmax(axis=0), axis=1)
-        labels = np.empty(len(chains.order), np.intp)
-        labels[chains.order] = best.argmax(axis=0)
-        return labels
+    def decode(self, features_of: Callable[[slice], np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        """The best label of each token by the Viterbi algorithm. ``features_of`` some tokens has a row per template.
+
+        The way forward keeps only the scores with which each window is entered. The way back works out one window's
+        scores from those, and follows the best path through it.
+        """
+        bounds = offsets_of(lengths)
+        opens = np.zeros(bounds[-1] + 1, bool)
+        opens[bounds] = True
+        windows = [slice(low, min(low + _WINDOW_TOKENS, bounds[-1])) for low in range(0, bounds[-1], _WINDOW_TOKENS)]
+        entries = [np.zeros(len(self.transitions))]
+        for window in windows[:-1]:
+            last = slice(max(window.start, bounds[bounds.searchsorted(window.stop) - 1]), window.stop)
+            entries.append(self._scores(features_of(last), opens[last], entries[-1])[-1].copy())
+        labels = np.zeros(bounds[-1] + 1, np.int32)
+        for window, entry in reversed(list(zip(windows, entries))):
+            scores = self._scores(features_of(window), opens[window], entry)
+            labels[window] = self._path(scores, opens[1:][window], labels[window.stop])
+        return labels[:-1]
+
+    def _scores(self, features: np.ndarray, opens: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Per token, the score of the best path to each label less that of the best path to label 0."""
+        emissions, moves = _emissions(self.weights, features), self.transitions[:, :, None]
+        opening = np.where(np.isneginf(moves[0]), moves[0], 0)
+
+        def advance(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+            reached = (before.T.copy()[:, None] + moves).max(axis=0)
+            scores = np.where(opens[tokens], opening, reached) + emissions.take(tokens, axis=1)
+            return (scores - scores[0]).T
+
+        return _recur(advance, entry.astype(emissions.dtype), len(opens))
+
+    def _path(self, scores: np.ndarray, closes: np.ndarray, following: int) -> np.ndarray:
+        """The labels on the best path that leads to the label ``following`` the last token."""
+
+        def step_back(after: np.ndarray, from_end: np.ndarray) -> np.ndarray:
+            onward = np.where(closes[~from_end, None], 0, self.transitions.T[after[:, 0]])
+            return (scores[~from_end] + onward).argmax(axis=1, keepdims=True)
+
+        return _recur(step_back, np.array([following]), len(closes))[::-1, 0]
 
 
 def fit_crf(
@@ -109,6 +140,25 @@ def negative_log_likelihood(
     return objective
 
 
+def _recur(advance: Callable[[np.ndarray, np.ndarray], np.ndarray], entry: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` states after ``entry``, where ``advance`` gives those at some places from the ones before them.
+
+    Short lanes are run side by side from a guess. Then each is run again from where the lane before it really ended,
+    for as long as that changes anything, even into the lanes beyond. Best paths soon merge, so that takes few steps.
+    """
+    states = np.tile(entry, (count + 1, 1))
+    for step in range(min(_LANE_TOKENS, count)):
+        places = np.arange(step, count, _LANE_TOKENS)
+        states[places + 1] = advance(states[places], places)
+    places = np.arange(_LANE_TOKENS, count, _LANE_TOKENS)
+    while len(places):
+        corrected = advance(states[places], places)
+        changed = (corrected != states[places + 1]).any(axis=1)
+        states[places + 1] = corrected
+        places = places[changed & (places + 1 < count)] + 1
+    return states[1:]
+
+
 def _emissions(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """One row per label with its score for each token."""
     scores = np.empty((weights.shape[1], features.shape[1]), weights.dtype)

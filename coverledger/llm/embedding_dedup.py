@@ -1,12 +1,13 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosine products within cells, one survivor per group.
 
-Cells as in Abbas et al., "SemDeDup" (2023), would miss a pair that a cell border runs through. But the distances
-of two linked vectors from that border add up to no more than their distance from each other, so one of them lies
-within half of it. A vector therefore also *visits* every cell whose border is that near, and no link is lost.
+Cells as in Abbas et al., "SemDeDup" (2023), would miss a pair that a cell border runs through. So a vector also *visits*
+the few cells that are next nearest, and is compared with their residents. The number of cells grows with the data,
+which keeps the copies shuffled and the comparisons made per vector the same at every size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.columns import all_of, fingerprint, or_zero
 from coverledger.llm.arrays import merge_roots, offsets_of
+from coverledger.llm.cells import Cells
 from coverledger.llm.frames import with_fields, with_lookup
 from coverledger.llm.groups import with_groups
 from coverledger.llm.sampling import uniform
@@ -24,12 +26,14 @@ from coverledger.operators.joins import split_join
 from coverledger.session import share_library
 from coverledger.sources.storage import materialize
 
-_MIN_CELLS = 4
-_ALL_CELLS = -1
+_MIN_CELLS = 16
 _BLOCK_ROWS = 256
 _SAMPLE_PER_CELL = 256
-_ROUNDING_SLACK = 1e-6
-_FIT_TOLERANCE = 1e-4
+_RECALL_TRIALS = 2000
+# Cells differ in size, so the mean one is made to fill only this much of a tile.
+_TILE_FILL = 0.8
+
+log = logging.getLogger(__name__)
 
 
 def group_embeddings(
@@ -39,9 +43,10 @@ def group_embeddings(
     id_column: str = "vec_id",
     vector: str = "embedding",
     tile_size: int = 8192,
-    max_cells: int = 4096,
+    probes: int | None = 6,
+    min_recall: float = 0.93,
+    max_centres: int = 1024,
     fit_values: int = 1 << 22,
-    reach: float = 1.0,
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``, and add ``n_links``, ``component_id`` and ``kept``.
 
@@ -49,22 +54,24 @@ def group_embeddings(
     ``kept`` marks the row with that id. Only vectors of one length whose ``within`` columns are equal and not
     null are compared. A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Repeated rows link with each other and get the same result. A null id names no group that has another.
+    An empty table stays empty, and input columns named like the results are replaced.
 
-    A task compares at most two tiles of about ``tile_size`` vectors. Up to ``max_cells`` centres are fitted on a
-    sample of about ``fit_values`` numbers; they affect only the speed. A ``reach`` below 1 narrows the margin in
-    which vectors visit other cells, which trades links across borders for speed.
+    Each vector is compared within its ``probes`` nearest cells. They are fitted on a sample of about ``fit_values``
+    numbers. Vectors held out of that sample get partners at exactly the threshold, and ``probes`` is raised if fewer
+    than ``min_recall`` of these are found; closer pairs are found more surely. No link is ever below the threshold.
+    With ``probes=None`` no link is lost either, but vectors spread over many dimensions then take quadratic work.
+    A task compares at most two tiles of about ``tile_size`` vectors.
     """
     share_library(vectors.sparkSession)
     parts = (F.col(name).alias(f"part{place}") for place, name in enumerate(within))
     content = F.struct(*parts, F.size(vector).alias("width")).alias("scope"), F.col(vector).alias("vector")
     is_usable = _has_direction(F.col(vector)) & all_of(map(F.isnotnull, within))
     usable = vectors.where(is_usable).select(*content, F.col(id_column).alias("id"))
-    centres = _fit_centres(usable, tile_size, max_cells, fit_values)
-    margin = reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2
+    cells, probes = _fit_cells(usable, threshold, tile_size, probes, min_recall, max_centres, fit_values)
 
     distinct = usable.groupBy("scope", "vector").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
     named = distinct.withColumns({"node": F.monotonically_increasing_id(), "key": _key("scope", "vector")})
-    nodes = materialize(_place(named, centres, margin))
+    nodes = materialize(_place(named, cells, threshold, probes))
     found = materialize(_compare_cells(deal_tiles(nodes, tile_size), threshold))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -76,39 +83,23 @@ def group_embeddings(
     )
 
 
-def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
-    """Up to ``cells`` unit centres for unit ``points`` in random order, moved until the fit stops improving."""
-    centres, fit = points[:cells].copy(), -np.inf
-    while True:
-        sums = np.zeros_like(centres)
-        for start in range(0, len(points), _BLOCK_ROWS):
-            block = points[start : start + _BLOCK_ROWS]
-            np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-        previous, fit = fit, lengths.sum() / len(points)
-        if fit - previous < _FIT_TOLERANCE:
-            return centres
-
-
 def deal_tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
     """A copy of each placed vector for every pair of tiles, ``low`` and ``high`` of a ``bucket``, that needs it.
 
-    A bucket is one cell of a scope, or all its cells while that takes fewer copies than a trip to each. Its residents
-    fill the first tiles and its visitors the rest. Visitors have no business with each other, so they go only to the
-    tiles with residents, and the copies grow with their number and not with its square.
+    A bucket is one cell of the largest scope, or as many cells of a smaller one as fill a tile. It is the whole scope
+    while that takes fewer copies than a trip to each cell. Residents fill a bucket's first tiles and visitors the rest.
+    Visitors have no business with each other, so they go only to the tiles with residents.
     """
-    # A visit costs one copy of the visitor, and half a copy of a resident that has another tile to meet.
-    together = F.count("*") / tile_size <= 1.5 * F.avg(F.size("cells"))
-    scopes = materialize(nodes.groupBy("scope").agg(together.alias("together")))
-    trips = F.when(F.col("together"), F.array(F.lit(_ALL_CELLS))).otherwise(F.col("cells"))
-    resides = F.col("cell").isin(F.lit(_ALL_CELLS), F.col("home"))
-    travelling = split_join(nodes, scopes, "scope").withColumn("cell", F.explode(trips))
+    visits = F.sum(F.size("cells"))
+    together = F.ceil(F.count("*") / tile_size) <= visits / F.count("*")
+    buckets = F.when(together, 1).otherwise(F.ceil(visits / (_TILE_FILL * tile_size)))
+    scopes = materialize(nodes.groupBy("scope").agg(buckets.alias("buckets")))
+    trips = F.array_distinct(F.transform("cells", lambda cell: cell % F.col("buckets")))
+    travelling = split_join(nodes, scopes, "scope").withColumn("number", F.explode(trips))
     members = travelling.select(
-        F.struct("scope", "cell").alias("bucket"),
-        resides.alias("resides"),
-        F.when(resides, F.col("cells")).otherwise(F.array("cell")).alias("cells"),
-        *("node", "copies", "vector", "home"),
+        F.struct("scope", "number").alias("bucket"),
+        F.expr("number = home % buckets AS resides"),
+        *("node", "copies", "vector", "home", "cells"),
     )
 
     sizes = members.groupBy("bucket").agg(F.count_if("resides").alias("residents"), F.count("*").alias("members"))
@@ -144,35 +135,53 @@ def _unit_rows(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _fit_centres(usable: DataFrame, tile_size: int, max_cells: int, fit_values: int) -> np.ndarray:
-    """Enough centres to cut the largest scope into cells of about half a tile, leaving room for visitors."""
+def _fit_cells(
+    usable: DataFrame,
+    threshold: float,
+    tile_size: int,
+    probes: int | None,
+    min_recall: float,
+    max_centres: int,
+    fit_values: int,
+) -> tuple[Cells, int | None]:
+    """So many cells that one of the largest scope fits in a tile with its visitors, and the probes that they need."""
     drawing = usable.select("scope", "vector", uniform("scope", "vector").alias("draw"))
     scopes = drawing.groupBy("scope").agg(F.approx_count_distinct("draw").alias("count"))
     rows, largest, width = scopes.agg(F.sum("count"), F.max("count"), F.max("scope.width")).first()
     if not rows:
-        return np.ones((1, 1))
-    cells = min(max(math.ceil(2 * largest / tile_size), _MIN_CELLS), max_cells)
-    wanted = max(min(fit_values // width, _SAMPLE_PER_CELL * cells), 1)
+        return Cells((np.ones((1, 1)),)), probes
+    count = max(math.ceil(largest * (probes or 2) / (_TILE_FILL * tile_size)), _MIN_CELLS)
+    wanted = max(min(fit_values // width, _SAMPLE_PER_CELL * count), 1)
     drawn = drawing.where(F.col("draw") < (2 * wanted + 40) / rows).distinct()
-    sample = drawn.orderBy("draw").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
-    return spherical_kmeans(_unit_rows(sample), cells)
+    sample = _unit_rows(drawn.orderBy("draw").limit(wanted).select("vector").toArrow()["vector"].combine_chunks())
+    if not probes:
+        return Cells.fit(sample, min(count, max_centres), max_centres), None
+    held_out = min(_RECALL_TRIALS, len(sample) // 2)
+    cells = Cells.fit(sample[held_out:], count, max_centres)
+    while (recall := cells.recall(sample[: held_out or 1], threshold, probes)) < min(min_recall, 1):
+        probes += 1
+    log.info("%d probes among about %d cells find %.3f of the pairs at the threshold", probes, count, recall)
+    return cells, probes
 
 
-def _place(nodes: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
-    """Each vector with its ``home`` cell and with ``cells``: its home, and those within ``margin`` of it."""
-    shared = nodes.sparkSession.sparkContext.broadcast(centres)
+def _place(nodes: DataFrame, cells: Cells, threshold: float, probes: int | None) -> DataFrame:
+    """Each vector with its ``home`` cell and with ``cells``: its home, and those that it visits."""
+    shared = nodes.sparkSession.sparkContext.broadcast(cells)
 
     def blocks(vectors: pa.ListArray) -> Iterator[pa.StructArray]:
-        width = shared.value.shape[1]
+        width = shared.value.width
         for start in range(0, len(vectors), _BLOCK_ROWS):
-            cosines = _unit_rows(vectors[start : start + _BLOCK_ROWS], width)[:, :width] @ shared.value.T
-            home = cosines.argmax(axis=1)
-            spacing = np.sqrt(np.maximum(2 - 2 * shared.value[home] @ shared.value.T, 0))
-            near = cosines.max(axis=1, keepdims=True) - cosines <= margin * spacing + _ROUNDING_SLACK
-            cells = pa.ListArray.from_arrays(offsets_of(near.sum(axis=1)), np.nonzero(near)[1].astype(np.int32))
-            yield pa.StructArray.from_arrays([home.astype(np.int32), cells], ["home", "cells"])
-
-    @F.arrow_udf("struct<home: int, cells: array<int>>")
+            points = _unit_rows(vectors[start : start + _BLOCK_ROWS], width)[:, :width]
+            if probes:
+                nearest = shared.value.nearest(points, probes)
+                home, counts, listed = nearest[:, 0], [nearest.shape[1]] * len(points), nearest.ravel()
+            else:
+                home, near = shared.value.within_reach(points, threshold)
+                counts, listed = near.sum(axis=1), np.nonzero(near)[1]
+            visited = pa.ListArray.from_arrays(offsets_of(counts), listed)
+            yield pa.StructArray.from_arrays([home, visited], ["home", "cells"])
+
+    @F.arrow_udf("struct<home: bigint, cells: array<bigint>>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(blocks(vectors)))
 
@@ -204,20 +213,23 @@ def _linked_rows(tiles: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray
     low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
     unit = _unit_rows(tiles["vector"].combine_chunks())
     cells = tiles["cells"].combine_chunks()
-    listed = cells.flatten().to_numpy()
-    visits = np.zeros((listed.max(initial=home.max()) + 1, len(node)), bool)
-    visits[listed, cells.value_parent_indices().to_numpy()] = True
+    names, numbers = np.unique(cells.flatten().to_numpy(), return_inverse=True)
+    # A visit is one number, made of the cell's and the row's. Sorted, a cell's visits lie side by side.
+    visits, home = np.sort(numbers * len(node) + cells.value_parent_indices().to_numpy()), names.searchsorted(home)
 
     for probing, probed in {(low, high), (high, low)}:
         at_home = resides & (tile == probed)
         for cell in np.unique(home[at_home]):
             residents = np.flatnonzero(at_home & (home == cell))
-            probes, columns = np.flatnonzero(visits[cell] & (tile == probing)), unit[residents].T
+            comers = visits[slice(*visits.searchsorted([cell * len(node), (cell + 1) * len(node)]))] % len(node)
+            probes, columns = comers[tile[comers] == probing], unit[residents].T
             for start in range(0, len(probes), _BLOCK_ROWS):
                 block = probes[start : start + _BLOCK_ROWS]
                 left, right = np.divmod(np.flatnonzero(unit[block] @ columns >= threshold), len(residents))
                 left, right = block[left], residents[right]
                 # Two residents meet in both orders, and mutual visitors in both cells. One meeting counts.
-                first_visit = (home[left] > cell) | ~visits[home[left], right]
-                counts = np.where(home[left] == cell, node[left] < node[right], first_visit)
+                counts = (home[left] != cell) | (node[left] < node[right])
+                from_earlier = np.flatnonzero(home[left] < cell)
+                returned = home[left[from_earlier]] * len(node) + right[from_earlier]
+                counts[from_earlier] = visits.take(visits.searchsorted(returned), mode="clip") != returned
                 yield left[counts], right[counts]

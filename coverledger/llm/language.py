@@ -2,29 +2,28 @@
 
 The kernel of two texts is the number of character n-grams of all lengths up to a limit that occur in both, divided
 by the geometric mean of their own numbers. A text is described by its kernel with a few landmark texts (the Nyström
-method), and one ridge regression per language tells that language from the rest.
+method), and one ridge regression per language tells that language from the rest. A long text has nearly every n-gram
+somewhere, so its description is the mean over all its windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.llm.arrays import all_characters, code_points
 from coverledger.llm.frames import portions, text_function, with_fields
-from coverledger.llm.sampling import class_sizes, collect_sample, contenders, uniform
+from coverledger.llm.letter_grams import CommonGrams, gram_hashes, has_letter, letters, windows
+from coverledger.llm.sampling import apportion, collect_sample, contenders, largest_classes, uniform
 
 UNDETERMINED = "und"
 
-_SPACE = ord(" ")
 _BUCKET_BITS = 16
-_CHARACTERS_AT_ONCE = 1 << 16
-_MULTIPLIER = np.uint32(0x9E3779B1)
+# Regression outputs add up to about 1 in the learned languages. One below this is noise.
+_NOISE = 0.2
 
 
 class Landmarks:
@@ -43,23 +42,49 @@ class Landmarks:
         shared = present.take(self._buckets, axis=1).astype(np.float32) @ self._spectra
         return shared / np.outer(_norms(present), self._norms)
 
+    def describe(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Per text of any length, the mean :meth:`kernel` of its windows."""
+        cut = [list(windows(text)) for text in texts]
+        counts = np.array([len(some) for some in cut])
+        sums, waiting = np.zeros((len(texts), len(self._norms))), np.arange(len(texts)).repeat(counts)
+        for portion in portions(window for some in cut for window in some):
+            owners, waiting = np.split(waiting, [len(portion)])
+            for owner, row in zip(owners, self.kernel(portion)):
+                sums[owner] += row
+        return sums / np.maximum(counts, 1)[:, None]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and the weight that each landmark has for each of them."""
+    """The learned languages, the weight that each landmark has for each of them, and their common n-grams."""
 
     languages: tuple[str, ...] = ()
     landmarks: Landmarks | None = None
     weights: np.ndarray | None = None
+    common: CommonGrams | None = None
+
+    def outputs(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Each language's regression output per text, without the last digits, which must not decide a tie."""
+        return np.einsum("tm,ml->tl", self.landmarks.describe(texts), self.weights).round(9)
 
     def predict(self, texts: Sequence[bytes]) -> Iterator[tuple[str, float]]:
         """Each text's language, and that language's regression output cut to the range from 0 to 1."""
         if not self.languages:
             yield from [(UNDETERMINED, 0.0)] * len(texts)
             return
-        outputs = np.einsum("tm,ml->tl", self.landmarks.kernel(texts), self.weights)
+        outputs = self.outputs(texts)
         for text, best, score in zip(texts, outputs.argmax(axis=1), outputs.max(axis=1).clip(0, 1)):
-            yield (self.languages[best], score) if _has_letter(text) else (UNDETERMINED, 0.0)
+            yield (self.languages[best], score) if has_letter(text) else (UNDETERMINED, 0.0)
+
+    def recognise(self, texts: Sequence[bytes]) -> Iterator[tuple[str, float]]:
+        """Each text's language, and from 0 to 1 how familiar the text is to that one and to a second that it quotes."""
+        for text, outputs in zip(texts, self.outputs(texts)):
+            best, *second = np.argsort(-outputs, kind="stable")[:2]
+            if outputs.sum() < _NOISE:
+                yield UNDETERMINED, 0.0
+            else:
+                quoted = [language for language in second if outputs[language] >= _NOISE]
+                yield self.languages[best], self.common.familiarity(text, [best, *quoted])
 
 
 def fit_language_model(
@@ -74,105 +99,95 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the documents that have a label and at least one letter; repeated texts count once.
 
-    Up to ``sample_rows`` documents, ``sample_bytes`` of text and ``landmarks`` landmarks are shared out evenly among
-    the languages, of which there may be no more than landmarks. Without any such document the model knows no language.
+    There may be any number of labels. The ``sample_rows`` documents, their ``sample_bytes`` of text and the
+    ``landmarks`` are shared out by :func:`coverledger.llm.sampling.apportion`, so memory does not grow with the labels.
+    Of very many, the rarest may not be drawn. Without any such document the model knows no language.
     """
     labelled = docs.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     labelled = labelled.where("label IS NOT NULL").withColumn("draw", uniform("text"))
-    if not (sizes := class_sizes(labelled, landmarks)):
+    if not (sizes := largest_classes(labelled, sample_rows)):
         return LanguageModel()
-    rows = max(sample_rows // len(sizes), 1)
-    collected = collect_sample(contenders(labelled, sizes, rows), rows, sample_bytes // len(sizes))
-    sample = {language: found for language, texts in collected.items() if (found := list(_examples(texts)))}
+    rows = apportion(sizes, sample_rows)
+    most_bytes = {name: sample_bytes * count // rows.total() for name, count in rows.items()}
+    sample = collect_sample(contenders(labelled, sizes, rows), rows, most_bytes)
+    return fit_to_sample(sample, longest_gram, landmarks, ridge)
+
+
+def fit_to_sample(
+    texts: Mapping[str, Sequence[bytes]], longest_gram: int = 3, landmarks: int = 256, ridge: float = 0.1
+) -> LanguageModel:
+    """Solve the regressions for a bounded sample of UTF-8 texts by language. Each one's first texts are landmarks."""
+    sample = {language: found for language in sorted(texts) if (found := list(filter(has_letter, texts[language])))}
     if not sample:
         return LanguageModel()
-
-    chosen = [example for examples in sample.values() for example in examples[: landmarks // len(sample)]]
+    examples = {language: list(with_excerpts(found)) for language, found in sample.items()}
+    seats = apportion({language: len(found) for language, found in examples.items()}, landmarks)
+    chosen = [next(windows(example)) for language, found in examples.items() for example in found[: seats[language]]]
     marks = Landmarks(chosen, longest_gram)
     values, axes = np.linalg.eigh(np.concatenate([marks.kernel(portion) for portion in portions(chosen)]))
     independent = values > 1e-9 * values.max()
     whitening = axes[:, independent] / np.sqrt(values[independent])
 
-    gram, sums = ridge * np.eye(whitening.shape[1]), np.zeros((whitening.shape[1], len(sample)))
-    for column, examples in enumerate(sample.values()):
-        for portion in portions(examples):
-            features = marks.kernel(portion) @ whitening
-            gram += features.T @ features
-            sums[:, column] += features.sum(axis=0)
-    return LanguageModel(tuple(sample), marks, whitening @ np.linalg.solve(gram, sums))
+    described = [np.concatenate([marks.describe(some) for some in portions(found)]) for found in examples.values()]
+    features = np.concatenate(described) @ whitening
+    gram = features.T @ features + ridge * np.eye(whitening.shape[1])
+    sums = whitening.T @ np.column_stack([kernel.sum(axis=0) for kernel in described])
+    return LanguageModel(tuple(sample), marks, whitening @ np.linalg.solve(gram, sums), CommonGrams([*sample.values()]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest learned language of the whole text, and its ``score`` from 0 to 1.
 
     Ties go to the first language in alphabetical order. A text that is null or has no letter gets ``und`` and 0,
-    as does every text if the model knows no language. A script that the model has never seen scores near 0.
+    as does every text if the model knows no language. A script that the model has never seen scores near 0. Every
+    part of a very long text counts alike, and every row stands for itself. An empty table stays empty, and input
+    columns named like the results are replaced.
     """
-    return with_fields(docs, _prediction(docs, model, text))
+    predict = text_function(docs.sparkSession, model.predict, "struct<lang_pred: string, score: double>")
+    return with_fields(docs, predict(text))
 
 
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.2,
+    min_familiarity: float = 0.5,
     languages: Collection[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """Keep the documents that score at least ``min_score`` for one of ``languages``, by default any learned one.
+    """Keep the documents that are in one of ``languages``, by default in any learned one. No column changes.
 
-    Texts that are null or have no letter always go. A model that knows no language rejects only those.
+    A text is in its likeliest language if its share of that language's common n-grams reaches ``min_familiarity``
+    times the share that held-out texts have. That does not depend on its length, but a very short text is kept in
+    doubt. Texts that are null or have no letter always go. A model that knows no language rejects only those.
     """
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    found = _prediction(docs, model, text)
-    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(found["lang_pred"].isin(sorted(wanted)) & (found["score"] >= min_score))
-
-
-def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
-    return text_function(docs.sparkSession, model.predict, "struct<lang_pred: string, score: double>")(text)
+    found = text_function(docs.sparkSession, model.recognise, "struct<language: string, familiarity: double>")(text)
+    is_wanted = F.lit(True) if languages is None else found["language"].isin(sorted(languages))
+    return docs.where(is_wanted & (found["language"] != UNDETERMINED) & (found["familiarity"] >= min_familiarity))
 
 
-def _examples(texts: Sequence[bytes]) -> Iterator[bytes]:
+def with_excerpts(texts: Sequence[bytes]) -> Iterator[bytes]:
     """Each text, followed by a few words from its middle: a short text shares little with any long one."""
     for place, text in enumerate(texts):
         words = text.split()
         excerpt = b" ".join(words[len(words) // 2 :][: 1 << place % 6])
-        yield from filter(_has_letter, (text, excerpt))
-
-
-def _has_letter(text: bytes) -> bool:
-    return any(map(str.isalpha, text.decode(errors="replace")))
-
-
-@cache
-def _letters_only() -> np.ndarray:
-    """Maps the code point of a letter to itself, and all others to that of a space."""
-    characters = all_characters()
-    return np.where(np.strings.isalpha(characters), characters.view("<u4"), np.uint32(_SPACE))
+        yield from filter(has_letter, (text, excerpt))
 
 
 def _spectra(texts: Sequence[bytes], longest_gram: int) -> np.ndarray:
     """Per text, which buckets hold one of its n-grams of lower-case letters and word borders."""
+
+    def buckets(text: bytes) -> np.ndarray:
+        return np.concatenate(list(gram_hashes(letters(text, longest_gram), longest_gram))) >> 32 - _BUCKET_BITS
+
     present = np.zeros((len(texts), 1 << _BUCKET_BITS), bool)
-    border = " " * longest_gram
     for row, text in zip(present, texts):
-        for buckets in _gram_buckets(f" {text.decode(errors='replace').lower()}{border}", longest_gram):
-            row.put(buckets, True)
+        row.put(buckets(text), True)
     # An n-gram that is all border says nothing about a language.
-    present[:, np.concatenate(list(_gram_buckets(border, longest_gram)))] = False
+    present[:, buckets(b"")] = False
     return present
 
 
-def _gram_buckets(text: str, longest_gram: int) -> Iterator[np.ndarray]:
-    """The buckets of all the text's n-grams, for one length and one stretch of the text at a time."""
-    for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-        codes = _letters_only().take(code_points(text[start : start + _CHARACTERS_AT_ONCE + longest_gram - 1]))
-        hashes = np.zeros(len(codes) + 1, np.uint32)
-        for length in range(longest_gram):
-            hashes = (hashes[:-1] + codes[length:]) * _MULTIPLIER
-            yield hashes >> (32 - _BUCKET_BITS)
-
-
 def _norms(present: np.ndarray) -> np.ndarray:
     return np.sqrt([max(np.count_nonzero(row), 1) for row in present])

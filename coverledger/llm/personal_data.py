@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.llm.crf import Crf, fit_crf
-from coverledger.llm.frames import portions, text_function, with_fields
+from coverledger.llm.frames import text_function, with_fields
 from coverledger.llm.sampling import uniform
 from coverledger.llm.spans import replace_spans
 from coverledger.llm.word_shapes import TEMPLATES, FeatureNumbers, Tokens
@@ -28,8 +29,8 @@ _NEXT_EMAIL = re.compile(f"(?<!{_MAILBOX}){_EMAIL.pattern}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Up to 4,000 characters that end with a line or else, if they can, between two lower-case words.
-_STRETCH = re.compile(r".{1,4000}(?:\n|\Z)|.{1,4000}(?<=[a-z]{2}) (?=[a-z]{2})|.{1,4000}", re.DOTALL)
+# Scores are multiples of this, so that they add up exactly and merged paths can be told by their equal scores.
+_SCORE_STEP = 2.0**-10
 
 
 class Span(NamedTuple):
@@ -49,16 +50,18 @@ class Tagger:
     labels: tuple[tuple[str, bool], ...]
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans that the field finds in each text.
-
-        Every line is a sequence of its own, and a very long one is several. That bounds both the memory and the
-        number of Viterbi steps, whatever the length of a text.
-        """
-        stretches = [(owner, match) for owner, text in enumerate(texts) for match in _STRETCH.finditer(text)]
-        decoded = chain.from_iterable(map(self._decode, portions(match[0] for _, match in stretches)))
+        """The spans that the field finds in each text. Every line is one sequence, however long it is."""
+        tokens = Tokens(texts)
+        labels = self.crf.decode(partial(self.numbers.of, tokens), tokens.lengths)
         found: list[list[Span]] = [[] for _ in texts]
-        for (owner, match), spans in zip(stretches, decoded):
-            found[owner] += [Span(kind, match.start() + start, match.start() + end) for kind, start, end in spans]
+        tagged = np.flatnonzero(labels)
+        owners = tokens.origins.searchsorted(tokens.starts[tagged], "right") - 1
+        starts, ends = ((edges[tagged] - tokens.origins[owners]).tolist() for edges in (tokens.starts, tokens.ends))
+        for token, owner, start, end in zip(tagged.tolist(), owners, starts, ends):
+            kind, continues = self.labels[labels[token]]
+            if continues:
+                start = found[owner].pop().start
+            found[owner].append(Span(kind, start, end))
         return found
 
     def find(self, texts: Sequence[bytes]) -> Iterator[tuple[list[Span], list[Span]]]:
@@ -72,20 +75,6 @@ class Tagger:
             added = [span for span in tagged if not taken[span.start : span.end].any()]
             yield matched, sorted(matched + added, key=lambda span: span.start)
 
-    def _decode(self, texts: Sequence[str]) -> list[list[Span]]:
-        tokens = Tokens(texts)
-        labels = self.crf.decode(self.numbers.of(tokens), tokens.lengths)
-        found: list[list[Span]] = [[] for _ in texts]
-        tagged = np.flatnonzero(labels)
-        owners = tokens.origins.searchsorted(tokens.starts[tagged], "right") - 1
-        starts, ends = ((edges[tagged] - tokens.origins[owners]).tolist() for edges in (tokens.starts, tokens.ends))
-        for token, owner, start, end in zip(tagged.tolist(), owners, starts, ends):
-            kind, continues = self.labels[labels[token]]
-            if continues:
-                start = found[owner].pop().start
-            found[owner].append(Span(kind, start, end))
-        return found
-
 
 def fit_tagger(
     labelled: DataFrame, max_characters: int = 1 << 20, min_count: int = 3, penalty: float = 0.05, rarity: float = 8
@@ -113,20 +102,39 @@ def fit_tagger(
             first = tokens.ends.searchsorted(origin + max(span.start, 0), "right")
             for token in range(first, tokens.starts.searchsorted(origin + min(span.end, len(example.text)))):
                 truth[token] = labels.setdefault((span.kind, bool(token > first)), len(labels))
-    numbers = FeatureNumbers(tokens, min_count)
+    numbers = FeatureNumbers.learned_from(tokens, min_count)
     crf = fit_crf(numbers.of(tokens), tokens.lengths, truth, (numbers.count, len(labels)), penalty)
     handicaps = [np.log(rarity) if kind and not continues else 0 for kind, continues in labels]
     weights = crf.weights - np.array(handicaps, np.float32) / len(TEMPLATES)
     # Only an opened span can be continued, so none gets round the handicap.
     unopened = [[continues and kind != before for kind, continues in labels] for before, _ in labels]
-    return Tagger(numbers, Crf(weights, np.where(unopened, -np.inf, crf.transitions)), tuple(labels))
+    scores = weights, np.where(unopened, -np.inf, crf.transitions)
+    return Tagger(numbers, Crf(*(np.round(part / _SCORE_STEP) * _SCORE_STEP for part in scores)), tuple(labels))
+
+
+def save_tagger(spark: SparkSession, tagger: Tagger, path: str) -> None:
+    """Store a trained tagger as JSON in the new folder ``path``, so that later runs need not train it again."""
+    content = {
+        "known": {name: values.tolist() for name, values in tagger.numbers.known.items()},
+        "scores": [tagger.crf.weights.tolist(), tagger.crf.transitions.tolist()],
+        "labels": tagger.labels,
+    }
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(content))).write.text(path)
+
+
+def load_tagger(spark: SparkSession, path: str) -> Tagger:
+    """The tagger that :func:`save_tagger` stored."""
+    content = json.loads(spark.read.text(path).first()[0])
+    crf = Crf(*(np.array(part, np.float32) for part in content["scores"]))
+    return Tagger(FeatureNumbers(content["known"]), crf, tuple(map(tuple, content["labels"])))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Add ``pattern_spans``, ``spans`` (those and the tagger's) and ``redacted``, the text with ``<kind>`` for each.
 
     Spans are ordered by start, ties as in :data:`PATTERN_KINDS`. A null text has none and its redaction is null.
-    Every row stands for itself.
+    Every row stands for itself, and a text or line of any length is decoded whole. An empty table stays empty, and
+    input columns named like the results are replaced.
     """
     result = f"struct<pattern_spans: {KINDED_SPANS}, spans: {KINDED_SPANS}>"
     found = with_fields(docs, text_function(docs.sparkSession, tagger.find, result)(text))

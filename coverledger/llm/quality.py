@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.llm.frames import text_function
-from coverledger.llm.sampling import class_sizes, collect_sample, contenders, uniform
+from coverledger.llm.sampling import collect_sample, contenders, largest_classes, uniform
 
 BAD, GOOD = 0, 1
 
@@ -55,13 +55,14 @@ def fit_quality_model(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).try_cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(BAD, GOOD)).distinct().join(texts, "id", "left_semi")
-    sizes = class_sizes(marks, 2)
+    sizes = largest_classes(marks, 2)
     sample: dict[int, list[bytes]] = {}
     if sizes:
-        drawn = contenders(marks.withColumn("draw", uniform("id")), sizes, rows_per_class)
+        rows, most_bytes = dict.fromkeys(sizes, rows_per_class), dict.fromkeys(sizes, bytes_per_class)
+        drawn = contenders(marks.withColumn("draw", uniform("id")), sizes, rows)
         # Twice what is expected: the limit makes the broadcast's bound certain, and is all but never reached.
         bounded = F.broadcast(drawn.limit(8 * rows_per_class + 160))
-        sample = collect_sample(texts.join(bounded, "id"), rows_per_class, bytes_per_class)
+        sample = collect_sample(texts.join(bounded, "id"), rows, most_bytes)
     if min(len(sample.get(kind, ())) for kind in (BAD, GOOD)) < 2:
         return QualityModel((b"", b""), 0.0, float(np.log((sizes.get(GOOD, 0) + 1) / (sizes.get(BAD, 0) + 1))))
 
@@ -77,7 +78,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """Add ``score``, the chance that the whole text is good, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    A null or empty text favours neither dictionary, and is scored as any text that compresses alike under both.
+    A null or empty text favours neither dictionary, and is scored as any text that compresses alike under both. All
+    of a very long text counts, and every row stands for itself. An empty table stays empty, and input columns named
+    like the results are replaced.
     """
     scored = docs.withColumn("score", text_function(docs.sparkSession, model.scores, "double")(text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -15,7 +15,7 @@ from coverledger.llm.html_text import extract_main_text
 from coverledger.llm.language import fit_language_model, identify_language
 from coverledger.llm.line_dedup import remove_repeated_lines
 from coverledger.llm.mixing import mix_sources
-from coverledger.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger
+from coverledger.llm.personal_data import PATTERN_KINDS, find_personal_data, fit_tagger, load_tagger
 from coverledger.llm.quality import fit_quality_model, score_quality
 from coverledger.llm.simhash import group_near_copies
 from coverledger.llm.starter_labels import starter_labels
@@ -69,9 +69,13 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the personal data of each document, and count what the fixed patterns found."""
-    found = find_personal_data(read_table(spark, sf_dir, "documents"), fit_tagger(starter_labels(spark)))
+def personal_data_spans(spark: SparkSession, sf_dir: str, tagger_dir: str | None = None) -> DataFrame:
+    """List the personal data of each document, and count what the fixed patterns found.
+
+    The tagger is the one saved in ``tagger_dir``, or else is trained on the starter labels.
+    """
+    tagger = load_tagger(spark, tagger_dir) if tagger_dir else fit_tagger(starter_labels(spark))
+    found = find_personal_data(read_table(spark, sf_dir, "documents"), tagger)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Mapping
-from itertools import chain
+from collections.abc import Hashable, Iterator, Mapping
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,35 +20,50 @@ def uniform(*seeds: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
 
 
-def class_sizes(labelled: DataFrame, most_classes: int) -> dict[Hashable, int]:
-    """The number of rows per ``label``. More than ``most_classes`` different labels are an error."""
-    sizes = labelled.groupBy("label").count().take(most_classes + 1)
-    if len(sizes) > most_classes:
-        raise ValueError(f"there are more than {most_classes} different labels")
-    return dict(sorted(sizes))
+def largest_classes(labelled: DataFrame, count: int) -> dict[Hashable, int]:
+    """The number of rows of each of the ``count`` most frequent values of ``label``. Ties go to the least."""
+    return dict(labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(count))
 
 
-def contenders(labelled: DataFrame, sizes: Mapping[Hashable, int], rows: int) -> DataFrame:
+def apportion(sizes: Mapping[Hashable, int], seats: int) -> Counter[Hashable]:
+    """Share ``seats`` out among labels, half of them evenly and the rest by size. No label gets more than its size.
+
+    So neither can a few large labels crowd out the small ones, nor a host of stray labels the large ones.
+    """
+    shares: Counter[Hashable] = Counter()
+
+    def claims(place: int, label: Hashable, power: int) -> Iterator[tuple[float, int, Hashable]]:
+        return ((seat / sizes[label] ** power, place, label) for seat in range(shares[label] + 1, sizes[label] + 1))
+
+    by_size = sorted(sizes, key=sizes.get, reverse=True)
+    for power, so_far in ((0, seats // 2), (1, seats)):
+        strongest = heapq.merge(*(claims(place, label, power) for place, label in enumerate(by_size)))
+        shares.update(label for *_, label in islice(strongest, so_far - shares.total()))
+    return shares
+
+
+def contenders(labelled: DataFrame, sizes: Mapping[Hashable, int], rows: Mapping[Hashable, int]) -> DataFrame:
     """The distinct rows whose ``draw``, a :func:`uniform` number, may be among the ``rows`` least of their ``label``.
 
     That is about twice as many, whatever the size of the input. All others are dropped where they are read.
     """
-    expected = 2 * rows + 40
-    chances = F.create_map(*(F.lit(part) for label, size in sizes.items() for part in (label, expected / size)))
+    chances = F.create_map(*(F.lit(part) for label in rows for part in (label, (2 * rows[label] + 40) / sizes[label])))
     return labelled.where(F.col("draw") < chances[F.col("label")]).distinct()
 
 
-def collect_sample(contending: DataFrame, rows: int, most_bytes: int) -> dict[Hashable, list[bytes]]:
+def collect_sample(
+    contending: DataFrame, rows: Mapping[Hashable, int], most_bytes: Mapping[Hashable, int]
+) -> dict[Hashable, list[bytes]]:
     """Per ``label``, the distinct non-empty texts with the least ``draw``, in that order.
 
-    There are at most ``rows`` of them, with ``most_bytes`` in all. A text that no longer fits is left out, not cut.
+    There are at most its ``rows`` of them, with its ``most_bytes`` in all. A text that no longer fits is left out.
     """
     texts = contending.where("text <> ''").groupBy("label", "text").agg(F.min("draw").alias("draw"))
     stored = materialize(texts.withColumn("digest", F.xxhash64("label", "text")))
     chosen: dict[Hashable, list[int]] = defaultdict(list)
     used: Counter[Hashable] = Counter()
     for label, _, digest, size in sorted(stored.select("label", "draw", "digest", F.octet_length("text")).collect()):
-        if used[label] + size <= most_bytes and len(chosen[label]) < rows:
+        if used[label] + size <= most_bytes[label] and len(chosen[label]) < rows[label]:
             chosen[label].append(digest)
             used[label] += size
     wanted = pa.table({"digest": pa.array(chain.from_iterable(chosen.values()), pa.int64())})

@@ -2,7 +2,8 @@
 
 A store is a folder of binary ``shards`` (see :mod:`coverledger.llm.shards`) and a Parquet ``manifest`` that lists
 them in order. Every attempt of a task writes under new names, and only those of successful attempts reach the
-manifest, so a lost executor costs neither missing nor repeated documents. The manifest is written last.
+manifest, so a lost executor costs neither missing nor repeated documents. The manifest is written last and counts
+once it is marked complete. A store without one is unfinished, and can simply be written again.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from coverledger.llm.shards import Documents, Shard, write_shard
 from coverledger.llm.tokenizing import TextEncoder
 from coverledger.operators.running import slice_by_order, with_sum_before
 from coverledger.session import share_library, shuffle_tasks
-from coverledger.sources.storage import exists, full_address, materialize
+from coverledger.sources.storage import commit_folder, committed_folders, full_address, list_paths, materialize
 
 MANIFEST = "shard string, start bigint, n_docs bigint, n_tokens bigint"
 
@@ -42,15 +43,23 @@ def write_tokens(
     id_column: str = "doc_id",
     text: str = "text",
     shard_tokens: int = 1 << 27,
+    version: str | None = None,
 ) -> DataFrame:
-    """Encode every whole text into a new store at ``path``, and return its manifest. An existing path is an error.
+    """Encode every whole text into a new store at ``path``, and return its manifest.
 
     Documents ascend by the columns ``order``, nulls last and ties by a hash of the text. With no order they stay as
     they are stored, by file name and place in the file, and nothing is shuffled. A null text is empty and gets only
-    the end id, a null id stays null, and repeated rows are all written. A shard ends soon after ``shard_tokens`` ids.
+    the end id, a null id stays null, and repeated rows are all written. A shard ends soon after ``shard_tokens`` ids,
+    but never within a text, however long. An empty table gives an empty store, and no other column is read.
+
+    ``path`` may hold what a failed attempt left. Anything else there is an error, and so is a complete store, unless it
+    was written under the same ``version``, a name of letters and digits for the input. Then it is left as it is.
     """
     spark = docs.sparkSession
-    if exists(spark, path):
+    if version and committed_folders(spark, f"{path}/manifest/{version}-*"):
+        return read_manifest(spark, path)
+    entries = {entry.rpartition("/")[2] for entry in list_paths(spark, f"{path}/*")}
+    if entries - {"shards", "manifest"} or committed_folders(spark, f"{path}/manifest/*"):
         raise FileExistsError(path)
     share_library(spark)
     folder = f"{full_address(spark, path)}/shards"
@@ -76,13 +85,17 @@ def write_tokens(
     texts = rows.select(origin, F.col(id_column).cast("bigint"), F.make_valid_utf8(text))
     written = materialize(texts.toDF("origin", "id", "text").mapInArrow(write, _WRITTEN))
     placed = with_sum_before(slice_by_order(written, _SEQUENCE), "start", "n_tokens", _SEQUENCE)
-    placed.select("shard", "start", "n_docs", "n_tokens").write.parquet(f"{path}/manifest")
+    attempt = f"{path}/manifest/{version or 'unnamed'}-{uuid.uuid4().hex}"
+    placed.select("shard", "start", "n_docs", "n_tokens").write.parquet(attempt)
+    commit_folder(spark, attempt)
     return read_manifest(spark, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row per shard: its file name, the number of ids before it, and its numbers of documents and ids."""
-    return spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
+    if not (complete := committed_folders(spark, f"{path}/manifest/*")):
+        raise FileNotFoundError(f"there is no complete token store at {path}")
+    return spark.read.schema(MANIFEST).parquet(min(complete))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -15,6 +15,7 @@ _SPACE, _MARK, _JOINER, _WORD = range(4)
 # Marks that belong to a token when they stand between two letters or digits.
 _JOINERS = "'+-./:@_"
 _REACH = 3
+_CHARACTERS_AT_ONCE = 600_000
 # What a token's features look at: an attribute, and how many tokens away.
 TEMPLATES = (
     *(("shape", distance) for distance in (-1, 0, 1)),
@@ -33,55 +34,85 @@ class Tokens:
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        codes = code_points("".join(f"{text}\n" for text in texts))
         self.origins = offsets_of([len(text) + 1 for text in texts])
-        shapes = _shape_table().take(codes)
-        kinds = _kind_table().take(shapes)
-        in_word = kinds == _WORD
-        in_word[1:-1] |= (kinds[1:-1] == _JOINER) & in_word[:-2] & in_word[2:]
-        runs = in_word.view(np.uint8) + (kinds != _SPACE)
-        edges = np.flatnonzero(np.diff(runs, prepend=np.uint8(0)) != 0)
-        filled = np.flatnonzero(runs[edges] > 0)
-        self.starts, self.ends = edges[filled], edges[filled + 1]
-        per_line = np.diff(self.starts.searchsorted(np.flatnonzero(codes == ord("\n"))), prepend=0)
+        pieces = list(_pieces("".join(f"{text}\n" for text in texts) or "\n"))
+        found = {name: np.concatenate([piece.pop(name) for piece in pieces]) for name in list(pieces[0])}
+        self.starts, self.ends = found.pop("starts"), found.pop("ends")
+        per_line = np.diff(self.starts.searchsorted(found.pop("line_ends")), prepend=0)
         self.lengths = per_line[per_line > 0]
-
-        changes = np.diff(shapes, prepend=np.uint8(0)) != 0
-        outline_places = np.cumsum(changes)
-        outline_starts, outline_ends = outline_places[self.starts] - 1, outline_places[self.ends] - 1
-        rough = (np.log2(self.ends - self.starts) * 2, np.log2(outline_ends - outline_starts))
-        has_digit = np.zeros(len(self.starts), np.uint64)
-        has_digit[self.ends.searchsorted(np.flatnonzero(shapes == ord("9")), "right")] = 1
-        lower_case = codes | (shapes == ord("A")).view(np.uint8) << 5
-        self.attributes = {
-            "shape": SliceHashes(shapes)(self.starts, self.ends),
-            "outline": SliceHashes(shapes.compress(changes))(outline_starts, outline_ends),
-            "word": SliceHashes(lower_case)(self.starts, self.ends),
-            "size": rough[0].astype(np.uint64) << 16 | rough[1].astype(np.uint64) << 8 | has_digit,
-        }
+        self.line_bounds, self.attributes = offsets_of(self.lengths), found
 
 
 class FeatureNumbers:
-    """Numbers the attribute values that occur at least ``min_count`` times. All rarer ones share one number."""
-
-    def __init__(self, tokens: Tokens, min_count: int) -> None:
-        self._known = {}
-        for name, values in tokens.attributes.items():
-            distinct, counts = np.unique(values, return_counts=True)
-            self._known[name] = distinct[counts >= min_count]
-        self._bases = offsets_of([len(self._known[name]) + 2 for name, _ in TEMPLATES]).tolist()
+    """Numbers the ``known`` values of each attribute. All others share one number."""
+
+    def __init__(self, known: Mapping[str, Sequence[int]]) -> None:
+        self.known = {name: np.array(values, np.uint64) for name, values in known.items()}
+        self._bases = offsets_of([len(self.known[name]) + 2 for name, _ in TEMPLATES]).tolist()
         self.count = self._bases[-1]
 
-    def of(self, tokens: Tokens) -> np.ndarray:
-        """One row of feature numbers per template. No feature looks beyond its token's line."""
-        line = np.repeat(np.arange(len(tokens.lengths)), tokens.lengths)
-        slots = np.arange(len(line)) + _REACH * line
+    @classmethod
+    def learned_from(cls, tokens: Tokens, min_count: int) -> FeatureNumbers:
+        """Numbers for the values that occur at least ``min_count`` times."""
+        counted = {name: np.unique(values, return_counts=True) for name, values in tokens.attributes.items()}
+        return cls({name: distinct[counts >= min_count] for name, (distinct, counts) in counted.items()})
+
+    def of(self, tokens: Tokens, some: slice = slice(None)) -> np.ndarray:
+        """One row of feature numbers per template. Features look beyond ``some``, but never beyond their line."""
+        first, stop, _ = some.indices(len(tokens.starts))
+        low, high = max(first - _REACH, 0), min(stop + _REACH, len(tokens.starts))
+        line = tokens.line_bounds.searchsorted(np.arange(low, high), "right")
+        slots = np.arange(len(line)) + _REACH * (line - line[:1])
         spaced = {}
-        for name, known in self._known.items():
-            spaced[name] = np.full(len(line) + _REACH * (len(tokens.lengths) + 1), len(known) + 1, np.int32)
-            spaced[name][slots + _REACH] = pc.index_in(tokens.attributes[name], pa.array(known)).fill_null(len(known))
-        rows = zip(TEMPLATES, self._bases)
-        return np.stack([spaced[name][_REACH + distance :].take(slots) + base for (name, distance), base in rows])
+        for name, known in self.known.items():
+            numbers = pc.index_in(tokens.attributes[name][low:high], pa.array(known))
+            spaced[name] = np.full(slots.max(initial=0) + 2 * _REACH + 1, len(known) + 1, np.int32)
+            spaced[name][slots + _REACH] = numbers.fill_null(len(known))
+        wanted, rows = slots[first - low : stop - low], zip(TEMPLATES, self._bases)
+        return np.stack([spaced[name][_REACH + distance :].take(wanted) + base for (name, distance), base in rows])
+
+
+def _pieces(text: str) -> Iterator[dict[str, np.ndarray]]:
+    """The tokens of a bounded stretch at a time. Its last two may go on beyond it, so the next begins with them."""
+    start, size = 0, _CHARACTERS_AT_ONCE
+    while start + size < len(text):
+        found = _tokenise(text[start : start + size], start)
+        if len(found["starts"]) < 3:
+            size *= 2
+            continue
+        start, size = int(found["starts"][-2]), _CHARACTERS_AT_ONCE
+        line_ends = found.pop("line_ends")
+        yield {name: values[:-2] for name, values in found.items()} | {"line_ends": line_ends[line_ends < start]}
+    yield _tokenise(text[start:], start)
+
+
+def _tokenise(text: str, origin: int) -> dict[str, np.ndarray]:
+    codes = code_points(f"{text} ")
+    shapes = _shape_table().take(codes)
+    kinds = _kind_table().take(shapes)
+    in_word = kinds == _WORD
+    in_word[1:-1] |= (kinds[1:-1] == _JOINER) & in_word[:-2] & in_word[2:]
+    runs = in_word.view(np.uint8) + (kinds != _SPACE)
+    edges = np.flatnonzero(np.diff(runs, prepend=np.uint8(0)) != 0)
+    filled = np.flatnonzero(runs[edges] > 0)
+    starts, ends = edges[filled], edges[filled + 1]
+
+    changes = np.diff(shapes, prepend=np.uint8(0)) != 0
+    outline_places = np.cumsum(changes)
+    outline_starts, outline_ends = outline_places[starts] - 1, outline_places[ends] - 1
+    rough = (np.log2(ends - starts) * 2, np.log2(outline_ends - outline_starts))
+    has_digit = np.zeros(len(starts), np.uint64)
+    has_digit[ends.searchsorted(np.flatnonzero(shapes == ord("9")), "right")] = 1
+    lower_case = codes | (shapes == ord("A")).view(np.uint8) << 5
+    return {
+        "starts": origin + starts,
+        "ends": origin + ends,
+        "line_ends": origin + np.flatnonzero(codes == ord("\n")),
+        "shape": SliceHashes(shapes)(starts, ends),
+        "outline": SliceHashes(shapes.compress(changes))(outline_starts, outline_ends),
+        "word": SliceHashes(lower_case)(starts, ends),
+        "size": rough[0].astype(np.uint64) << 16 | rough[1].astype(np.uint64) << 8 | has_digit,
+    }
 
 
 @cache

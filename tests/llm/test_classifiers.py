@@ -6,10 +6,13 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 
+from coverledger.llm import language, quality
 from coverledger.llm.language import Landmarks, fit_language_model, identify_language, keep_identified
+from coverledger.llm.letter_grams import windows
 from coverledger.llm.quality import fit_quality_model, score_quality
-from coverledger.llm.sampling import class_sizes, collect_sample, contenders, uniform
+from coverledger.llm.sampling import apportion, collect_sample, contenders, largest_classes, uniform
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, clutter_survives, cluttered, documents, plan_of, prose, table
 
 LABELS = "doc_id bigint, quality int"
@@ -51,15 +54,98 @@ def test_a_handful_of_labelled_texts_serve_as_their_own_dictionaries(spark):
     assert good > 0.5 > bad
 
 
-def test_the_kernel_counts_shared_n_grams():
+def test_scores_equal_compressing_piece_by_piece_through_the_curve():
+    chance = random.Random(4)
+    dictionaries = tuple(prose(chance, 400, name).encode() for name in ("aa", "bb"))
+
+    def size(piece: bytes, dictionary: bytes) -> int:
+        return len(zstandard.ZstdCompressor(1, zstandard.ZstdCompressionDict(dictionary)).compress(piece))
+
+    texts = [[prose(chance, 200, name).encode()[:512] for name in names] for names in (["aa"], ["bb", "bb", "cc"])]
+    saved = [np.mean([size(one, dictionaries[0]) - size(one, dictionaries[1]) for one in text]) / 512 for text in texts]
+    scores = quality.QualityModel(dictionaries, 9, -1).scores([b"".join(text) for text in texts])
+    assert saved[0] < 0 < saved[1] and scores == pytest.approx(1 / (1 + np.exp(1 - 9 * np.array(saved))))
+
+
+def test_the_curve_is_the_best_of_a_fine_grid():
+    chance = np.random.default_rng(0)
+    bad, good = chance.normal(-0.3, 0.4, 30), chance.normal(0.4, 0.4, 20)
+    slopes, intercepts = np.meshgrid(np.arange(0, 8, 0.02), np.arange(-3, 3, 0.02))
+
+    def loss(saved: np.ndarray, target: float) -> np.ndarray:
+        chances = 1 / (1 + np.exp(-np.multiply.outer(saved, slopes) - intercepts))
+        return -np.mean(target * np.log(chances) + (1 - target) * np.log(1 - chances), axis=0)
+
+    best = (0.25 * loss(bad, 1 / 32) + 0.75 * loss(good, 21 / 22)).argmin()
+    fitted = quality._calibrate({0: bad, 1: good}, {0: 100, 1: 300})
+    assert fitted == pytest.approx((slopes.flat[best], intercepts.flat[best]), abs=0.02)
+
+
+def plain_kernel(texts: list[str], others: list[str]) -> np.ndarray:
     def spectrum(text: str) -> set[str]:
         padded = f" {text}   "
         return {gram for n in (1, 2, 3) for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]).strip()}
 
+    rows, columns = list(map(spectrum, texts)), list(map(spectrum, others))
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in columns] for a in rows])
+
+
+def test_the_kernel_counts_shared_n_grams():
     texts = ["banana", "bandana band", "é中"]
-    expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(spectrum, texts)] for a in map(spectrum, texts)]
     kernel = Landmarks([text.encode() for text in texts], 3).kernel([text.upper().encode() for text in texts])
-    assert np.allclose(kernel, expected)
+    assert np.allclose(kernel, plain_kernel(texts, texts))
+
+
+@pytest.mark.parametrize("per_language", [3, 8])
+def test_the_outputs_equal_dense_kernel_ridge_regression(monkeypatch, per_language):
+    monkeypatch.setattr(language, "_BUCKET_BITS", 22)
+    chance = random.Random(2)
+    sample = {name: [prose(chance, 12, name).encode() for _ in range(4)] for name in SYLLABLES}
+    examples = [text.decode() for texts in sample.values() for text in language.with_excerpts(texts)]
+    targets, asked = np.eye(3).repeat(8, axis=0), [prose(chance, 9, name) for name in SYLLABLES]
+    marks = [text for at, text in enumerate(examples) if at % 8 < per_language]
+    kernel, inner = plain_kernel(examples, marks), plain_kernel(marks, marks)
+    if marks == examples:
+        weights = np.linalg.solve(kernel + 0.3 * np.eye(24), targets)
+    else:
+        weights = np.linalg.solve(kernel.T @ kernel + 0.3 * inner, kernel.T @ targets)
+    model = language.fit_to_sample(sample, landmarks=3 * per_language, ridge=0.3)
+    assert np.allclose(model.outputs([text.encode() for text in asked]), plain_kernel(asked, marks) @ weights)
+
+
+def test_a_tie_goes_to_the_first_language():
+    model = language.fit_to_sample({name: [b"the very same text", b"and more of it"] for name in ("zz", "bb", "mm")})
+    assert [found for found, _ in model.predict([b"the same", b"more text"])] == ["bb", "bb"]
+
+
+def test_windows_cover_the_whole_text_and_split_no_character():
+    for text in ("中文" * 5000, prose(random.Random(0), 3000, "bb"), "x"):
+        cut = [window.decode() for window in windows(text.encode())]
+        assert "".join(cut) == text and max(map(len, cut)) < 2200
+
+
+def test_a_language_left_out_is_dropped_and_length_does_not_matter(spark):
+    chance = random.Random(3)
+    rows = [(at, prose(chance, chance.choice([15, 60, 400]), name), name) for at, name in enumerate([*SYLLABLES] * 100)]
+    long = prose(chance, 200_000) + prose(chance, 500, "cc") + prose(chance, 500, "bb")
+    foreign = "Il governo ha approvato ieri sera una nuova legge che riguarda la scuola e il lavoro"
+    docs = documents(spark, [*rows, (300, long), (301, prose(chance, 99) + prose(chance, 80, "bb")), (302, foreign)])
+    model = fit_language_model(docs.where("doc_id < 150 AND lang <> 'cc'"))
+    kept = {row.doc_id for row in keep_identified(docs, model).select("doc_id").collect()}
+    assert kept == {*(at for at, _, name in rows if name != "cc"), 300, 301}
+    assert next(model.predict([long.encode()])) == ("aa", pytest.approx(1, abs=0.05))
+
+
+@pytest.mark.parametrize("sample_rows", [400, 4000])
+def test_a_thousand_stray_labels_neither_stop_nor_spoil_it(spark, sample_rows):
+    chance = random.Random(5)
+    names = [*SYLLABLES] * 1000
+    rows = [(at, prose(chance, 30, name), name if at >= 1000 else f"x{at}") for at, name in enumerate(names)]
+    docs = documents(spark, rows)
+    model = fit_language_model(docs, landmarks=64, sample_rows=sample_rows)
+    assert len(model.weights) == 64 and min(sample_rows // 2, 1003) <= len(model.languages) <= sample_rows
+    assert all(row.lang_pred == names[row.doc_id] for row in identify_language(docs, model).collect())
+    assert keep_identified(docs, model).count() == len(rows)
 
 
 def test_languages_are_learned_and_unknown_texts_rejected(spark):
@@ -92,10 +178,13 @@ def test_without_labels_no_language_is_known(spark):
 def test_samples_keep_their_bounds_and_do_not_depend_on_partitioning(spark):
     rows = spark.range(3000).selectExpr("if(id < 5, 'rare', 'common') AS label", "repeat(string(id), 3) AS text")
     rows = rows.withColumn("draw", uniform("text"))
-    sizes = class_sizes(rows, 2)
-    sample = collect_sample(contenders(rows, sizes, 40), 40, 1 << 20)
-    assert {label: len(texts) for label, texts in sample.items()} == {"common": 40, "rare": 5}
-    assert sample == collect_sample(contenders(rows.repartition(5), sizes, 40), 40, 1 << 20)
-    assert 88 < sum(map(len, collect_sample(contenders(rows, sizes, 40), 40, 100)["common"])) <= 100
-    with pytest.raises(ValueError, match="more than 1 "):
-        class_sizes(rows, 1)
+    sizes = largest_classes(rows, 2)
+    quotas = apportion(sizes, 200)
+    assert quotas == {"common": 195, "rare": 5} and largest_classes(rows, 1) == {"common": 2995}
+
+    def sample(frame, most_bytes: int) -> dict:
+        return collect_sample(contenders(frame, sizes, quotas), quotas, dict.fromkeys(sizes, most_bytes))
+
+    assert {label: len(texts) for label, texts in sample(rows, 1 << 20).items()} == quotas
+    assert sample(rows, 1 << 20) == sample(rows.repartition(5), 1 << 20)
+    assert 88 < sum(map(len, sample(rows, 100)["common"])) <= 100

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coverledger.llm.embedding_dedup import deal_tiles, group_embeddings, spherical_kmeans
+from coverledger.llm import embedding_dedup
+from coverledger.llm.cells import Cells, spherical_kmeans
+from coverledger.llm.embedding_dedup import deal_tiles, group_embeddings
 from tests.llm.corpus import clutter_survives, cluttered, least_reachable, picked, table
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -30,8 +32,8 @@ def brute_force(rows: list[tuple]) -> Counter:
     return Counter((own, n, least, own == least) for own, n, least in zip(ids, links, least_reachable(ids, linked)))
 
 
-@pytest.mark.parametrize("tile_size", [4, 16, 2048])
-def test_no_link_is_lost_or_counted_twice_at_cell_borders(spark, like_a_cluster, tile_size):
+@pytest.mark.parametrize(("tile_size", "probes"), [(4, None), (16, None), (2048, None), (2048, 6)])
+def test_no_link_is_lost_or_counted_twice_at_cell_borders(spark, like_a_cluster, tile_size, probes):
     chance = np.random.default_rng(0)
     scattered = chance.normal(size=(360, 6)) * chance.uniform(0.1, 9, (360, 1))
     crowd = 1 + chance.normal(scale=0.15, size=(120, 6))
@@ -43,11 +45,43 @@ def test_no_link_is_lost_or_counted_twice_at_cell_borders(spark, like_a_cluster,
     rows += [(2000, [1.0, *ones], None), (2001, [1.0, *ones], None), (None, [1.0, *ones], 0), rows[7]]
 
     frame = cluttered(table(spark, VECTORS, rows), "kept", "n_links")
-    found = group_embeddings(frame, within=["label"], tile_size=tile_size).collect()
+    found = group_embeddings(frame, within=["label"], tile_size=tile_size, probes=probes).collect()
     assert picked(found, "vec_id n_links component_id kept") == brute_force(rows)
     assert clutter_survives(found)
 
 
+def planted_pairs(pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, each followed by a partner whose cosine is just above or below 0.93, and those cosines."""
+    chance = np.random.default_rng(pairs)
+    first, aside = np.linalg.qr(chance.normal(size=(pairs, 64, 2)))[0].transpose(2, 0, 1)
+    first *= chance.choice([-1, 1], (pairs, 1))
+    cosines = chance.choice([0.9299, 0.9301, 0.9301, 0.935], (pairs, 1))
+    return np.stack([first, cosines * first + np.sqrt(1 - cosines**2) * aside], axis=1).reshape(-1, 64), cosines[:, 0]
+
+
+@pytest.mark.parametrize(("pairs", "max_centres", "most_copies"), [(1000, 1024, 7), (8000, 1024, 7), (8000, 32, 10)])
+def test_probing_finds_most_planted_pairs_with_as_few_copies_at_any_size(
+    spark, monkeypatch, pairs, max_centres, most_copies
+):
+    def counted_tiles(nodes, tile_size):
+        assert (dealt := deal_tiles(nodes, tile_size)).count() <= most_copies * 2 * pairs
+        return dealt
+
+    monkeypatch.setattr(embedding_dedup, "deal_tiles", counted_tiles)
+    vectors, cosines = planted_pairs(pairs)
+    grouped = group_embeddings(table(spark, VECTORS, enumerate(vectors)), tile_size=256, max_centres=max_centres)
+    linked = grouped.where("n_links > 0").select("vec_id", "n_links", "component_id").collect()
+    assert all(row[1:] == (1, row.vec_id // 2 * 2) and cosines[row.vec_id // 2] > 0.93 for row in linked)
+    assert len(linked) / 2 >= 0.9 * (cosines > 0.93).sum()
+
+
+def test_the_nearest_cells_of_two_slices_are_the_nearest_of_all_their_combinations():
+    points, _ = planted_pairs(200)
+    cells = Cells.fit(points, 49, 10)
+    combined = np.array([[*left, *right] for left in cells.centres[0] for right in cells.centres[1]])
+    assert len(combined) == 49 and (cells.nearest(points, 5) == np.argsort(-points @ combined.T)[:, :5]).all()
+
+
 def test_a_chain_is_one_group_although_its_ends_are_far_apart(spark):
     rows = [(9 - step, [math.cos(step * 0.3), math.sin(step * 0.3)], step) for step in range(10)]
     found = group_embeddings(table(spark, VECTORS, rows)).collect()

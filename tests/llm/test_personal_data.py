@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coverledger.llm import crf, personal_data, word_shapes
 from coverledger.llm.crf import Crf, negative_log_likelihood
 from coverledger.llm.personal_data import KINDED_SPANS, Span, find_personal_data, fit_tagger, pattern_spans
 from coverledger.llm.starter_labels import made_up_lines, starter_labels
@@ -43,6 +44,19 @@ def path_scores(weights: np.ndarray, moves: np.ndarray, features: np.ndarray) ->
     return {path: weights[features, path].sum() + sum(moves[step] for step in zip(path, path[1:])) for path in paths}
 
 
+def plain_viterbi(weights: np.ndarray, moves: np.ndarray, features: np.ndarray) -> list[int]:
+    """The best labelling of one whole sequence, token by token."""
+    first, *later = weights[features].sum(axis=0).astype(float)
+    scores, choices = first + np.where(np.isneginf(moves[0]), -np.inf, 0), []
+    for emission in later:
+        choices.append((scores[:, None] + moves).argmax(axis=0))
+        scores = (scores[:, None] + moves).max(axis=0) + emission
+    path = [scores.argmax()]
+    for choice in reversed(choices):
+        path.append(choice[path[-1]])
+    return path[::-1]
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     return fit_tagger(starter_labels(spark))
@@ -67,7 +81,7 @@ def test_viterbi_and_likelihood_equal_trying_every_labelling():
     weights, moves, cuts = parameters[:6], parameters[6:], np.cumsum(lengths)[:-1]
     scores = [path_scores(weights, moves, sequence) for sequence in np.split(features, cuts, axis=1)]
     best = [label for options in scores for label in max(options, key=options.get)]
-    assert Crf(weights, moves).decode(features, lengths).tolist() == best
+    assert Crf(weights, moves).decode(lambda some: features[:, some], lengths).tolist() == best
 
     objective = negative_log_likelihood(features, lengths, labels, (6, 3), penalty=0)
     loss, gradient = objective(parameters)
@@ -131,6 +145,39 @@ def test_every_part_of_a_very_long_line_is_tagged(tagger):
     assert spans == [("name", start + 38, start + 49) for start in range(0, len(sentence) * 20_000, len(sentence))]
 
 
+@pytest.mark.parametrize("stickiness", [0, 4, 1000])
+def test_scores_carried_across_windows_and_lanes_give_the_path_of_the_whole_sequence(monkeypatch, stickiness):
+    monkeypatch.setattr(crf, "_WINDOW_TOKENS", 50)
+    monkeypatch.setattr(crf, "_LANE_TOKENS", 7)
+    chance, lengths = np.random.default_rng(stickiness), np.array([50, 1, 333, 2, 14, 99, 1])
+    weights, moves = chance.integers(-3, 4, (9, 4)) * 1.0, chance.integers(-2, 3, (4, 4)) + stickiness * np.eye(4)
+    moves[0, 3] = -np.inf
+    features = chance.integers(9, size=(2, lengths.sum()))
+    lines = np.split(features, np.cumsum(lengths)[:-1], axis=1)
+    expected = [label for line in lines for label in plain_viterbi(weights, moves, line)]
+    assert Crf(weights, moves).decode(lambda some: features[:, some], lengths).tolist() == expected
+
+
+@pytest.mark.parametrize("filler", ["and so on ", "AND SO ON ", "a-b,c."])
+@pytest.mark.parametrize(
+    "item", ["my name is Susan Clark", f'token = "{"Zx81LmQ0vB" * 4}"', "SSN 123-45-6789"]
+)
+def test_an_item_is_found_wherever_a_border_falls(tagger, monkeypatch, item, filler):
+    lines = [f"{(filler * 30)[:place]} {item} {filler * 9}" for place in range(20, 130)]
+    whole = tagger.tag(lines)
+    assert all(whole)
+    monkeypatch.setattr(word_shapes, "_CHARACTERS_AT_ONCE", 32)
+    monkeypatch.setattr(crf, "_WINDOW_TOKENS", 16)
+    monkeypatch.setattr(crf, "_LANE_TOKENS", 5)
+    assert [tagger.tag([line])[0] for line in lines] == whole == tagger.tag(lines)
+
+
+def test_a_saved_tagger_finds_the_same(spark, tagger, tmp_path):
+    personal_data.save_tagger(spark, tagger, f"{tmp_path}/tagger")
+    texts = [line["text"] for line in made_up_lines(300, seed=5)]
+    assert personal_data.load_tagger(spark, f"{tmp_path}/tagger").tag(texts) == tagger.tag(texts)
+
+
 def test_own_labels_teach_own_kinds_within_the_bound(spark):
     texts = [f"{'see ' * (number % 3)}policy HD/{number}{' or 2026' * (number % 2)}" for number in range(1000, 1400)]
     rows = [(text, [("policy", text.index("HD"), text.index("HD") + 7)]) for text in texts]

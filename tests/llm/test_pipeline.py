@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 import corpus_pipeline
+from coverledger.llm import token_store
 from coverledger.llm.token_store import read_tokens
 from coverledger.sources.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, clutter_survives, cluttered, documents, prose, table
@@ -16,6 +17,7 @@ CHANCE = random.Random(0)
 QUESTION = prose(CHANCE, 40)
 CLEAN = [(at, prose(CHANCE, 150, name), name, "web" if at % 4 else None) for at, name in enumerate(["aa", "bb"] * 60)]
 UNKNOWN_LANGUAGE = [(200, None, "aa", "web"), (201, "1 2 3", "aa", "web"), (202, "совсем другой язык", None, "web")]
+UNKNOWN_LANGUAGE += [(203, prose(CHANCE, 150, "cc"), None, "web")]
 COPIES = [CLEAN[0], (210, *CLEAN[1][1:]), (211, CLEAN[2][1].upper().replace(" ", "\n"), "aa", "web")]
 CONTAMINATED = [(220, f"{prose(CHANCE, 150)} {QUESTION}", "aa", "web")]
 
@@ -69,6 +71,34 @@ def test_a_stopped_run_resumes_at_the_failed_stage_unless_the_input_has_changed(
     assert attempt(first="doc_id > 0", second="doc_id <> 2") == [1, 3, 4, 5, 6]
 
 
+def test_a_run_stopped_in_the_token_stage_finishes_with_the_same_arguments(spark, folder, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped for the test")
+
+    store = tmp_path / "tokens"
+    attempt = partial(corpus_pipeline.run, spark, folder, str(store), f"{tmp_path}/work")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(token_store, "commit_folder", stop)
+        attempt()
+    with pytest.raises(FileNotFoundError, match="no complete token store"):
+        read_tokens(spark, str(store))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(corpus_pipeline, "token_checksums", stop)
+        attempt()
+
+    shards = set(store.glob("shards/*"))
+    mixed = spark.read.parquet(f"{tmp_path}/work/*/source_mixing/*").select("doc_id").collect()
+    assert sorted(attempt().select("doc_id").collect()) == sorted(mixed) != []
+    assert set(store.glob("shards/*")) == shards
+
+
+def test_a_label_of_its_own_on_every_document_stops_no_stage(spark, folder, tmp_path):
+    rows = [(at, prose(CHANCE, 40), f"label {at}", "web") for at in range(1000)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == pytest.approx(1000, rel=0.1)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     rows = [*enumerate(ODD_TEXTS, 300), *CLEAN[:9], CLEAN[0], (None, CLEAN[9][1]), (None,)]

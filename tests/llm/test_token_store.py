@@ -124,3 +124,9 @@ def test_a_store_in_the_order_of_the_input_files(spark, encoder, tmp_path):
 def test_an_empty_store(spark, encoder, tmp_path):
     assert write_tokens(documents(spark, []), f"{tmp_path}/out", encoder).count() == 0
     assert stored(spark, tmp_path / "out") == []
+
+
+def test_a_folder_with_other_content_is_refused(spark, encoder, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a store")
+    with pytest.raises(FileExistsError):
+        write_tokens(documents(spark, []), str(tmp_path), encoder)

@@ -1,15 +1,18 @@
-"""Splitting one page into blocks of text, with what the markup says about each."""
+"""Splitting one page into blocks of text, and noting which blocks its marked elements span."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
-from enum import Enum, auto
+from collections.abc import Iterable
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
-# Elements by their part in a page: those that end a block, have no content, show no text, or surround the article.
+from coverledger.llm.html_marks import Mark, mark_of
+
+# Elements that end a block, that have no content, and that show no text.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td "
@@ -19,22 +22,6 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _SILENT_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-# Words in a class, id or role by which sites name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Whole classes, ids or roles by which sites name the article itself.
-_MAIN_NAMES = frozenset(
-    "article article-body article-content article-text entry entry-content main main-content post post-body "
-    "post-content story story-body".split()
-)
-# A class such as "has-sidebar" or "tag-social" describes an element and does not name it.
-_DESCRIPTION = re.compile("(category|has|layout|no|tag|with|without)[-_]")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile("<[a-zA-Z/!?]")
 # Beyond every code point, and possibly too long for Python to read as a number.
@@ -43,28 +30,20 @@ _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td"
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 
-class Region(Enum):
-    """The part of a page that a block stands in."""
-
-    UNMARKED = auto()
-    MAIN = auto()
-    ARTICLE = auto()
-    FURNITURE = auto()
+@dataclass(slots=True)
+class Block:
+    """A paragraph, heading, list item or cell. ``heading`` is its level, or 0 if it is none.
 
-
-class Block(NamedTuple):
-    """A paragraph, heading, list item or cell.
-
-    Blocks of one ``family`` have the same tag and the same parent. ``article`` numbers the nearest element of that name
-    around the block, and is 0 if there is none.
+    ``box`` has the numbers of the blocks in the smallest element that holds this block and at least one other, and
+    ``box_mark`` is that element's mark.
     """
 
     text: str
-    link_chars: int
-    region: Region
-    heading: int
-    family: tuple[int, str]
-    article: int
+    link_chars: int = 0
+    tag: str = "p"
+    heading: int = 0
+    box: range = range(0)
+    box_mark: Mark | None = None
 
     @property
     def prose(self) -> int:
@@ -72,71 +51,66 @@ class Block(NamedTuple):
         return len(self.text) - self.link_chars
 
 
+class Page(NamedTuple):
+    """The visible, non-empty blocks in order, and for each kind of mark the blocks of every element that has it."""
+
+    blocks: list[Block]
+    marked: dict[Mark, list[range]]
+
+
 class _Element(NamedTuple):
-    """An open element. One that forms no block takes all but its tag and its silence from the block around it."""
+    """An open element, with the number of its first block and what it passes on to the text within it."""
 
     tag: str = ""
+    mark: Mark | None = None
+    start: int = 0
     silent: bool = False
-    number: int = 0
-    region: Region = Region.UNMARKED
+    like_link: bool = False
+    block_tag: str = ""
     heading: int = 0
-    family: tuple[int, str] = (0, "")
-    article: int = 0
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The page's visible, non-empty blocks in order. A page cut off within a tag loses that tag."""
+def read_page(html: str) -> Page:
+    """Read broken markup as far as it goes. A page cut off within a tag loses that tag."""
     html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     if cut_tag := _TAG_START.search(html, html.rfind(">") + 1):
         html = html[: cut_tag.start()]
-    reader = _BlockReader()
-    blocks = reader.read(html)
-    title_regions = {block.region for block in blocks if block.heading == 1}
-    is_marked = any(block.region in (Region.ARTICLE, Region.MAIN) for block in blocks)
-    # A form around the page, an unclosed menu or a class like "content-sidebar" makes furniture of the article too.
-    if title_regions == {Region.FURNITURE} and not is_marked:
-        return _BlockReader(reader.wrappers()).read(html)
-    return blocks
+    return _PageReader().read(html)
+
 
+def within_any(spans: Iterable[range], count: int) -> list[bool]:
+    """For each of ``count`` blocks, whether one of the spans has it."""
+    steps = [0] * (count + 1)
+    for span in spans:
+        steps[span.start] += 1
+        steps[span.stop] -= 1
+    return [depth > 0 for depth in accumulate(steps[:count])]
 
-class _BlockReader(HTMLParser):
-    """Reads one page. The elements numbered in ``wrappers`` are not furniture, whatever they are called."""
 
-    def __init__(self, wrappers: Collection[int] = ()) -> None:
+class _PageReader(HTMLParser):
+    def __init__(self) -> None:
         super().__init__()
-        self._wrappers = wrappers
-        self._blocks: list[Block] = []
-        self._holders: list[int] = []
-        self._parents = [0]
+        self._page = Page([], {mark: [] for mark in Mark})
+        self._unboxed: list[int] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
 
-    def read(self, html: str) -> list[Block]:
-        """The blocks of the page."""
+    def read(self, html: str) -> Page:
         self.feed(html)
         self.close()
         self._end_block()
-        return self._blocks
-
-    def wrappers(self) -> set[int]:
-        """The numbers of the elements read that hold both a title and most of the page's prose."""
-        prose, titles = [0] * len(self._parents), [0] * len(self._parents)
-        for holder, block in zip(self._holders, self._blocks):
-            prose[holder] += block.prose
-            titles[holder] += block.heading == 1
-        for number in range(len(self._parents) - 1, 0, -1):
-            prose[self._parents[number]] += prose[number]
-            titles[self._parents[number]] += titles[number]
-        return {number for number, held in enumerate(prose) if titles[number] and 2 * held > prose[0]}
+        while self._open:
+            self._close_element()
+        return self._page
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS and not self._open[-1].silent:
             self._end_block()
             for ended in ("p", *_ENDED_BY_SIBLING.get(tag, ())):
-                if self._open[-1].family[1] == ended:
+                if self._open[-1].block_tag == ended:
                     self.handle_endtag(ended)
         elif tag == "br" and not self._open[-1].silent:
             if self._after_break:
@@ -154,17 +128,13 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
-            if self._open[-1].tag in _BLOCK_TAGS and not self._open[-1].silent:
-                self._end_block()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            self._in_link &= closed != "a"
+            closed = self._close_element()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].silent:
             self._pieces.append(data)
             self._after_break &= data.isspace()
-            if self._in_link:
+            if self._in_link or self._open[-1].like_link:
                 self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -172,42 +142,36 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _end_block(self) -> None:
-        inside = self._open[-1]
+        blocks, inside = self._page.blocks, self._open[-1]
         if text := " ".join("".join(self._pieces).split()):
-            place = inside.region, inside.heading, inside.family, inside.article
-            self._blocks.append(Block(text, self._link_chars, *place))
-            self._holders.append(inside.number)
+            self._unboxed.append(len(blocks))
+            blocks.append(Block(text, self._link_chars, inside.block_tag, inside.heading))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
+    def _close_element(self) -> str:
+        if self._open[-1].tag in _BLOCK_TAGS and not self._open[-1].silent:
+            self._end_block()
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        self._in_link &= element.tag != "a"
+        held = range(element.start, len(self._page.blocks))
+        if held and element.mark:
+            self._page.marked[element.mark].append(held)
+        while len(held) > 1 and self._unboxed and self._unboxed[-1] in held:
+            block = self._page.blocks[self._unboxed.pop()]
+            block.box, block.box_mark = held, element.mark
+        return element.tag
+
     def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent, number = self._open[-1], len(self._parents)
-        region = _region(tag, attributes, parent.region, tag in _BLOCK_TAGS and number in self._wrappers)
+        parent, start = self._open[-1], len(self._page.blocks)
+        if tag in _HEADING_LEVELS:
+            # A heading's id is made from its text, so it says nothing about the heading's part.
+            attributes.pop("id", None)
+        mark = mark_of(tag, attributes)
         hidden = tag in _SILENT_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         silent = parent.silent or bool(hidden)
-        if tag not in _BLOCK_TAGS:
-            # Within code, a class such as "comment" only chooses a colour.
-            inline_furniture = region is Region.FURNITURE and region is not parent.region and not self._open_tags["pre"]
-            return _Element(tag, silent or inline_furniture, *parent[2:])
-        self._parents.append(parent.number)
-        heading, article = _HEADING_LEVELS.get(tag, parent.heading), number if tag == "article" else parent.article
-        return _Element(tag, silent, number, region, heading, (parent.number, tag), article)
-
-
-def _region(tag: str, attributes: dict[str, str], outer: Region, is_wrapper: bool) -> Region:
-    if outer is not Region.ARTICLE and "main" in (tag, attributes.get("role")):
-        return Region.MAIN
-    if outer is Region.FURNITURE or tag in ("html", "body"):
-        return outer
-    # A heading's id is made from its text, so it says nothing about the heading's part.
-    sources = ("class", "role") if tag in _HEADING_LEVELS else ("class", "role", "id")
-    names = [name for source in sources if source in attributes for name in attributes[source].split()]
-    words = {word.lower() for name in names if not _DESCRIPTION.match(name) for word in _NAME_WORD.findall(name)}
-    # An article's own header holds its title.
-    page_header = (tag == "header" or "header" in words) and outer is Region.UNMARKED
-    is_decoration = attributes.get("aria-hidden") == "true"
-    if not is_wrapper and (page_header or is_decoration or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
-        return Region.FURNITURE
-    if tag == "article" or outer is Region.ARTICLE:
-        return Region.ARTICLE
-    named_main = any(name.lower().replace("_", "-") in _MAIN_NAMES for name in names)
-    return Region.MAIN if named_main or attributes.get("itemprop") == "articleBody" else outer
+        if tag in _BLOCK_TAGS:
+            return _Element(tag, mark, start, silent, False, tag, _HEADING_LEVELS.get(tag, parent.heading))
+        # Only an advert is cut out of a sentence. Other furniture weighs on its block as a link does, except in code.
+        like_link = parent.like_link or (mark is Mark.FURNITURE and not self._open_tags["pre"])
+        return _Element(tag, mark, start, silent or mark is Mark.ADVERT, like_link, parent.block_tag, parent.heading)

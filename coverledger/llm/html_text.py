@@ -1,8 +1,8 @@
 """The main text of web pages by two-pass block rules.
 
-The first pass judges each block by its length, link density and stop-word density. The second lets every block that
+The first pass grades each block by its length, link density and stop-word density. The second lets every block that
 is still undecided follow its nearest decided neighbours (Pomikálek, "Removing boilerplate and duplicate content from
-web corpora", 2011). Markup that names a region, such as ``nav`` or ``article``, sets the borders for both.
+web corpora", 2011). The rules need no semantic markup. Where a page has some, it adds hints to the grades.
 """
 
 from __future__ import annotations
@@ -10,154 +10,115 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.llm.frames import text_function
-from coverledger.llm.html_blocks import Block, Region, split_blocks
+from coverledger.llm.html_blocks import Block, read_page, within_any
+from coverledger.llm.html_hints import markup_hints
+from coverledger.llm.html_marks import Mark
+from coverledger.llm.stop_words import STARTER_WORDS, WORD, learn_stop_words
 
-# The commonest function words of English, German, French, Spanish and Vietnamese.
-STOP_WORDS = frozenset(
-    """
-    a an and are as at be but by for from had has have he in is it not of on or she that the they this to was we were
-    which will with you
-    als auch auf aus bei das dem den der des die ein eine einer er es für im ist mit nach nicht sich sie und von wird zu
-    au aux avec ce dans de du elle en est et il la le les mais ne par pas pour que qui sur un une
-    al como con del el las lo los más no para pero por se su una y
-    các cho có của đã được không là một này những trong và với
-    """.split()
-)
-# How sites in these languages head their readers' comments and their lists of further reading.
-_AFTERMATTER = re.compile(
-    r"(\d+ )?(comments?|replies|kommentare?|commentaires?|comentarios?|bình luận)( \(\d+\))?:?"
-    r"|\d+ (responses?|thoughts? on .*)|leave a (comment|reply)|related (articles|posts|stories)",
-    re.IGNORECASE,
-)
-
-
-class Verdict(Enum):
-    """What the first pass makes of a block."""
-
-    GOOD = auto()
-    BAD = auto()
-    NEAR_GOOD = auto()
-    SHORT = auto()
+# Grades. Those between the two ends are undecided.
+BAD, POOR, SHORT, FAIR, GOOD = range(-2, 3)
+
+_WORD = re.compile(WORD)
 
 
 @dataclass(frozen=True)
 class BlockRules:
     """The limits of the first pass. Lengths are in characters, and densities are shares of a block."""
 
+    stop_words: frozenset[str] = STARTER_WORDS
     short_length: int = 70
     long_length: int = 200
     low_stop_words: float = 0.1
     high_stop_words: float = 0.2
     max_link_density: float = 0.5
-    stop_words: frozenset[str] = STOP_WORDS
 
     def extract(self, pages: Iterable[bytes]) -> Iterator[str]:
         """The good blocks of each page, joined by blank lines."""
-        for page in pages:
-            blocks, in_article = _candidates(list(_with_aftermatter(split_blocks(page.decode(errors="replace")))))
-            kept = _second_pass(blocks, [self.judge(block, in_article) for block in blocks], in_article)
-            yield "\n\n".join(block.text for block, good in zip(blocks, kept) if good)
-
-    def judge(self, block: Block, in_article: bool) -> Verdict:
-        """The first pass. Within an article, a lack of stop words (tables, code, other languages) decides nothing."""
-        length = len(block.text)
-        if block.region is Region.FURNITURE or (not in_article and "©" in block.text and length < self.long_length):
-            return Verdict.BAD
-        if block.link_chars > self.max_link_density * length and not (in_article and block.heading == 1):
-            return Verdict.BAD
-        if length < self.short_length:
-            return Verdict.SHORT
-        words = block.text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if density >= self.high_stop_words and length >= self.long_length:
-            return Verdict.GOOD
-        return Verdict.NEAR_GOOD if density >= self.low_stop_words or in_article else Verdict.BAD
+        for html in pages:
+            page = read_page(html.decode(errors="replace"))
+            grades = self.first_pass(page.blocks)
+            hinted = list(map(_with_hint, page.blocks, grades, markup_hints(page, grades)))
+            yield "\n\n".join(block.text for block in compress(page.blocks, second_pass(page.blocks, hinted)))
+
+    def first_pass(self, blocks: Sequence[Block]) -> list[int]:
+        """Grade each block by its own text.
+
+        If the longer blocks together lack stop words, the page is in an unknown language, and length alone counts.
+        """
+        grades, measured = [], {}
+        for place, block in enumerate(blocks):
+            if block.link_chars > self.max_link_density * len(block.text):
+                grades.append(BAD)
+            else:
+                grades.append(POOR if "©" in block.text and len(block.text) < self.long_length else SHORT)
+            if grades[place] == SHORT and len(block.text) >= self.short_length:
+                words = _WORD.findall(block.text.lower())
+                measured[place] = sum(map(self.stop_words.__contains__, words)), max(len(words), 1)
+        is_known = sum(stops - self.low_stop_words * words for stops, words in measured.values()) >= 0
+        for place, (stops, words) in measured.items():
+            density = stops / words if is_known else 1.0
+            if density >= self.high_stop_words and len(blocks[place].text) >= self.long_length:
+                grades[place] = GOOD
+            else:
+                grades[place] = FAIR if density >= self.low_stop_words else POOR
+        return grades
 
 
-def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html: str = "html") -> DataFrame:
-    """Add ``text``, each page's article without what surrounds it, and ``n_chars``, its number of code points.
+def second_pass(blocks: Sequence[Block], grades: Sequence[int]) -> list[bool]:
+    """Which blocks are good once the undecided ones, the better grades first, have followed their neighbours.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are joined in page
-    order by a blank line. A page that is null or has no main text gives an empty text. Broken markup is read as far
-    as it goes, and every row stands for itself.
+    A block gains a point for each of its two nearest decided neighbours that is good. It gains one for standing in the
+    box of a good block, unless that merely wraps the page, and one for being kin to one: of the same tag and box, its
+    heading, or the first block under it. It is good if that lifts it to ``GOOD``. On a page without any good block,
+    the best one takes that part, unless it is poor.
     """
-    main_text = text_function(pages.sparkSession, (rules or BlockRules()).extract, "string")
-    return pages.withColumn("text", main_text(html)).withColumn("n_chars", F.length("text").cast("bigint"))
-
+    count = len(blocks)
+    has_own_box = [len(block.box) < count or block.box_mark in (Mark.ARTICLE, Mark.MAIN) for block in blocks]
+    labels = [None if BAD < grade < GOOD else grade >= GOOD for grade in grades]
+    if POOR < max(grades, default=BAD) < GOOD:
+        labels[max(range(count), key=lambda place: (grades[place], blocks[place].prose))] = True
+    for grade in (FAIR, SHORT, POOR):
+        if not (waiting := [place for place in range(count) if grades[place] == grade and labels[place] is None]):
+            continue
+        good = {place for place, label in enumerate(labels) if label}
+        decided = [None if label is None else place for place, label in enumerate(labels)]
+        before, after = _carried(decided), _carried(decided[::-1])[::-1]
+        families = {(blocks[place].box, blocks[place].tag) for place in good}
+        boxed = within_any((blocks[place].box for place in good if has_own_box[place]), count)
+        for place in waiting:
+            block = blocks[place]
+            is_headed = (block.heading and after[place] in good) or (place - 1 in good and blocks[place - 1].heading)
+            is_kin = bool(is_headed) or (block.box, block.tag) in families
+            labels[place] = grade + (before[place] in good) + (after[place] in good) + boxed[place] + is_kin >= GOOD
+    return labels
 
-def _with_aftermatter(blocks: Sequence[Block]) -> Iterator[Block]:
-    """The blocks, with the comments and teasers below the title as furniture even where no markup says so.
 
-    Either begins with a heading in a container of its own. Comments are headed as such, stand outside any article, and
-    last until a heading of the same rank. A teaser is a further article whose heading is a link.
-    """
-    title = opening = None
-    for place, block in enumerate(blocks):
-        if opening and (block.article != opening.article if opening.article else 0 < block.heading <= opening.heading):
-            opening = None
-        if title and not opening and block.heading > 1 and block.family[0] != blocks[place - 1].family[0]:
-            is_teaser = block.article not in (0, title.article) and title.article and block.link_chars > block.prose
-            if is_teaser or (not block.article and _AFTERMATTER.fullmatch(block.text)):
-                opening = block
-        if block.heading == 1 and block.region is not Region.FURNITURE:
-            title = block
-        yield block._replace(region=Region.FURNITURE) if opening else block
-
-
-def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks of the article, if the markup marks one that has the title or much of the text; else all blocks.
-
-    An article without a title of its own takes the last one above it.
-    """
-
-    def prose(some: Iterable[Block]) -> int:
-        return sum(block.prose for block in some if block.region is not Region.FURNITURE)
+def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html: str = "html") -> DataFrame:
+    """Add ``text``, each page's article without what surrounds it, and ``n_chars``, its number of code points.
 
-    for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
-        inside = [block for block in blocks if block.region in regions]
-        if any(block.heading == 1 for block in inside):
-            return inside, True
-        if inside and 3 * prose(inside) >= prose(blocks):
-            above = blocks[: blocks.index(inside[0])]
-            titles = [block for block in above if block.heading == 1 and prose([block])]
-            return titles[-1:] + inside, True
-    return blocks, False
+    Without ``rules``, the stop words are first learned from all the pages. Character references are decoded, white
+    space within a block becomes one space, and blocks are joined in page order by a blank line.
 
+    A page that is null or has no main text gives an empty text. Broken markup is read as far as it goes, a very long
+    page is read whole, and repeated rows get the same text. An empty table stays empty, and input columns named like
+    the results are replaced.
+    """
+    rules = rules or BlockRules(learn_stop_words(pages, html=html))
+    main_text = text_function(pages.sparkSession, rules.extract, "string")
+    return pages.withColumn("text", main_text(html)).withColumn("n_chars", F.length("text").cast("bigint"))
 
-def _second_pass(blocks: Sequence[Block], verdicts: list[Verdict], in_article: bool) -> list[bool]:
-    """Which blocks are good once the undecided ones have followed their neighbours.
 
-    The borders of an article count as good neighbours and those of a page as bad ones. A nearly good block needs one
-    good neighbour, or to stand in an article. A short one needs one in an article; elsewhere it needs two, or one that
-    it heads or is a sibling of. On a page without any good block, the longest nearly good one takes that part.
-    """
-    if Verdict.GOOD not in verdicts and Verdict.NEAR_GOOD in verdicts:
-        hopeful = (place for place, verdict in enumerate(verdicts) if verdict is Verdict.NEAR_GOOD)
-        verdicts[max(hopeful, key=lambda place: len(blocks[place].text))] = Verdict.GOOD
-    for undecided in (Verdict.NEAR_GOOD, Verdict.SHORT):
-        decided = [place if verdict in (Verdict.GOOD, Verdict.BAD) else None for place, verdict in enumerate(verdicts)]
-        before, after = _carried(decided), _carried(decided[::-1])[::-1]
-        for place, block in enumerate(blocks):
-            if verdicts[place] is not undecided:
-                continue
-            sides = (before[place], after[place])
-            good = [side for side in sides if (in_article if side is None else verdicts[side] is Verdict.GOOD)]
-            if undecided is Verdict.NEAR_GOOD:
-                follows = in_article or bool(good)
-            elif in_article:
-                follows = bool(good)
-            else:
-                related = any(blocks[side].family == block.family for side in good)
-                follows = len(good) == 2 or related or (block.heading > 0 and after[place] in good)
-            verdicts[place] = Verdict.GOOD if follows else Verdict.BAD
-    return [verdict is Verdict.GOOD for verdict in verdicts]
+def _with_hint(block: Block, grade: int, hint: int) -> int:
+    """No hint saves a bad block, except a title that is a link. A title counts as prose however short it is."""
+    if block.heading == 1 and (grade > BAD or hint > 0):
+        return max(grade, FAIR) + hint
+    return grade + hint if grade > BAD else BAD
 
 
 def _carried(places: list[int | None]) -> list[int | None]:

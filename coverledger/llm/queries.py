@@ -89,7 +89,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str, tagger_dir: str | None
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extract the article of every web page."""
+    """Extract the article of every web page, with stop words learned from all the pages."""
     return extract_main_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 

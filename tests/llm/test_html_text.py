@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coverledger.llm.html_text import BlockRules, extract_main_text
-from tests.llm.corpus import clutter_survives, cluttered, picked, plan_of, table
+from coverledger.llm.stop_words import STARTER_WORDS, count_stop_words
+from tests.llm.corpus import clutter_survives, cluttered, picked, plan_of, prose, table
 
 STORY = "It was late in the year when the river rose, and the people of the town had to leave their homes. " * 3
 STORY = STORY.strip()
 OTHER = STORY.replace("river", "price")
 KEYWORDS = "cheap flights hotels cars cruises tickets deals offers vouchers discounts bargains coupons sales"
 LINKS = '<div><a href="/">Home</a> | <a href="/n">News</a></div>'
-TAGS = ["<article>", "</p>", "<li>", "<form>", "<h1>", "<h2>", "<a href>"]
+RUSSIAN = "Осенью река вышла из берегов, и жители города были вынуждены уехать в соседние сёла на время паводка."
+CHINESE = "那年深秋，河水上涨，镇上的人们不得不离开自己的家园。" * 3
+TAGS = ["<article>", "</p>", "<li>", "<form>", "<h1>", "<h2>", "<h2>Comments</h2>", "<a href>", "<i class=ad>"]
 PAGES = {
     "semantic markup": (
         f"""<html><head><title>T</title><style>p {{}}</style><script>x = "</p>"</script></head><body>
@@ -67,9 +74,56 @@ PAGES = {
         ["Flood", "Wet."],
     ),
     "comments that only their heading gives away": (
-        f"""<div><h1>Flood</h1><p>{STORY}</p><h2>Comments</h2><p>{STORY}</p></div>
+        f"""<div><h1>Flood</h1><p>{STORY}</p><h2>Comments on the law</h2><p>{STORY}</p></div>
         <div><h3>2 Comments</h3><h4>Ann</h4><p>{OTHER}</p><article><h4>Bo</h4><p>{OTHER}</p></article></div>""",
-        ["Flood", STORY, "Comments", STORY],
+        ["Flood", STORY, "Comments on the law", STORY],
+    ),
+    "comments in the container of the story": (
+        f"<div><h1>Flood</h1><p>{STORY}</p><h2>Comments</h2><p>{OTHER}</p><h3>Ann</h3><p>{OTHER}</p></div>",
+        ["Flood", STORY],
+    ),
+    "comments nested in the article": (
+        f"<article><h1>Flood</h1><p>{STORY}</p><section><h2>Comments</h2><div><p>{OTHER}</p></div></section></article>",
+        ["Flood", STORY],
+    ),
+    "further reading in the middle of the story": (
+        f"<div><p>{STORY}</p><div><h3>Related stories</h3><p>{OTHER}</p></div><p>{STORY}</p><p>Dry.</p></div>{LINKS}",
+        [STORY, STORY, "Dry."],
+    ),
+    "languages without known stop words": (
+        f"{LINKS}<div><h2>Паводок</h2><p>{RUSSIAN}</p><p>{CHINESE}</p><p>完。</p></div><div>Печать</div>{LINKS}",
+        ["Паводок", RUSSIAN, CHINESE, "完。"],
+    ),
+    "an unknown language under a notice in a known one": (
+        f'<div class="cookies">{STORY[:98]}</div><div>{f"<p>{RUSSIAN}</p>" * 8}</div>{LINKS}',
+        [RUSSIAN] * 8,
+    ),
+    "one heading and one short paragraph": (f"{LINKS}<h2>Closed</h2><p>Back soon.</p>{LINKS}", ["Closed", "Back soon."]),
+    "a state among the classes of the article": (
+        f'<main><a href="/">Home</a><article class="post comments-open"><h1>Flood</h1><p>{STORY}</p></article></main>',
+        ["Flood", STORY],
+    ),
+    "a form around a page with a lesser title": (
+        f"<form>{LINKS}<div><h2>Flood</h2><p>{STORY}</p></div><footer>{OTHER}</footer></form>",
+        ["Flood", STORY],
+    ),
+    "sections named after their subject": (
+        f"""<article><h1>Flood</h1><p>{STORY}</p><section id="related-work"><h2>Related work</h2><p>{OTHER}</p></section>
+        <section id="social-impact"><h2>Social impact</h2><p>Grave.</p></section></article>{LINKS}""",
+        ["Flood", STORY, "Related work", OTHER, "Social impact", "Grave."],
+    ),
+    "names within a sentence": (
+        """<article><p>It closed at <span class="share-price">41 dollars</span> on <b class="alert">Monday</b>.</p>
+        <p><span class="share">Tell a friend</span></p></article>""",
+        ["It closed at 41 dollars on Monday."],
+    ),
+    "short lines between adverts and links": (
+        f'<article><p>One.</p><p class="ad">Buy.</p><p>Two.</p>{LINKS}<ul><li>Three.</ul></article>{LINKS}',
+        ["One.", "Two.", "Three."],
+    ),
+    "keywords as long as prose": (
+        f"<div>{KEYWORDS * 3}</div><div><p>{STORY}</p><p>{OTHER}</p></div><div>{KEYWORDS * 3}</div>",
+        [STORY, OTHER],
     ),
     "teasers below the story": (
         f"""<main><article><h1>Flood</h1><p>{STORY}</p><section><h2><a href="#on">Later</a></h2><p>Dry.</p></section>
@@ -80,8 +134,42 @@ PAGES = {
 }
 
 
-def main_text(html: str) -> str:
-    return next(BlockRules().extract([html.encode()]))
+def main_text(html: str, stop_words: frozenset[str] = STARTER_WORDS) -> str:
+    return next(BlockRules(stop_words).extract([html.encode()]))
+
+
+def by_plain_rules(boxes: list[list[tuple[str, str, bool]]]) -> list[str]:
+    """Both passes in the slowest way, for boxes of two or more blocks: a tag, a text, and whether it is a link."""
+    blocks = [(box, *block) for box, held in enumerate(boxes) for block in held]
+
+    def density(text: str) -> float:
+        words = re.findall(r"\w+", text.lower())
+        return sum(word in STARTER_WORDS for word in words) / max(len(words), 1)
+
+    def grade(text: str, is_link: bool) -> int:
+        if is_link or len(text) < 70:
+            return -2 if is_link else 0
+        known = density(" ".join(other for *_, other, link in blocks if len(other) >= 70 and not link)) >= 0.1
+        if known and density(text) < 0.1:
+            return -1
+        return 2 if len(text) >= 200 and (density(text) >= 0.2 or not known) else 1
+
+    grades = [grade(text, is_link) for *_, text, is_link in blocks]
+    labels = {at: grades[at] > 0 for at in range(len(blocks)) if abs(grades[at]) == 2}
+    if max(grades) in (0, 1):
+        labels[max(range(len(blocks)), key=lambda at: (grades[at], len(blocks[at][2])))] = True
+    for turn in (1, 0, -1):
+        decided = dict(labels)
+        good = [at for at in decided if decided[at]]
+        for at, (box, tag, *_) in enumerate(blocks):
+            if grades[at] == turn and at not in decided:
+                above = max((other for other in decided if other < at), default=None) in good
+                below = min((other for other in decided if other > at), default=None) in good
+                boxed = len(boxes) > 1 and any(blocks[other][0] == box for other in good)
+                headed = (tag == "h2" and below) or (at - 1 in good and blocks[at - 1][1] == "h2")
+                kin = headed or any(blocks[other][:2] == (box, tag) for other in good)
+                labels[at] = turn + above + below + boxed + kin >= 2
+    return [blocks[at][2] for at in range(len(blocks)) if labels[at]]
 
 
 @pytest.mark.parametrize("name", PAGES)
@@ -90,6 +178,56 @@ def test_layouts(name):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+def test_stop_words_tell_prose_from_keywords():
+    html, blocks = PAGES["keywords as long as prose"]
+    assert main_text(html, frozenset()).split("\n\n") == [KEYWORDS * 3, *blocks, KEYWORDS * 3]
+
+
+def test_random_blocks_get_the_labels_of_the_plain_rules():
+    chance = random.Random(5)
+    texts = [STORY, STORY[:97], KEYWORDS, KEYWORDS * 3, RUSSIAN, "Short.", "Rather short."]
+    for _ in range(3000):
+        boxes = [
+            [(chance.choice(["p", "h2", "div"]), chance.choice(texts), chance.random() < 0.2) for _ in range(size)]
+            for size in chance.choices(range(2, 5), k=chance.randint(1, 4))
+        ]
+        rendered = (
+            "".join(f"<{tag}>{f'<a href=/>{text}</a>' if link else text}</{tag}>" for tag, text, link in held)
+            for held in boxes
+        )
+        assert main_text("".join(f"<div>{box}</div>" for box in rendered)) == "\n\n".join(by_plain_rules(boxes))
+
+
+def test_stop_words_are_those_of_a_plain_count_per_language(spark):
+    chance = random.Random(2)
+    texts = [(name, prose(chance, 80, name)) for name, pages in (("aa", 300), ("bb", 30)) for _ in range(pages)]
+    texts += [("", CHINESE)] * 10
+    unseen = f"<script>{'var ' * 40}</script><!-- {'old ' * 40} --><li>home"
+    rows = [(f"<html LANG='{name and f'{name}-XX'}'>{unseen}<p>{text.title()}&nbsp;</p>",) for name, text in texts]
+    expected = {}
+    for language in ("aa", "bb", ""):
+        pattern = r"\w+" if language else r"\w"
+        counts = Counter(word for name, text in texts if name == language for word in re.findall(pattern, text))
+        covered = 0
+        for word, count in sorted(counts.items(), key=lambda item: (-item[1], item[0])):
+            if len(word) <= 5 and count >= max(20, counts.total() / 1000) and covered < 0.3 * counts.total():
+                expected[language, word] = count / counts.total()
+                covered += count
+    found = count_stop_words(table(spark, "html string", [*rows, (None,)])).collect()
+    assert {(row.language, row.word): row.share for row in found} == expected
+    assert {language for language, _ in expected} == {"aa", "bb", ""}
+
+
+def test_a_language_learned_from_the_crawl_loses_its_keywords(spark):
+    chance = random.Random(3)
+    stories = [prose(chance, 200) for _ in range(30)]
+    pages = [f"<html lang=aa>{LINKS}<div><p>{story}</p><p>Ka.</p></div>" for story in stories]
+    pages[0] += f"<div>{KEYWORDS * 3}</div>"
+    assert KEYWORDS in main_text(pages[0])
+    found = extract_main_text(table(spark, "html string", zip(pages))).collect()
+    assert {row.text for row in found} == {f"{story}\n\nKa." for story in stories}
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([*'<>/&#;!-[]?"= xpa\x00', "script", *TAGS, "&#" + "9" * 5000])))
 def test_no_markup_stops_it(pieces):

@@ -11,6 +11,7 @@ from itertools import accumulate
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coverledger.expected_sql import expected_sql
@@ -101,12 +102,16 @@ def test_personal_data_spans(spark, sample_dir, docs):
     assert len(found) == len(docs) and np.mean([row.spans != "" for row in without_digits]) < 0.005
 
 
-def test_page_texts(spark, sample_dir):
+@pytest.mark.parametrize("semantic_markup", [True, False])
+def test_page_texts(spark, sample_dir, tmp_path, semantic_markup):
     def article(page: str) -> str:
         parts = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
 
-    found = {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()}
+    bare = F.regexp_replace(F.regexp_replace("html", "(</?)(article|nav|footer)>", "$1div>"), ' class="[^"]*"', "")
+    queries.read_table(spark, sample_dir, "pages").withColumn("html", bare).write.parquet(f"{tmp_path}/pages.parquet")
+    texts = queries.page_texts(spark, sample_dir if semantic_markup else str(tmp_path))
+    found = {row.page_id: row.text for row in texts.collect()}
     assert found == {row["page_id"]: article(row["html"]) for row in read_rows(sample_dir, "pages")}
 
 

@@ -14,6 +14,11 @@ from coverledger.llm.sampling import uniform
 from coverledger.session import shuffle_tasks
 from coverledger.sources.storage import materialize
 
+# One task makes no more copies of a row than about this many in one go.
+_COPIES_AT_ONCE = 256
+# Above this mean, Stirling's series is as exact as a double for every count that can be drawn.
+_LARGE_MEAN = 1000
+
 
 def mix_sources(
     docs: DataFrame,
@@ -36,7 +41,8 @@ def mix_sources(
 
     Counts and order depend only on the seed, the id and the text, so a retried task repeats them, and rows equal in
     id and text draw alike. A null source is a source of its own, named by ``None``. A null text has size 0 but is
-    drawn like any other; a source without any size gives nothing.
+    drawn like any other; a source without any size gives nothing, and so does an empty table. A very long text is
+    repeated whole. Input columns named like the results are replaced.
     """
     key = F.struct(F.col(source).alias("source"))
     measured = docs.select(key.alias("key"), (F.length(text) if size is None else size).alias("size"))
@@ -46,7 +52,11 @@ def mix_sources(
     rated = with_lookup(docs, key, rates, ["target_weight", "rate"])
     seeded = rated.withColumn(identity, F.xxhash64(F.lit(seed), id_column, text))
     counted = seeded.withColumn(count, poisson_quantile(uniform(identity), F.col("rate")))
-    copies = counted.withColumn("copy", F.explode(F.slice(F.sequence(F.lit(0), count), 1, F.col(count))))
+    is_heavy = F.col("rate") > _COPIES_AT_ONCE
+    copies = _with_copies(counted.where(~is_heavy), F.lit(0), F.col(count))
+    if not rates.where(is_heavy).isEmpty():
+        # A tiny source with a large weight is a hot key in the making, so its copies are made by all tasks.
+        copies = copies.union(_with_copies_in_chunks(counted.where(is_heavy), identity, count))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64(identity, "copy")).drop(identity, count)
     # The keys are uniform, so equal ranges of them make equal partitions, and no pass is spent on sampling them.
     tasks = shuffle_tasks(docs.sparkSession)
@@ -58,9 +68,13 @@ def poisson_quantile(chance: Column, mean: Column) -> Column:
     """The least count whose cumulative Poisson probability exceeds ``chance``.
 
     Terms are carried as logarithms, since the first ones underflow for a large mean. Beyond ten standard deviations
-    less probability is left than a double can tell from none.
+    on either side less probability is left than a double can tell from none.
     """
-    counts = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean) + 10).cast("int"))
+    reach = 10 * F.sqrt(mean) + 10
+    least = F.when(mean > _LARGE_MEAN, F.floor(mean - reach)).otherwise(0).cast("int")
+    counts = F.sequence(least + 1, F.ceil(mean + reach).cast("int"))
+    stirling = F.log(2 * math.pi * least) / 2 + 1 / (12.0 * least) - 1 / (360 * F.pow(least, 3))
+    log_first = F.when(least > 0, least * F.log(mean / least) + least - mean - stirling).otherwise(-mean)
 
     def state(log_term: Column, below: Column, count: Column) -> Column:
         return F.struct(log_term.alias("log_term"), below.alias("below"), count.alias("count"))
@@ -69,7 +83,18 @@ def poisson_quantile(chance: Column, mean: Column) -> Column:
         below = last["below"] + F.exp(last["log_term"])
         return F.when(below <= chance, state(last["log_term"] + F.log(mean / count), below, count)).otherwise(last)
 
-    return F.aggregate(counts, state(-mean.cast("double"), F.lit(0.0), F.lit(0)), advance, lambda last: last["count"])
+    return F.aggregate(counts, state(log_first, F.lit(0.0), least), advance, lambda last: last["count"])
+
+
+def _with_copies(rows: DataFrame, first: Column, count: Column) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.slice(F.sequence(first, first + count), 1, count)))
+
+
+def _with_copies_in_chunks(rows: DataFrame, identity: str, count: str) -> DataFrame:
+    first = spare_name("_first", rows)
+    chunks = rows.withColumn(first, F.explode(F.sequence(F.lit(0), count, F.lit(_COPIES_AT_ONCE))))
+    dealt = chunks.repartition(shuffle_tasks(rows.sparkSession), identity, first)
+    return _with_copies(dealt, F.col(first), F.least(F.col(count) - F.col(first), F.lit(_COPIES_AT_ONCE))).drop(first)
 
 
 def _repetition_rates(

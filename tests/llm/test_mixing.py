@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import accumulate, count, product
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from coverledger.llm.mixing import mix_sources, poisson_quantile
@@ -28,12 +29,44 @@ def sizes(rows: list) -> Counter:
     return characters
 
 
-def test_the_quantile_inverts_the_distribution_for_small_and_large_means(spark):
-    def plain(chance: float, mean: float) -> int:
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count()) if mean else [1]
-        return next(k for k, below in enumerate(accumulate(terms)) if below > chance)
+def plain(chance: float, mean: float) -> int:
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count()) if mean else [1]
+    return next(k for k, below in enumerate(accumulate(terms)) if below > chance)
+
+
+def chained_hash(*values: bytes) -> bytes:
+    """XXH64 of each value in turn, seeded by the one before."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state.to_bytes(8, "little")
+
+
+def plain_mix(rows: list[tuple], weights: dict[str, float], seed: int) -> list[tuple[int, int]]:
+    """Each copy's document and number, in the shuffled order."""
+    whole, drawn = sum(len(text) for _, text, *_ in rows), []
+    for doc_id, text, _, source in rows:
+        own = sum(len(row[1]) for row in rows if row[3] == source)
+        identity = chained_hash(seed.to_bytes(4, "little"), doc_id.to_bytes(8, "little"), text.encode())
+        chance = (int.from_bytes(chained_hash(identity), "little") >> 11) / 2**53
+        for copy in range(plain(chance, weights[source] / sum(weights.values()) * whole / own)):
+            key = int.from_bytes(chained_hash(identity, copy.to_bytes(4, "little")), "little", signed=True)
+            drawn.append((key, doc_id, copy))
+    return [entry[1:] for entry in sorted(drawn)]
 
-    cases = list(product([1e-9, 0.1, 0.367, 0.368, 0.5, 0.99, 0.999999], [0.0, 1e-4, 0.5, 1.0, 7.3, 2000.0]))
+
+def test_counts_and_order_are_those_of_a_plain_draw_even_for_a_tiny_source(spark):
+    rows = [(doc_id, "é" * (doc_id % 90), None, "web" if doc_id % 3 else "books") for doc_id in range(400)]
+    rows += [(400, "a", None, "tiny"), (401, "b", None, "tiny")]
+    weights = {"web": 2, "books": 5, "tiny": 3}
+    found = mix_sources(cluttered(documents(spark, rows), "_first"), weights, seed=9).collect()
+    assert [(row.doc_id, row.copy) for row in found] == plain_mix(rows, weights, 9)
+    assert picked(found, "doc_id")[400,] > 2000 and clutter_survives(found)
+
+
+def test_the_quantile_inverts_the_distribution_for_small_and_large_means(spark):
+    means = [0.0, 1e-4, 0.5, 1.0, 7.3, 999.0, 1001.0, 2000.0, 2e5]
+    cases = list(product([1e-9, 0.1, 0.367, 0.368, 0.5, 0.99, 0.999999], means))
     frame = table(spark, "chance double, mean double", cases)
     found = frame.select("*", poisson_quantile(F.col("chance"), F.col("mean"))).collect()
     assert sorted(found) == [(*case, plain(*case)) for case in cases]

@@ -41,8 +41,9 @@ def find_contamination(
     punctuation are ignored. A document's word is hit if it lies in an occurrence of a window. Adds ``n_words``,
     ``n_hit``, ``spans`` (the hit passages up to the next word, in code points), ``item_ids`` (distinct, as sorted
     strings) and ``contaminated``: whether something was hit, and at least ``min_percent`` of the words. A null text
-    has no words. An item with a null id hits words but is not listed. Repeated items count once; repeated documents
-    all stay.
+    has no words, and a very long one is scanned to its end. An item with a null id hits words but is not listed.
+    Repeated items count once; repeated documents all stay. An empty benchmark hits nothing, an empty table stays empty,
+    and input columns named like the results are replaced.
 
     No more than ``broadcast_bytes`` of benchmark text, plus one item, are broadcast at a time. A larger benchmark
     takes one scan of the documents per such share and gives the same result.
@@ -53,12 +54,16 @@ def find_contamination(
     def scan(items: DataFrame) -> Column:
         return text_function(spark, WindowSet(items.collect(), window_words).scan, _SCAN)(text)
 
+    def hits_of(items: DataFrame) -> DataFrame:
+        """A filter on the scan's result would have it worked out twice, so clean documents are exploded away."""
+        found = F.explode(F.filter(F.array(scan(items)), lambda one: F.size(one["spans"]) > 0))
+        return materialize(docs.select(text, found.alias(latest)).select(key.alias("key"), F.col(latest).alias("found")))
+
+    key = F.sha2(text, 256)
     latest, stored = spare_name("_latest", docs), spare_name("_stored", docs)
     lists = {name: F.col(latest)[name] for name in _LISTS}
     if earlier:
-        key = F.sha2(text, 256)
-        passes = [materialize(docs.select(key.alias("key"), scan(items).alias("found"))) for items in earlier]
-        hits = reduce(DataFrame.union, passes).where(F.size("found.spans") > 0).groupBy("key")
+        hits = reduce(DataFrame.union, map(hits_of, earlier)).groupBy("key")
         joined = F.struct(*(F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in _LISTS))
         docs = with_lookup(docs, key, hits.agg(joined.alias(stored)), [stored])
         lists = {name: F.concat(own, F.coalesce(F.col(stored)[name], F.array())) for name, own in lists.items()}

@@ -74,23 +74,40 @@ STATUS_WORDS = {
     "not_due": "Chưa đến hạn tái tục",
 }
 
+# The names of the reports' tabs in a workbook.
+TAB_NAMES = {
+    "sales_detail": "detail",
+    "agent_tracker": "tracking AG",
+    "manager_tracker": "tracking SM",
+    "director_tracker": "tracking SD",
+    "channel_tracker": "tracking CD",
+    "renewal_detail": "theo dõi tái tục detail",
+    "renewal_by_manager": "theo dõi tái tục SM",
+    "renewal_by_director": "theo dõi tái tục SD",
+}
+
 # The label of a total row, "grand total".
 TOTAL_LABEL = "TỔNG CỘNG"
 
 
 @dataclass(frozen=True)
 class Labels:
-    """Headings, status words and the label of the total row. What the maps leave out keeps its default."""
+    """Headings, status words, the label of the total row and tab names. What the maps leave out keeps its default."""
 
     headings: Mapping[str, str] = field(default_factory=dict, hash=False)
     statuses: Mapping[str, str] = field(default_factory=dict, hash=False)
     total: str = TOTAL_LABEL
+    tabs: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def heading(self, report: str, column: str) -> str:
         """The heading of a report's column."""
         options = (known.get(key) for known in (self.headings, HEADINGS) for key in (f"{report}.{column}", column))
         return next(filter(None, options), column)
 
+    def tab(self, report: str) -> str:
+        """The name of a report's tab."""
+        return self.tabs.get(report) or TAB_NAMES.get(report, report)
+
     def status_words(self) -> dict[str, str]:
         """The word for each renewal status."""
         return {**STATUS_WORDS, **self.statuses}

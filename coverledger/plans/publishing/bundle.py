@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverledger.config import Settings
 from coverledger.functions.columns import or_blank
 from coverledger.plans.publishing.presentation import for_readers, headings_of, measures_of, present
+from coverledger.plans.publishing.regional import write_workbooks
 from coverledger.plans.publishing.reports import Reports
 from coverledger.session import side_by_side
 from coverledger.sources.csv_files import write_csv
@@ -18,7 +19,8 @@ from coverledger.sources.storage import materialize, write_table
 from coverledger.sources.tables import Inputs
 
 # "display" is CSV for people: their own headings, formatted numbers, and a total row at the end of each report.
-WRITERS = {"parquet": write_table, "csv": write_csv, "display": write_csv}
+# "xlsx" is one workbook of all reports per regional director. Other tables are then CSV.
+WRITERS = {"parquet": write_table, "csv": write_csv, "display": write_csv, "xlsx": write_csv}
 
 
 def write_bundle(inputs: Inputs, root: str, settings: Settings, file_format: str = "parquet") -> DataFrame:
@@ -37,17 +39,20 @@ def write_reports(
     """
     if file_format not in WRITERS:
         raise ValueError(f"format must be one of {', '.join(WRITERS)}, not {file_format}")
-    write = WRITERS[file_format]
+    write, figures = WRITERS[file_format], dict.fromkeys(reports)
 
     def publish(name: str) -> DataFrame:
         path = f"{root}/{name}"
-        if file_format != "display":
+        if file_format in ("parquet", "csv"):
             return report_totals(name, write(present(name, reports[name]), path))
-        figures = materialize(reports[name])
-        write(for_readers(name, figures, settings.labels), path)
-        return report_totals(name, figures)
+        figures[name] = materialize(reports[name])
+        if file_format == "display":
+            write(for_readers(name, figures[name], settings.labels), path)
+        return report_totals(name, figures[name])
 
     totals = side_by_side(spark, *(partial(publish, name) for name in reports))
+    if file_format == "xlsx":
+        write_workbooks(spark, figures, root, settings)
     return write(reduce(DataFrame.union, totals).coalesce(1), f"{root}/totals")
 
 

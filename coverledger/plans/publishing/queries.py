@@ -13,7 +13,8 @@ from coverledger.config import DEFAULTS, Settings
 from coverledger.operators import summaries
 from coverledger.plans.commissions.detail import sales_detail
 from coverledger.plans.commissions.pricing import COMMISSIONS
-from coverledger.plans.publishing import bundle, daily_run, presentation, snapshots, views
+from coverledger.plans.publishing import bundle, daily_run, presentation, regional, snapshots, views
+from coverledger.plans.publishing.reports import Reports
 from coverledger.plans.renewals import follow_up
 from coverledger.session import side_by_side
 from coverledger.sources.csv_files import write_csv
@@ -74,6 +75,14 @@ def labelled_reports(
     return bundle.write_labelled(inputs, output_folder(spark, output_dir), settings)
 
 
+def director_workbooks(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write each regional director an xlsx workbook of their own rows, and list the totals that the files hold."""
+    reports = Reports(Tables(spark, data_dir, check=True).inputs, settings, share_work=True)
+    return regional.read_totals(regional.write_workbooks(spark, reports, output_folder(spark, output_dir), settings))
+
+
 def report_bundle(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ somewhere, so its description is the mean over all its windows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -121,7 +122,11 @@ def fit_to_sample(
     if not sample:
         return LanguageModel()
     examples = {language: list(with_excerpts(found)) for language, found in sample.items()}
-    seats = apportion({language: len(found) for language, found in examples.items()}, landmarks)
+    # A label with a single text is likely a stray one. As a landmark that text would be learned by heart.
+    seats: Counter[str] = Counter()
+    for is_stray in (False, True):
+        claims = {language: len(found) for language, found in examples.items() if (len(sample[language]) == 1) == is_stray}
+        seats += apportion(claims, landmarks - seats.total())
     chosen = [next(windows(example)) for language, found in examples.items() for example in found[: seats[language]]]
     marks = Landmarks(chosen, longest_gram)
     values, axes = np.linalg.eigh(np.concatenate([marks.kernel(portion) for portion in portions(chosen)]))

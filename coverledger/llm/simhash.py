@@ -46,7 +46,8 @@ def group_near_copies(
 
     Fingerprints link at ``radius`` or fewer differing bits, and ``component_id`` is the least id reachable by
     links. A text without words, null included, has fingerprint zero and links like any other. Repeated rows get
-    the same result. A null id names no group that has another.
+    the same result. A null id names no group that has another. Every shingle of a very long text counts, an empty
+    table stays empty, and no other column is read.
     """
     grouped = _grouped(docs, shingle_words, radius, id_column, text, tile_size)
     return grouped.select(F.col("key.id").alias(id_column), F.col("node").alias("fingerprint"), "component_id")
@@ -60,7 +61,10 @@ def drop_near_copies(
     text: str = "text",
     tile_size: int = 4096,
 ) -> DataFrame:
-    """Keep exactly one row of each group of :func:`group_near_copies`: that with the least id, ties by a hash."""
+    """Keep exactly one row of each group of :func:`group_near_copies`: that with the least id, ties by a hash.
+
+    Every column stays as it is, whatever its name. Null and very long texts and empty tables are treated as there.
+    """
     grouped = _grouped(docs, shingle_words, radius, id_column, text, tile_size)
     key, place = spare_name("_key", docs), spare_name("_place", docs)
     # As text, the key has the same type on both sides, so the window and the join share one shuffle.

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.functions.dates import month_of
+from coverledger.functions.dates import month_of, parse_date
 from coverledger.plans.intake import cleaning, sheets
 from coverledger.session import side_by_side
-from coverledger.sources.storage import fits_one_task, materialize, spread, write_partitioned
+from coverledger.sources.storage import fits_one_task, gather_folders, materialize, spread
+
+_COUNTS = ("count(*) AS sales", "count_if(reassigned) AS reassigned")
 
 
 def load_sales(grid: DataFrame, root: str, settings: Settings) -> DataFrame:
-    """Write the typed ``sales`` and the ``rejected_tabs`` under ``root``, and return the stored sales."""
-    path, tabs = f"{root}/sales", materialize(sheets.describe_tabs(grid))
-    side_by_side(
-        grid.sparkSession,
-        lambda: write_partitioned(sales_of_tabs(grid, tabs, settings), path, schemas.PAID_MONTH, fits_one_task(grid)),
-        lambda: sheets.report_rejected(sheets.rejected_tabs(tabs), root),
-    )
-    return grid.sparkSession.read.schema(schemas.ddl(schemas.STORED_SALES)).parquet(path)
+    """Write the typed ``sales``, their ``sales_counts`` and the ``rejected_tabs`` under ``root``, and return the sales.
+
+    The one shuffle that files the sales by month also spreads their cleaning, and they are counted as they are written.
+    """
+    spark, path, tabs = grid.sparkSession, f"{root}/sales", materialize(sheets.describe_tabs(grid))
+
+    def store() -> None:
+        dated = sheets.conform_sales(grid, tabs).withColumn(schemas.PAID_MONTH, month_of(parse_date("paid_date")))
+        sales = cleaning.clean_sales(gather_folders(dated, schemas.PAID_MONTH, fits_one_task(grid)), settings)
+        counted = sales.select(*schemas.STORED_SALES).observe(counts := Observation(), *map(F.expr, _COUNTS))
+        counted.write.partitionBy(schemas.PAID_MONTH).parquet(path)
+        figures = "SELECT stack(2, 'sales', bigint(:sales), 'reassigned', bigint(:reassigned)) AS (measure, row_count)"
+        spark.sql(figures, counts.get).write.parquet(f"{root}/sales_counts")
+
+    side_by_side(spark, store, lambda: sheets.report_rejected(sheets.rejected_tabs(tabs), root))
+    return spark.read.schema(schemas.ddl(schemas.STORED_SALES)).parquet(path)
 
 
 def sales_of_tabs(grid: DataFrame, tabs: DataFrame, settings: Settings) -> DataFrame:

@@ -80,9 +80,7 @@ def clean_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store all books' sales with real dates, whole amounts and tidy text, and record how many there are."""
-    root = output_folder(spark, output_dir)
-    sales = loading.load_sales(Tables(spark, data_dir).sheet_rows, root, settings)
-    write_table(loading.count_sales(sales), f"{root}/sales_counts")
+    sales = loading.load_sales(Tables(spark, data_dir).sheet_rows, output_folder(spark, output_dir), settings)
     return sales.drop(PAID_MONTH)
 
 

@@ -57,8 +57,10 @@ def share_library(spark: SparkSession) -> None:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one fills the executors that another leaves idle.
 
-    They inherit the caller's job group. All of them finish before the first failure is raised.
+    They inherit the caller's job group. All of them finish before the first failure is raised. The first step
+    stays in the caller's thread, which builds plans faster than a new one, so it should be the longest.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps[1:]]
+        first = steps[0]()
+    return [first, *(step.result() for step in running)]

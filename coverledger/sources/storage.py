@@ -70,15 +70,19 @@ def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> Dat
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_partitioned(frame: DataFrame, path: str, column: str, is_small: bool = False) -> None:
-    """Write ``frame`` as Parquet with one folder per value of ``column``.
+def write_partitioned(frame: DataFrame, path: str, column: str) -> None:
+    """Write ``frame`` as Parquet with one folder per value of ``column``."""
+    gather_folders(frame, column).write.partitionBy(column).parquet(path)
+
+
+def gather_folders(frame: DataFrame, column: str, is_small: bool = False) -> DataFrame:
+    """Bring together the rows that will share a folder of ``column``.
 
     Rebalancing gives each value few files, yet splits one that is too large for one task. A table that ``is_small``
     would end up in one task that creates its files in turn, so its values are dealt out to all cores instead.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    gathered = frame.repartition(cores, column) if is_small else frame.hint("rebalance", column)
-    gathered.write.partitionBy(column).parquet(path)
+    return frame.repartition(cores, column) if is_small else frame.hint("rebalance", column)
 
 
 def write_findings(frame: DataFrame, path: str, what: str, mode: str = "errorifexists") -> DataFrame:

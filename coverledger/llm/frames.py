@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import AnyStr
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType
 from coverledger.functions.columns import ColumnOrName, as_column, spare_name
 from coverledger.operators.joins import split_join
 from coverledger.session import share_library
+from coverledger.sources.storage import materialize
 
 # Array code needs tens of bytes per character, so it gets its texts in small portions.
 _PORTION_BYTES = 1 << 19
@@ -75,6 +77,38 @@ def with_lookup(frame: DataFrame, key: Column, lookup: DataFrame, names: Sequenc
     return _unpacked(split_join(frame.withColumn(on, key), packed, on, "left").drop(on), found)
 
 
+def with_sparse_lookup(
+    frame: DataFrame, key: Column, lookup: DataFrame, names: Sequence[str], filter_words: int = 1 << 19
+) -> DataFrame:
+    """:func:`with_lookup` for wide rows of which few have a match. A Bloom filter keeps the others out of the shuffle.
+
+    The filter has at most ``filter_words`` words of 64 bits, and a key sets three bits in one of them. It costs a second
+    scan of ``frame``, so it is left out if the keys are too many for it to turn rows away. The rows are the same.
+    """
+    stored = materialize(lookup)
+    if stored.count() > 32 * filter_words:
+        return with_lookup(frame, key, stored, names)
+
+    def slot(of: Column) -> tuple[Column, Column]:
+        digest = F.xxhash64(of)
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(digest, at)) for at in (40, 46, 52))
+        return F.pmod(digest, F.lit(filter_words)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+    number, word = spare_name("_number", frame), spare_name("_word", frame)
+    place, mask = slot(F.col("key"))
+    words = F.broadcast(stored.groupBy(place.alias(number)).agg(F.bit_or(mask).alias(word)))
+    place, mask = slot(key)
+    probed, may_match = frame.join(words, place == F.col(number), "left"), F.col(word).bitwiseAND(mask).eqNullSafe(mask)
+    # The lookup grows with the input, so it is never broadcast itself.
+    matched = with_lookup(probed.where(may_match).drop(number, word), key, stored.hint("merge"), names)
+    absent = {name: F.lit(None).cast(stored.schema[name].dataType) for name in names}
+    return matched.union(probed.where(~may_match).drop(number, word).withColumns(absent))
+
+
+def _six_bits(number: Column, first: int) -> Column:
+    return F.shiftrightunsigned(number, first).bitwiseAND(63).cast("int")
+
+
 def _unpacked(frame: DataFrame, name: str) -> DataFrame:
     fields = frame.schema[name].dataType.names
     return frame.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.columns import FINGERPRINT, fingerprint
-from coverledger.llm.frames import document_key, with_lookup
+from coverledger.llm.frames import document_key, with_sparse_lookup
 from coverledger.llm.spans import SPANS, covered, gaps, let, merge_spans
 from coverledger.operators.joins import split_join
 from coverledger.sources.storage import materialize
@@ -23,7 +23,9 @@ def remove_repeated_lines(
     lines between them go with it. Earlier means in a document with a smaller id (null last, ties by a hash of the
     text) or higher up in the same one. Adds ``n_lines``, ``n_removed`` and ``removed``, the merged spans of line
     numbers from 0. A null text stays null and has no lines, a text shorter than a window stays as it is, and one that
-    loses every line becomes empty. Rows equal in id and text count as one document and get the same result.
+    loses every line becomes empty. Rows equal in id and text count as one document and get the same result. A very
+    long text is compared to its last line, an empty table stays empty, and input columns named like the results are
+    replaced.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
@@ -35,12 +37,11 @@ def remove_repeated_lines(
     firsts = windows.groupBy(*FINGERPRINT).agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     later = split_join(windows, firsts.where("occurrences > 1"), FINGERPRINT).where(place > F.col("first"))
     gathered = later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    # The cuts grow with the corpus, so they are never broadcast and the plan is the same at every size.
-    cuts = gathered.select("key", merge_spans(F.col("spans")).alias("removed")).hint("merge")
+    cuts = gathered.select("key", merge_spans(F.col("spans")).alias("removed"))
 
     removed = F.coalesce("removed", F.array().cast(SPANS))
     rest = F.array_join(F.flatten(gaps(lines, removed)), "\n")
-    return with_lookup(docs, key, cuts, ["removed"]).withColumns(
+    return with_sparse_lookup(docs, key, cuts, ["removed"]).withColumns(
         {
             text: F.when(F.isnull("removed"), F.col(text)).otherwise(rest),
             "removed": removed,

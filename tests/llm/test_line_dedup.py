@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from coverledger.llm.frames import with_sparse_lookup
 from coverledger.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, clutter_survives, cluttered, documents, picked
 
@@ -43,5 +47,14 @@ def test_overlapping_windows_merge_and_the_first_occurrence_stays(spark):
     assert {row.doc_id: row.removed for row in found} == {1: [], 2: [(1, 6), (7, 10)], 3: [], None: [(0, 3)]}
 
 
+@pytest.mark.parametrize("filter_words", [1, 4, 1 << 19])
+def test_a_full_crowded_or_roomy_filter_loses_no_match(spark, filter_words):
+    lookup = spark.range(100).selectExpr("7 * id AS key", "string(id) AS seventh")
+    rows = cluttered(spark.range(1000).selectExpr("nullif(id, 14) AS id"), "seventh", "_word")
+    found = with_sparse_lookup(rows, F.col("id"), lookup, ["seventh"], filter_words).collect()
+    expected = {(at, str(at // 7) if at in range(0, 700, 7) else None): 1 for at in range(1000) if at != 14}
+    assert picked(found, "id seventh") == {**expected, (None, None): 1} and clutter_survives(found)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

@@ -1,4 +1,4 @@
-"""Cutting the unit sphere into cells by spherical k-means, and choosing the cells in which a vector seeks its copies."""
+"""Cutting the unit sphere into cells by spherical k-means, and choosing where a vector seeks its copies."""
 
 from __future__ import annotations
 

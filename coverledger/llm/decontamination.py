@@ -57,7 +57,8 @@ def find_contamination(
     def hits_of(items: DataFrame) -> DataFrame:
         """A filter on the scan's result would have it worked out twice, so clean documents are exploded away."""
         found = F.explode(F.filter(F.array(scan(items)), lambda one: F.size(one["spans"]) > 0))
-        return materialize(docs.select(text, found.alias(latest)).select(key.alias("key"), F.col(latest).alias("found")))
+        hit = docs.select(text, found.alias(latest))
+        return materialize(hit.select(key.alias("key"), F.col(latest).alias("found")))
 
     key = F.sha2(text, 256)
     latest, stored = spare_name("_latest", docs), spare_name("_stored", docs)

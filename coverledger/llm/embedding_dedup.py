@@ -1,8 +1,8 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosine products within cells, one survivor per group.
 
-Cells as in Abbas et al., "SemDeDup" (2023), would miss a pair that a cell border runs through. So a vector also *visits*
-the few cells that are next nearest, and is compared with their residents. The number of cells grows with the data,
-which keeps the copies shuffled and the comparisons made per vector the same at every size.
+Cells as in Abbas et al., "SemDeDup" (2023), would miss a pair that a cell border runs through. So a vector also
+*visits* the few cells that are next nearest, and is compared with their residents. The number of cells grows with the
+data, which keeps the copies shuffled and the comparisons made per vector the same at every size.
 """
 
 from __future__ import annotations

@@ -82,8 +82,8 @@ def with_sparse_lookup(
 ) -> DataFrame:
     """:func:`with_lookup` for wide rows of which few have a match. A Bloom filter keeps the others out of the shuffle.
 
-    The filter has at most ``filter_words`` words of 64 bits, and a key sets three bits in one of them. It costs a second
-    scan of ``frame``, so it is left out if the keys are too many for it to turn rows away. The rows are the same.
+    The filter has at most ``filter_words`` words of 64 bits, and a key sets three bits in one of them. It costs a
+    second scan, so it is left out if the keys are too many for it to turn rows away. The rows are the same.
     """
     stored = materialize(lookup)
     if stored.count() > 32 * filter_words:

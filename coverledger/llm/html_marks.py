@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from enum import Enum, auto
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-# Words in a class, id or role. Those for adverts and the web's own jargon have one meaning; everyday words have several.
+# Words in a class, id or role. Those for adverts and the web's jargon have one meaning; the others have several.
 _ADVERT_WORDS = frozenset("ad ads adsense advert advertisement adverts promo sponsored".split())
 _JARGON = _ADVERT_WORDS | frozenset(
     "breadcrumb breadcrumbs contentinfo cookie cookies disqus footer gdpr masthead modal nav navbar newsletter pager "
@@ -19,9 +19,9 @@ _FURNITURE_WORDS = _JARGON | frozenset(
 )
 # Words that only tell a part's shape or place, as in "comment-list" or "top-menu".
 _LAYOUT_WORDS = frozenset(
-    "area articles bar block body bottom box button buttons col container content form global header icons inline inner "
-    "item items js left link links list main outer page panel post posts primary reader right section site slot stories "
-    "text thread title tools top user wrap wrapper".split()
+    "area articles bar block body bottom box button buttons col container content form global header icons inline "
+    "inner item items js left link links list main outer page panel post posts primary reader right section site slot "
+    "stories text thread title tools top user wrap wrapper".split()
 )
 # Whole classes, ids or roles by which sites name the article itself.
 _MAIN_NAMES = frozenset(

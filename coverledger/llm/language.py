@@ -125,7 +125,7 @@ def fit_to_sample(
     # A label with a single text is likely a stray one. As a landmark that text would be learned by heart.
     seats: Counter[str] = Counter()
     for is_stray in (False, True):
-        claims = {language: len(found) for language, found in examples.items() if (len(sample[language]) == 1) == is_stray}
+        claims = {name: len(found) for name, found in examples.items() if (len(sample[name]) == 1) == is_stray}
         seats += apportion(claims, landmarks - seats.total())
     chosen = [next(windows(example)) for language, found in examples.items() for example in found[: seats[language]]]
     marks = Landmarks(chosen, longest_gram)

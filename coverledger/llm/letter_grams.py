@@ -92,7 +92,7 @@ def gram_hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
 
 
 def _running_grams(text: bytes) -> Iterator[list[np.ndarray]]:
-    """Per window and length, the sequence that begins at each letter and before each word. Numbers count for nothing."""
+    """Per window and length, the sequence that begins at each letter and before each word. Numbers are skipped."""
     for window in windows(text):
         codes = letters(window, 1)
         codes = codes[:-1][(codes[:-1] != _SPACE) | (codes[1:] != _SPACE)]

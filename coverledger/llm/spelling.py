@@ -2,7 +2,7 @@
 
 Two words that are one edit apart agree in the first half of the shorter one or in its second half. So the vocabulary
 is dealt into short sorted lists of words that share a length and a half, which tasks scan as described in
-:mod:`coverledger.llm.sorted_words`. A list that is too long is divided again by the halves of what is left of its words.
+:mod:`coverledger.llm.sorted_words`. A list that is too long is divided again by halving what is left of its words.
 """
 
 from __future__ import annotations

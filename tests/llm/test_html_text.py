@@ -98,7 +98,7 @@ PAGES = {
         f'<div class="cookies">{STORY[:98]}</div><div>{f"<p>{RUSSIAN}</p>" * 8}</div>{LINKS}',
         [RUSSIAN] * 8,
     ),
-    "one heading and one short paragraph": (f"{LINKS}<h2>Closed</h2><p>Back soon.</p>{LINKS}", ["Closed", "Back soon."]),
+    "a heading and a short paragraph": (f"{LINKS}<h2>Closed</h2><p>Back soon.</p>{LINKS}", ["Closed", "Back soon."]),
     "a state among the classes of the article": (
         f'<main><a href="/">Home</a><article class="post comments-open"><h1>Flood</h1><p>{STORY}</p></article></main>',
         ["Flood", STORY],
@@ -108,7 +108,8 @@ PAGES = {
         ["Flood", STORY],
     ),
     "sections named after their subject": (
-        f"""<article><h1>Flood</h1><p>{STORY}</p><section id="related-work"><h2>Related work</h2><p>{OTHER}</p></section>
+        f"""<article><h1>Flood</h1><p>{STORY}</p>
+        <section id="related-work"><h2>Related work</h2><p>{OTHER}</p></section>
         <section id="social-impact"><h2>Social impact</h2><p>Grave.</p></section></article>{LINKS}""",
         ["Flood", STORY, "Related work", OTHER, "Social impact", "Grave."],
     ),

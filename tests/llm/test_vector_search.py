@@ -42,7 +42,8 @@ def test_boxes_are_tight_and_halves_are_even():
     tree = KdTree(np.arange(1000), points, 16)
     assert {len(rows) for rows in tree.leaves.values()} == {15, 16}
     for node, rows in tree.leaves.items():
-        assert (tree.low[node] == points[rows].min(axis=0)).all() and (tree.high[node] == points[rows].max(axis=0)).all()
+        assert (tree.low[node] == points[rows].min(axis=0)).all()
+        assert (tree.high[node] == points[rows].max(axis=0)).all()
 
 
 def test_bounds_spare_most_pairs_and_carry_over_to_the_next_tree():

@@ -1,4 +1,4 @@
-"""Column expressions for the XML of spreadsheet cells, so that the rows of one workbook are rendered on all executors."""
+"""Column expressions for the XML of spreadsheet cells, so that all executors can render one workbook."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ TEXT, GROUPED_DIGITS, PERCENT = range(3)
 IN_TOTAL, HEADING = 3, 6
 
 _LONGEST_TEXT = 32_767
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 

@@ -1,7 +1,7 @@
 """Writing tables as many xlsx workbooks, one per reader, with a tab per table.
 
-Spark numbers the rows, deals them out to tabs, adds them up and renders them as XML, and none of that gathers a reader's
-rows in one place. Only zipping does, since a file has one writer; that task streams its rows and holds none of them.
+Spark numbers the rows, deals them out to tabs, adds them up and renders them as XML, and none of that gathers a
+reader's rows in one place. Only zipping does, since a file has one writer; that task streams its rows.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from coverledger.functions import cells
 from coverledger.functions.columns import or_blank, or_zero
 from coverledger.functions.text import FORBIDDEN_IN_TAB_NAMES, LONGEST_TAB_NAME, fold_accents
 from coverledger.operators.running import slice_by_value, with_position
+from coverledger.operators.summaries import zero_fill
 from coverledger.session import shuffle_tasks
 from coverledger.sources import xlsx_package
 from coverledger.sources.storage import exists, full_address, materialize
@@ -64,7 +65,7 @@ class Tab:
 
 
 class Workbooks(NamedTuple):
-    """Written files. ``sheets`` has a row per tab of a ``reader``'s ``file``: its ``sheet`` name, ``table`` and ``rows``."""
+    """Written files. ``sheets`` lists each ``reader``'s ``file`` and every ``sheet``'s ``table`` and ``rows``."""
 
     folder: str
     tabs: Sequence[Tab]
@@ -97,7 +98,8 @@ def write_workbooks(tables: Sequence[tuple[Tab, DataFrame]], folder: str, capaci
     sheets = materialize(_describe_sheets(rows, tabs))
 
     place = ("reader", "table", "part")
-    edges = sheets.selectExpr(*place, "file", "sheet", "bytes", "stack(2, 1L, opening, rows + 2, closing) AS (line, xml)")
+    around = "stack(2, 1L, opening, rows + 2, closing) AS (line, xml)"
+    edges = sheets.selectExpr(*place, "file", "sheet", "bytes", around)
     pieces = edges.unionByName(rows.drop("cells"), allowMissingColumns=True).repartition(shuffle_tasks(spark), "reader")
     _zip_files(pieces.sortWithinPartitions(*place, "line"), full_address(spark, folder))
     return Workbooks(folder, tabs, sheets.select("reader", "file", "sheet", "table", "rows"))
@@ -115,7 +117,7 @@ def _of_table(values: list, kind: str) -> Column:
 
 
 def _columns(tabs: Sequence[Tab]) -> Column:
-    """What each column of the row's table is. A ratio has the places of the measures ``above`` and ``below`` its line."""
+    """What each column of the row's table is. A ratio has the places of what is ``above`` and ``below`` its line."""
 
     def described(tab: Tab, name: str) -> dict:
         style = cells.GROUPED_DIGITS if name in tab.measures else cells.PERCENT if name in tab.ratios else cells.TEXT
@@ -149,7 +151,8 @@ def _total_row(tabs: Sequence[Tab]) -> Column:
     def cell(column: Column, at: Column) -> Column:
         style, sides = column["style"], (column["above"], column["below"])
         visible_sum = F.format_string("SUBTOTAL(9,%1$s2:%1$s%2$s)", column["letters"], line - 1)
-        quotient = F.format_string("IF(%3$s%1$s>0,%2$s%1$s/%3$s%1$s,0)", line, *(columns[at]["letters"] for at in sides))
+        addresses = (F.concat(columns[side]["letters"], line) for side in sides)
+        quotient = F.format_string("IF(%2$s>0,%1$s/%2$s,0)", *addresses)
         above, below = (sums[side].cast("double") for side in sides)
         ratio = F.when(below > 0, above / below).otherwise(0)
         return (
@@ -164,7 +167,8 @@ def _total_row(tabs: Sequence[Tab]) -> Column:
 def _describe_sheets(rows: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     """One row per tab of every file, empty ones too, with its names and the XML before and after its data rows."""
     sheet = ["reader", "table", "part"]
-    is_sampled, is_measure = F.col("line") <= _WIDTH_SAMPLE + 1, _columns(tabs)[F.col("at")]["style"] == cells.GROUPED_DIGITS
+    is_sampled = F.col("line") <= _WIDTH_SAMPLE + 1
+    is_measure = _columns(tabs)[F.col("at")]["style"] == cells.GROUPED_DIGITS
     values = rows.select(*sheet, "line", F.posexplode("cells").alias("at", "value")).where(is_sampled | is_measure)
     per_column = values.groupBy(*sheet, "at").agg(
         F.sum(F.when(is_measure, F.col("value")).cast("decimal(38,6)")).alias("sum"),
@@ -173,9 +177,8 @@ def _describe_sheets(rows: DataFrame, tabs: Sequence[Tab]) -> DataFrame:
     figures = per_column.groupBy(*sheet).agg(F.sort_array(F.collect_list(F.struct("at", "sum", "length"))).alias("of"))
     sizes = rows.groupBy(*sheet).agg(F.count("*").alias("rows"), F.sum(F.octet_length("xml")).alias("bytes"))
     every_tab = rows.select("reader").distinct().withColumn("table", F.explode(F.lit(list(range(len(tabs))))))
-    sheets = every_tab.join(sizes.join(figures, sheet), sheet[:2], "left").withColumns(
-        {"columns": _columns(tabs), "sums": F.col("of.sum"), **{name: or_zero(name) for name in ("part", "rows", "bytes")}}
-    )
+    known = zero_fill(every_tab.join(sizes.join(figures, sheet), sheet[:2], "left"), ["part", "rows", "bytes"])
+    sheets = known.withColumns({"columns": _columns(tabs), "sums": F.col("of.sum")})
 
     def sized(column: Column, at: Column) -> Column:
         needed = F.greatest(F.length(column["heading"]), F.col("of.length")[at]) + _WIDTH_MARGIN

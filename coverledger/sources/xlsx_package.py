@@ -50,8 +50,9 @@ def write_package(stream: BinaryIO, tabs: Iterable[tuple[str, int, Iterable[byte
 
 def _framing_parts(names: list[str]) -> dict[str, str]:
     """The parts that tell a reader which tabs there are and where to find them."""
-    kinds = {f"worksheets/sheet{number}.xml": "worksheet" for number, _ in enumerate(names, 1)} | {"styles.xml": "styles"}
-    listed = "".join(f'<sheet name={quoteattr(name)} sheetId="{at}" r:id="rId{at}"/>' for at, name in enumerate(names, 1))
+    tabs = dict(enumerate(map(quoteattr, names), 1))
+    kinds = {f"worksheets/sheet{number}.xml": "worksheet" for number in tabs} | {"styles.xml": "styles"}
+    listed = "".join(f'<sheet name={name} sheetId="{number}" r:id="rId{number}"/>' for number, name in tabs.items())
     types = f'<Default Extension="rels" ContentType="{_LINKS_TYPE}"/>' + "".join(
         f'<Override PartName="/xl/{path}" ContentType="{_PART_TYPE.format(kind)}"/>'
         for path, kind in {"workbook.xml": "sheet.main", **kinds}.items()

@@ -27,7 +27,7 @@ HEADINGS = {"name": "Name <&>", "due": "Due", "paid": "Paid", "share": "Share"}
 TAB = Tab("Fees & dues of a very long name", HEADINGS, ["due", "paid"], {"share": ("paid", "due")}, "name", "All")
 FEES = "reader string, name string, due decimal(9,6), paid bigint, share double"
 # Made up to break a spreadsheet.
-AWKWARD = ["007", "=1+1", " <b>&amp; ", "a\r\nb\t", "\x00\x0b￿", "_x0041_", "_x0041\x01", "😀" * 20_000, "é" * 40_000]
+AWKWARD = ["007", "=1+1", " <b>&amp; ", "a\r\nb\t", "\x00\x0b\uffff", "_x0041_", "_x0041\x01", "😀" * 20_000, "é" * 40_000]
 
 
 def opened(path: Path) -> dict[str, ElementTree.Element]:
@@ -89,8 +89,10 @@ def test_each_director_gets_exactly_their_rows(spark, request, tmp_path, tables)
     for report, tab in TAB_NAMES.items():
         columns, found = run_sql(data_dir, expected_sql(report))
         names = [name for name, _ in columns if name not in ROW_IDS]
-        records = (dict(zip(dict(columns), row)) for row in found)
-        expected = Counter(((row["sd_name"] or "").upper(), *map(in_a_cell, names, map(row.get, names))) for row in records)
+        expected = Counter(
+            ((record["sd_name"] or "").upper(), *(in_a_cell(name, record[name]) for name in names))
+            for record in (dict(zip(dict(columns), row)) for row in found)
+        )
         grids = {director: grid(book[tab]) for director, book in books.items()}
         assert Counter((director, *row) for director, rows in grids.items() for row in rows[1:-1]) == expected
         for headings, *rows in grids.values():
@@ -102,8 +104,8 @@ def test_each_director_gets_exactly_their_rows(spark, request, tmp_path, tables)
 
 
 def test_totals_follow_the_filter_and_long_tables_go_on_in_further_tabs(spark, tmp_path, like_a_cluster):
-    rows = [("a", f"n{paid}", Decimal("2.500001"), paid, 0.25) for paid in range(1, 8)] + [("á", None, None, None, None)]
-    books = written(spark, tmp_path / "books", rows, capacity=3)
+    rows = [("a", f"n{paid}", Decimal("2.500001"), paid, 0.25) for paid in range(1, 8)]
+    books = written(spark, tmp_path / "books", [*rows, ("á", None, None, None, None)], capacity=3)
     assert list(books["a"]) == [TAB.name, f"{TAB.name[:27]} (2)", f"{TAB.name[:27]} (3)"]
     assert [row[2] for tab in books["a"].values() for row in grid(tab)[1:-1]] == [1, 2, 3, 4, 5, 6, 7]
     first = books["a"][TAB.name]
@@ -111,7 +113,8 @@ def test_totals_follow_the_filter_and_long_tables_go_on_in_further_tabs(spark, t
     formulas = [formula.text for formula in first.iterfind(".//{*}f")]
     assert formulas == ["SUBTOTAL(9,B2:B4)", "SUBTOTAL(9,C2:C4)", "IF(B5>0,C5/B5,0)"]
     assert first.find("{*}autoFilter").get("ref") == "A1:D4" and first.find(".//{*}pane").get("state") == "frozen"
-    assert {tuple(cell.get("format") for cell in row) for row in first.find("{*}sheetData")[1:]} == {("0", "3", "3", "10")}
+    formats = {tuple(cell.get("format") for cell in row) for row in first.find("{*}sheetData")[1:]}
+    assert formats == {("0", "3", "3", "10")}
     assert grid(books["á"][TAB.name])[1:] == [(None, 0, 0, None), ("All", 0, 0, 0)]
 
 

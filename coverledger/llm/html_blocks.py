@@ -24,7 +24,6 @@ _SILENT_TAGS = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile("<[a-zA-Z/!?]")
-# Beyond every code point, and possibly too long for Python to read as a number.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
@@ -72,12 +71,17 @@ class _Element(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Read broken markup as far as it goes. A page cut off within a tag loses that tag."""
-    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    html = without_overlong_references(html)
     if cut_tag := _TAG_START.search(html, html.rfind(">") + 1):
         html = html[: cut_tag.start()]
     return _PageReader().read(html)
 
 
+def without_overlong_references(html: str) -> str:
+    """Replace the character references that are beyond every code point, and may be too long to read as numbers."""
+    return _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+
+
 def within_any(spans: Iterable[range], count: int) -> list[bool]:
     """For each of ``count`` blocks, whether one of the spans has it."""
     steps = [0] * (count + 1)

@@ -7,7 +7,6 @@ web corpora", 2011). The rules need no semantic markup. Where a page has some, i
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress
@@ -24,8 +23,6 @@ from coverledger.llm.stop_words import STARTER_WORDS, WORD, learn_stop_words
 # Grades. Those between the two ends are undecided.
 BAD, POOR, SHORT, FAIR, GOOD = range(-2, 3)
 
-_WORD = re.compile(WORD)
-
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -58,7 +55,7 @@ class BlockRules:
             else:
                 grades.append(POOR if "©" in block.text and len(block.text) < self.long_length else SHORT)
             if grades[place] == SHORT and len(block.text) >= self.short_length:
-                words = _WORD.findall(block.text.lower())
+                words = WORD.findall(block.text.lower())
                 measured[place] = sum(map(self.stop_words.__contains__, words)), max(len(words), 1)
         is_known = sum(stops - self.low_stop_words * words for stops, words in measured.values()) >= 0
         for place, (stops, words) in measured.items():

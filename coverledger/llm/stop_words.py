@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverledger.llm.html_blocks import without_overlong_references
 from coverledger.operators.joins import split_join
+from coverledger.session import share_library
 from coverledger.sources.storage import materialize
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese set no spaces, so each of their characters counts as a word.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
-_DIGITS_AND_SIGNS = r"\x00-\x40\x5b-\x60\x7b-\xbf -⯿　-〿＀-￯"
-# Reads the same to Python and to Java.
-WORD = f"[^{_UNSPACED}{_DIGITS_AND_SIGNS}]+|[{_UNSPACED}]"
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+_DIGITS_AND_SIGNS = r"\x00-\x40\x5b-\x60\x7b-\xbf\u2000-\u2bff\u3000-\u303f\uff00-\uffef"
+WORD = re.compile(f"[^{_UNSPACED}{_DIGITS_AND_SIGNS}]+|[{_UNSPACED}]")
 
 # The commonest function words of English, German, French, Spanish and Vietnamese, for crawls too small to learn from.
 STARTER_WORDS = frozenset(
@@ -26,10 +33,10 @@ STARTER_WORDS = frozenset(
     """.split()
 )
 
-_DECLARED_LANGUAGE = r"""(?i)<html[^<>]*?\slang\s*=\s*["']?([a-z]{2})"""
-_UNSEEN = r"(?is)<(?:(script|style)\b.*?(?:</\1|\z)|!--.*?(?:--(?=>)|\z))|&#?\w++;"
+_DECLARED_LANGUAGE = re.compile(r"""(?ai)<html[^<>]*?\slang\s*=\s*["']?([a-z]{2})""")
+_UNSEEN = re.compile(r"(?s)<(?i:(script|style)\b.*?(?:</\1|\Z)|!--.*?(?:--(?=>)|\Z))")
 # Menu entries, labels and most links are shorter than this.
-_RUNNING_TEXT = r">([^<>]{70,}+)"
+_RUNNING_TEXT = re.compile(r">([^<>]{70,}+)")
 _LONGEST_WORD = 5
 _LEAST_SHARE = 0.001
 
@@ -41,12 +48,9 @@ def count_stop_words(pages: DataFrame, coverage: float = 0.3, min_count: int = 2
     which is at least a thousandth, and must occur ``min_count`` times. The language is the two letters that a page
     declares, or empty. Every page counts whole and as often as it is there; null pages and empty tables give nothing.
     """
-    runs = F.regexp_extract_all(F.regexp_replace(html, _UNSEEN, " "), F.lit(_RUNNING_TEXT))
-    prose = pages.select(F.lower(F.regexp_extract(html, _DECLARED_LANGUAGE, 1)).alias("language"), runs.alias("runs"))
-    words = F.explode(F.regexp_extract_all(F.array_join("runs", " "), F.lit(WORD), 0))
-    # Longer words only add to the size of the text, so the shuffle does not carry the whole vocabulary.
-    short = F.when(F.length("word") <= _LONGEST_WORD, F.lower("word")).alias("word")
-    counts = materialize(prose.select("language", words.alias("word")).groupBy("language", short).count())
+    share_library(pages.sparkSession)
+    tallies = pages.select(F.col(html).cast("binary")).mapInArrow(_tally, "language string, word string, count bigint")
+    counts = materialize(tallies.groupBy("language", "word").agg(F.sum("count").alias("count")))
 
     sizes = counts.groupBy("language").agg(F.sum("count").alias("size"))
     recurring = counts.where(F.isnotnull("word") & (F.col("count") >= min_count))
@@ -59,3 +63,18 @@ def count_stop_words(pages: DataFrame, coverage: float = 0.3, min_count: int = 2
 def learn_stop_words(pages: DataFrame, coverage: float = 0.3, html: str = "html") -> frozenset[str]:
     """The starter words and those of :func:`count_stop_words`: at most a thousand for each of 677 languages."""
     return STARTER_WORDS | {word for (word,) in count_stop_words(pages, coverage, html=html).select("word").collect()}
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's word counts. Longer words are counted together as null, which keeps them out of the shuffle."""
+    for batch in batches:
+        counts: dict[str, Counter[str]] = defaultdict(Counter)
+        for page in (content.as_py().decode(errors="replace") for content in batch[0].drop_null()):
+            declared = _DECLARED_LANGUAGE.search(page)
+            text = " ".join(_RUNNING_TEXT.findall(_UNSEEN.sub(" ", without_overlong_references(page))))
+            counts[declared[1].lower() if declared else ""].update(WORD.findall(unescape(text).lower()))
+        for language, words in counts.items():
+            short = {word: count for word, count in words.items() if len(word) <= _LONGEST_WORD}
+            short[None] = words.total() - sum(short.values())
+            columns = [[language] * len(short), pa.array(short, pa.string()), list(short.values())]
+            yield pa.record_batch(columns, ["language", "word", "count"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger import schemas
+from coverledger.operators.joins import split_join
 from coverledger.session import share_library, shuffle_tasks
 from coverledger.sources.storage import exists, full_address, materialize
 from coverledger.sources.tables import Inputs, MissingInputError, Tables
@@ -56,7 +57,7 @@ def read_deliveries(spark: SparkSession, locations: Locations, books: Books = "f
 
     What is sought and not there has a row without content. A file that belongs to no book has a row with neither
     content nor ``book_id``: under a manifest any file that it leaves out, and otherwise an xlsx file that is hidden, is
-    a lock file or does not match.
+    a lock file, does not match, or repeats another part of its book byte for byte, as a second download does.
     """
     places = _Places(spark, locations)
     if isinstance(books, DataFrame):
@@ -65,7 +66,8 @@ def read_deliveries(spark: SparkSession, locations: Locations, books: Books = "f
         raise MissingInputError(f"no workbooks found; looked in {', '.join(places.locations.values())}")
     if books == "file" and all(location.lower().endswith(".xlsx") for location in places.locations.values()):
         books = "location"
-    return materialize(places.with_content(_by_pattern(places, BOOK_RULES.get(books, books))))
+    files = materialize(places.with_content(_by_pattern(places, BOOK_RULES.get(books, books))))
+    return files if books == "file" else _each_part_once(files)
 
 
 def delivered_files(
@@ -153,6 +155,20 @@ def _by_pattern(places: _Places, pattern: str) -> DataFrame:
     return found.unionByName(absent, allowMissingColumns=True).withColumn("book_id", book_id)
 
 
+def _each_part_once(files: DataFrame) -> DataFrame:
+    """Of a book's equal files at one location, only that with the shortest path stays in it. Digests are compared."""
+    part = ["book_id", "priority", "digest"]
+    digests = files.where("length(content) > 0").withColumn("digest", F.sha2("content", 256)).drop("content")
+    first = F.min(F.struct(F.length("path"), "path"))["path"].alias("first")
+    repeated = materialize(digests.groupBy(part).agg(first, F.count("*").alias("copies")).where("copies > 1"))
+    if repeated.isEmpty():
+        return files
+    surplus = split_join(digests, repeated, part).where("path <> first")
+    marks = materialize(surplus.selectExpr("path", "priority", "true AS is_surplus"))
+    cleared = {name: F.when(F.isnull("is_surplus"), F.col(name)) for name in ("book_id", "content")}
+    return files.join(marks, ["path", "priority"], "left").withColumns(cleared).select(files.columns)
+
+
 def _by_manifest(places: _Places, manifest: DataFrame) -> DataFrame:
     if lacking := {"book_id", "priority", "file"} - set(manifest.columns):
         raise schemas.SchemaError(f"manifest: columns {', '.join(sorted(lacking))} are missing")

@@ -152,3 +152,17 @@ def test_the_command_line_takes_an_inventory_by_a_csv_manifest(spark, tmp_path):
     assert main([*command, f"{tmp_path}/none.csv"]) == 2
     with pytest.raises(SchemaError, match="must be one of"):
         read_manifest(spark, f"{tmp_path}/typo.csv")
+
+
+def test_a_part_that_was_downloaded_twice_counts_once(spark, tmp_path, like_a_cluster):
+    # The contents are made up; nothing opens them here.
+    parts = {"today/staff.xlsx": b"a", "today/south.xlsx": b"b", "today/east/staff.xlsx": b"a", "old/staff.xlsx": b"a"}
+    failed = {"old/one.xlsx": b"", "old/two.xlsx": b""}
+    repeats = {"today/staff (1).xlsx": b"a", "today/Copy of staff.xlsx": b"a"}
+    for name, content in (parts | failed | repeats).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    rows = read_deliveries(spark, [f"{tmp_path}/today", f"{tmp_path}/old"], "folder").collect()
+    files = {row.path.removeprefix(f"{tmp_path}/"): row for row in rows}
+    assert {name: row.content for name, row in files.items() if row.content is not None} == parts | failed
+    assert {name for name, row in files.items() if row.book_id is None} == set(repeats)

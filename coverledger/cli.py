@@ -97,6 +97,12 @@ def _runs(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return rows.where(rows.run_date == args.run_date) if args.run_date else rows
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    editions.withdraw_edition(spark, args.out, settings, args.edition, args.reason)
+    rows = editions.read_runs(spark, args.out)
+    return rows.where(rows.run_date == settings.run_date)
+
+
 def _changes(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     current = editions.current_edition(spark, args.out, settings)
     return changes.changes_since(spark, args.out, settings, current and editions.replaced_edition(spark, current))
@@ -193,6 +199,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out", required=True, help="root of the published reports")
         command.set_defaults(job=job)
 
+    withdraw = commands.add_parser("withdraw", parents=[common], help="take back a wrong edition of the run day")
+    withdraw.add_argument("edition", type=int, help="its number, as listed by runs")
+    withdraw.add_argument("--reason", required=True, help="kept with the run")
+    withdraw.add_argument("--out", required=True, help="root of the published reports")
+    withdraw.set_defaults(job=_withdraw)
+
     stream = commands.add_parser("stream", parents=[common], help="work off newly arrived files, then stop")
     stream.add_argument("name", choices=["reports", *LEDGER_STREAMS, *PRICED_STREAMS])
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")

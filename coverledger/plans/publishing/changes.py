@@ -16,7 +16,7 @@ from coverledger.functions.columns import spare_name
 from coverledger.plans.publishing.editions import current_edition, edition_time, replaced_edition
 from coverledger.plans.publishing.presentation import STYLES
 from coverledger.session import side_by_side
-from coverledger.sources.storage import list_paths, write_table
+from coverledger.sources.storage import exists, list_paths, write_table, write_text
 from coverledger.sources.tables import MissingInputError
 
 
@@ -43,6 +43,7 @@ def record_changes(spark: SparkSession, edition: str) -> None:
         write_table(changes, f"{edition}/changes/{name}")
 
     side_by_side(spark, *(partial(record, name) for name in STYLES))
+    write_text(spark, _baseline_marker(edition, replaced), "")
 
 
 def changes_since(spark: SparkSession, root: str, settings: Settings, seen: str | None) -> DataFrame:
@@ -54,7 +55,7 @@ def changes_since(spark: SparkSession, root: str, settings: Settings, seen: str
     edition = current_edition(spark, root, settings)
     if not edition or not list_paths(spark, f"{edition}/changes"):
         raise MissingInputError(f"no edition in Parquet has been published in {root} for {settings.run_date}")
-    is_unchanged, is_next = seen == edition, seen == replaced_edition(spark, edition)
+    is_unchanged, is_next = seen == edition, exists(spark, _baseline_marker(edition, seen))
     edition_at = f"TIMESTAMP_NTZ '{edition_time(spark, edition)}' AS edition_at"
 
     def counted(name: str) -> DataFrame:
@@ -71,6 +72,11 @@ def changes_since(spark: SparkSession, root: str, settings: Settings, seen: str
     return reduce(DataFrame.union, side_by_side(spark, *(partial(counted, name) for name in STYLES)))
 
 
+def _baseline_marker(edition: str, baseline: str | None) -> str:
+    """Tells what the change tables were made against. A slow run or a withdrawal may put another edition before it."""
+    return f"{edition}/changes/_since-{baseline.rpartition('=')[2] if baseline else 'nothing'}"
+
+
 def _stored(spark: SparkSession, edition: str | None, name: str) -> DataFrame | None:
     """The report as it is read back. An edition that was published as text has nothing to compare."""
     is_typed = edition and list_paths(spark, f"{edition}/{name}/*.parquet")

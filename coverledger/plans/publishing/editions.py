@@ -3,6 +3,7 @@
 Every run writes a new *edition*: a folder below that of its run day, which counts only once it is marked complete. A
 day's latest complete edition replaces its earlier ones, so a run that fails leaves readers with what they had, and the
 next run has nothing to repair. Editions are numbered as their runs begin, so a slow run cannot replace a later one.
+An edition that turns out to be wrong can be withdrawn, which gives readers the one before it again.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from coverledger import schemas
 from coverledger.config import Settings
-from coverledger.sources.storage import commit_folder, committed_folders, list_paths, write_text
+from coverledger.sources.storage import commit_folder, committed_folders, exists, list_paths, write_text
 from coverledger.sources.tables import MissingInputError
 
 DAY_PARTITION: schemas.Schema = {"report_year": "bigint", "report_month": "bigint", "run_date": "date"}
 
 _EVERY_EDITION = "report_year=*/report_month=*/run_date=*/edition=*"
-_RUN_EVENTS: schemas.Schema = {"run_at": "timestamp_ntz", "error": "string"}
+_RUN_EVENTS: schemas.Schema = {"run_at": "timestamp_ntz", "error": "string", "withdrawn": "string"}
+_WITHDRAWAL = "run/withdrawn.json"
 
 
 def month_folder(month: date) -> str:
@@ -56,17 +58,31 @@ def new_edition(spark: SparkSession, root: str, settings: Settings, run_at: date
     commit_folder(spark, folder)
 
 
+def withdraw_edition(spark: SparkSession, root: str, settings: Settings, number: int, reason: str) -> None:
+    """Take back the run day's edition with this ``number``, such as one priced from a wrong rate card.
+
+    Readers get the latest of the others, or nothing for that day. No file is removed, so a read that is under way ends
+    well. Withdrawing an edition again changes nothing. Runs that share the number are withdrawn together.
+    """
+    editions = committed_folders(spark, f"{root}/{day_folder(settings)}/edition={number:04d}-*")
+    if not editions:
+        raise MissingInputError(f"no edition {number} has been published in {root} for {settings.run_date}")
+    for note in (f"{edition}/{_WITHDRAWAL}" for edition in editions):
+        if not exists(spark, note):
+            write_text(spark, note, json.dumps({"withdrawn": reason}))
+
+
 def current_edition(spark: SparkSession, root: str, settings: Settings) -> str | None:
     """The folder that holds the run day's published output, if there is any.
 
     It never changes again, so whoever reads several datasets from it gets those of one run.
     """
-    return max(committed_folders(spark, f"{root}/{day_folder(settings)}/edition=*"), key=_order, default=None)
+    return max(_standing(spark, f"{root}/{day_folder(settings)}/edition=*"), key=_order, default=None)
 
 
 def replaced_edition(spark: SparkSession, edition: str) -> str | None:
     """The same day's last published edition from before the given one, if there is any."""
-    published = committed_folders(spark, f"{edition.rpartition('/')[0]}/edition=*")
+    published = _standing(spark, f"{edition.rpartition('/')[0]}/edition=*")
     return max((other for other in published if _order(other) < _order(edition)), key=_order, default=None)
 
 
@@ -76,10 +92,14 @@ def edition_time(spark: SparkSession, edition: str) -> datetime:
 
 
 def read_published(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """A Parquet dataset of every run day's current edition, with its report year, month and run date."""
-    if not (editions := _current_ones(committed_folders(spark, f"{root}/{_EVERY_EDITION}"))):
+    """A Parquet dataset of every run day's current edition, with its report year, month and run date.
+
+    A column that only some days have is null on the others.
+    """
+    if not (editions := _current_ones(_standing(spark, f"{root}/{_EVERY_EDITION}"))):
         raise MissingInputError(f"nothing has been published in {root}")
-    rows = spark.read.option("basePath", root).parquet(*(f"{edition}/{dataset}" for edition in editions))
+    reader = spark.read.options(basePath=root, mergeSchema=True)
+    rows = reader.parquet(*(f"{edition}/{dataset}" for edition in editions))
     return rows.drop("edition").withColumns({name: F.col(name).cast(kind) for name, kind in DAY_PARTITION.items()})
 
 
@@ -87,13 +107,15 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """Every run in order: its day, ``edition`` and ``run_at``, whether it was ``published`` and still ``is_current``.
 
     A run that failed has its ``error``. One with neither an error nor a published edition is running or was killed.
+    An edition that was taken back has the reason in ``withdrawn``.
     """
     if not list_paths(spark, f"{root}/{_EVERY_EDITION}/run"):
         raise MissingInputError(f"no run has been recorded in {root}")
     published = committed_folders(spark, f"{root}/{_EVERY_EDITION}")
+    current = _current_ones(_standing(spark, f"{root}/{_EVERY_EDITION}"))
     flags = {
         name: F.col("edition").isin([folder.rpartition("=")[2] for folder in folders])
-        for name, folders in (("published", published), ("is_current", _current_ones(published)))
+        for name, folders in (("published", published), ("is_current", current))
     }
     run = {**DAY_PARTITION, "edition": "string"}
     reader = spark.read.schema(schemas.ddl({**_RUN_EVENTS, **run})).option("basePath", root)
@@ -101,6 +123,12 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
     return events.agg(*(F.max(name).alias(name) for name in _RUN_EVENTS)).withColumns(flags).orderBy(*run)
 
 
+def _standing(spark: SparkSession, pattern: str) -> list[str]:
+    """The editions that match a glob pattern, are complete and have not been withdrawn."""
+    withdrawn = set(list_paths(spark, f"{pattern}/{_WITHDRAWAL}"))
+    return [edition for edition in committed_folders(spark, pattern) if f"{edition}/{_WITHDRAWAL}" not in withdrawn]
+
+
 def _current_ones(editions: list[str]) -> list[str]:
     return list({edition.rpartition("/")[0]: edition for edition in sorted(editions, key=_order)}.values())
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import datetime
+from contextlib import ExitStack
+from datetime import date, datetime
 
 import pytest
 
 from coverledger.cli import main
 from coverledger.plans.publishing import bundle, editions, snapshots
-from coverledger.plans.publishing.changes import changed_rows, changes_since
+from coverledger.plans.publishing.changes import changed_rows, changes_since, record_changes
+from coverledger.plans.publishing.presentation import STYLES
 from coverledger.sources.tables import MissingInputError
 from tests.builders import frame, numbered, write_tables
 from tests.scenario import RATE, ROSTER, SALES, SETTINGS
@@ -89,3 +91,47 @@ def test_readers_learn_what_changed_since_the_edition_that_they_saw(spark, tmp_p
     assert counts(changes_since(spark, out, SETTINGS, first)) == [(at(13), 2, 2, 0), (at(13), 2, 1, 1)]
     assert main(f"changes {place} --save {tmp_path}/changes".split()) == main(f"runs {place}".split()) == 0
     assert counts(spark.read.parquet(f"{tmp_path}/changes")) == [(at(13), 2, 1, 0), (at(13), 2, 0, 0)]
+
+
+def test_a_withdrawn_edition_gives_way_to_the_one_before_it(spark, tmp_path):
+    root = str(tmp_path)
+
+    def withdraw(number: int, reason: str) -> int:
+        return main(f"withdraw {number} --reason {reason} --out {root} --run-date {SETTINGS.run_date}".split())
+
+    for hour in (7, 8):
+        snapshots.publish_snapshot(spark.range(hour, hour + 1), root, SETTINGS, at(hour))
+    under_way = snapshots.read_snapshots(spark, root).select("id")
+    assert [withdraw(2, "rates"), withdraw(2, "again"), withdraw(3, "unknown")] == [0, 0, 2]
+    assert snapshots.read_snapshots(spark, root).select("id").collect() == [(7,)]
+    assert under_way.collect() == [(8,)]
+    runs = editions.read_runs(spark, root).select("published", "is_current", "withdrawn")
+    assert runs.collect() == [(True, True, None), (True, False, "rates")]
+
+    editions.withdraw_edition(spark, root, SETTINGS, 1, "roster")
+    assert editions.current_edition(spark, root, SETTINGS) is None
+    assert snapshots.publish_snapshot(spark.range(9, 10), root, SETTINGS, at(9)).select("id").collect() == [(9,)]
+
+
+def test_a_column_that_a_later_day_adds_is_not_lost(spark, tmp_path):
+    snapshots.publish_snapshot(spark.range(1), str(tmp_path), SETTINGS)
+    wider = spark.range(1, 2).selectExpr("id", "'new' AS note")
+    rows = snapshots.publish_snapshot(wider, str(tmp_path), SETTINGS.on_day(date(2026, 3, 16)))
+    assert rows.orderBy("run_date").select("id", "note").collect() == [(0, None), (1, "new")]
+
+
+def test_changes_are_right_for_a_reader_of_a_run_that_ended_while_the_next_was_under_way(spark, tmp_path):
+    root = str(tmp_path)
+
+    def fill(edition: str, rows: int) -> None:
+        for name in STYLES:
+            spark.range(0, rows, 1, 1).write.parquet(f"{edition}/{name}")
+
+    with ExitStack() as slow_run:
+        fill(slow_run.enter_context(editions.new_edition(spark, root, SETTINGS, at(7))), 2)
+        with editions.new_edition(spark, root, SETTINGS, at(8)) as later:
+            fill(later, 3)
+            record_changes(spark, later)
+            slow_run.close()
+            seen = editions.current_edition(spark, root, SETTINGS)
+    assert {row[1:] for row in changes_since(spark, root, SETTINGS, seen).collect()} == {(at(8), 3, 1, 0)}

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.llm.frames import with_fields
@@ -80,6 +80,19 @@ def fit_codebooks(
     return codebooks
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store the codebooks as a new Parquet table of one row, so that later jobs can encode and decode with them."""
+    arrays = {"shape": codebooks.entries.shape, "numbers": codebooks.entries.ravel()}
+    columns = {name: pa.array([values], pa.list_(pa.int64())) for name, values in arrays.items()}
+    spark.createDataFrame(pa.table({"scale": [codebooks.scale], **columns})).write.parquet(path)
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that :func:`write_codebooks` stored."""
+    (row,) = spark.read.parquet(path).take(2)
+    return Codebooks(np.array(row.numbers, np.int64).reshape(row.shape), row.scale)
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks, vector: str = "embedding") -> DataFrame:
     """Add ``code``, one byte per part, and ``error``, the squared distance of the scaled vector from its entries.
 

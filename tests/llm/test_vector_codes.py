@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coverledger.llm.hadamard import nearest_entries, walsh_transform
-from coverledger.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks
+from coverledger.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks, read_codebooks, write_codebooks
 from tests.llm.corpus import clutter_survives, cluttered, plan_of, table
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -81,3 +81,11 @@ def test_tables_with_few_or_no_usable_vectors(spark):
     assert codes([(1, None)]) == [(None, None)]
     assert codes([(1, [])]) == [(b"\0\0", 0)]
     assert codes([(1, [1.0, 2.0]), (2, [1.0, 3.0])]) == [(b"\0\0", 0), (b"\0\1", 0)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [0.5, -2.0, 3.0]), (2, [1.0]), (3, None)]])
+def test_stored_codebooks_come_back_the_same(spark, tmp_path, rows):
+    fitted = fit_codebooks(table(spark, VECTORS, rows), parts=2, rounds=1, scale=10)
+    write_codebooks(spark, fitted, f"{tmp_path}/codebooks")
+    stored = read_codebooks(spark, f"{tmp_path}/codebooks")
+    assert (stored.scale, stored.entries.shape, stored.digest()) == (10, fitted.entries.shape, fitted.digest())

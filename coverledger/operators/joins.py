@@ -36,6 +36,15 @@ def split_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     return facts.withColumn(name, route).join(lookup.withColumn(name, route), [name, *keys], how).drop(name)
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Make the next join of ``side`` a sort-merge join, which spills and passes neither side through the driver.
+
+    Spark judges a side by the bytes of its files and takes no account of ``explode``. So it would broadcast a table
+    that is a hundred times as large in memory as it expects.
+    """
+    return side.hint("merge")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, how: str = "inner"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.operators.joins import split_join
+from coverledger.operators.joins import shuffled, split_join
 from coverledger.sources.storage import materialize
 
 # Patterns are hashed in pieces of this many characters.
@@ -45,8 +45,9 @@ def closest_of_same_length(probes: DataFrame, known: DataFrame, text: str) -> Da
     asked = probes.withColumn("id", F.xxhash64(text))
     options = known.select(F.xxhash64(text).alias("id"), text)
     left, right = (_patterns(side, f"length({text})", text, with_gaps=False) for side in (asked, options))
-    pairs = left.join(right.toDF("pattern", "option_id"), "pattern").select("id", "option_id").distinct()
-    met = split_join(split_join(pairs, asked, "id"), options.toDF("option_id", "closest"), "option_id")
+    pairs = left.join(shuffled(right.toDF("pattern", "option_id")), "pattern").select("id", "option_id").distinct()
+    met = split_join(pairs, shuffled(asked), "id")
+    met = split_join(met, shuffled(options.toDF("option_id", "closest")), "option_id")
     return (
         met.withColumn("differences", F.levenshtein(text, "closest", 1).cast("bigint"))
         .where(f"differences >= 0 AND length(closest) = length({text})")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverledger.config import Settings
 from coverledger.functions.columns import blank_to_null, first_match, or_zero, totals
 from coverledger.functions.keys import without_zeros
-from coverledger.operators.joins import split_join
+from coverledger.operators.joins import shuffled, split_join
 from coverledger.operators.near_matches import closest_of_same_length
 from coverledger.plans.commissions.attribution import SELLER, known_sellers, with_seller
 from coverledger.plans.commissions.pricing import paid_in_month
@@ -64,7 +64,7 @@ def seller_match_suggestions(sales: DataFrame, roster: DataFrame) -> DataFrame:
     phones = known_sellers(roster)
     sold = with_seller(sales).groupBy(SELLER).agg(F.count("*").alias("sales"), *totals("amount"))
     mistyped = (
-        sold.join(phones, SELLER, "left_anti")
+        sold.join(shuffled(phones), SELLER, "left_anti")
         .withColumn("typed", F.replace(SELLER, F.lit(" ")))
         .where(F.col("typed").rlike(r"^[0-9]+\z"))
         .groupBy("typed")

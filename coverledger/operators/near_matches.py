@@ -2,7 +2,7 @@
 
 A text is expanded into patterns with one position left open. Two texts share a pattern only if they
 match, so an equi-join finds every match and the work grows with the input and the output alone. Only
-hashes of the patterns are shuffled, and each match is confirmed on the texts themselves.
+hashes of the patterns are shuffled, and each match is confirmed on the texts themselves. Nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     structs ``a`` and ``b``, with the text of ``a`` first in code point order.
     """
     numbered = texts.select(F.xxhash64(block, text).alias("id"), block, text, F.struct("*").alias("row"))
-    suspects = numbered.join(_sharing_a_half(numbered, block, text), "id", "left_semi")
+    suspects = numbered.join(shuffled(_sharing_a_half(numbered, block, text)), "id", "left_semi")
     rows = materialize(suspects.select("id", "row"))
     patterns = _patterns(rows.select("id", f"row.{block}", f"row.{text}"), block, text)
 
-    pairs = patterns.toDF("pattern", "id_a").join(patterns.toDF("pattern", "id_b"), "pattern")
+    pairs = patterns.toDF("pattern", "id_a").join(shuffled(patterns.toDF("pattern", "id_b")), "pattern")
     pairs = pairs.where("id_a <> id_b").select("id_a", "id_b").distinct()
     for side in ("a", "b"):
-        pairs = split_join(pairs, rows.toDF(f"id_{side}", side), f"id_{side}")
+        pairs = split_join(pairs, shuffled(rows.toDF(f"id_{side}", side)), f"id_{side}")
     first, second = F.col("a")[text], F.col("b")[text]
     return pairs.where((first < second) & (F.levenshtein(first, second, 1) == 1)).select("a", "b")
 
@@ -65,7 +65,7 @@ def _sharing_a_half(texts: DataFrame, block: str, text: str) -> DataFrame:
         halves.append(F.xxhash64(block, shorter, F.lit("front"), F.left(text, front)))
         halves.append(F.xxhash64(block, shorter, F.lit("back"), F.right(text, shorter - front)))
     expanded = texts.select("id", F.explode(F.array(*halves)).alias("half"))
-    return split_join(expanded, expanded.groupBy("half").count().where("count > 1"), "half", "left_semi")
+    return split_join(expanded, shuffled(expanded.groupBy("half").count().where("count > 1")), "half", "left_semi")
 
 
 def _patterns(texts: DataFrame, block: str, text: str, with_gaps: bool = True) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from coverledger.operators import near_matches
 from coverledger.plans.audits.sellers import seller_match_suggestions
+from coverledger.plans.customers.resolution import similar_insured_names
+from coverledger.sources.storage import materialize
 from tests.builders import frame
 
 
@@ -26,3 +31,19 @@ def test_phones_and_their_patterns_are_not_broadcast(spark, tmp_path):
     suggestions = seller_match_suggestions(sales, roster)
     assert sorted(suggestions.collect()) == [("902", "902", 0, 2, 1, 4), ("903", "901", 1, 2, 2, 2)]
     assert broadcasts(suggestions) == 0
+
+
+def test_names_and_their_patterns_are_not_broadcast(spark, monkeypatch):
+    steps = []
+
+    def noted(step: DataFrame) -> DataFrame:
+        steps.append(step)
+        return materialize(step)
+
+    monkeypatch.setattr(near_matches, "materialize", noted)
+    # The people are made up for the test.
+    born = date(1990, 1, 2)
+    insured = [(born, "Lê An"), (born, "le an"), (born, "Lê Anh"), (date(1991, 1, 2), "Lê Ang"), (None, "Lê A")]
+    pairs = similar_insured_names(frame(spark, {"insured_dob": "date", "insured_name": "string"}, insured))
+    assert pairs.collect() == [(born, "lean", "leanh", 2, 1)]
+    assert sum(map(broadcasts, [*steps, pairs])) == 0

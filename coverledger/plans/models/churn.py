@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.config import Settings, first_of_month
@@ -16,7 +16,7 @@ from coverledger.functions.keys import match_key
 from coverledger.plans.commissions.attribution import SELLER, credit, known_sellers, with_seller
 from coverledger.plans.models import UNTIL_CONVERGED
 from coverledger.plans.renewals import matching
-from coverledger.sources.storage import materialize
+from coverledger.sources.storage import materialize, scratch_folder
 
 # Renewals are entered late, so outcomes count as known only after this many months. The expiries of
 # the months before that are held out to test the model.
@@ -106,5 +106,15 @@ def with_probability(targets: DataFrame, training: DataFrame, features: Sequence
         weightCol="count", regParam=0.002, maxIter=UNTIL_CONVERGED, tol=1e-4, probabilityCol="chances"
     )
     model = learner.fit(encoder.transform(cases.unionByName(prior, allowMissingColumns=True)))
-    scored = model.transform(encoder.transform(targets))
+    scored = _without_summary(model, training.sparkSession).transform(encoder.transform(targets))
     return scored.select(*targets.columns, vector_to_array(F.col("chances"))[1].alias("probability"))
+
+
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as it can be sent to tasks: saved and loaded again, which drops its training summary.
+
+    That summary holds the session, which Spark cannot serialize once an ``Observation`` has been used in it.
+    """
+    folder = scratch_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return LogisticRegressionModel.read().session(spark).load(folder)

@@ -7,6 +7,8 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from coverledger.expected_sql import expected_sql
 from coverledger.plans.models import queries
@@ -19,6 +21,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def observing_session(spark) -> SparkSession:
+    """A session that has counted rows in passing, as loading the sales does. Spark can no longer serialize it."""
+    session = spark.newSession()
+    session.range(3).observe(seen := Observation(), F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    return session
+
+
 def area_under_curve(scored: list[tuple[float, bool]]) -> float:
     table = pd.DataFrame(scored, columns=["score", "outcome"])
     hits, misses = table.outcome.sum(), (~table.outcome).sum()
@@ -39,6 +50,11 @@ def test_renewal_propensity(spark, data_dir, sample_dir):
         assert area_under_curve([(row.probability, row.renewed) for row in rows if row.is_test]) > 0.62
 
 
+def test_renewal_propensity_after_rows_were_observed(observing_session, sample_dir):
+    rows = queries.renewal_propensity(observing_session, sample_dir).collect()
+    assert area_under_curve([(row.probability, row.renewed) for row in rows if row.is_test]) > 0.62
+
+
 def test_seller_dormancy(spark, data_dir, sample_dir, tmp_path):
     rows = queries.seller_dormancy(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], run_sql(data_dir, expected_sql("active_sellers"))[1])
@@ -50,6 +66,11 @@ def test_seller_dormancy(spark, data_dir, sample_dir, tmp_path):
         assert {row.phone: row.probability for row in blind} == pytest.approx(chances)
 
 
+def test_seller_dormancy_after_rows_were_observed(observing_session, sample_dir):
+    rows = queries.seller_dormancy(observing_session, sample_dir).collect()
+    assert area_under_curve([(row.probability, row.dormant) for row in rows]) > 0.72
+
+
 def test_sales_forecast(spark, data_dir, sample_dir, tmp_path):
     rows = sorted(queries.sales_forecast(spark, data_dir).collect())
     counted = [(row.line, row.day, row.baseline, row.actual) for row in rows]

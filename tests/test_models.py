@@ -11,6 +11,7 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.expected_sql import expected_sql
+from coverledger.plans.intake.queries import clean_sales
 from coverledger.plans.models import queries
 from tests.builders import read_rows, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -71,6 +72,14 @@ def test_seller_dormancy_after_rows_were_observed(observing_session, sample_dir)
     assert area_under_curve([(row.probability, row.dormant) for row in rows]) > 0.72
 
 
+def test_seller_dormancy_after_the_sales_were_cleaned(spark, rough_dir):
+    session = spark.newSession()
+    clean_sales(session, rough_dir)
+    rows = queries.seller_dormancy(session, rough_dir).collect()
+    assert_same_rows([row[:3] for row in rows], run_sql(rough_dir, expected_sql("active_sellers"))[1])
+    assert rows and all(0 <= row.probability <= 1 for row in rows)
+
+
 def test_sales_forecast(spark, data_dir, sample_dir, tmp_path):
     rows = sorted(queries.sales_forecast(spark, data_dir).collect())
     counted = [(row.line, row.day, row.baseline, row.actual) for row in rows]

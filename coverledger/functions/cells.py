@@ -14,6 +14,8 @@ IN_TOTAL, HEADING = 3, 6
 _LONGEST_TEXT = 32_767
 _NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_AROUND_TEXT = '" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+_AROUND_NUMBER = '"><v>', "</v></c>"
 
 
 def column_letters(index: int) -> str:
@@ -25,12 +27,26 @@ def row_xml(number: Column, cells: Column, width: int) -> Column:
     """A row from an array of up to ``width`` results of the other functions here. A null leaves its cell out."""
     letters = F.lit([column_letters(index) for index in range(width)])
     placed = F.transform(cells, lambda cell, at: F.concat(F.lit('<c r="'), letters[at], number, F.lit('"'), cell))
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), F.array_join(placed, ""), F.lit("</row>"))
+    return _row(number, placed)
+
+
+def cell_form(index: int, style: int) -> tuple[str, str, str]:
+    """The XML that all cells of a column have before their row's number, before their value, and after it."""
+    start, end = _AROUND_TEXT if style == TEXT else _AROUND_NUMBER
+    return f'<c r="{column_letters(index)}', f'" s="{style}{start}', end
+
+
+def filled_row_xml(number: Column, values: Column, forms: Column) -> Column:
+    """A row from arrays of values and of their :func:`cell_form`. One search tells if anything has to be escaped."""
+    whole = F.array_join(values, " ")
+    escaped = F.transform(values, lambda value: _escaped(F.make_valid_utf8(value)))
+    safe = F.when(_needs_care(whole) | ~F.is_valid_utf8(whole), escaped).otherwise(values)
+    return _row(number, F.zip_with(safe, forms, lambda value, form: F.concat(form[0], number, form[1], value, form[2])))
 
 
 def text_cell(text: Column, style: Column) -> Column:
     """Stays text whatever it looks like, a number or a formula. It is cut where a spreadsheet would refuse more."""
-    start, end = F.lit('" t="inlineStr"><is><t xml:space="preserve">'), F.lit("</t></is></c>")
+    start, end = map(F.lit, _AROUND_TEXT)
     return F.concat(F.lit(' s="'), style, start, _escaped(F.make_valid_utf8(text)), end)
 
 
@@ -40,6 +56,14 @@ def number_cell(number: Column, style: Column, formula: Column | None = None) ->
     return F.concat(F.lit(' s="'), style, F.lit('">'), *worked_out, F.lit("<v>"), number, F.lit("</v></c>"))
 
 
+def _row(number: Column, cells: Column) -> Column:
+    return F.concat(F.lit('<row r="'), number, F.lit('">'), F.array_join(cells, ""), F.lit("</row>"))
+
+
+def _needs_care(text: Column) -> Column:
+    return text.rlike(f"[&<>\r{_NOT_IN_XML}]") | text.contains("_x") | (F.octet_length(text) > _LONGEST_TEXT)
+
+
 def _escaped(text: Column) -> Column:
     """Characters that XML cannot hold become ``_x000B_`` and the like, so text of that form has to be guarded."""
     # Spreadsheets count a character beyond the basic plane as two.
@@ -53,5 +77,4 @@ def _escaped(text: Column) -> Column:
         return F.when(piece.rlike(_NOT_IN_XML), F.format_string("_x%04X_", F.ascii(piece))).otherwise(piece)
 
     pieces = F.split(safe, f"(?={_NOT_IN_XML})|(?<={_NOT_IN_XML})")
-    needs_care = text.rlike(f"[&<>\r_]|{_NOT_IN_XML}") | (F.octet_length(text) > _LONGEST_TEXT)
-    return F.when(needs_care, F.array_join(F.transform(pieces, spelled), "")).otherwise(text)
+    return F.when(_needs_care(text), F.array_join(F.transform(pieces, spelled), "")).otherwise(text)

@@ -60,13 +60,12 @@ def read_totals(books: RegionalBooks) -> DataFrame:
     The total is that of the total rows, which are known by being last, and is null without rows. A tab that cannot
     be read stops the job.
     """
-    folder, tabs, sheets = books.workbooks
+    _, tabs, sheets = books.workbooks
     spark = sheets.sparkSession
     # One name per report, and one more for every million rows of its largest reader.
     if not (names := [name for (name,) in sheets.select("sheet").distinct().collect()]):
         return spark.createDataFrame([], TOTALS)
-    files = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS path", "content")
-    grids = read_grids(files, names).withColumnRenamed("path", "file")
+    grids = read_grids(workbook_sink.read_pieces(books.workbooks), names)
     line = F.when(grids.status == OK, grids.row_idx).otherwise(F.raise_error(F.concat(F.lit("cannot read "), "file")))
     ends = grids.groupBy("file", "sheet").agg(F.count(line).alias("lines"), F.max_by("cells", "row_idx").alias("last"))
 

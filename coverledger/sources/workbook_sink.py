@@ -1,7 +1,8 @@
 """Writing tables as many xlsx workbooks, one per reader, with a tab per table.
 
 Spark numbers the rows, deals them out to tabs, adds them up and renders them as XML, and none of that gathers a
-reader's rows in one place. Only zipping does, since a file has one writer; that task streams its rows.
+reader's rows in one place. Only zipping does, since a file has one writer; that task streams its rows. To be
+read back, a large file is cut into small ones again, so that all tasks share its decoding.
 """
 
 from __future__ import annotations
@@ -27,12 +28,15 @@ from coverledger.functions.text import FORBIDDEN_IN_TAB_NAMES, LONGEST_TAB_NAME,
 from coverledger.operators.running import slice_by_value, with_position
 from coverledger.operators.summaries import zero_fill
 from coverledger.session import shuffle_tasks
-from coverledger.sources import xlsx_package
+from coverledger.sources import xlsx, xlsx_package
 from coverledger.sources.storage import exists, full_address, materialize
 
 # The rows of a spreadsheet, less the headings and the total.
 TAB_CAPACITY = (1 << 20) - 2
 
+# The XML that is decoded in one go when files are read back: a few thousand rows.
+PIECE_BYTES = 2 << 20
+
 _WIDTH_SAMPLE, _WIDTH_MARGIN, _NARROWEST, _WIDEST = 50, 4, 12, 40
 _LONGEST_FILE_STEM = 60
 _OPENING = (
@@ -42,6 +46,7 @@ _OPENING = (
 )
 _CLOSING = '%s</sheetData><autoFilter ref="A1:%s%s"/></worksheet>'
 
+cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(xlsx_package)
 
 
@@ -63,6 +68,12 @@ class Tab:
         """The column's place, from 0."""
         return list(self.headings).index(column)
 
+    def style(self, column: str) -> int:
+        """The format of the column's cells."""
+        if column in self.measures:
+            return cells.GROUPED_DIGITS
+        return cells.PERCENT if column in self.ratios else cells.TEXT
+
 
 class Workbooks(NamedTuple):
     """Written files. ``sheets`` lists each ``reader``'s ``file`` and every ``sheet``'s ``table`` and ``rows``."""
@@ -105,6 +116,26 @@ def write_workbooks(tables: Sequence[tuple[Tab, DataFrame]], folder: str, capaci
     return Workbooks(folder, tabs, sheets.select("reader", "file", "sheet", "table", "rows"))
 
 
+def read_pieces(books: Workbooks, size: int = PIECE_BYTES) -> DataFrame:
+    """Every written ``file`` as small workbooks, dealt out to all tasks, each with its own ``path`` and ``content``.
+
+    Tasks open the files themselves and stream the large ones. A broken file ends in a piece without content.
+    """
+    spark = books.sheets.sparkSession
+    address, tasks = full_address(spark, books.folder), shuffle_tasks(spark)
+    columns = pa.schema({"file": pa.string(), "path": pa.string(), "content": pa.binary()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = FileSystem.from_uri(address)
+        for file in (name for batch in batches for name in batch["file"].to_pylist()):
+            with file_system.open_input_file(f"{folder}/{file}") as stream:
+                for number, content in enumerate(xlsx_package.split_package(stream, size)):
+                    yield pa.record_batch([[file], [f"{file}/{number}"], [content]], columns)
+
+    files = books.sheets.select("file").repartition(tasks, "file").distinct()
+    return files.mapInArrow(cut, "file string, path string, content binary").repartition(tasks, "path")
+
+
 def _check_names(names: Sequence[str]) -> None:
     unfit = [name for name in names if len(name) > LONGEST_TAB_NAME or set(name) & {*FORBIDDEN_IN_TAB_NAMES, "'"}]
     if unfit or len({name.lower() for name in names}) < len(names):
@@ -120,11 +151,10 @@ def _columns(tabs: Sequence[Tab]) -> Column:
     """What each column of the row's table is. A ratio has the places of what is ``above`` and ``below`` its line."""
 
     def described(tab: Tab, name: str) -> dict:
-        style = cells.GROUPED_DIGITS if name in tab.measures else cells.PERCENT if name in tab.ratios else cells.TEXT
         return {
             "letters": cells.column_letters(tab.place(name)),
             "heading": tab.headings[name],
-            "style": style,
+            "style": tab.style(name),
             "label": tab.total_label if name == tab.label_column else "",
             **dict(zip(("above", "below"), map(tab.place, tab.ratios.get(name, ())))),
         }
@@ -138,11 +168,8 @@ def _row(tabs: Sequence[Tab], line: Column, rendered: Column) -> Column:
 
 
 def _data_row(tabs: Sequence[Tab]) -> Column:
-    def cell(value: Column, column: Column) -> Column:
-        style = column["style"]
-        return F.when(style == cells.TEXT, cells.text_cell(value, style)).otherwise(cells.number_cell(value, style))
-
-    return _row(tabs, F.col("line"), F.zip_with("cells", _columns(tabs), cell))
+    forms = [[cells.cell_form(at, tab.style(name)) for at, name in enumerate(tab.headings)] for tab in tabs]
+    return cells.filled_row_xml(F.col("line"), F.col("cells"), _of_table(forms, "array<array<string>>"))
 
 
 def _total_row(tabs: Sequence[Tab]) -> Column:

@@ -1,12 +1,18 @@
-"""Putting the finished XML of a workbook's tabs into one xlsx file. This runs inside tasks, and holds no tab whole."""
+"""Putting the finished XML of a workbook's tabs into one xlsx file, and cutting such a file into smaller ones.
+
+This runs inside tasks, and holds no tab whole.
+"""
 
 from __future__ import annotations
 
+import io
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from xml.sax.saxutils import quoteattr
 
+from coverledger.sources import xlsx
+
 # The namespaces and content types of Office Open XML (ECMA-376).
 SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -14,6 +20,8 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+xml"
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
+_TAB_START, _TAB_END = f'<worksheet xmlns="{SPREADSHEET}"><sheetData>'.encode(), b"</sheetData></worksheet>"
+
 # The styles of :mod:`coverledger.functions.cells` in order. The built-in number formats 3 and 10 are #,##0 and 0.00%.
 _STYLES = f"""<styleSheet xmlns="{SPREADSHEET}">
 <fonts count="3"><font><sz val="11"/><name val="Calibri"/></font><font><b/><sz val="11"/><name val="Calibri"/></font>
@@ -48,6 +56,38 @@ def write_package(stream: BinaryIO, tabs: Iterable[tuple[str, int, Iterable[byte
             archive.writestr(path, content)
 
 
+def split_package(stream: BinaryIO, size: int) -> Iterator[bytes | None]:
+    """A file of :func:`write_package` as workbooks with about ``size`` bytes of XML each.
+
+    Together they hold every row once, under the name of its tab and with its own number. A broken file ends in None.
+    """
+    try:
+        workbook = xlsx.Workbook(stream)
+        if workbook.unpacked_size() <= size:
+            stream.seek(0)
+            yield stream.read()
+            return
+        for name in workbook.tabs:
+            with workbook.open_tab(name) as tab:
+                for xml in _runs_of_rows(tab, size):
+                    write_package(piece := io.BytesIO(), [(name, len(xml), [xml])])
+                    yield piece.getvalue()
+    except xlsx.DAMAGE:
+        yield None
+
+
+def _runs_of_rows(tab: BinaryIO, size: int) -> Iterator[bytes]:
+    """The tab cut between rows, each run closed as a tab of its own. Text is escaped, so it holds no end tag."""
+    held = tab.read(size)
+    while more := tab.read(size):
+        rows, end, rest = held.rpartition(b"</row>")
+        if end:
+            yield rows + end + _TAB_END
+            held = _TAB_START + rest
+        held += more
+    yield held
+
+
 def _framing_parts(names: list[str]) -> dict[str, str]:
     """The parts that tell a reader which tabs there are and where to find them."""
     tabs = dict(enumerate(map(quoteattr, names), 1))

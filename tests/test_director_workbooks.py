@@ -11,6 +11,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coverledger.expected_sql import expected_sql
@@ -19,7 +20,9 @@ from coverledger.labels import STATUS_WORDS, TAB_NAMES, TOTAL_LABEL, Labels
 from coverledger.plans.publishing import bundle, queries, regional
 from coverledger.plans.publishing.presentation import MEASURES, RATIO, ROW_IDS
 from coverledger.plans.publishing.reports import Reports
+from coverledger.sources import workbook_sink
 from coverledger.sources.workbook_sink import Tab, tab_rows, write_workbooks
+from coverledger.sources.workbooks import read_grids
 from tests.comparison import assert_matches_sql, run_sql
 from tests.scenario import SETTINGS, inputs
 
@@ -142,3 +145,37 @@ def test_a_bundle_of_workbooks_adds_up_however_small_its_tabs(spark, tmp_path):
     split = regional.read_totals(regional.write_workbooks(spark, reports, f"{tmp_path}/split", SETTINGS, capacity=1))
     added = split.groupBy("report", "measure").agg(F.sum("row_count"), F.round(F.sum("total"), 6)).collect()
     assert sorted(added) == sorted((*row[:2], int(row.row_count), row.total and float(row.total)) for row in totals)
+
+
+def test_several_tasks_share_the_reading_of_one_large_workbook(spark, tmp_path, monkeypatch):
+    grids = []
+
+    def noted(files, tabs):
+        grids.append(read_grids(files, tabs))
+        return grids[-1]
+
+    monkeypatch.setattr(regional, "read_grids", noted)
+    fees = spark.range(8000).selectExpr("repeat('n', 2000) AS name", "1 AS due", "id AS paid", "0.5D AS share")
+    books = write_workbooks([(TAB, tab_rows(fees, TAB, F.lit("a")))], f"{tmp_path}/books")
+    totals = regional.read_totals(regional.RegionalBooks(["fees"], books))
+    assert sorted(totals.collect()) == [("a", "fees", "due", 8000, 8000), ("a", "fees", "paid", 8000, sum(range(8000)))]
+    shares = [count for _, count in grids[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 8002 and max(shares) < 6000
+
+
+def test_pieces_hold_every_cell_once_and_a_broken_file_stops_the_job(spark, tmp_path):
+    rows = [("a", text, None, paid, None) for paid, text in enumerate([*AWKWARD, "</row>", None])]
+    fees = spark.createDataFrame(rows, FEES).orderBy("paid")
+    books = write_workbooks([(TAB, tab_rows(fees, TAB, F.col("reader")))], f"{tmp_path}/books", capacity=6)
+    [path] = (tmp_path / "books").iterdir()
+    content, tabs = path.read_bytes(), list(opened(path))
+    whole = spark.createDataFrame([(path.name, content)], "path string, content binary")
+    pieces = workbook_sink.read_pieces(books, size=100)
+    found, expected = (read_grids(files, tabs).drop("file", "path").collect() for files in (pieces, whole))
+    assert sorted(found) == sorted(expected) and len(found) == len(rows) + 4
+    assert pieces.count() > len(rows)
+
+    path.write_bytes(content[:200] + bytes(20) + content[220:])
+    with pytest.raises(PySparkException, match="cannot read"):
+        regional.read_totals(regional.RegionalBooks(["fees"], books)).collect()
+    assert workbook_sink.read_pieces(books, size=100).where("content IS NULL").count() == 1
